@@ -21,7 +21,7 @@ from riskflow.plans import (
     versioning,
 )
 
-JOBS = (
+_IN_WORKFLOW_ORDER = (
     ingestion.csv_to_versioned_table,
     ingestion.csv_typed_load,
     ingestion.csv_rejected_lines,
@@ -116,3 +116,5 @@ JOBS = (
     serving.request_retry_outcomes,
     serving.stream_request_volume,
 )
+
+JOBS = {job.__name__: job for job in _IN_WORKFLOW_ORDER}

@@ -57,6 +57,17 @@ def odd_dir(spark, odd_tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, odd_tables, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in odd_tables})
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def any_dir(request):
+    """Runs a test on both the supplied and the odd tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

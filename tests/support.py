@@ -35,6 +35,11 @@ def run_sql(data_dir, sql):
         return pa.table(connection.sql(sql).arrow())
 
 
+def sql_rows(data_dir, sql):
+    """The same result as tuples."""
+    return list(zip(*run_sql(data_dir, sql).to_pydict().values()))
+
+
 def rows_of(df):
     """A frame's rows as tuples in a fixed order."""
     return in_order(tuple(row) for row in df.collect())

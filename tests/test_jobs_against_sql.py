@@ -11,11 +11,10 @@ from tests.support import assert_matches_sql
 
 def stated_jobs():
     """Each job with the constant of its name in the SQL module beside it."""
-    for job in JOBS:
+    for name, job in JOBS.items():
         module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module):
-            if sql := getattr(importlib.import_module(module), job.__name__.upper(), None):
-                yield pytest.param(job, sql, id=job.__name__)
+        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 each_stated_job = pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
@@ -24,3 +23,13 @@ each_stated_job = pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 @each_stated_job
 def test_on_the_supplied_tables(spark, medium_dir, job, sql):
     assert_matches_sql(job(spark, medium_dir), medium_dir, sql)
+
+
+@each_stated_job
+def test_on_odd_tables_taken_as_huge(spark, odd_dir, as_if_huge, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+@each_stated_job
+def test_on_empty_tables(spark, empty_dir, job, sql):
+    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
