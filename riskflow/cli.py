@@ -27,8 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job, options = JOBS[asked.job], {"data_dir": asked.data_dir, **dict(asked.option)}
         if asked.work_dir:
             options["work_dir"] = asked.work_dir
-    if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+    parameters = inspect.signature(job).parameters
+    if unknown := sorted(options.keys() - parameters.keys()):
         parser.error(f"{job.__name__} takes no {', '.join(unknown)}")
+    options |= {name: int(text) for name, text in options.items() if isinstance(parameters[name].default, int)}
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskflow").setLevel(logging.INFO)

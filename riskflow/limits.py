@@ -18,11 +18,11 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A group with fewer rows is never worth splitting, however uneven the keys are.
-HOT_GROUP_ROWS = Limit("spark.riskflow.minHotGroupRows", 50_000)
+# One task gets through a group with fewer rows sooner than the extra stages that would split it.
+HOT_GROUP_ROWS = Limit("spark.riskflow.minHotGroupRows", 250_000)
 
 # A tree node with more training rows is split by the whole cluster instead of one task.
 BRANCH_ROWS = Limit("spark.riskflow.maxBranchRows", 250_000)
 
-# A forest with more nodes (26 bytes each) is not broadcast; rows are shuffled to its branches instead.
+# At most this many tree nodes (26 bytes each) are broadcast at a time.
 BROADCAST_NODES = Limit("spark.riskflow.maxBroadcastNodes", 2_000_000)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ from riskflow.session import materialize
 # Votes are summed as whole multiples of this, so that their order cannot change a probability.
 _VOTE_UNIT = 2.0**-42
 _BRANCH_KEY = ["tree_id", "stem"]
+# A pass rewrites whole rows, which costs about as much as shuffling their bins to this many trees.
+_MIN_TREES_PER_PASS = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,11 +77,7 @@ class Forest:
         """The whole trees, broadcast once as plain arrays."""
         if not self.fits_broadcast:
             raise ValueError(f"the forest has more nodes than {BROADCAST_NODES.setting} allows")
-        trees = [
-            pieces.pop(TRUNK).grafted(pieces) if TRUNK in pieces else pieces[0]
-            for _, pieces in sorted(self._fetch(self.pieces).items())
-        ]
-        return self.pieces.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
+        return self._share(self.pieces)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the trees' mean share of class 1, and ``prediction``.
@@ -86,7 +85,12 @@ class Forest:
         Both are null for a row with a null, NaN or infinite feature.
         """
         complete = is_complete(df, self.features)
-        voted = self._vote_in_place(df) if self.fits_broadcast else self._vote_by_shuffle(df, complete)
+        if self.fits_broadcast:
+            voted = df.withColumn("_votes", self._votes_of(self.shared_trees))
+        elif self._trees_per_broadcast("n_nodes") >= _MIN_TREES_PER_PASS:
+            voted = self._vote_in_passes(df)
+        else:
+            voted = self._vote_by_shuffle(df, complete)
         probability = F.try_divide(F.col("_votes") * _VOTE_UNIT, F.lit(len(self.outline)))
         return (
             voted.withColumn("probability", F.when(complete, probability))
@@ -106,9 +110,14 @@ class Forest:
             trees[tree_id.as_py()][stem.as_py()] = Tree.from_nodes(nodes.values, self.features, words)
         return trees
 
-    def _vote_in_place(self, df: DataFrame) -> DataFrame:
-        """Bring the forest to the rows: no shuffle, and only the features cross over to Python."""
-        shared, words = self.shared_trees, self.words
+    def _share(self, pieces: DataFrame) -> Broadcast:
+        fetched = (tree for _, tree in sorted(self._fetch(pieces).items()))
+        trees = [tree.pop(TRUNK).grafted(tree) if TRUNK in tree else tree[0] for tree in fetched]
+        return pieces.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
+
+    def _votes_of(self, shared: Broadcast) -> Column:
+        """Bring trees to the rows: no shuffle, and only the features cross over to Python."""
+        words = self.words
 
         @F.arrow_udf("bigint")
         def votes(row: pa.Array) -> pa.Array:
@@ -116,13 +125,23 @@ class Forest:
             start = np.zeros(len(row), dtype=np.int64)
             return pa.array(sum((_votes(Tree(*arrays), columns) for arrays in shared.value), start))
 
-        return df.withColumn("_votes", votes(F.struct(*self.features)))
+        return votes(F.struct(*self.features))
+
+    def _vote_in_passes(self, df: DataFrame) -> DataFrame:
+        """Bring one batch of trees to the rows at a time. The running totals are stored in between."""
+        voted = df.withColumn("_votes", F.lit(0))
+        for tree_ids in self._tree_batches("n_nodes"):
+            shared = self._share(self._pieces_of(tree_ids))
+            voted = materialize(voted.withColumn("_votes", F.col("_votes") + self._votes_of(shared)))
+            shared.unpersist()
+        return voted
 
     def _vote_by_shuffle(self, df: DataFrame, complete: Column) -> DataFrame:
         """Bring the rows to the forest: the trunks send each row to one branch per tree."""
         rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
         voters = rows.where(complete).select("_row", *self.features)
-        sent = materialize(reduce(DataFrame.union, (self._send(voters, trees) for trees in self._tree_batches())))
+        batches = (self._send(voters, tree_ids) for tree_ids in self._tree_batches("n_trunk_nodes"))
+        sent = materialize(reduce(DataFrame.union, batches))
 
         # A branch that attracts many rows is copied, and its parcels are dealt over the copies.
         n_lanes = F.ceil(F.sum("n_rows") / BRANCH_ROWS.of(df.sparkSession)).alias("n_lanes")
@@ -145,17 +164,20 @@ class Forest:
         votes = groups.applyInArrow(vote, "_row bigint, _votes bigint")
         return rows.join(votes.groupBy("_row").agg(F.sum("_votes").alias("_votes")), "_row", "left").drop("_row")
 
-    def _tree_batches(self) -> Iterator[list[int]]:
-        """The tree ids in batches whose trunks can be broadcast together."""
-        largest = max(tree.n_trunk_nodes for tree in self.outline)
-        size = max(1, BROADCAST_NODES.of(self.pieces.sparkSession) // largest) if largest else len(self.outline)
-        tree_ids = sorted(tree.tree_id for tree in self.outline)
-        return (tree_ids[start : start + size] for start in range(0, len(tree_ids), size))
-
-    def _send(self, voters: DataFrame, tree_ids: list[int]) -> DataFrame:
-        is_trunk = (F.col("stem") == TRUNK) & F.col("tree_id").between(tree_ids[0], tree_ids[-1])
-        trunks = {tree: tuple(pieces[TRUNK]) for tree, pieces in self._fetch(self.pieces.where(is_trunk)).items()}
-        shared = voters.sparkSession.sparkContext.broadcast(trunks)
+    def _trees_per_broadcast(self, size: str) -> int:
+        largest = max(tree[size] for tree in self.outline)
+        return BROADCAST_NODES.of(self.pieces.sparkSession) // largest if largest else len(self.outline)
+
+    def _tree_batches(self, size: str) -> Iterator[Sequence[int]]:
+        """The tree ids in batches that can be broadcast together, going by this column of the outline."""
+        return itertools.batched(sorted(tree.tree_id for tree in self.outline), self._trees_per_broadcast(size) or 1)
+
+    def _pieces_of(self, tree_ids: Sequence[int]) -> DataFrame:
+        return self.pieces.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
+
+    def _send(self, voters: DataFrame, tree_ids: Sequence[int]) -> DataFrame:
+        trunks = self._fetch(self._pieces_of(tree_ids).where(F.col("stem") == TRUNK))
+        shared = voters.sparkSession.sparkContext.broadcast({tree: tuple(trunks[tree][TRUNK]) for tree in trunks})
         cuts, words, record_type = self.cuts, self.words, self._record_type()
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,4 +228,4 @@ def feature_importances(pieces: DataFrame, features: Sequence[str]) -> DataFrame
 
 
 def _votes(tree: Tree, columns: np.ndarray) -> np.ndarray:
-    return np.rint(tree.share_of_ones / _VOTE_UNIT).astype(np.int64).take(tree.leaves(columns))
+    return np.rint(tree.share_of_ones.take(tree.leaves(columns)) / _VOTE_UNIT).astype(np.int64)

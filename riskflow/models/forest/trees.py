@@ -19,6 +19,7 @@ from riskflow.schemas import TREE_NODES_TYPE
 TRUNK = -1
 LEAF = -1
 BLOCK_ROWS = 100_000
+_SCRATCH_BYTES = 30 << 20
 
 PIECES_SCHEMA = f"tree_id bigint, stem int, nodes {TREE_NODES_TYPE}"
 PARCELS_SCHEMA = "tree_id bigint, stem int, n_rows bigint, records binary"
@@ -36,7 +37,7 @@ NODE_TYPE = pa.struct(
 
 
 class Tree(NamedTuple):
-    """One array entry per node, the root first. A leaf is its own child."""
+    """One array entry per node, the root first. A leaf is its own child; a split on text has threshold -inf."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -60,7 +61,7 @@ class Tree(NamedTuple):
             left_words[:, -1] = False
         return cls(
             feature.astype(np.int16),
-            nodes.field("threshold").fill_null(-np.inf).to_numpy(),
+            np.where(feature == LEAF, np.inf, nodes.field("threshold").fill_null(-np.inf).to_numpy()),
             np.stack([np.where(feature == LEAF, position, side) for side in sides], axis=1),
             n1 / (n0 + n1),
             left_words,
@@ -81,10 +82,18 @@ class Tree(NamedTuple):
         thresholds = self.threshold.take(nodes)
         right = values > thresholds
         if self.left_words.size:
-            text = np.flatnonzero((thresholds == -np.inf) & (self.feature.take(nodes) != LEAF))
-            right[text] = ~self.left_words[nodes[text], values[text].astype(np.intp)]
+            text = np.flatnonzero(thresholds == -np.inf)
+            words = values.take(text).astype(np.intp).clip(0, self.left_words.shape[1] - 1)
+            right[text] = ~self.left_words.take(nodes.take(text) * self.left_words.shape[1] + words)
         return right
 
+    def would_go_right(self, node: int, columns: np.ndarray) -> np.ndarray:
+        """Like ``goes_right`` for one node and all rows, whether they reach it or not."""
+        values = columns[self.feature[node]]
+        if self.left_words.size and self.threshold[node] == -np.inf:
+            return ~self.left_words[node].take(values.astype(np.intp), mode="clip")
+        return values > self.threshold[node]
+
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches. ``columns`` holds one line per feature."""
         n_rows = columns.shape[1]
@@ -102,8 +111,18 @@ class Tree(NamedTuple):
         return reached
 
 
+def keep_scratch_memory() -> None:
+    """Allocate and free one large block, which makes the C allocator keep memory of up to that size.
+
+    Otherwise it hands every numpy temporary back to the system, and paging them in again takes half
+    of a task's time.
+    """
+    np.empty(_SCRATCH_BYTES, dtype=np.uint8)
+
+
 def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join Arrow's small batches into bounded blocks, so that more is summed or packed before a shuffle."""
+    keep_scratch_memory()
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
@@ -153,6 +172,7 @@ def parcels(tree_id: int, stems: np.ndarray, records: np.ndarray) -> pa.RecordBa
 
 def unpack(received: pa.Table, record_type: np.dtype) -> np.ndarray:
     """The records of all parcels that arrived for one branch."""
+    keep_scratch_memory()
     return np.frombuffer(b"".join(received["records"].to_pylist()), dtype=record_type)
 
 

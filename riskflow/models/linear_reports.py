@@ -1,6 +1,7 @@
 """Explaining and comparing linear models over whole tables.
 
-Many models share each scan: they become columns or array entries of the row, not a join partner.
+Many models share each scan. They ride along as one constant, so a single short expression serves
+them all, and the figures are summed per model before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -8,15 +9,20 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.models.linear import LinearModel
+from riskflow.functions.literals import constant_array, position_in
+from riskflow.functions.numeric import finite_or_null
+from riskflow.models.linear import LinearModel, score_if_present
+from riskflow.operators.columns import with_column_once
 from riskflow.operators.metrics import outcome_counts, with_binary_rates
+from riskflow.schemas import ddl
 from riskflow.sources.tables import small_table
 
-MODELS_PER_SCAN = 16
+MODELS_PER_SCAN = 64
 
 NamedModels = Iterable[tuple[str, LinearModel]]
 
@@ -27,48 +33,57 @@ def explain_rows(df: DataFrame, model: LinearModel, *kept: str) -> DataFrame:
     These are a linear model's exact Shapley values; with ``base_value`` they add up to the log-odds.
     """
     model.signature.check(df)
-    values = df.select(*kept, _values(model).alias("values")).where(_all_usable())
-    means = [mean or 0.0 for mean in values.agg(_per_entry(F.avg, len(model.inputs))).first()[0]]
-    base_value = model.intercept + sum(term.weight * mean for term, mean in zip(model.inputs, means))
-    entries = [
-        F.struct(
-            F.lit(term.feature).alias("feature"),
-            (term.weight * (F.col("values")[position] - means[position])).alias("attribution"),
-        )
-        for position, term in enumerate(model.inputs)
-    ]
-    return values.select(*kept, F.inline(F.array(*entries)), F.lit(base_value).alias("base_value"))
+    weights = {term.feature: term.weight for term in model.inputs}
+    values = _usable(df.withColumns({term.feature: term.value() for term in model.inputs}), list(weights))
+    means = values.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in weights)).first()
+    base_value = model.intercept + sum(weight * means[name] for name, weight in weights.items())
+    return (
+        values.withColumns({name: weight * (F.col(name) - means[name]) for name, weight in weights.items()})
+        .unpivot(list(kept), list(weights), "feature", "attribution")
+        .withColumn("base_value", F.lit(base_value))
+    )
 
 
 def rank_features(df: DataFrame, models: NamedModels) -> DataFrame:
     """Each model's inputs, ranked by their mean absolute attribution over the rows it can use."""
+
+    def measure(batch: Mapping[str, LinearModel]) -> DataFrame:
+        features = list(_vocabularies(batch))
+        values = _usable(_as_each_model_sees(df, batch), features)
+        means = values.groupBy("model_uri").agg(*(F.avg(name).alias(f"_mean_{name}") for name in features))
+        sizes = (F.avg(F.abs(F.col(f"_weight_{n}") * (F.col(n) - F.col(f"_mean_{n}")))).alias(n) for n in features)
+        # One row per model of this scan, so the broadcast is bounded by MODELS_PER_SCAN.
+        return (
+            values.join(F.broadcast(means), "model_uri")
+            .groupBy("model_uri")
+            .agg(F.count("*").alias("n_rows"), *sizes)
+            .unpivot(["model_uri", "n_rows"], features, "feature", "mean_abs_attribution")
+            .where(F.isnotnull("mean_abs_attribution"))
+        )
+
     schema = "model_uri string, feature string, n_rows bigint, mean_abs_attribution double"
     order = Window.partitionBy("model_uri").orderBy(F.desc("mean_abs_attribution"), "feature")
-    sizes = _in_shared_scans(df, models, lambda batch: _mean_abs_attributions(df, batch), schema)
-    return sizes.withColumn("feature_rank", F.row_number().over(order))
+    return _in_shared_scans(df, models, measure, schema).withColumn("feature_rank", F.row_number().over(order))
 
 
 def compare_models(df: DataFrame, label: str, models: NamedModels, champion: LinearModel | None) -> DataFrame:
     """Each model's accuracy and F1 on ``df``, and on how many rows it disagrees with ``champion``."""
-
-    def predict(model: LinearModel | None) -> Column:
-        return ((model.log_odds() > 0) if model else F.lit(None)).cast("int")
+    judged = score_if_present(champion, df).withColumnRenamed("prediction", "_champion")
 
     def tally(batch: Mapping[str, LinearModel]) -> DataFrame:
-        columns = {uri: f"prediction_{position}" for position, uri in enumerate(batch)}
-        predictions = df.select(
-            label, predict(champion).alias("champion"), *(predict(batch[uri]).alias(columns[uri]) for uri in batch)
-        )
-        rows = [
-            F.struct(
-                F.lit(uri).alias("model_uri"),
-                *outcome_counts(label, name),
-                F.count_if(F.isnull(name)).alias("n_skipped"),
-                F.count_if(F.col(name) != F.col("champion")).alias("n_flipped"),
+        terms = (F.zeroifnull(f"_weight_{name}") * F.col(name) for name in _vocabularies(batch))
+        counts = (
+            _as_each_model_sees(judged, batch)
+            .withColumn("prediction", (sum(terms, F.col("_intercept")) > 0).cast("int"))
+            .groupBy("model_uri")
+            .agg(
+                *outcome_counts(label),
+                F.count_if(F.isnull("prediction")).alias("n_skipped"),
+                F.count_if(F.col("prediction") != F.col("_champion")).alias("n_flipped"),
             )
-            for uri, name in columns.items()
-        ]
-        return predictions.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        )
+        every_model = small_table(df.sparkSession, [(uri,) for uri in batch], "model_uri string")
+        return every_model.join(counts, "model_uri", "left").fillna(0)
 
     schema = "model_uri string, tp bigint, fp bigint, fn bigint, tn bigint, n_skipped bigint, n_flipped bigint"
     return with_binary_rates(_in_shared_scans(df, models, tally, schema)).select(
@@ -79,42 +94,61 @@ def compare_models(df: DataFrame, label: str, models: NamedModels, champion: Lin
 def _in_shared_scans(
     df: DataFrame, models: NamedModels, report: Callable[[Mapping[str, LinearModel]], DataFrame], schema: str
 ) -> DataFrame:
-    reports = []
-    for batch in map(dict, itertools.batched(models, MODELS_PER_SCAN)):
-        for model in batch.values():
-            model.signature.check(df)
-        reports.append(report(batch))
-    return reduce(DataFrame.unionByName, reports) if reports else small_table(df.sparkSession, [], schema)
-
-
-def _mean_abs_attributions(df: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    width = max(len(model.inputs) for model in models.values())
-    entries = (F.struct(F.lit(uri).alias("model_uri"), _values(m).alias("values")) for uri, m in models.items())
-    values = df.select(F.inline(F.array(*entries))).where(_all_usable())
-    # One row per model of this scan, so the broadcast is bounded by MODELS_PER_SCAN.
-    means = F.broadcast(values.groupBy("model_uri").agg(_per_entry(F.avg, width).alias("means")))
-    distances = [F.avg(F.abs(F.get("values", i) - F.get("means", i))) for i in range(width)]
-    terms = [(uri, i, term.feature, term.weight) for uri, m in models.items() for i, term in enumerate(m.inputs)]
+    reports = (report(dict(batch)) for batch in itertools.batched(models, MODELS_PER_SCAN))
+    return reduce(DataFrame.unionByName, reports, small_table(df.sparkSession, [], schema))
+
+
+def _as_each_model_sees(df: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Each row under each ``model_uri``, its features replaced by the numbers that this model weighs.
+
+    A value that the model cannot use is null, and a feature that it does not take is 0. Text is
+    searched for once, among the categories of all the models; each model maps that place to its code.
+    """
+    for model in models.values():
+        model.signature.check(df)
+    vocabularies = _vocabularies(models)
+    texts = {name: words for name, words in vocabularies.items() if words is not None}
+    fields = (
+        {"model_uri": "string", "_intercept": "double"}
+        | {f"_weight_{name}": "double" for name in vocabularies}
+        | {f"_codes_{name}": "array<double>" for name in texts}
+    )
+    entries = constant_array([_entry(uri, model, texts) for uri, model in models.items()], f"struct<{ddl(fields)}>")
+
+    def shared(name: str) -> Column:
+        raw = F.col(name)
+        return position_in(constant_array(texts[name], "string"), raw) if name in texts else finite_or_null(raw)
+
+    def own(name: str) -> Column:
+        number = F.get(f"_codes_{name}", name) if name in texts else F.col(name)
+        return F.when(F.isnull(f"_weight_{name}"), 0.0).otherwise(number)
+
     return (
-        values.join(means, "model_uri")
-        .groupBy("model_uri")
-        .agg(F.count("*").alias("n_rows"), F.array(*distances).alias("distances"))
-        .select("model_uri", "n_rows", F.posexplode("distances").alias("position", "distance"))
-        .join(
-            small_table(df.sparkSession, terms, "model_uri string, position int, feature string, weight double"),
-            ["model_uri", "position"],
-        )
-        .select("model_uri", "feature", "n_rows", F.expr("abs(weight) * distance AS mean_abs_attribution"))
+        df.withColumns({name: shared(name) for name in vocabularies})
+        .select("*", F.inline(entries))
+        .withColumns({name: own(name) for name in vocabularies})
     )
 
 
-def _values(model: LinearModel) -> Column:
-    return F.array(*(term.value() for term in model.inputs))
+def _vocabularies(models: Mapping[str, LinearModel]) -> dict[str, list[str] | None]:
+    """Every feature that one of the models takes, with all their categories if it is text."""
+    found: dict[str, list[str] | None] = {}
+    for term in (term for model in models.values() for term in model.inputs):
+        known = found.get(term.feature) or []
+        found[term.feature] = None if term.categories is None else list(dict.fromkeys(known + term.categories))
+    return found
 
 
-def _all_usable() -> Column:
-    return F.forall("values", F.isnotnull)
+def _entry(uri: str, model: LinearModel, texts: Mapping[str, list[str]]) -> dict[str, Any]:
+    entry = {"model_uri": uri, "_intercept": model.intercept}
+    for term in model.inputs:
+        entry[f"_weight_{term.feature}"] = term.weight
+        if term.categories is not None:
+            codes = {word: code for code, word in enumerate(term.categories)}
+            entry[f"_codes_{term.feature}"] = [codes.get(word) for word in texts[term.feature]]
+    return entry
 
 
-def _per_entry(aggregate: Callable[[Column], Column], width: int) -> Column:
-    return F.array(*(aggregate(F.get("values", position)) for position in range(width)))
+def _usable(values: DataFrame, features: list[str]) -> DataFrame:
+    computed = with_column_once(values, "_values", F.struct(*features)).drop(*features)
+    return computed.select("*", "_values.*").dropna(subset=features)

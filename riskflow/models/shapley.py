@@ -8,7 +8,8 @@ background's mean output.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from riskflow.session import materialize
 MAX_BACKGROUND_ROWS = 1_000
 MAX_ENUMERATED_FEATURES = 16
 
+# A task remembers this many tables of credits, each for a path with at most so many features.
+_REMEMBERED_TABLES = 8_192
+_MAX_TABULATED_PATH = 7
+
 
 def explain_any_model(
     df: DataFrame, background: DataFrame, score: Callable[[DataFrame], DataFrame], output: str
@@ -86,13 +91,12 @@ def explain_forest(df: DataFrame, background: DataFrame, forest: Forest) -> Data
     base_value = F.lit(float(np.mean(leaf_values)) if trees else None).cast("double")
 
     @F.arrow_udf("array<double>")
-    def attribute(row: pa.Array) -> pa.Array:
-        columns = np.hstack([feature_columns(row.flatten(), words), others])
-        totals = np.zeros((len(columns), len(row)))
-        for arrays in shared.value:
-            _credit_leaves(Tree(*arrays), columns, totals)
-        offsets = np.arange(0, totals.size + 1, len(columns), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, totals.T.ravel() / len(shared.value))
+    def attribute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        explainer = _LeafExplainer([Tree(*arrays) for arrays in shared.value], others)
+        for rows in batches:
+            totals = explainer.attribute(feature_columns(rows.flatten(), words))
+            offsets = np.arange(0, totals.size + 1, len(totals), dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
     kept = [name for name in df.columns if name not in forest.features]
     return (
@@ -119,42 +123,59 @@ def _order_share(n_before: int, n_after: int) -> float:
     return 1 / ((n_before + n_after + 1) * math.comb(n_before + n_after, n_before))
 
 
-def _credit_leaves(tree: Tree, columns: np.ndarray, totals: np.ndarray) -> None:
-    """Add one tree's attributions to ``totals``; the background rows follow the explained ones in ``columns``.
+class _LeafExplainer:
+    """Sums the closed-form Shapley values of all leaves, for one batch of a task's rows at a time.
 
-    On the way down, a bit per feature of the path records which rows would have turned elsewhere.
-    """
-    n_rows = totals.shape[1]
-    shares = np.array([[_order_share(a, b) for b in range(len(columns) + 1)] for a in range(len(columns) + 1)])
-    pending = [(0, [], np.zeros(columns.shape[1], dtype=np.min_scalar_type(1 << len(columns))))]
-    while pending:
-        node, path, strays = pending.pop()
-        if (feature := tree.feature[node]) != LEAF:
-            path = path if feature in path else [*path, feature]
-            bit = strays.dtype.type(1 << path.index(feature))
-            right = tree.goes_right(np.full(columns.shape[1], node), columns[feature]) * bit
-            left_child, right_child = tree.children[node]
-            pending += [(left_child, path, strays | right), (right_child, path, strays | right ^ bit)]
-        elif path and tree.share_of_ones[node]:
-            if 1 << len(path) <= n_rows:
-                patterns, pattern_of_row = np.arange(1 << len(path)), strays[:n_rows].astype(np.intp)
-            else:
-                patterns, pattern_of_row = np.unique(strays[:n_rows], return_inverse=True)
-            credits = tree.share_of_ones[node] * _leaf_credits(patterns, strays[n_rows:], len(path), shares)
-            for feature, credit in zip(path, credits):
-                totals[feature] += credit.take(pattern_of_row)
-
-
-def _leaf_credits(patterns: np.ndarray, background: np.ndarray, n_path: int, shares: np.ndarray) -> np.ndarray:
-    """Per path feature and stray pattern of a row, the Shapley value of reaching the leaf.
-
-    A blend gets there if it takes from the row each feature on which the background row strays,
-    and from the background row each one on which the row strays.
+    On the way down to a leaf, each row collects its ``strays``: one bit per feature of the path, set
+    if the row would have turned elsewhere on that feature.
     """
-    patterns, background = patterns.astype(np.int64), background.astype(np.int64)[:, None]
-    possible = (patterns & background == 0) / len(background)
-    n_needed, n_barred = (np.bitwise_count(strays).astype(np.intp) for strays in (background, patterns))
-    bits = np.arange(n_path)[:, None]
-    gained = (background.T >> bits & 1) @ (possible * shares[n_needed - 1, n_barred])
-    lost = (patterns >> bits & 1) * (possible * shares[n_needed, n_barred - 1]).sum(axis=0)
-    return gained - lost
+
+    def __init__(self, trees: Sequence[Tree], background: np.ndarray) -> None:
+        self.trees, self.background = trees, background
+        sizes = range(len(background) + 1)
+        self.shares = np.array([[_order_share(before, after) for after in sizes] for before in sizes])
+        self.tabulated = lru_cache(_REMEMBERED_TABLES)(self._tabulate)
+
+    def attribute(self, columns: np.ndarray) -> np.ndarray:
+        """The attributions, like ``columns`` with one line per feature."""
+        totals, with_background = np.zeros(columns.shape), np.hstack([columns, self.background])
+        for tree in self.trees:
+            pending = [(0, [], np.zeros(with_background.shape[1], dtype=np.min_scalar_type(1 << len(columns))))]
+            while pending:
+                node, path, strays = pending.pop()
+                if (feature := int(tree.feature[node])) != LEAF:
+                    path = path if feature in path else [*path, feature]
+                    bit = strays.dtype.type(1 << path.index(feature))
+                    right = tree.would_go_right(node, with_background) * bit
+                    left_child, right_child = tree.children[node]
+                    pending += [(left_child, path, strays | right), (right_child, path, strays | right ^ bit)]
+                elif path and tree.share_of_ones[node]:
+                    self._credit_leaf(totals, tree.share_of_ones[node], path, strays)
+        return totals / len(self.trees)
+
+    def _credit_leaf(self, totals: np.ndarray, value: float, path: list[int], strays: np.ndarray) -> None:
+        own, background = strays[: totals.shape[1]], tuple(sorted(strays[totals.shape[1] :].tolist()))
+        if len(path) <= _MAX_TABULATED_PATH:
+            credits, pattern_of_row = self.tabulated(background, len(path)), own.astype(np.intp)
+        else:
+            patterns, pattern_of_row = np.unique(own, return_inverse=True)
+            credits = self._credits(patterns.astype(np.int64), background, len(path))
+        for feature, credit in zip(path, value * credits):
+            totals[feature] += credit.take(pattern_of_row, mode="wrap")
+
+    def _tabulate(self, background: tuple[int, ...], n_path: int) -> np.ndarray:
+        return self._credits(np.arange(1 << n_path), background, n_path)
+
+    def _credits(self, patterns: np.ndarray, background: tuple[int, ...], n_path: int) -> np.ndarray:
+        """Per path feature and stray pattern of a row, the Shapley value of reaching the leaf.
+
+        A blend gets there if it takes from the row each feature on which the background row strays,
+        and from the background row each one on which the row strays.
+        """
+        others = np.array(background)[:, None]
+        possible = (patterns & others == 0) / len(others)
+        n_needed, n_barred = (np.bitwise_count(strays).astype(np.intp) for strays in (others, patterns))
+        bits = np.arange(n_path)[:, None]
+        gained = (others.T >> bits & 1) @ (possible * self.shares[n_needed - 1, n_barred])
+        lost = (patterns >> bits & 1) * (possible * self.shares[n_needed, n_barred - 1]).sum(axis=0)
+        return gained - lost

@@ -22,7 +22,8 @@ def screen_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Parse ``line_text`` once and add the typed ``record``, a ``reason`` and a ``column_name``.
 
     ``reason`` is null for a good line, else the first of ``blank``, ``bad_quoting``, ``field_count``
-    and ``bad_number`` that applies; for the last, ``column_name`` names the first misfit.
+    and ``bad_number`` that applies; for the last, ``column_name`` names the first misfit. Only
+    rejected lines keep their text.
     """
     line = F.col("line_text")
     aliases = {name: f"_field{position}" for position, name in enumerate(types)}
@@ -44,6 +45,7 @@ def screen_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         with_column_once(split, "record", record)
         .withColumn("column_name", F.coalesce(*misfits, F.lit(None).cast("string")))
         .select(*lines.columns, "record", reason.alias("reason"), "column_name")
+        .withColumn("line_text", F.when(F.isnotnull("reason"), line))
     )
 
 

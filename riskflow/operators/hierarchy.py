@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskflow.operators.skew import lookup_join
-from riskflow.session import materialize
+from riskflow.session import write_through
 
 
 def find_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     """Each node's ``root``, its ``depth`` below it, and whether the root names a missing parent.
 
-    Every pass replaces a node's known ancestor by that ancestor's own (pointer doubling), so depth
-    d takes about log2(d) joins, and only unsettled nodes are written again. A pass that settles
-    nothing leaves just the nodes that lead into a cycle; they get nulls.
+    Only nodes with children are traced to the top; one more join hangs all others on them. A node
+    that leads into a cycle gets nulls.
     """
-    top_level = F.isnull(parent)
-    state = links.select(
+    nodes = links.select(
         F.col(node).alias("node"),
-        F.coalesce(parent, node).alias("ancestor"),
+        F.col(parent).alias("ancestor"),
         F.col(node).alias("root"),
         F.lit(0).alias("depth"),
-        F.when(top_level, False).alias("is_orphaned"),
+        F.when(F.isnull(parent), False).alias("is_orphaned"),
     )
-    is_settled = F.col("is_orphaned").isNotNull()
-    settled: list[DataFrame] = []
-    n_open = None
-    while True:
-        settled.append(state.where(is_settled))
-        still_open = state.where(~is_settled)
-        n_before, n_open = n_open, still_open.count()
-        if n_open in (0, n_before):
-            break
-        state = materialize(_climb(still_open, reduce(DataFrame.union, settled, still_open)))
-
-    return reduce(DataFrame.union, settled, still_open).select(
+    nested = nodes.where(~_is_settled())
+    parents = nodes.join(nested.select(F.col("ancestor").alias("node")).distinct(), "node", "left_semi")
+    traced = nodes.where(_is_settled()).union(_climb(nested, _settle(parents)))
+    return traced.select(
         F.col("node").alias(node),
-        F.when(is_settled, F.col("root")).alias("root"),
-        F.when(is_settled, F.col("depth")).alias("depth"),
+        F.when(_is_settled(), F.col("root")).alias("root"),
+        F.when(_is_settled(), F.col("depth")).alias("depth"),
         "is_orphaned",
     )
 
 
+def _is_settled() -> Column:
+    return F.isnotnull("is_orphaned")
+
+
+def _settle(nodes: DataFrame) -> DataFrame:
+    """Replace each open node's ancestor by that ancestor's own until a pass settles no more nodes.
+
+    The distance covered doubles with each pass, so depth d takes about log2(d) joins, and only the
+    nodes that were still open are written again.
+    """
+    settled, n_before = nodes.limit(0), None
+    while True:
+        progress = Observation()
+        nodes = write_through(nodes.observe(progress, F.count_if(~_is_settled()).alias("n_open")))
+        settled, still_open = settled.union(nodes.where(_is_settled())), nodes.where(~_is_settled())
+        known, n_open = settled.union(still_open), progress.get["n_open"]
+        if n_open in (0, n_before):
+            return known
+        nodes, n_before = _climb(still_open, known), n_open
+
+
 def _climb(still_open: DataFrame, known: DataFrame) -> DataFrame:
     """An open node has reached ``root`` after ``depth`` links and would go on to ``ancestor``."""
     onward = known.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,20 @@ from riskflow.functions.hashing import row_hash
 from riskflow.operators.ordered import number_rows
 from riskflow.operators.skew import lookup_join
 from riskflow.schemas import quoted
+from riskflow.session import write_through
 
 
 class PrimaryKeyError(ValueError):
     """A key column is missing, or a key is null or occurs twice."""
 
 
+class ScreenedRows(NamedTuple):
+    """One ``accepted`` row per sound key, and the ``rejected`` rows with their ``reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def lacks_key(keys: Sequence[str]) -> Column:
     """Whether any of the key columns is null."""
     return F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
@@ -48,16 +57,24 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def keyed_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key that identifies one: copies count once, null and conflicting keys are left out."""
-    return _one_row_per_key(df, keys).where(~F.col("_in_conflict")).select(*df.columns)
+def screen_by_key(df: DataFrame, keys: Sequence[str]) -> ScreenedRows:
+    """Accept copies of a row once; reject rows with a ``null_key``, and all that are in ``conflict`` over one.
 
-
-def unkeyable_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``keyed_rows`` leaves out, with the ``reason`` ``null_key`` or ``conflict``."""
-    conflicts = _one_row_per_key(df, keys).where("_in_conflict").select(*keys)
-    in_conflict = lookup_join(df.where(~lacks_key(keys)), conflicts, keys, "left_semi")
-    return keyless_rows(df, keys).unionByName(in_conflict.withColumn("reason", F.lit("conflict")))
+    The key columns alone show which keys repeat. Only the rows of those keys are compared with each other.
+    """
+    sizes = df.where(~lacks_key(keys)).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    marked = lookup_join(df, write_through(sizes.where(F.col("_n_rows") > 1)), keys)
+    is_single = F.isnull("_n_rows") & ~lacks_key(keys)
+    suspects = write_through(marked.where(~is_single).select(*df.columns))
+
+    repeated = suspects.where(~lacks_key(keys))
+    compared = _one_row_per_key(repeated, keys)
+    copies = compared.where(~F.col("_in_conflict"))
+    conflicts = lookup_join(repeated, compared.where("_in_conflict").select(*keys), keys, "left_semi")
+    return ScreenedRows(
+        accepted=marked.where(is_single).select(*df.columns).union(copies.select(*df.columns)),
+        rejected=keyless_rows(suspects, keys).unionByName(conflicts.withColumn("reason", F.lit("conflict"))),
+    )
 
 
 def keyless_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,8 +95,7 @@ def with_surrogate_key(df: DataFrame, name: str, seed: int = 0) -> DataFrame:
 def _one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     fingerprint = F.col("_fingerprint")
     return (
-        df.where(~lacks_key(keys))
-        .withColumn("_fingerprint", row_hash(df.columns))
+        df.withColumn("_fingerprint", row_hash(df.columns))
         .groupBy(*keys)
         .agg(
             (F.min(fingerprint) != F.max(fingerprint)).alias("_in_conflict"),

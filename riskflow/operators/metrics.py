@@ -33,11 +33,11 @@ def confusion_matrix(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataF
     return _class_pairs(df, label, by).withColumn("label_share", share)
 
 
-def outcome_counts(label: str, prediction: str = "prediction") -> list[Column]:
+def outcome_counts(label: str) -> list[Column]:
     """Aggregates ``tp, fp, fn, tn``, with 1 as the positive class; rows with other values are in none."""
     cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return [
-        F.expr(f"count_if({label} = {truth} AND {prediction} = {guess}) AS {name}")
+        F.expr(f"count_if({label} = {truth} AND prediction = {guess}) AS {name}")
         for name, (truth, guess) in cells.items()
     ]
 
@@ -63,30 +63,37 @@ def binary_summary(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
     return with_binary_rates(df.groupBy(*by).agg(*outcome_counts(label)))
 
 
-def class_weighted_f1(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """The F1 of every class, averaged with each class's share of the true labels as its weight."""
+def class_report(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall and F1 of every class that occurs as a label or a prediction; 0 where undefined."""
     n_rows, zero = F.col("n_rows"), F.lit(0)
     n_right = F.when(F.col(label) == F.col("prediction"), n_rows).otherwise(0)
 
     def tally(value: str, labelled: Column, predicted: Column, right: Column) -> Column:
-        named = {"class": F.col(value), "labelled": labelled, "predicted": predicted, "right": right}
+        named = {"class_label": F.col(value), "labelled": labelled, "predicted": predicted, "right": right}
         return F.struct(*(column.alias(name) for name, column in named.items()))
 
     tallies = F.array(tally(label, n_rows, zero, n_right), tally("prediction", zero, n_rows, zero))
-    classes = (
+    labelled, predicted, right = map(F.sum, ("labelled", "predicted", "right"))
+    return (
         _class_pairs(df, label, by)
         .select(*by, F.inline(tallies))
-        .groupBy(*by, "class")
+        .groupBy(*by, "class_label")
         .agg(
-            F.sum("labelled").alias("support"),
-            (2 * F.sum("right") / (F.sum("labelled") + F.sum("predicted"))).alias("f1"),
+            labelled.alias("n_labelled"),
+            predicted.alias("n_predicted"),
+            F.zeroifnull(F.try_divide(right, predicted)).alias("precision"),
+            F.zeroifnull(F.try_divide(right, labelled)).alias("recall"),
+            (2 * right / (labelled + predicted)).alias("f1"),
         )
     )
-    return classes.groupBy(*by).agg(
-        F.sum("support").alias("n_rows"),
-        F.count_if(F.col("support") > 0).alias("n_classes"),
-        (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"),
-    )
+
+
+def weighted_by_class(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall and F1, each averaged with the classes' shares of the true labels as weights."""
+    size = F.col("n_labelled")
+    means = ((F.sum(F.col(n) * size) / F.sum(size)).alias(f"weighted_{n}") for n in ("precision", "recall", "f1"))
+    classes = class_report(df, label, by).groupBy(*by)
+    return classes.agg(F.sum(size).alias("n_rows"), F.count_if(size > 0).alias("n_classes"), *means)
 
 
 def clipped_log_loss(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -159,6 +166,18 @@ def roc_points(df: DataFrame, label: str, by: Sequence[str] = (), n_steps: int =
     )
 
 
+def precision_recall_points(df: DataFrame, label: str, by: Sequence[str] = (), n_steps: int = 100) -> DataFrame:
+    """Precision and recall of class 1 at the same thresholds as ``roc_points``; null where undefined."""
+    n_flagged = F.col("tp") + F.col("fp")
+    return roc_points(df, label, by, n_steps).select(
+        *by,
+        "step",
+        n_flagged.alias("n_flagged"),
+        F.try_divide("tp", n_flagged).alias("precision"),
+        F.col("true_positive_rate").alias("recall"),
+    )
+
+
 def _is_scored(label: str) -> Column:
     return is_binary(label) & F.col("score").between(0, 1)
 

@@ -14,6 +14,8 @@ groups of any size.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,18 @@ VERSION_KEY = ("model_name", "model_version")
 OLDEST_FIRST = ("event_ts", "event_id")
 
 
+class _Skew(NamedTuple):
+    """Whether the events of some model, or even of one of its versions, are too many for one task."""
+
+    by_model: bool
+    by_version: bool
+
+    @classmethod
+    def of(cls, events: DataFrame) -> _Skew:
+        by_model = bool(hot_groups(events, ["model_name"]))
+        return cls(by_model, by_model and bool(hot_groups(events, VERSION_KEY)))
+
+
 def is_event(*event_types: str) -> Column:
     """Whether ``event_type`` is one of these."""
     return F.col("event_type").isin(*event_types)
@@ -63,7 +77,7 @@ def version_states(events: DataFrame) -> DataFrame:
     state = F.struct("creation", "closing_stage", "ended_by")
     note = F.struct(F.when(is_event(VERSION_DESCRIBED), F.col("description")).alias("text"))
     return (
-        _replay(events, _has_hot_model(events))
+        _replay(events, _Skew.of(events))
         .groupBy(*VERSION_KEY)
         .agg(
             F.max_by(state, F.when(is_event(CREATED, TRANSITIONED), moment)).alias("state"),
@@ -82,7 +96,7 @@ def version_states(events: DataFrame) -> DataFrame:
 
 def live_versions(events: DataFrame) -> DataFrame:
     """``model_name, model_version, stage, source_uri`` of the versions that exist at the end."""
-    current = _stage_settings(events, _has_hot_model(events)).where(F.isnull("ended_by"))
+    current = _stage_settings(events, _Skew.of(events)).where(F.isnull("ended_by"))
     return current.select(*VERSION_KEY, F.col("closing_stage").alias("stage"), "creation.source_uri")
 
 
@@ -106,7 +120,7 @@ def model_summaries(events: DataFrame) -> DataFrame:
 
 def stage_stays(events: DataFrame) -> DataFrame:
     """One row per stay of a version in a stage, with the events and times that open and close it."""
-    sliced = _has_hot_model(events)
+    skew = _Skew.of(events)
     ended_by = F.col("ended_by")
     # A creation is listed by its own row; a move into the stage already held changes nothing.
     ends_stay = (ended_by["event_type"] != CREATED) & ~ended_by["stage"].eqNullSafe(F.col("closing_stage"))
@@ -115,8 +129,8 @@ def stage_stays(events: DataFrame) -> DataFrame:
         F.col("archived_by").withField("stage", F.lit(ARCHIVED)),
         F.when(ends_stay, ended_by),
     )
-    points = _stage_settings(events, sliced).select(*VERSION_KEY, F.inline(changes)).dropna(subset="event_id")
-    stays = look_back(points, VERSION_KEY, _newest_first(), last={"next": _mark()}, sliced=sliced)
+    points = _stage_settings(events, skew).select(*VERSION_KEY, F.inline(changes)).dropna(subset="event_id")
+    stays = look_back(points, VERSION_KEY, _newest_first(), last={"next": _mark()}, sliced=skew.by_version)
     return stays.dropna(subset="stage").select(
         *VERSION_KEY,
         F.col("event_id").alias("from_event_id"),
@@ -131,7 +145,7 @@ def deletes_without_archiving(events: DataFrame) -> DataFrame:
     """Each deleting event with every version that it removed from a stage other than ``Archived``."""
     removed = F.col("ended_by.event_type").isin(VERSION_DELETED, MODEL_DELETED)
     return (
-        _stage_settings(events, _has_hot_model(events))
+        _stage_settings(events, _Skew.of(events))
         .where(removed & (F.col("closing_stage") != ARCHIVED))
         .select(
             "ended_by.event_id",
@@ -159,9 +173,9 @@ def trace_to_runs(events: DataFrame, runs: DataFrame, *metric_names: str) -> Dat
 
 def compare_promotions(events: DataFrame, runs: DataFrame, name: str) -> DataFrame:
     """Each move into Production with its run's metric ``name``, beside the model's move before it."""
-    sliced = _has_hot_model(events)
+    skew = _Skew.of(events)
     promotions = (
-        _stage_settings(events, sliced)
+        _stage_settings(events, skew)
         .where((F.col("ended_by.stage") == PRODUCTION) & (F.col("closing_stage") != PRODUCTION))
         .select(
             "ended_by.event_ts",
@@ -173,7 +187,7 @@ def compare_promotions(events: DataFrame, runs: DataFrame, name: str) -> DataFra
     scores = runs.select("run_id", finite_or_null(metric(name)).alias(name))
     scored = lookup_join(promotions, scores, ["run_id"])
     previous = {"previous": F.struct("model_version", name)}
-    return look_back(scored, ["model_name"], OLDEST_FIRST, last=previous, sliced=sliced).select(
+    return look_back(scored, ["model_name"], OLDEST_FIRST, last=previous, sliced=skew.by_model).select(
         "event_id",
         *VERSION_KEY,
         name,
@@ -240,11 +254,6 @@ def number_pending_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     return queued.select("run_id", "model_name", version.alias("model_version"))
 
 
-def _has_hot_model(events: DataFrame) -> bool:
-    """Every group that the replay scans is part of one model's events, so one count serves all."""
-    return bool(hot_groups(events, ["model_name"]))
-
-
 def _source_runs(events: DataFrame) -> DataFrame:
     return events.where(is_event(CREATED)).select(run_id_of(F.col("source_uri")).alias("run_id"))
 
@@ -258,11 +267,11 @@ def _mark() -> Column:
     return F.struct(*OLDEST_FIRST, "event_type", "stage")
 
 
-def _stage_settings(events: DataFrame, sliced: bool) -> DataFrame:
-    return _replay(events.where(~is_event(VERSION_DESCRIBED)), sliced)
+def _stage_settings(events: DataFrame, skew: _Skew) -> DataFrame:
+    return _replay(events.where(~is_event(VERSION_DESCRIBED)), skew)
 
 
-def _replay(events: DataFrame, sliced: bool) -> DataFrame:
+def _replay(events: DataFrame, skew: _Skew) -> DataFrame:
     """The creations, transitions and descriptions that took effect, each with its ``creation``.
 
     Those that set a ``stage`` also tell what became of it: ``ended_by`` is the version's next own
@@ -273,30 +282,34 @@ def _replay(events: DataFrame, sliced: bool) -> DataFrame:
     acts_on_version = F.col("model_version").isNotNull() & (
         stage.isNotNull() | is_event(VERSION_DELETED, VERSION_DESCRIBED)
     )
-    feed = events.where(acts_on_version | is_event(MODEL_DELETED)).dropDuplicates(["event_id"])
-    feed, newest_first = feed.withColumn("stage", stage), _newest_first()
+    feed = events.where(acts_on_version | is_event(MODEL_DELETED)).withColumn("stage", stage)
+    newest_first = _newest_first()
 
-    # Deleting a model ends an era; no version lives on from one era into the next.
-    era_end = {"era_end": F.when(is_event(MODEL_DELETED), _mark())}
-    feed = look_back(feed, ["model_name"], newest_first, last=era_end, sliced=sliced)
-    feed = feed.where(~is_event(MODEL_DELETED)).withColumn("era", F.col("era_end.event_id"))
+    # Deleting a model ends an era; no version lives on from one era into the next. The same scan
+    # finds redelivered events, which sort next to each other.
+    ahead = {"era_end": F.when(is_event(MODEL_DELETED), _mark()), "next_id": F.col("event_id")}
+    feed = (
+        look_back(feed, ["model_name"], newest_first, last=ahead, sliced=skew.by_model)
+        .where(~is_event(MODEL_DELETED) & ~F.col("next_id").eqNullSafe(F.col("event_id")))
+        .withColumn("era", F.col("era_end.event_id"))
+    )
     version_in_era = [*VERSION_KEY, "era"]
 
     # An event finds its version if the last creation or deletion before it is a creation.
     origin = F.struct("event_type", "event_ts", "source_uri")
     life = {"creation": F.when(is_event(CREATED, VERSION_DELETED), origin)}
     feed = (
-        look_back(feed, version_in_era, OLDEST_FIRST, last=life, sliced=sliced)
+        look_back(feed, version_in_era, OLDEST_FIRST, last=life, sliced=skew.by_version)
         .withColumn("creation", F.when(is_event(CREATED), origin).otherwise(F.col("creation")))
         .where(F.col("creation.event_type") == CREATED)
     )
 
     next_own = {"next_own": F.when(~is_event(VERSION_DESCRIBED), _mark())}
-    feed = look_back(feed, version_in_era, newest_first, last=next_own, sliced=sliced)
+    feed = look_back(feed, version_in_era, newest_first, last=next_own, sliced=skew.by_version)
     feed = feed.where(~is_event(VERSION_DELETED)).withColumn("ended_by", F.coalesce("next_own", "era_end"))
 
     next_sweep = {"next_sweep": F.when(is_event(TRANSITIONED) & F.col("archive_existing"), _mark())}
-    feed = look_back(feed, ["model_name", "stage"], newest_first, last=next_sweep, sliced=sliced)
+    feed = look_back(feed, ["model_name", "stage"], newest_first, last=next_sweep, sliced=skew.by_model)
     in_time = F.isnull("ended_by") | (F.col("next_sweep") < F.col("ended_by"))
     feed = feed.withColumn("archived_by", F.when(in_time & (F.col("stage") != ARCHIVED), F.col("next_sweep")))
     return feed.withColumn("closing_stage", F.when(F.isnull("archived_by"), F.col("stage")).otherwise(ARCHIVED))

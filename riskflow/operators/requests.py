@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.json_text import json_kind, object_fields, parse_strictly, typed_value
+from riskflow.functions.json_text import json_kind, object_fields, parse_strictly, to_record, typed_value
 from riskflow.functions.literals import position_in
 from riskflow.functions.numeric import sigmoid
 from riskflow.functions.times import seconds_between, utc_hour
 from riskflow.operators.columns import with_column_once
+from riskflow.operators.keys import with_surrogate_key
 from riskflow.operators.skew import lookup_join
 
 ACCEPTED = 200
@@ -32,6 +33,24 @@ def distinct_attempts(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["attempt_id"])
 
 
+def pack_payloads(df: DataFrame, key: str, columns: Sequence[str], records_per_request: int) -> DataFrame:
+    """Send every row as a record of ``columns``, in as few requests as their size allows.
+
+    Each request lists its rows' ``keys`` in the order of its records, to match the answers with.
+    """
+    number = F.col("_number")
+    records = with_surrogate_key(df.select(key, *columns), "_number").select(
+        F.expr(f"(_number - 1) div {int(records_per_request)} + 1 AS request_id"),
+        F.struct(number, F.col(key).alias("key"), to_record(columns).alias("text")).alias("record"),
+    )
+    requests = records.groupBy("request_id").agg(F.sort_array(F.collect_list("record")).alias("records"))
+    return requests.select(
+        "request_id",
+        F.col("records.key").alias("keys"),
+        F.to_json(F.struct(F.col("records.text").alias(RECORDS_FIELD))).alias("payload"),
+    )
+
+
 def open_payloads(attempts: DataFrame) -> DataFrame:
     """Add ``records``, the text of each element of the payload's array; null if it cannot be read.
 

@@ -56,6 +56,7 @@ _IN_WORKFLOW_ORDER = (
     experiments.baseline_experiment,
     experiments.signed_forest_run,
     experiments.nested_forest_runs,
+    experiments.autologged_forest_run,
     experiments.forest_hyper_search,
     experiments.tuned_forest_explanation,
     experiments.packaged_forest_model,
@@ -79,9 +80,11 @@ _IN_WORKFLOW_ORDER = (
     evaluation.confusion_counts,
     evaluation.binary_metrics,
     evaluation.weighted_f1,
+    evaluation.class_precision_recall,
     evaluation.roc_auc,
     evaluation.roc_auc_approx,
     evaluation.roc_curve,
+    evaluation.precision_recall_curve,
     evaluation.log_loss,
     evaluation.metrics_by_segment,
     evaluation.stream_running_metrics,
@@ -108,6 +111,7 @@ _IN_WORKFLOW_ORDER = (
     registry.register_pending_runs,
     registry.stream_version_stage,
     registry.stream_stage_triggers,
+    serving.loan_request_payloads,
     serving.signature_align,
     serving.signature_violations,
     serving.stream_score_requests,

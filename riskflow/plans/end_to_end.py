@@ -12,7 +12,6 @@ from riskflow.models.training import Trainer
 from riskflow.operators.encoding import Codebook
 from riskflow.operators.lookups import FeatureLookup
 from riskflow.operators.registry import PRODUCTION
-from riskflow.operators.runs import FINISHED
 from riskflow.operators.splits import SPLIT, TRAIN_TEST, split_exactly
 from riskflow.plans.deployment import log_logistic_model
 from riskflow.plans.ingestion import unpack_csv_feed
@@ -69,7 +68,7 @@ def _split(workspace: Workspace) -> None:
 
 
 def _train(workspace: Workspace) -> str:
-    if finished := workspace.runs.read(MODEL).where(F.col("status") == FINISHED).first():
+    if finished := workspace.runs.last_finished(MODEL):
         return finished.run_id
     codebook = Codebook.fit(workspace.features.read_table(FEATURE_TABLE), TEXT_FEATURES)
     lookups = [FeatureLookup(FEATURE_TABLE, KEY, FEATURES)]
@@ -81,7 +80,7 @@ def _train(workspace: Workspace) -> str:
 def _promote(workspace: Workspace, run_id: str) -> str:
     registry = workspace.registry
     version = registry.register(MODEL, f"runs:/{run_id}/model")
-    if registry.get_version(MODEL, version).stage != PRODUCTION:
+    if registry.events(MODEL).where((F.col("model_version") == version) & (F.col("to_stage") == PRODUCTION)).isEmpty():
         registry.transition(MODEL, version, PRODUCTION, archive_existing=True)
     return version
 

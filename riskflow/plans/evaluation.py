@@ -32,7 +32,13 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's F1 over any number of classes, weighted by class size."""
-    return metrics.class_weighted_f1(_predictions(spark, data_dir), LABEL, _RUN)
+    averages = metrics.weighted_by_class(_predictions(spark, data_dir), LABEL, _RUN)
+    return averages.select("run_id", "n_rows", "n_classes", "weighted_f1")
+
+
+def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each run's precision, recall and F1 for every class, to see which class it gets wrong."""
+    return metrics.class_report(_predictions(spark, data_dir), LABEL, _RUN)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +58,12 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.withColumnRenamed("step", "threshold_pct")
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each run's precision and recall of defaults over thresholds of 0 to 100 percent."""
+    points = metrics.precision_recall_points(_predictions(spark, data_dir), LABEL, _RUN, n_steps=100)
+    return points.withColumnRenamed("step", "threshold_pct")
+
+
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's clipped log loss, from its 0/1 predictions and from its scores."""
     return metrics.clipped_log_loss(_predictions(spark, data_dir), LABEL, _RUN)

@@ -60,6 +60,25 @@ SELECT run_id, threshold_pct::INT AS threshold_pct,
 FROM (SELECT *, unnest(range(101)) AS threshold_pct FROM ({_SCORED})) GROUP BY run_id, threshold_pct
 """
 
+PRECISION_RECALL_CURVE = f"""
+SELECT run_id, threshold_pct::INT AS threshold_pct, count(*) FILTER (flagged) AS n_flagged,
+       avg(loan_status) FILTER (flagged) AS precision, avg(flagged::INT) FILTER (loan_status = 1) AS recall
+FROM (SELECT *, score >= threshold_pct / 100 AS flagged
+      FROM (SELECT *, unnest(range(101)) AS threshold_pct FROM ({_SCORED})))
+GROUP BY run_id, threshold_pct
+"""
+
+CLASS_PRECISION_RECALL = f"""
+SELECT run_id, class_label,
+       count(*) FILTER (loan_status = class_label) AS n_labelled,
+       count(*) FILTER (prediction = class_label) AS n_predicted,
+       coalesce(avg((loan_status = prediction)::INT) FILTER (prediction = class_label), 0) AS precision,
+       coalesce(avg((loan_status = prediction)::INT) FILTER (loan_status = class_label), 0) AS recall,
+       coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1
+FROM (SELECT *, unnest(list_distinct([loan_status, prediction])) AS class_label FROM ({_CLASSIFIED}))
+GROUP BY run_id, class_label
+"""
+
 LOG_LOSS = f"""
 SELECT run_id, count(hard) AS n_hard, avg(hard) AS log_loss_hard,
        count(soft) AS n_scored, avg(soft) AS log_loss_score

@@ -69,7 +69,7 @@ def score_production_model(spark: SparkSession, data_dir: str, model_name: str =
 
 def compare_model_versions(spark: SparkSession, data_dir: str, champion_uri: str = LINEAR_URI) -> DataFrame:
     """Judge every saved linear version against the labels and against the champion's predictions."""
-    loans = cleaned_loans(spark, data_dir).where(is_binary(LABEL))
+    loans = spread(cleaned_loans(spark, data_dir).where(is_binary(LABEL)))
     models = saved_linear_models(read_table(spark, data_dir, "linear_models"))
     return compare_models(loans, LABEL, models, _linear_model(spark, data_dir, champion_uri))
 
@@ -99,7 +99,7 @@ def forest_attributions(spark: SparkSession, data_dir: str, model_uri: str = FOR
 def attribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of each saved linear model by their mean absolute attribution over all loans."""
     models = saved_linear_models(read_table(spark, data_dir, "linear_models"))
-    return rank_features(cleaned_loans(spark, data_dir), models)
+    return rank_features(spread(cleaned_loans(spark, data_dir).select(*FEATURES)), models)
 
 
 def _linear_model(spark: SparkSession, data_dir: str, uri: str) -> LinearModel | None:

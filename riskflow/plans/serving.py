@@ -13,7 +13,7 @@ from riskflow.operators import requests
 from riskflow.operators.registry import PRODUCTION, STAGING, resolve_uris, versions_in_stage_at
 from riskflow.operators.skew import spread
 from riskflow.plans.loans import cleaned_loans
-from riskflow.schemas import FEATURES, LABEL
+from riskflow.schemas import FEATURES, KEY, LABEL
 from riskflow.session import materialize
 from riskflow.sources.documents import write_document
 from riskflow.sources.tables import read_table, stream_table
@@ -21,6 +21,17 @@ from riskflow.stores.workspace import Workspace
 from riskflow.streaming.monitoring import summed_volume, track_volume
 from riskflow.streaming.scoring import answer_requests
 
+RECORDS_PER_REQUEST = 100
+
+
+def loan_request_payloads(
+    spark: SparkSession, data_dir: str, records_per_request: int = RECORDS_PER_REQUEST
+) -> DataFrame:
+    """Pack the features of all loans into the JSON request bodies that the scoring gateway takes."""
+    packed = requests.pack_payloads(cleaned_loans(spark, data_dir), KEY, FEATURES, records_per_request)
+    member_ids = F.to_json("keys").alias("member_ids")
+    return packed.select("request_id", F.size("keys").alias("n_records"), member_ids, "payload")
+
 
 def signature_align(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn request records into typed rows in signature order, and quarantine those that do not fit."""

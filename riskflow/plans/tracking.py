@@ -9,6 +9,7 @@ from riskflow.functions.numeric import whole_part
 from riskflow.operators import runs
 from riskflow.operators.hierarchy import find_roots
 from riskflow.operators.skew import lookup_join
+from riskflow.session import write_through
 from riskflow.sources.json_files import read_records, write_records
 from riskflow.sources.tables import read_table, stream_table
 from riskflow.stores.workspace import Workspace
@@ -77,7 +78,7 @@ def nested_run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_tree_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every run through its parents to its top-level run, and count the runs of each tree."""
-    traced = find_roots(_logged_runs(spark, data_dir), "run_id", "parent_run_id")
+    traced = write_through(find_roots(_logged_runs(spark, data_dir), "run_id", "parent_run_id"))
     sizes = traced.groupBy("root").agg(F.count("*").alias("tree_size"))
     return lookup_join(traced, sizes, ["root"]).select(
         "run_id", F.col("root").alias("root_run_id"), F.col("depth").alias("nesting_depth"), "is_orphaned", "tree_size"

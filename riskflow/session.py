@@ -54,6 +54,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_through(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet. Spark then knows the true size and can pick a join without shuffling first."""
+    path = fresh_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage stays, so lost partitions are recomputed."""

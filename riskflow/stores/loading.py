@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from riskflow.operators.csv_lines import good_rows, rejected_lines, screen_lines
-from riskflow.operators.keys import keyed_rows, unkeyable_rows
+from riskflow.operators.keys import screen_by_key
 from riskflow.operators.skew import spread
 from riskflow.session import cached
 from riskflow.sources.versioned import Step, VersionedTable
@@ -42,6 +42,7 @@ def publish_features(
 
     Rows are compared in all their columns, also those that are not published.
     """
-    workspace.quarantine(name).overwrite(unkeyable_rows(rows, keys))
-    accepted = keyed_rows(rows, keys).select(*keys, *columns)
-    workspace.features.publish(name, keys, accepted, description=description, data_sources=data_sources)
+    accepted, rejected = screen_by_key(rows, keys)
+    workspace.quarantine(name).overwrite(rejected)
+    features = accepted.select(*keys, *columns)
+    workspace.features.publish(name, keys, features, description=description, data_sources=data_sources)

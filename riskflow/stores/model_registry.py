@@ -63,8 +63,16 @@ class ModelRegistry:
         raise RegistryError(f"{name} has no version for {selector!r}")
 
     def register(self, name: str, source_uri: str) -> str:
-        """Create the model's next version and return its number, which no event has used before."""
-        highest = self.events(name).agg(F.max(version_number(F.col("model_version")))).first()[0]
+        """Create the model's next version and return its number, which no event has used before.
+
+        If the model's newest creation has this very source and still exists, that version is returned
+        instead. A job that was stopped after registering can therefore simply register again.
+        """
+        order = F.when(feed.is_event(feed.CREATED), F.struct(*feed.OLDEST_FIRST))
+        newest_creation = F.max_by(F.struct("source_uri", "model_version"), order)
+        highest, newest = self.events(name).agg(F.max(version_number(F.col("model_version"))), newest_creation).first()
+        if newest and newest.source_uri == source_uri and self._exists(name, newest.model_version):
+            return newest.model_version
         version = str((highest or 0) + 1)
         self._record(feed.CREATED, name, model_version=version, source_uri=source_uri)
         return version
@@ -136,6 +144,10 @@ class ModelRegistry:
         return table.read() if table.exists() else small_table(self.spark, [], TABLE_SCHEMAS[schema_name])
 
     def _require(self, name: str, version: str | None = None) -> None:
+        if not self._exists(name, version):
+            raise RegistryError(f"{name} has no version {version}" if version else f"{name} is not registered")
+
+    def _exists(self, name: str, version: str | None) -> bool:
         """Something exists if the last event that creates or removes it is a creation; no replay is needed."""
         if version is None:
             own = feed.is_event(feed.CREATED)
@@ -143,8 +155,7 @@ class ModelRegistry:
             own = feed.is_event(feed.CREATED, feed.VERSION_DELETED) & (F.col("model_version") == str(version))
         deciding = self.events(name).where(own | feed.is_event(feed.MODEL_DELETED))
         last = deciding.orderBy(*feed.OLDEST_FIRST, ascending=False).first()
-        if last is None or last.event_type != feed.CREATED:
-            raise RegistryError(f"{name} has no version {version}" if version else f"{name} is not registered")
+        return last is not None and last.event_type == feed.CREATED
 
     def _record(self, event_type: str, name: str, **details: str | bool) -> None:
         event = {"sequence": 1, "event_type": event_type, "model_name": name, **details}

@@ -19,6 +19,7 @@ from riskflow.schemas import TABLE_SCHEMAS
 from riskflow.session import cached
 from riskflow.sources.csv_files import write_report
 from riskflow.sources.documents import exists, write_document
+from riskflow.sources.json_files import write_records
 from riskflow.sources.tables import small_table
 from riskflow.sources.versioned import Step, VersionedTable
 from riskflow.stores.ledger import not_yet_in
@@ -65,6 +66,12 @@ class Run:
         self.artifacts.append(path)
         return f"{self.artifact_uri}/{path}"
 
+    def log_records(self, rows: DataFrame, path: str) -> str:
+        """Save rows as JSON records and return where they lie."""
+        write_records(rows, f"{self.artifact_uri}/{path}")
+        self.artifacts.append(path)
+        return f"{self.artifact_uri}/{path}"
+
     def log_document(self, value: Mapping[str, Any], path: str) -> str:
         """Save a small value as JSON and return where it lies."""
         write_document(self.spark, f"{self.artifact_uri}/{path}", value)
@@ -124,6 +131,10 @@ class RunLog:
             return run
         raise LookupError(f"no run {run_id} is logged in {self.root}")
 
+    def last_finished(self, experiment_id: str) -> Row | None:
+        """The experiment's newest finished run, if it has one. A stopped job resumes from there."""
+        return self.read(experiment_id).where(F.col("status") == FINISHED).orderBy(F.desc("end_time")).first()
+
     def artifact_uri(self, run_id: str) -> str:
         """Where a run's artifacts lie. Runs started here are found without a scan, even while open."""
         own = f"{self.root}/artifacts/{run_id}"
