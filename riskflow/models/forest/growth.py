@@ -27,6 +27,7 @@ from riskflow.models.forest.splitting import (
     to_nodes,
 )
 from riskflow.models.forest.trees import (
+    N_BINS,
     NODE_TYPE,
     PARCELS_SCHEMA,
     PIECES_SCHEMA,
@@ -40,14 +41,13 @@ from riskflow.models.forest.trees import (
     unpack,
 )
 from riskflow.operators.profiling import estimate_quantiles
-from riskflow.operators.skew import shuffle_partitions
 from riskflow.session import materialize
 from riskflow.sources.tables import small_table
 
-N_BINS = 256
 # Trees are grown in batches whose trunks together end in about this many branches at most.
 BRANCHES_PER_BATCH = 50_000
 
+_BRANCHES_PER_TASK = 16
 _CUT_ACCURACY = 1_000
 _FOR_BOOTSTRAP, _FOR_TRUNK, _FOR_BRANCH = range(3)
 _CELLS_SCHEMA = "tree_id bigint, node bigint, feature bigint, bin bigint, n0 bigint, n1 bigint"
@@ -184,22 +184,25 @@ class ForestGrower:
                     stems = np.array(list(depths))
                     rows, slots = block.sample(settings, tree, Tree(*arrays), stems)
                     if rows.size:
-                        yield parcels(tree, stems.take(slots), block.records.take(rows, axis=0))
+                        yield parcels(tree, stems[slots], block.records.take(rows, axis=0))
 
         def finish(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-            tree, stem = (part.as_py() for part in key)
-            records = unpack(received, np.dtype((np.uint8, len(features) + 1)))
-            branch = grow_branch(records, shared.value[tree][1][stem], settings, _rng(settings, tree, _FOR_BRANCH, stem))
+            _, tree, stem = (part.as_py() for part in key)
+            records, (_, depths) = unpack(received, np.dtype((np.uint8, len(features) + 1))), shared.value[tree]
+            branch = grow_branch(records, depths[stem], settings, _rng(settings, tree, _FOR_BRANCH, stem))
             nodes = to_nodes(branch, features, limits)
             piece = received.select(["tree_id", "stem"]).slice(0, 1)
             return piece.append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
 
-        # A fixed number of tasks: judged by their bytes alone, the compact parcels would be coalesced.
-        n_tasks = max(shuffle_partitions(self.spark), self.n_rows * len(trunks) // (8 * self.branch_rows))
+        # Branches are dealt out evenly to full waves of tasks. Judged by their bytes alone, the compact
+        # parcels would be coalesced into too few.
+        wave = self.spark.sparkContext.defaultParallelism
+        n_waves = math.ceil(self.n_rows * len(trunks) / (_BRANCHES_PER_TASK * self.branch_rows * wave))
         return (
             self.rows.mapInArrow(send, PARCELS_SCHEMA)
-            .repartition(n_tasks, "tree_id", "stem")
-            .groupBy("tree_id", "stem")
+            .withColumn("task", (F.col("stem") * len(trunks) + F.col("tree_id")).cast("int"))
+            .repartitionById(wave * max(n_waves, 1), "task")
+            .groupBy("task", "tree_id", "stem")
             .applyInArrow(finish, PIECES_SCHEMA)
         )
 
@@ -223,13 +226,13 @@ class _Block:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Tag the records with this tree's weights. Returns the drawn rows that reach ``nodes``, and which."""
         multiplier = _rng(settings, tree, _FOR_BOOTSTRAP).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-        weights = self.weight_of_draw.take((self.hashes * multiplier >> 48).view(np.int64))
+        weights = self.weight_of_draw[(self.hashes * multiplier >> 48).view(np.int64)]
         self.records[:, -1] = self.label_bits | weights
         slot_of = np.full(len(trunk.feature), -1)
         slot_of[nodes] = np.arange(len(nodes))
-        slots = slot_of.take(trunk.leaves(self.columns))
+        slots = slot_of[trunk.leaves(self.columns)]
         rows = np.flatnonzero((weights > 0) & (slots >= 0))
-        return rows, slots.take(rows)
+        return rows, slots[rows]
 
 
 def _rng(settings: ForestSettings, tree: int, purpose: int, number: int = 0) -> np.random.Generator:

@@ -228,4 +228,4 @@ def feature_importances(pieces: DataFrame, features: Sequence[str]) -> DataFrame
 
 
 def _votes(tree: Tree, columns: np.ndarray) -> np.ndarray:
-    return np.rint(tree.share_of_ones.take(tree.leaves(columns)) / _VOTE_UNIT).astype(np.int64)
+    return np.rint(tree.share_of_ones[tree.leaves(columns)] / _VOTE_UNIT).astype(np.int64)

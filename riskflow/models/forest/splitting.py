@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from riskflow.models.forest.trees import LEAF, NODE_TYPE
+from riskflow.models.forest.trees import LEAF, N_BINS, NODE_TYPE
 
 # A row's label and bootstrap weight share one "tag" byte: the weight in the low three bits.
 MAX_WEIGHT = 7
 LABEL_BIT = 3
+_TAG_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -63,25 +64,15 @@ def draw_candidates(rng: np.random.Generator, n_nodes: int, n_features: int) ->
 def histogram(records: np.ndarray, rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray) -> Histogram:
     """Count ``rows`` of ``records`` (bins, then tag) per bin of each candidate feature of their node.
 
-    ``slots`` gives each row's line in ``candidates``. Node, candidate, bin and tag are packed into one
-    integer and sorted, so the cost follows the rows however many nodes are open.
+    ``slots`` gives each row's line in ``candidates``. A few nodes are counted into a full table of
+    cells. With many nodes most cells would stay empty, so the rows are sorted by cell instead.
     """
-    key_type = np.uint32 if candidates.size < 1 << 20 else np.uint64
-    width, starts = candidates.shape[1], rows * records.shape[1]
-    node_and_tag = (slots * width).astype(key_type) << 12 | records.take(starts + (records.shape[1] - 1))
-    keys = records.take(candidates.T.take(slots, axis=1) + starts).astype(key_type)
-    keys <<= 4
-    keys += node_and_tag
-    keys += np.arange(width, dtype=key_type)[:, None] << 12
-    keys = keys.ravel()
-    keys.sort()
-
-    cells, weights = keys >> 4, keys & MAX_WEIGHT
-    ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
-    running = weights.cumsum(dtype=np.int64).take(ends)
-    running_n1 = (weights * (keys >> LABEL_BIT & 1)).cumsum(dtype=np.int64).take(ends)
-    cells = cells.take(ends).astype(np.intp)
-    return Histogram(cells >> 8, cells & 255, running - running_n1, running_n1)
+    width, flat, starts = candidates.shape[1], records.ravel(), rows * records.shape[1]
+    tags, first_cell = flat[starts + (records.shape[1] - 1)], slots * (width * N_BINS)
+    cells = [first_cell + place * N_BINS + flat[starts + chosen[slots]] for place, chosen in enumerate(candidates.T)]
+    count = _count_in_table if len(candidates) * N_BINS <= len(rows) else _count_by_sorting
+    occupied, running_n0, running_n1 = count(cells, tags, candidates.size * N_BINS)
+    return Histogram(occupied // N_BINS, occupied & (N_BINS - 1), running_n0, running_n1)
 
 
 def grow_branch(
@@ -108,10 +99,10 @@ def grow_branch(
         stays_open = settings.may_split(counts[children], depth)
         next_slot = np.full(2 * frontier.size, -1)
         next_slot[is_split.repeat(2)] = np.where(stays_open, stays_open.cumsum() - 1, -1)
-        bins = records.take(rows * (n_features + 1) + splits[:, 0].take(slots))
-        slots = next_slot.take(2 * slots + (bins > splits[:, 1].take(slots)))
+        bins = records.ravel()[rows * (n_features + 1) + splits[:, 0][slots]]
+        slots = next_slot[2 * slots + (bins > splits[:, 1][slots])]
         moving = np.flatnonzero(slots >= 0)
-        rows, slots, frontier = rows.take(moving), slots.take(moving), children[stays_open]
+        rows, slots, frontier = rows[moving], slots[moving], children[stays_open]
     return feature[:n_nodes], last_bin[:n_nodes], left[:n_nodes], counts[:n_nodes]
 
 
@@ -129,6 +120,23 @@ def to_nodes(branch: tuple[np.ndarray, ...], features: pa.Array, limits: np.ndar
     return pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE))
 
 
+def _count_in_table(cells: list[np.ndarray], tags: np.ndarray, n_cells: int) -> tuple[np.ndarray, ...]:
+    label_start, weights = (tags >> LABEL_BIT).astype(np.intp) * n_cells, (tags & MAX_WEIGHT).astype(np.float64)
+    n0, n1 = sum(np.bincount(line + label_start, weights, 2 * n_cells) for line in cells).reshape(2, n_cells)
+    occupied = np.flatnonzero(n0 + n1 > 0)
+    return occupied, n0[occupied].astype(np.int64).cumsum(), n1[occupied].astype(np.int64).cumsum()
+
+
+def _count_by_sorting(cells: list[np.ndarray], tags: np.ndarray, n_cells: int) -> tuple[np.ndarray, ...]:
+    key_type = np.promote_types(np.min_scalar_type(n_cells << _TAG_BITS), np.uint32)
+    keys = np.sort(np.array(cells, dtype=key_type) << _TAG_BITS | tags, axis=None)
+    in_order, weights = keys >> _TAG_BITS, keys & MAX_WEIGHT
+    ends = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True))
+    running = weights.cumsum(dtype=key_type)[ends].astype(np.int64)
+    running_n1 = (weights * (keys >> LABEL_BIT & 1)).cumsum(dtype=key_type)[ends].astype(np.int64)
+    return in_order[ends].astype(np.intp), running - running_n1, running_n1
+
+
 def _split_level(
     records: np.ndarray,
     rows: np.ndarray,
@@ -145,7 +153,7 @@ def _split_level(
         is_stuck = splits[pending, 0] == LEAF
         if not is_stuck.any():
             break
-        stuck_rows = np.flatnonzero(is_stuck.take(slots))
+        stuck_rows = np.flatnonzero(is_stuck[slots])
         rows, slots, pending = rows[stuck_rows], (is_stuck.cumsum() - 1)[slots[stuck_rows]], pending[is_stuck]
     return splits
 
@@ -154,16 +162,16 @@ def _best_splits(cells: Histogram, candidates: np.ndarray, counts: np.ndarray, m
     n_nodes, width = candidates.shape
     totals = counts.T.repeat(width, axis=1).astype(np.float64)
     through = totals.cumsum(axis=1)
-    right_n0 = through[0].take(cells.candidate) - cells.running_n0
-    right_n1 = through[1].take(cells.candidate) - cells.running_n1
-    left_n0, left_n1 = totals[0].take(cells.candidate) - right_n0, totals[1].take(cells.candidate) - right_n1
+    right_n0 = through[0][cells.candidate] - cells.running_n0
+    right_n1 = through[1][cells.candidate] - cells.running_n1
+    left_n0, left_n1 = totals[0][cells.candidate] - right_n0, totals[1][cells.candidate] - right_n1
     with np.errstate(invalid="ignore"):
         gain = gini_gain(left_n0, left_n1, right_n0, right_n1)
     gain[np.minimum(left_n0 + left_n1, right_n0 + right_n1) < min_leaf] = -1
 
     starts = np.searchsorted(cells.candidate, np.arange(n_nodes) * width)
     highest = np.maximum.reduceat(gain, starts)
-    winners = np.flatnonzero(gain == highest.repeat(width).take(cells.candidate))
+    winners = np.flatnonzero(gain == highest.repeat(width)[cells.candidate])
     best = winners[np.searchsorted(winners, starts)]
     # The cut goes to the middle of any empty bins between the two sides.
     last_bin = (cells.bin[best] + cells.bin.take(best + 1, mode="clip") - 1) // 2

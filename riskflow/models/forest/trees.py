@@ -18,8 +18,11 @@ from riskflow.schemas import TREE_NODES_TYPE
 
 TRUNK = -1
 LEAF = -1
+N_BINS = 256
 BLOCK_ROWS = 100_000
 _SCRATCH_BYTES = 30 << 20
+# Near the root, testing every node on all rows is cheaper than looking up each row's own node.
+_TOP_LEVELS = 5
 
 PIECES_SCHEMA = f"tree_id bigint, stem int, nodes {TREE_NODES_TYPE}"
 PARCELS_SCHEMA = "tree_id bigint, stem int, n_rows bigint, records binary"
@@ -79,12 +82,12 @@ class Tree(NamedTuple):
 
     def goes_right(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Whether each value is above its node's threshold or, for text, not among its categories."""
-        thresholds = self.threshold.take(nodes)
+        thresholds = self.threshold[nodes]
         right = values > thresholds
         if self.left_words.size:
             text = np.flatnonzero(thresholds == -np.inf)
-            words = values.take(text).astype(np.intp).clip(0, self.left_words.shape[1] - 1)
-            right[text] = ~self.left_words.take(nodes.take(text) * self.left_words.shape[1] + words)
+            words = values[text].astype(np.intp).clip(0, self.left_words.shape[1] - 1)
+            right[text] = ~self.left_words.take(nodes[text] * self.left_words.shape[1] + words)
         return right
 
     def would_go_right(self, node: int, columns: np.ndarray) -> np.ndarray:
@@ -96,20 +99,27 @@ class Tree(NamedTuple):
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches. ``columns`` holds one line per feature."""
-        n_rows = columns.shape[1]
-        is_inner, children = self.feature != LEAF, self.children.astype(np.intp).ravel()
-        column_start = np.maximum(self.feature, 0).astype(np.intp) * n_rows
-        reached = np.zeros(n_rows, dtype=np.intp)
-        rows, nodes = np.arange(n_rows), reached
-        while rows.size and is_inner[0]:
-            values = columns.take(column_start.take(nodes) + rows)
-            nodes = children.take(2 * nodes + self.goes_right(nodes, values))
-            moving = is_inner.take(nodes)
-            if 2 * np.count_nonzero(moving) < rows.size:
-                reached[rows] = nodes
+        n_rows, is_inner = columns.shape[1], self.feature != LEAF
+        reached = np.full(n_rows, self._descend(0, columns, _TOP_LEVELS), dtype=np.intp)
+        rows = np.flatnonzero(is_inner[reached])
+        nodes, children = reached[rows], self.children.astype(np.intp).ravel()
+        cells, column_start = columns.ravel(), np.maximum(self.feature, 0).astype(np.intp) * n_rows
+        while rows.size:
+            values = cells[column_start[nodes] + rows]
+            nodes = children[2 * nodes + self.goes_right(nodes, values)]
+            is_moving = is_inner[nodes]
+            if 3 * np.count_nonzero(is_moving) < 2 * rows.size:
+                reached[rows], moving = nodes, np.flatnonzero(is_moving)
                 rows, nodes = rows[moving], nodes[moving]
         return reached
 
+    def _descend(self, node: int, columns: np.ndarray, n_levels: int) -> np.ndarray | int:
+        """Where each row would be after ``n_levels`` steps from ``node``."""
+        if not n_levels or self.feature[node] == LEAF:
+            return node
+        left, right = (self._descend(child, columns, n_levels - 1) for child in self.children[node])
+        return left + self.would_go_right(node, columns) * (right - left)
+
 
 def keep_scratch_memory() -> None:
     """Allocate and free one large block, which makes the C allocator keep memory of up to that size.
@@ -149,14 +159,14 @@ def to_bins(columns: np.ndarray, cuts: Sequence[Sequence[float]]) -> np.ndarray:
 
 def bin_limits(cuts: Sequence[Sequence[float]]) -> np.ndarray:
     """For each feature and bin the greatest value in it."""
-    return np.array([[*points, *[np.inf] * (256 - len(points))] for points in cuts])
+    return np.array([[*points, *[np.inf] * (N_BINS - len(points))] for points in cuts])
 
 
 def parcels(tree_id: int, stems: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """Pack the records that go to each branch of a tree into one row, which keeps the shuffle small."""
     if stems.min() != stems.max():
-        order = np.argsort(stems, kind="stable")
-        stems, records = stems.take(order), records.take(order, axis=0)
+        order = np.argsort(stems.astype(np.min_scalar_type(stems.max())), kind="stable")
+        stems, records = stems[order], records.take(order, axis=0)
     borders = np.concatenate([[0], np.flatnonzero(np.diff(stems)) + 1, [len(stems)]])
     offsets = (borders * records.strides[0]).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]

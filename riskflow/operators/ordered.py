@@ -67,7 +67,8 @@ def look_back(
         return df.withColumns(_scan(_earlier_rows(keys, order), last, total))
 
     rows = _sorted_slices(df, [*keys, *order]).withColumn("_group", F.struct(*keys))
-    within_slice = rows.withColumns(_scan(_earlier_rows(["_slice", *keys], ["_position"]), last, total))
+    task_per_slice = rows.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    within_slice = task_per_slice.withColumns(_scan(_earlier_rows(["_slice", *keys], ["_position"]), last, total))
     carried = F.col("_carried")
     return (
         within_slice.join(F.broadcast(_carry_over(rows, last, total)), ["_slice", "_group"], "left")
@@ -112,7 +113,7 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """
     return materialize(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(df.sparkSession), *order, "_origin")
+        .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})

@@ -18,6 +18,7 @@ from riskflow.plans.ingestion import unpack_csv_feed
 from riskflow.plans.loans import usable
 from riskflow.schemas import FEATURES, KEY, LABEL, LOAN_TYPES, SEED, TEXT_FEATURES
 from riskflow.sources.csv_files import read_lines
+from riskflow.sources.versioned import Step
 from riskflow.stores.loading import load_lines, publish_features
 from riskflow.stores.workspace import Workspace
 
@@ -27,6 +28,8 @@ SPLIT_TABLE = "delivered_split"
 SCORES_TABLE = "delivered_scores"
 MODEL = "delivered-risk-lr"
 
+_ONCE = Step("end_to_end", 0)
+
 
 def score_csv_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load the CSV files in ``input_dir``, publish, train, promote and score, all inside ``output_dir``."""
@@ -52,14 +55,14 @@ def csv_to_scores_end_to_end(spark: SparkSession, data_dir: str, work_dir: str |
 def _load(workspace: Workspace, input_dir: str) -> None:
     if not (table := workspace.table(RAW_TABLE)).exists():
         lines = read_lines(workspace.spark, input_dir, list(LOAN_TYPES))
-        load_lines(lines, LOAN_TYPES, table, workspace.quarantine(RAW_TABLE), replace=True)
+        load_lines(lines, LOAN_TYPES, table, workspace.quarantine(RAW_TABLE), _ONCE)
 
 
 def _publish(workspace: Workspace) -> None:
     if not workspace.features.has_table(FEATURE_TABLE):
         raw, description = workspace.table(RAW_TABLE), "Features and label of each delivered loan"
         loans = raw.read().drop("file_name")
-        publish_features(workspace, FEATURE_TABLE, loans, [KEY], [*FEATURES, LABEL], description, [raw.path])
+        publish_features(workspace, FEATURE_TABLE, loans, [KEY], [*FEATURES, LABEL], description, [raw.path], _ONCE)
 
 
 def _split(workspace: Workspace) -> None:

@@ -88,12 +88,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 def rows_to_json_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every cleaned loan as the JSON record that a scoring client sends, and read it back."""
     loans = cleaned_loans(spark, data_dir)
-    record_schema = loans.drop(KEY).schema
-    records = spread(loans).select(KEY, to_record(record_schema.names).alias("json_record"))
-    path = Workspace(spark, work_dir).new_export("loan_records")
-    write_records(records, path)
-    return read_records(spark, path, records.schema).select(
-        "*",
-        F.size(F.json_object_keys("json_record")).alias("n_fields"),
-        F.inline(F.array(F.from_json("json_record", record_schema))),
-    )
+    fields, path = loans.drop(KEY).columns, Workspace(spark, work_dir).new_export("loan_records")
+    write_records(spread(loans), path)
+    n_fields = sum(F.isnotnull(name).cast("int") for name in fields).alias("n_fields")
+    written = read_records(spark, path, loans.schema)
+    return written.select(KEY, to_record(fields).alias("json_record"), n_fields, *fields)

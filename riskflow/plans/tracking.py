@@ -51,15 +51,12 @@ def run_comparison_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_config_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save each run's parameters as a JSON config, and load typed settings back from it."""
-    config = F.coalesce(F.to_json("params"), F.lit("{}")).alias("config_json")
-    configs = _logged_runs(spark, data_dir).select("run_id", config)
-    path = Workspace(spark, work_dir).new_export("run_configs")
+    params, path = F.col("params"), Workspace(spark, work_dir).new_export("run_configs")
+    configs = _logged_runs(spark, data_dir).select("run_id", F.coalesce(params, F.create_map()).alias("params"))
     write_records(configs, path)
-
-    loaded = read_records(spark, path, configs.schema)
-    params = F.col("params")
-    return loaded.withColumn("params", F.from_json("config_json", "map<string, string>")).select(
-        *loaded.columns,
+    return read_records(spark, path, configs.schema).select(
+        "run_id",
+        F.to_json(params).alias("config_json"),
         F.size(params).alias("n_params"),
         params["note"].alias("note"),
         *(whole_part(params[name]).alias(name) for name in ("n_estimators", "max_depth", "max_iter")),

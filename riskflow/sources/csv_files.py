@@ -77,5 +77,6 @@ def write_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:
 
 def read_report(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read sound CSV files with a header; without a ``schema`` the types are inferred."""
-    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_EXACT_TEXT)
+    # With another marker for null, only a bare empty field is null and a quoted one stays empty text.
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", nullValue="\0", **_EXACT_TEXT)
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)

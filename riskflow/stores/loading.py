@@ -37,12 +37,13 @@ def publish_features(
     columns: Sequence[str],
     description: str,
     data_sources: Sequence[str],
+    step: Step | None = None,
 ) -> None:
     """Make ``columns`` of the soundly keyed rows the content of a feature table; quarantine the others.
 
     Rows are compared in all their columns, also those that are not published.
     """
     accepted, rejected = screen_by_key(rows, keys)
-    workspace.quarantine(name).overwrite(rejected)
+    workspace.quarantine(name).overwrite(rejected, step=step)
     features = accepted.select(*keys, *columns)
     workspace.features.publish(name, keys, features, description=description, data_sources=data_sources)

@@ -35,7 +35,7 @@ def answer_requests(
 
     def answer(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            unanswered = distinct_attempts(not_yet_in(answers, batch, ["attempt_id"]))
+            unanswered = not_yet_in(answers, distinct_attempts(batch), ["attempt_id"])
             with cached(open_payloads(spread(unanswered))) as opened:
                 unreadable = opened.where(F.isnull("records")).drop("records")
                 quarantine.append(not_yet_in(quarantine, unreadable, ["attempt_id"]), step=step)

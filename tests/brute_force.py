@@ -59,3 +59,22 @@ def shapley_values(output, row, background, features):
         name: sum((worth[s | {name}] - worth[s]) / (n * math.comb(n - 1, len(s))) for s in worth if name not in s)
         for name in features
     }
+
+
+def registry_stages(events):
+    """Apply the events one by one, and return the stage of every version that is left."""
+    stages = {}
+    for event in sorted({e["event_id"]: e for e in events}.values(), key=lambda e: (e["event_ts"], e["event_id"])):
+        kind, own = event["event_type"], (event["model_name"], event["model_version"])
+        same_model = [version for version in stages if version[0] == own[0]]
+        if kind == "MODEL_VERSION_CREATED" and own[1] is not None:
+            stages[own] = "None"
+        elif kind == "MODEL_VERSION_TRANSITIONED_STAGE" and own in stages and event["to_stage"] is not None:
+            if event["archive_existing"]:
+                stages |= {version: "Archived" for version in same_model if stages[version] == event["to_stage"]}
+            stages[own] = event["to_stage"]
+        elif kind == "MODEL_VERSION_DELETED":
+            stages.pop(own, None)
+        elif kind == "REGISTERED_MODEL_DELETED":
+            stages = {version: stage for version, stage in stages.items() if version not in same_model}
+    return stages

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from riskflow.limits import BRANCH_ROWS, BROADCAST_NODES, HOT_GROUP_ROWS
+from riskflow.plans.loans import cleaned_loans, loan_trainer
 from riskflow.session import build_session
 from riskflow.stores.workspace import Workspace
 from tests.odd_tables import OddTables, write_tables
@@ -18,6 +19,7 @@ AS_IF_HUGE = {
     BRANCH_ROWS.setting: 200,
     BROADCAST_NODES.setting: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -68,6 +70,11 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def trainer(spark, small_dir):
+    return loan_trainer(cleaned_loans(spark, small_dir))
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -1,13 +1,37 @@
-"""Comparing results, and running SQL over a folder of tables."""
+"""Comparing results, running SQL over a folder of tables, and stopping jobs halfway."""
 
+import io
+import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 
 from riskflow.schemas import TABLE_SCHEMAS
+from riskflow.sources import versioned
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_at_commit(number, *, committed=False):
+    """Stop the job at its ``number``-th commit to any table: just before it, or just after."""
+    write, count = versioned.write_document, itertools.count(1)
+
+    def write_or_stop(*arguments):
+        position = next(count)
+        if position < number or (position == number and committed):
+            write(*arguments)
+        if position >= number:
+            raise Stopped
+
+    with mock.patch.object(versioned, "write_document", write_or_stop):
+        yield
 
 
 @contextmanager
@@ -40,6 +64,13 @@ def sql_rows(data_dir, sql):
     return list(zip(*run_sql(data_dir, sql).to_pydict().values()))
 
 
+def plan_of(df):
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(df):
     """A frame's rows as tuples in a fixed order."""
     return in_order(tuple(row) for row in df.collect())
