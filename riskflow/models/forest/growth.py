@@ -44,8 +44,9 @@ from riskflow.operators.profiling import estimate_quantiles
 from riskflow.session import materialize
 from riskflow.sources.tables import small_table
 
-# Trees are grown in batches whose trunks together end in about this many branches at most.
-BRANCHES_PER_BATCH = 50_000
+# Trees are grown in batches whose trunks together have at most this many open nodes on a level, which
+# bounds what is collected and broadcast. Where even one trunk would have more, its branches get larger.
+OPEN_NODES_PER_BATCH = 100_000
 
 _BRANCHES_PER_TASK = 16
 _CUT_ACCURACY = 1_000
@@ -79,18 +80,18 @@ class ForestGrower:
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, row_id: str) -> None:
         self.spark = df.sparkSession
-        self.branch_rows = BRANCH_ROWS.of(self.spark)
         self.features = list(features)
         sketches = {row.feature: row for row in estimate_quantiles(df, features, N_BINS, _CUT_ACCURACY).collect()}
         self.cuts = [sorted(set(sketches[name].cut_values or [])) for name in features]
         self.n_rows = sketches[self.features[0]].n_values
+        self.branch_rows = max(BRANCH_ROWS.of(self.spark), math.ceil(self.n_rows / OPEN_NODES_PER_BATCH))
         self.rows = df.select(F.xxhash64(row_id).alias("row_hash"), label, *features)
 
     def grow(self, settings: ForestSettings) -> Forest:
         """Grow one forest. The result is stored in the shared folder."""
-        branches_per_tree = math.ceil(max(self.n_rows, 1) / self.branch_rows)
+        open_nodes_per_tree = math.ceil(max(self.n_rows, 1) / self.branch_rows)
         pieces = []
-        for trees in itertools.batched(range(settings.n_estimators), BRANCHES_PER_BATCH // branches_per_tree or 1):
+        for trees in itertools.batched(range(settings.n_estimators), OPEN_NODES_PER_BATCH // open_nodes_per_tree):
             trunks = self._grow_trunks(trees, settings)
             grown = self._grow_branches(trunks, settings)
             if tops := [piece for tree, trunk in trunks.items() for piece in trunk.pieces(tree)]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import operator
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant_array
+from riskflow.functions.numeric import is_finite
 from riskflow.limits import BRANCH_ROWS, BROADCAST_NODES
 from riskflow.models.forest.splitting import gini_gain
 from riskflow.models.forest.trees import (
+    NODE_BYTES,
     PARCELS_SCHEMA,
     TRUNK,
     Tree,
@@ -50,8 +53,8 @@ class Forest:
     @cached_property
     def outline(self) -> list[Row]:
         """One row per tree: its numbers of nodes and of trunk nodes, and the text that its splits name."""
-        n_nodes = F.size("nodes")
-        words = F.array_distinct(F.flatten(F.array_compact("nodes.categories")))
+        n_nodes = F.size("nodes.categories")
+        words = F.array_distinct(F.flatten(F.array_compact(F.array_distinct("nodes.categories"))))
         return (
             self.pieces.groupBy("tree_id")
             .agg(
@@ -62,7 +65,7 @@ class Forest:
             .collect()
         )
 
-    @property
+    @cached_property
     def words(self) -> list[str]:
         """All the text that any split names."""
         return sorted({word for tree in self.outline for word in tree.words if word is not None})
@@ -70,7 +73,7 @@ class Forest:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the forest is small enough for every task to hold it."""
-        return sum(tree.n_nodes for tree in self.outline) <= BROADCAST_NODES.of(self.pieces.sparkSession)
+        return sum(tree.n_nodes for tree in self.outline) <= self._nodes_per_broadcast()
 
     @cached_property
     def shared_trees(self) -> Broadcast:
@@ -86,23 +89,31 @@ class Forest:
         """
         complete = is_complete(df, self.features)
         if self.fits_broadcast:
-            voted = df.withColumn("_votes", self._votes_of(self.shared_trees))
+            voted = df.withColumn("_votes", self._votes_of(self.shared_trees, self.features))
         elif self._trees_per_broadcast("n_nodes") >= _MIN_TREES_PER_PASS:
             voted = self._vote_in_passes(df)
         else:
             voted = self._vote_by_shuffle(df, complete)
-        probability = F.try_divide(F.col("_votes") * _VOTE_UNIT, F.lit(len(self.outline)))
         return (
-            voted.withColumn("probability", F.when(complete, probability))
+            voted.withColumn("probability", F.when(complete, self._probability(F.col("_votes"))))
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
             .drop("_votes")
         )
 
+    def predict(self, values: Mapping[str, Column]) -> Column:
+        """The class for numeric feature ``values``, from a vectorised UDF. The forest must fit a broadcast."""
+        named = [values[name].alias(name) for name in self.features]
+        probability = self._probability(self._votes_of(self.shared_trees, named))
+        return F.when(reduce(operator.and_, map(is_finite, named)), probability > 0.5).cast("int")
+
     def importances(self) -> DataFrame:
         """``feature, importance, importance_rank`` for each of the forest's features."""
         pieces = self.pieces.withColumn("model_uri", F.lit(""))
         return feature_importances(pieces, self.features).drop("model_uri")
 
+    def _probability(self, votes: Column) -> Column:
+        return F.try_divide(votes * _VOTE_UNIT, F.lit(len(self.outline)))
+
     def _fetch(self, pieces: DataFrame) -> dict[int, dict[int, Tree]]:
         table, words = pieces.select(*_BRANCH_KEY, "nodes").toArrow(), self.words
         trees: dict[int, dict[int, Tree]] = defaultdict(dict)
@@ -115,7 +126,7 @@ class Forest:
         trees = [tree.pop(TRUNK).grafted(tree) if TRUNK in tree else tree[0] for tree in fetched]
         return pieces.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
 
-    def _votes_of(self, shared: Broadcast) -> Column:
+    def _votes_of(self, shared: Broadcast, values: Sequence[Column | str]) -> Column:
         """Bring trees to the rows: no shuffle, and only the features cross over to Python."""
         words = self.words
 
@@ -125,14 +136,14 @@ class Forest:
             start = np.zeros(len(row), dtype=np.int64)
             return pa.array(sum((_votes(Tree(*arrays), columns) for arrays in shared.value), start))
 
-        return votes(F.struct(*self.features))
+        return votes(F.struct(*values))
 
     def _vote_in_passes(self, df: DataFrame) -> DataFrame:
         """Bring one batch of trees to the rows at a time. The running totals are stored in between."""
         voted = df.withColumn("_votes", F.lit(0))
         for tree_ids in self._tree_batches("n_nodes"):
             shared = self._share(self._pieces_of(tree_ids))
-            voted = materialize(voted.withColumn("_votes", F.col("_votes") + self._votes_of(shared)))
+            voted = materialize(voted.withColumn("_votes", F.col("_votes") + self._votes_of(shared, self.features)))
             shared.unpersist()
         return voted
 
@@ -164,9 +175,13 @@ class Forest:
         votes = groups.applyInArrow(vote, "_row bigint, _votes bigint")
         return rows.join(votes.groupBy("_row").agg(F.sum("_votes").alias("_votes")), "_row", "left").drop("_row")
 
+    def _nodes_per_broadcast(self) -> int:
+        """Each word adds a byte to every node, so fewer nodes fit where the splits name text."""
+        return BROADCAST_NODES.of(self.pieces.sparkSession) * NODE_BYTES // (NODE_BYTES + len(self.words))
+
     def _trees_per_broadcast(self, size: str) -> int:
         largest = max(tree[size] for tree in self.outline)
-        return BROADCAST_NODES.of(self.pieces.sparkSession) // largest if largest else len(self.outline)
+        return self._nodes_per_broadcast() // largest if largest else len(self.outline)
 
     def _tree_batches(self, size: str) -> Iterator[Sequence[int]]:
         """The tree ids in batches that can be broadcast together, going by this column of the outline."""

@@ -19,6 +19,7 @@ from riskflow.schemas import TREE_NODES_TYPE
 TRUNK = -1
 LEAF = -1
 N_BINS = 256
+NODE_BYTES = 26
 BLOCK_ROWS = 100_000
 _SCRATCH_BYTES = 30 << 20
 # Near the root, testing every node on all rows is cheaper than looking up each row's own node.

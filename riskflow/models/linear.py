@@ -16,7 +16,6 @@ from riskflow.functions.literals import constant_array, position_in
 from riskflow.functions.numeric import finite_or_null, sigmoid
 from riskflow.models.signature import Signature
 
-_TOLERANCE = 1e-8
 # Every optimiser step is a Spark job, so on little data a task per core costs more than it saves.
 _MIN_ROWS_PER_TASK = 50_000
 _MIN_TASKS = 4
@@ -29,6 +28,7 @@ class LogisticSettings:
     max_iter: int = 500
     penalty: float = 1.0
     standardize: bool = False
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,11 @@ class Term:
     weight: float
     categories: list[str] | None = None
 
-    def value(self) -> Column:
+    def value(self, raw: Column) -> Column:
         """The number that is weighed; null for a null, non-finite or unlisted value."""
         if self.categories is None:
-            return finite_or_null(F.col(self.feature))
-        return position_in(constant_array(self.categories, "string"), F.col(self.feature)).cast("double")
+            return finite_or_null(raw)
+        return position_in(constant_array(self.categories, "string"), raw).cast("double")
 
 
 @dataclass(frozen=True)
@@ -64,16 +64,20 @@ class LinearModel:
         """The columns that the model needs."""
         return Signature({term.feature: term.data_type.replace("integer", "int") for term in self.inputs})
 
-    def log_odds(self) -> Column:
-        """The model's log-odds for a row; null if it cannot use one of the values."""
-        return sum((term.weight * term.value() for term in self.inputs), F.lit(self.intercept))
+    def log_odds(self, values: Mapping[str, Column]) -> Column:
+        """The log-odds for the features' ``values``; null if the model cannot use one of them."""
+        return sum((term.weight * term.value(values[term.feature]) for term in self.inputs), F.lit(self.intercept))
+
+    def predict(self, values: Mapping[str, Column]) -> Column:
+        """The class for the features' ``values``."""
+        return (self.log_odds(values) > 0).cast("int")
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``; both are null for a row that the model cannot use."""
         self.signature.check(df)
-        log_odds = F.col("_log_odds")
+        values, log_odds = {name: F.col(name) for name in self.signature.inputs}, F.col("_log_odds")
         results = {"probability": sigmoid(log_odds), "prediction": (log_odds > 0).cast("int")}
-        return df.withColumn("_log_odds", self.log_odds()).withColumns(results).drop("_log_odds")
+        return df.withColumn("_log_odds", self.log_odds(values)).withColumns(results).drop("_log_odds")
 
 
 def saved_linear_model(models: DataFrame, uri: str) -> LinearModel | None:
@@ -111,7 +115,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, settings: L
         vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
         rows = df.select(vector.alias("features"), F.col(label).alias("label"))
         estimator = LogisticRegression(
-            maxIter=settings.max_iter, regParam=settings.penalty / n_rows, tol=_TOLERANCE, standardization=False
+            maxIter=settings.max_iter, regParam=settings.penalty / n_rows, tol=settings.tolerance, standardization=False
         )
         fitted = estimator.fit(rows.coalesce(max(_MIN_TASKS, n_rows // _MIN_ROWS_PER_TASK)))
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()

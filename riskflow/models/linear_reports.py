@@ -34,7 +34,7 @@ def explain_rows(df: DataFrame, model: LinearModel, *kept: str) -> DataFrame:
     """
     model.signature.check(df)
     weights = {term.feature: term.weight for term in model.inputs}
-    values = _usable(df.withColumns({term.feature: term.value() for term in model.inputs}), list(weights))
+    values = _usable(df.withColumns({t.feature: t.value(F.col(t.feature)) for t in model.inputs}), list(weights))
     means = values.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in weights)).first()
     base_value = model.intercept + sum(weight * means[name] for name, weight in weights.items())
     return (

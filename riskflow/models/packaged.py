@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import riskflow
@@ -47,6 +47,18 @@ class PackagedModel:
         restored = scored.withColumns({name: F.col(f"_raw_{name}") for name in altered})
         return restored.drop(*(f"_raw_{name}" for name in altered))
 
+    def predict(self, *columns: Column | str) -> Column:
+        """The model as a column function of its inputs, in the order of its signature.
+
+        This needs a model that every task can hold. ``score`` takes one of any size.
+        """
+        given = (F.col(column) if isinstance(column, str) else column for column in columns)
+        values = dict(zip(self.signature.inputs, given, strict=True))
+        values |= {name: self.codebook.code(name, values[name]) for name in self.codebook.columns}
+        if self.scaler:
+            values = {name: self.scaler.standardized(name, value) for name, value in values.items()}
+        return self.predictor.predict(values)
+
     def save(self, spark: SparkSession, path: str, input_example: Sequence[dict[str, Any]] = ()) -> list[str]:
         """Write the model into the new folder ``path`` and return the names of its parts.
 

@@ -73,6 +73,12 @@ class Codebook:
         table = codes.select("category", F.col("code").cast("int"), "column_name")
         return cls(list(columns), listed, materialize(table))
 
+    def code(self, name: str, text: Column) -> Column:
+        """The code that ``text`` has in the listed column ``name``; null if it is unseen."""
+        if name not in self.listed:
+            raise ValueError(f"{name} has too many categories to be coded by an expression")
+        return position_in(constant_array(self.listed[name], "string"), text)
+
     def encode(self, df: DataFrame, suffix: str = "") -> DataFrame:
         """Replace each column by its code, or add the code under a ``suffix``. Unseen text gives null."""
         coded = df
@@ -81,7 +87,10 @@ class Codebook:
                 codes = self.table.where(F.col("column_name") == name)
                 codes = codes.select(F.col("category").alias(name), F.col("code").alias(f"_code_{name}"))
                 coded = lookup_join(coded, codes, [name], keys=df)
-        added = {name + suffix: self._code(name) for name in self.columns}
+        added = {
+            name + suffix: self.code(name, F.col(name)) if name in self.listed else F.col(f"_code_{name}")
+            for name in self.columns
+        }
         return coded.withColumns(added).select(*dict.fromkeys([*df.columns, *added]))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -98,11 +107,6 @@ class Codebook:
             return cls(**saved)
         return cls(**saved, table=spark.read.schema(_CODES_SCHEMA).parquet(f"{path}/codes"))
 
-    def _code(self, name: str) -> Column:
-        if name in self.listed:
-            return position_in(constant_array(self.listed[name], "string"), F.col(name))
-        return F.col(f"_code_{name}")
-
 
 def assemble_vectors(df: DataFrame, numeric: Sequence[str], codebook: Codebook) -> DataFrame:
     """Add the vector ``features``: numbers, then codes. Rows with null, NaN or unseen values are skipped."""

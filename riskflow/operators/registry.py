@@ -212,7 +212,9 @@ def resolve_uris(uris: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*VERSION_KEY, "source_uri"), version_order(version)).alias("pick"))
     )
     uri = F.col("model_uri")
-    asked = uris.select(uri, model_name_of(uri).alias("asked_name"), selector_of(uri).alias("selector"))
+    # Other addresses match nothing. Their own text as the name keeps them from meeting under one null key.
+    name = F.coalesce(model_name_of(uri), uri)
+    asked = uris.select(uri, name.alias("asked_name"), selector_of(uri).alias("selector"))
     return asked.join(picks, ["asked_name", "selector"], "left").select(
         uri,
         "pick.model_name",

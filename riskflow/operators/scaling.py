@@ -40,11 +40,10 @@ class Scaler:
             {row.column_name: row.scale_value for row in moments},
         )
 
+    def standardized(self, name: str, value: Column) -> Column:
+        """``value`` on the scale of the column ``name``; null, NaN and infinite values become null."""
+        return (finite_or_null(value) - self.means[name]) / self.scales[name]
+
     def transform(self, df: DataFrame) -> DataFrame:
-        """Standardise the columns in place; null, NaN and infinite values become null."""
-        return df.withColumns(
-            {
-                name: (finite_or_null(F.col(name)) - mean) / self.scales[name]
-                for name, mean in self.means.items()
-            }
-        )
+        """Standardise the columns in place."""
+        return df.withColumns({name: self.standardized(name, F.col(name)) for name in self.means})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.hashing import row_hash
@@ -13,6 +13,7 @@ from riskflow.limits import HOT_GROUP_ROWS
 from riskflow.sources.tables import small_table
 
 _SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
+_BUCKETS_PER_TASK = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,18 +34,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The groups that hold more than one task's share of ``df``: hash of the key to tasks needed.
+    """The hash buckets of ``keys`` that hold more than one task's share of ``df``, with the tasks each needs.
 
-    Fewer such groups can exist than there are shuffle partitions, which bounds the result.
+    Counting a few buckets per task instead of every key bounds both the shuffle and what is collected.
     """
-    n_tasks = shuffle_partitions(df.sparkSession)
-    floor = HOT_GROUP_ROWS.of(df.sparkSession)
-    sizes = df.groupBy(row_hash(keys).alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > floor).orderBy(F.desc("count")).take(n_tasks)
-    if not largest:
-        return {}
-    share = df.count() / n_tasks
-    return {key_hash: math.ceil(size / share) for key_hash, size in largest if size > share}
+    sizes = dict(df.groupBy(_bucket(df.sparkSession, keys)).count().collect())
+    share = sum(sizes.values()) / shuffle_partitions(df.sparkSession)
+    limit = max(share, HOT_GROUP_ROWS.of(df.sparkSession))
+    return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > limit}
 
 
 def lookup_join(
@@ -57,18 +54,30 @@ def lookup_join(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``keys`` may name a frame with
     the same keys as ``rows`` that is cheaper to count.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot = {} if estimated_bytes(table) <= threshold else hot_groups(rows if keys is None else keys, on)
-    if not hot:
+    spark = rows.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(table) <= threshold:
         return rows.join(table, list(on), how)
 
-    lanes = F.broadcast(small_table(rows.sparkSession, hot.items(), "_key_hash bigint, _n_lanes int"))
+    # Equal keys hash alike only in the same type, such as the one in which they are compared.
+    key_schema = rows.select(*on).union(table.select(*on)).schema
+    compared = {f"_key_{field.name}": F.col(field.name).cast(field.dataType) for field in key_schema}
+    if not (hot := hot_groups((rows if keys is None else keys).withColumns(compared), list(compared))):
+        return rows.join(table, list(on), how)
+
+    # Fewer buckets can be hot than there are shuffle partitions, which bounds this broadcast.
+    lanes = F.broadcast(small_table(spark, hot.items(), "_bucket bigint, _n_lanes int"))
     n_lanes = F.coalesce("_n_lanes", F.lit(1))
 
     def with_lanes(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key_hash", row_hash(on)).join(lanes, "_key_hash", "left").drop("_key_hash")
+        bucketed = df.withColumns(compared).withColumn("_bucket", _bucket(spark, list(compared)))
+        return bucketed.join(lanes, "_bucket", "left").drop("_bucket", *compared)
 
     # A row's partition, unlike a random number, is the same when a lost task runs again.
     dealt = with_lanes(rows).withColumn("_lane", F.pmod(F.spark_partition_id(), n_lanes))
     copied = with_lanes(table).withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return dealt.drop("_n_lanes").join(copied.drop("_n_lanes"), [*on, "_lane"], how).drop("_lane")
+
+
+def _bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    return F.pmod(row_hash(keys), _BUCKETS_PER_TASK * shuffle_partitions(spark))

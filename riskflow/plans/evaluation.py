@@ -101,14 +101,16 @@ def log_evaluation_metrics(spark: SparkSession, data_dir: str, work_dir: str | N
     workspace.quarantine("run_metrics").overwrite(unknown)
     log.set_metrics(evaluated)
 
-    action = F.when(F.map_contains_key("old_metrics", F.col("metric_name")), "updated").otherwise("inserted")
-    actions = (
-        evaluated.join(before, "run_id")
-        .withColumn("metric_name", F.explode(F.map_keys("metrics")))
-        .select("run_id", "metric_name", action.alias("merge_action"))
+    name = F.col("metric_name")
+    action = F.when(F.map_contains_key("old_metrics", name), "updated").otherwise("inserted")
+    changes = evaluated.withColumnRenamed("metrics", "new_metrics").join(before, "run_id")
+    return (
+        log.read()
+        .join(changes, "run_id", "left")
+        .select("*", F.explode("metrics").alias("metric_name", "metric_value"))
+        .withColumn("merge_action", F.when(F.map_contains_key("new_metrics", name), action).otherwise("kept"))
+        .select("run_id", "metric_name", "metric_value", "merge_action")
     )
-    entries = log.read().select("run_id", F.explode("metrics").alias("metric_name", "metric_value"))
-    return entries.join(actions, ["run_id", "metric_name"], "left").fillna("kept", "merge_action")
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

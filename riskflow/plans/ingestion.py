@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.json_text import to_record
-from riskflow.operators.csv_lines import good_rows, rejected_lines, screen_lines, with_inferred_types
+from riskflow.operators.csv_lines import rejected_lines, screen_lines
 from riskflow.operators.profiling import describe_columns
 from riskflow.operators.skew import spread
 from riskflow.plans.loans import cleaned_loans
 from riskflow.schemas import KEY, LOAN_TYPES
-from riskflow.session import cached
 from riskflow.sources.csv_files import lay_out_files, read_header, read_lines
 from riskflow.sources.json_files import read_records, write_records
-from riskflow.sources.tables import read_table, stream_table
-from riskflow.stores.loading import load_lines
+from riskflow.sources.tables import read_table, small_table, stream_table
+from riskflow.stores.loading import create_with_inferred_types, load_lines
 from riskflow.stores.workspace import Workspace
 from riskflow.streaming.ingest import ingest_csv_lines
 
+_PROFILE_SCHEMA = (
+    "table_version int, column_name string, column_position int, data_type string, row_count bigint, null_count bigint"
+)
+
 
 def unpack_csv_feed(workspace: Workspace, data_dir: str) -> str:
     """Turn the table of delivered lines back into CSV files, and return their folder."""
@@ -30,26 +35,17 @@ def unpack_csv_feed(workspace: Workspace, data_dir: str) -> str:
 def csv_to_versioned_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the CSV files with inferred types, overwrite them without the key, and profile both versions."""
     workspace = Workspace(spark, work_dir)
-    folder = unpack_csv_feed(workspace, data_dir)
-    header = read_header(spark, folder)
-    table = workspace.table("inferred_loans")
-    lines = spread(read_lines(spark, folder, header))
-    with cached(screen_lines(lines, dict.fromkeys(header, "string"))) as screened:
-        first = table.create(with_inferred_types(good_rows(screened)))
-        workspace.quarantine("inferred_loans").overwrite(rejected_lines(screened))
-    second = table.overwrite(table.read().drop(KEY))
+    folder, table = unpack_csv_feed(workspace, data_dir), workspace.table("inferred_loans")
+    if header := read_header(spark, folder):
+        lines = read_lines(spark, folder, header)
+        create_with_inferred_types(lines, header, table, workspace.quarantine("inferred_loans"))
+        table.overwrite(table.read().drop(KEY))
 
     def profile(version: int) -> DataFrame:
-        return describe_columns(table.read(version)).select(
-            F.lit(version).alias("table_version"),
-            "column_name",
-            "column_position",
-            "data_type",
-            F.col("n_rows").alias("row_count"),
-            F.col("n_null").alias("null_count"),
-        )
-
-    return profile(first.version).unionByName(profile(second.version))
+        return describe_columns(table.read(version)).drop("n_non_finite").select(F.lit(version), "*")
+
+    profiles = (profile(commit.version) for commit in table.history().collect())
+    return reduce(DataFrame.union, profiles, small_table(spark, [], _PROFILE_SCHEMA))
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

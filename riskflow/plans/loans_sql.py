@@ -4,7 +4,6 @@ from riskflow.schemas import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 
 FEATURE_LIST = ", ".join(FEATURES)
 NUMERIC_LIST = ", ".join(NUMERIC_FEATURES)
-TEXT_LIST = ", ".join(TEXT_FEATURES)
 
 IS_COMPLETE = " AND ".join(
     [f"coalesce(isfinite({name}::DOUBLE), false)" for name in NUMERIC_FEATURES]

@@ -1,7 +1,7 @@
 """What the preparation jobs return, stated in SQL (DuckDB dialect)."""
 
 from riskflow.plans.loans_sql import NUMERIC_LIST
-from riskflow.schemas import DROPPED_COLUMNS, LOAN_TYPES, NUMERIC_FEATURES, TEXT_FEATURES
+from riskflow.schemas import DROPPED_COLUMNS, FEATURES, LOAN_TYPES, NUMERIC_FEATURES, TEXT_FEATURES
 
 _NAMED_ROLES = {"member_id": "key", "loan_status": "label", **dict.fromkeys(DROPPED_COLUMNS, "dropped")}
 _TEXT_COLUMNS = [name for name, kind in LOAN_TYPES.items() if kind == "string"]
@@ -67,7 +67,7 @@ _FAULTS = " UNION ALL ".join(
 INVALID_ROW_REPORT = f"""
 WITH u AS (SELECT DISTINCT * FROM loan_updates),
 faults(update_id, feature, is_null, is_non_finite, is_unseen) AS ({_FAULTS})
-SELECT feature, count(*) AS n_rows, count(*) FILTER (is_null) AS n_null,
+SELECT feature, count(update_id) AS n_rows, count(*) FILTER (is_null) AS n_null,
        count(*) FILTER (is_non_finite) AS n_non_finite, count(*) FILTER (is_unseen) AS n_unseen,
        count(*) FILTER (is_null OR is_non_finite OR is_unseen) AS n_invalid
 FROM (
@@ -76,6 +76,7 @@ FROM (
     SELECT update_id, 'any', bool_or(is_null), bool_or(is_non_finite), bool_or(is_unseen)
     FROM faults GROUP BY update_id
 )
+RIGHT JOIN (SELECT unnest({[*FEATURES, "any"]}) AS feature) USING (feature)
 GROUP BY feature
 """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,21 +24,19 @@ _EXACT_TEXT = {
 def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write a feed of ``file_name, line_no, line_text`` as CSV files, one subfolder per file name.
 
-    A long file is cut into pieces that each start with its header (line 0), so that no task has to
-    write a whole file.
+    Line 0 is the header, which all files share. A long file is cut into pieces that each start with
+    it, so that no task has to write a whole file.
     """
-    pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     is_header = F.col("line_no") == 0
-    further_headers = (
-        pieces.where(F.col("piece") != 0)
-        .select("file_name", "piece")
-        .distinct()
-        .join(lines.where(is_header), "file_name")
-    )
+    header = lines.where(is_header).first()
+    piece = F.floor(F.col("line_no") / lines_per_piece).alias("piece")
+    pieces = lines.select("file_name", piece, "line_no", "line_text")
+    headers = pieces.select("file_name", "piece").distinct().select("*", F.lit(0), F.lit(header and header.line_text))
     # The prefix keeps names such as "" and "007" from being read back as null or as a number.
     source = F.concat(F.lit(_SOURCE_PREFIX), F.url_encode("file_name")).alias(_SOURCE)
     (
-        pieces.unionByName(further_headers)
+        pieces.where(~is_header)
+        .union(headers)
         .select(source, "piece", "line_no", "line_text")
         .repartition(_SOURCE, "piece")
         .sortWithinPartitions(_SOURCE, "piece", ~is_header, "line_no")
@@ -48,8 +47,13 @@ def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
 
 
 def read_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names in the header of the files in ``folder``, which all have the same one."""
-    return spark.read.options(recursiveFileLookup=True, **_EXACT_TEXT).csv(folder).columns
+    """The column names in the header that all files in ``folder`` share; none if there is no file."""
+    try:
+        return spark.read.options(recursiveFileLookup=True, **_EXACT_TEXT).csv(folder).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
 
 
 def read_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskflow.operators.csv_lines import good_rows, rejected_lines, screen_lines
+from riskflow.operators.csv_lines import good_rows, rejected_lines, screen_lines, with_inferred_types
 from riskflow.operators.keys import screen_by_key
 from riskflow.operators.skew import spread
 from riskflow.session import cached
@@ -29,6 +29,15 @@ def load_lines(
         write(table, good_rows(screened, "file_name"), step=step)
 
 
+def create_with_inferred_types(
+    lines: DataFrame, header: Sequence[str], table: VersionedTable, quarantine: VersionedTable
+) -> None:
+    """Create ``table`` from the well-formed CSV lines, typed by all their values, and quarantine the rest."""
+    with cached(screen_lines(spread(lines), dict.fromkeys(header, "string"))) as screened:
+        table.create(with_inferred_types(good_rows(screened)))
+        quarantine.overwrite(rejected_lines(screened))
+
+
 def publish_features(
     workspace: Workspace,
     name: str,

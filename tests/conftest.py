@@ -6,21 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from riskflow.limits import BRANCH_ROWS, BROADCAST_NODES, HOT_GROUP_ROWS
 from riskflow.plans.loans import cleaned_loans, loan_trainer
 from riskflow.session import build_session
 from riskflow.stores.workspace import Workspace
 from tests.odd_tables import OddTables, write_tables
-from tests.support import settings
-
-# With these limits small inputs take the paths that huge, skewed ones take on a cluster.
-AS_IF_HUGE = {
-    HOT_GROUP_ROWS.setting: 0,
-    BRANCH_ROWS.setting: 200,
-    BROADCAST_NODES.setting: 100,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")

@@ -106,7 +106,8 @@ class OddTables(random.Random):
             }
             for update_id in range(120)
         ]
-        unchanged = [row | {"update_id": 500 + n, "updated_at": START + timedelta(days=100)} for n, row in enumerate(rows)]
+        much_later = START + timedelta(days=100)
+        unchanged = [row | {"update_id": 500 + n, "updated_at": much_later} for n, row in enumerate(rows)]
         return self.redelivered(rows + unchanged[:40])
 
     def bureau_features(self):
@@ -114,7 +115,8 @@ class OddTables(random.Random):
         return [{"member_id": m, **{n: self.value(k) for n, k in kinds.items()}} for m in range(0, 400, 2)]
 
     def batch_features(self):
-        return [{"batch_enrolled": w, "channel": self.value("string"), "fee_rate": self.value("double")} for w in WORDS[2:]]
+        kinds = {"channel": "string", "fee_rate": "double"}
+        return [{"batch_enrolled": word, **{n: self.value(k) for n, k in kinds.items()}} for word in WORDS[2:]]
 
     def experiment_runs(self):
         parents = {n: self.maybe(f"r{self.skewed(range(140))}", 0.3) for n in range(120)}

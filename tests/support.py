@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -10,9 +11,20 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 
+from riskflow.limits import BRANCH_ROWS, BROADCAST_NODES, HOT_GROUP_ROWS
 from riskflow.schemas import TABLE_SCHEMAS
+from riskflow.session import shared_folder
 from riskflow.sources import versioned
 
+# With these limits small inputs take the paths that huge, skewed ones take on a cluster.
+AS_IF_HUGE = {
+    HOT_GROUP_ROWS.setting: 0,
+    BRANCH_ROWS.setting: 200,
+    BROADCAST_NODES.setting: 100,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands for a job that was killed."""
@@ -50,6 +62,13 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(spark, jobs, data_dir):
+    """Each job's finished future, which holds its result as an Arrow table. Small jobs mostly wait."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -93,9 +112,10 @@ def assert_same_rows(actual, expected):
         assert all(_same(a, b) for a, b in zip(found, wanted, strict=True)), f"{found} is not {wanted}"
 
 
-def assert_matches_sql(df, data_dir, sql):
-    """The same column names, types and rows as the SQL gives."""
-    actual, expected = _plain(df.toArrow()), _plain(run_sql(data_dir, sql))
+def assert_matches_sql(result, data_dir, sql):
+    """A frame or Arrow table has the same column names, types and rows as the SQL gives."""
+    actual = _plain(result if isinstance(result, pa.Table) else result.toArrow())
+    expected = _plain(run_sql(data_dir, sql))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\nis not\n{expected.schema}"
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))

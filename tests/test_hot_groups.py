@@ -46,6 +46,12 @@ def test_a_lookup_join_equals_the_plain_join(spark, skewed, as_if_huge, how):
     assert_same_rows(lookup_join(skewed, table, ["key"], how).collect(), skewed.join(table, "key", how).collect())
 
 
+def test_a_hot_key_finds_its_match_in_a_wider_type(spark, skewed, as_if_huge):
+    rows = skewed.select(F.zeroifnull("amount").alias("amount"))
+    table = small_table(spark, [(0, "none"), (1 << 40, "beyond an int")], "amount bigint, fact string")
+    assert_same_rows(lookup_join(rows, table, ["amount"]).collect(), rows.join(table, "amount", "left").collect())
+
+
 def test_a_lookup_join_deals_a_hot_key_over_several_tasks(spark, skewed, as_if_huge):
     joined = lookup_join(skewed, small_table(spark, [("hot", "x")], "key string, fact string"), ["key"])
     rows = joined.withColumn("task", F.spark_partition_id()).collect()

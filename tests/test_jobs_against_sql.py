@@ -6,30 +6,33 @@ import importlib.util
 import pytest
 
 from riskflow.plans import JOBS
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, run_side_by_side, settings
 
 
-def stated_jobs():
-    """Each job with the constant of its name in the SQL module beside it."""
-    for name, job in JOBS.items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
+def stated_sql(job):
+    """The constant of the job's name in the SQL module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-each_stated_job = pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
+STATED_JOBS = [job for job in JOBS.values() if stated_sql(job)]
+INPUTS = {
+    "supplied": ("medium_dir", {}),
+    "odd": ("odd_dir", {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}),
+    "odd_taken_as_huge": ("odd_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
 
 
-@each_stated_job
-def test_on_the_supplied_tables(spark, medium_dir, job, sql):
-    assert_matches_sql(job(spark, medium_dir), medium_dir, sql)
+@pytest.fixture(scope="module", params=INPUTS)
+def finished(request, spark):
+    folder, session_settings = INPUTS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    with settings(spark, session_settings):
+        return data_dir, run_side_by_side(spark, STATED_JOBS, data_dir)
 
 
-@each_stated_job
-def test_on_odd_tables_taken_as_huge(spark, odd_dir, as_if_huge, job, sql):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
-
-
-@each_stated_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_a_job_gives_the_rows_of_its_sql(finished, job):
+    data_dir, results = finished
+    assert_matches_sql(results[job].result(), data_dir, stated_sql(job))

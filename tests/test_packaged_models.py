@@ -72,6 +72,15 @@ def test_a_reloaded_model_scores_a_row_alone_as_it_did_in_a_batch(spark, trainer
         reloaded.score(one.drop("dti"))
 
 
+@pytest.mark.parametrize("settings", [LogisticSettings(standardize=True), ForestSettings(n_estimators=5)])
+def test_a_model_as_a_column_function_predicts_what_it_scores(spark, small_dir, trainer, settings):
+    model = trainer.fit(settings)
+    scored = model.score(read_table(spark, small_dir, "loans"))
+    renamed = scored.withColumnsRenamed({name: f"input_{name}" for name in trainer.features})
+    pairs = renamed.select("prediction", model.predict(*(f"input_{name}" for name in trainer.features)))
+    assert rows_of(pairs.distinct()) == [(0, 0), (1, 1), (None, None)]
+
+
 def test_metrics_agree_with_the_evaluators_of_mllib(spark, small_dir):
     rows = read_table(spark, small_dir, "holdout_predictions").where(metrics.is_binary("loan_status")).dropna()
     doubles = rows.select(F.col("loan_status").alias("label"), F.col("prediction").cast("double"), "score")

@@ -43,7 +43,7 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
 
 def test_files_cut_into_pieces_give_back_every_line_but_the_header(spark, tmp_path):
     texts, names = ["id,note", "1,a", "", "id,note", "2,é", "3,c"], ["a/b %.csv", "", "007"]
-    feed = [(name, number, text) for name in names for number, text in enumerate(texts)]
+    feed = [(name, number, text) for name in names for number, text in enumerate(texts)] + [("007", 0, "id,note")]
     folder = str(tmp_path / "files")
     lay_out_files(small_table(spark, feed, "file_name string, line_no int, line_text string"), folder, 2)
     lines = read_lines(spark, folder, read_header(spark, folder))
