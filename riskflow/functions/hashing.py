@@ -20,6 +20,11 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
+def fingerprint(columns: Sequence[str], seed: int = 0) -> dict[str, Column]:
+    """Two named hashes whose 128 bits stand in for a row's content when rows are sorted or compared."""
+    return {"_hash": row_hash(columns, seed), "_second_hash": row_hash(columns, ~seed)}
+
+
 def uniform_draw(*identity: Column | str, seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on ``identity`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *identity), 11) / float(1 << 53)

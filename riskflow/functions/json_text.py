@@ -23,11 +23,13 @@ def to_record(columns: Sequence[str]) -> Column:
 def parse_strictly(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``; null unless all of it is one standard JSON value.
 
-    ``from_json`` stops after the first value and ignores the rest. Parsing the text as the first
-    of exactly two array elements makes it read to the end.
+    ``from_json`` stops after the first value and ignores the rest. Parsing the text as the only
+    element of an array, with a mark behind it, shows whether it was read to the end.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.get(F.get(F.filter(F.array(pair), lambda parsed: F.size(parsed) == 2), 0), 0)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"read_to_the_end":true}'))
+    parsed = F.from_json(wrapped, f"values array<{data_type}>, read_to_the_end boolean", _STANDARD_JSON)
+    sound = F.filter(F.array(parsed), lambda whole: whole["read_to_the_end"] & (F.size(whole["values"]) == 1))
+    return F.get(F.get(sound, 0)["values"], 0)
 
 
 def object_fields(text: Column) -> Column:

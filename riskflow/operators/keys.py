@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.hashing import row_hash
+from riskflow.functions.hashing import fingerprint
 from riskflow.operators.ordered import number_rows
 from riskflow.operators.skew import lookup_join
 from riskflow.schemas import quoted
@@ -43,12 +43,13 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows are compared by a 128-bit fingerprint, so their content never enters the shuffle.
     """
-    fingerprint = [row_hash(df.columns, seed).alias(f"_fingerprint{seed}") for seed in (0, 1)]
+    hashes = fingerprint(df.columns)
     violation = (
         F.when(lacks_key(keys), "null_key").when(F.col("n_variants") == 1, "repeated_row").otherwise("conflict")
     )
     return (
-        df.groupBy(*keys, *fingerprint)
+        df.withColumns(hashes)
+        .groupBy(*keys, *hashes)
         .agg(F.count("*").alias("n_copies"))
         .groupBy(*keys)
         .agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_variants"))
@@ -88,17 +89,11 @@ def with_surrogate_key(df: DataFrame, name: str, seed: int = 0) -> DataFrame:
     The same rows get the same keys in any order and partitioning, so frames derived from the
     result always agree. Equal rows get neighbouring keys.
     """
-    hashed = df.withColumn("_shuffle", row_hash(df.columns, seed))
-    return number_rows(hashed, ["_shuffle", *df.columns], name).select(name, *df.columns)
+    hashes = fingerprint(df.columns, seed)
+    return number_rows(df.withColumns(hashes), list(hashes), name).select(name, *df.columns)
 
 
 def _one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    fingerprint = F.col("_fingerprint")
-    return (
-        df.withColumn("_fingerprint", row_hash(df.columns))
-        .groupBy(*keys)
-        .agg(
-            (F.min(fingerprint) != F.max(fingerprint)).alias("_in_conflict"),
-            *(F.first(name).alias(name) for name in df.columns if name not in keys),
-        )
-    )
+    content = F.struct(*fingerprint(df.columns).values())
+    others = (F.first(name).alias(name) for name in df.columns if name not in keys)
+    return df.groupBy(*keys).agg((F.min(content) != F.max(content)).alias("_in_conflict"), *others)

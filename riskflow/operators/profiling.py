@@ -19,6 +19,8 @@ from riskflow.schemas import quoted
 _HLL_LOG_REGISTERS = 14
 # The quantile sketch is off by at most one part in this many, measured in ranks.
 QUANTILE_ACCURACY = 5_000
+# One task merges all tasks' sketches, so beyond this many a task reads several parts of the input.
+_MAX_PARTIAL_SKETCHES = 4_096
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def estimate_cardinality(df: DataFrame) -> DataFrame:
         estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_LOG_REGISTERS}))")
         return {"n_values": F.count(name), "approx_distinct": estimate}
 
-    return per_column(df, df.columns, counts)
+    return per_column(df.coalesce(_MAX_PARTIAL_SKETCHES), df.columns, counts)
 
 
 def estimate_quantiles(
@@ -70,7 +72,7 @@ def estimate_quantiles(
         return {"n_values": F.count(name), "cut_values": F.percentile_approx(name, levels, accuracy)}
 
     finite = df.select(*(finite_or_null(F.col(name)).alias(name) for name in columns))
-    return per_column(finite, columns, cuts, "feature")
+    return per_column(finite.coalesce(_MAX_PARTIAL_SKETCHES), columns, cuts, "feature")
 
 
 def count_invalid_values(df: DataFrame, features: Sequence[str], codebook: Codebook) -> DataFrame:

@@ -14,6 +14,7 @@ from riskflow.operators.ordered import number_rows
 
 FINISHED = "FINISHED"
 FAILED = "FAILED"
+KILLED = "KILLED"
 
 # The names under which runs have logged each measure, the preferred one first.
 METRIC_NAMES = {

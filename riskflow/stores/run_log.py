@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.model_uris import RUNS_SCHEME
 from riskflow.models.packaged import PackagedModel
-from riskflow.operators.runs import FAILED, FINISHED, upsert_metrics
+from riskflow.operators.runs import FAILED, FINISHED, KILLED, upsert_metrics
 from riskflow.schemas import TABLE_SCHEMAS
 from riskflow.session import cached
 from riskflow.sources.csv_files import write_report
@@ -100,14 +100,14 @@ class RunLog:
 
     @contextmanager
     def start_run(self, run_name: str, experiment_id: str = "default", parent: Run | None = None) -> Iterator[Run]:
-        """Open a run, in its parent's experiment if it has one. An exception logs it as failed."""
+        """Open a run, in its parent's experiment if it has one. A run that fails or is interrupted is logged too."""
         run_id = uuid.uuid4().hex
         experiment_id, parent_id = (parent.experiment_id, parent.run_id) if parent else (experiment_id, None)
         run = Run(self.spark, run_id, experiment_id, parent_id, run_name, f"{self.root}/artifacts/{run_id}")
         try:
             yield run
-        except Exception:
-            self.table.append(run.closed(FAILED))
+        except (Exception, KeyboardInterrupt) as error:
+            self.table.append(run.closed(KILLED if isinstance(error, KeyboardInterrupt) else FAILED))
             raise
         self.table.append(run.closed(FINISHED))
 

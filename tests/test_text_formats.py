@@ -61,9 +61,9 @@ def test_only_standard_json_with_the_right_types_fits_a_signature(spark):
         "[1]": ["count", "rate"],
     }
     sound = f'{{"dataframe_records": [{", ".join(records)}]}}'
-    payloads = [(sound,), (sound[:-1],), (f"{sound} {{}}",), (sound.replace('"', "'"),), ("{}",), (None,)]
-    opened = requests.open_payloads(small_table(spark, payloads, "payload string"))
-    assert opened.where(F.isnull("records")).count() == 5
+    broken = [sound[:-1], f"{sound} {{}}", f"{sound},null]", sound.replace('"', "'"), "{}", None]
+    opened = requests.open_payloads(small_table(spark, [(text,) for text in (sound, *broken)], "payload string"))
+    assert opened.where(F.isnull("records")).count() == len(broken)
     typed = requests.type_records(requests.explode_records(opened), {"count": "int", "rate": "double"})
     assert [row.misfits for row in typed.orderBy("record_no").collect()] == list(records.values())
 
