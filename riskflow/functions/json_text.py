@@ -1,6 +1,7 @@
 """Strict JSON parsing, and the JSON type of a parsed value.
 
-Record fields are kept as ``variant``, which remembers whether ``36`` arrived as a number or as text.
+Read as text, the number ``36`` and the string ``"36"`` come out the same. So every string of a record
+gets a leading mark before it is parsed. A ``variant`` would forget how a very large number was written.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from riskflow.functions.numeric import finite_or_null
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "'"
+# Everything up to the next opening quote, then the rest of that string.
+_NEXT_STRING = r'\G([^"]*+")((?:[^"\\]++|\\.)*+")'
 
 
 def to_record(columns: Sequence[str]) -> Column:
@@ -33,20 +37,23 @@ def parse_strictly(text: Column, data_type: str) -> Column:
 
 
 def object_fields(text: Column) -> Column:
-    """The fields of the JSON object in ``text`` by exact name; null if it holds no object."""
-    return parse_strictly(text, "map<string, variant>")
+    """The fields of the JSON object in ``text``, for ``field_value``; null if it holds no object."""
+    return parse_strictly(F.regexp_replace(text, _NEXT_STRING, f"$1{_MARK}$2"), "map<string, string>")
+
+
+def field_value(fields: Column, name: Column | str) -> Column:
+    """The value of the field with exactly this name, for ``json_kind`` and ``typed_value``."""
+    return fields[F.concat(F.lit(_MARK), F.lit(name))]
 
 
 def json_kind(value: Column) -> Column:
     """``missing``, ``string``, ``integer``, ``double`` (written with fraction or exponent) or ``other``."""
-    kind = F.schema_of_variant(value)
-    beyond_64_bits = r"\ADECIMAL\((19|[23][0-9]),0\)"
     return (
-        F.when(value.isNull() | F.is_variant_null(value), "missing")
-        .when(kind == "STRING", "string")
-        .when((kind == "BIGINT") | kind.rlike(beyond_64_bits), "integer")
-        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), "double")
-        .otherwise("other")
+        F.when(value.isNull(), "missing")
+        .when(value.startswith(_MARK), "string")
+        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(value.rlike(r"\A(true|false|\[|\{)"), "other")
+        .otherwise("double")
     )
 
 
@@ -55,8 +62,7 @@ def typed_value(value: Column, data_type: str) -> Column:
 
     Integers widen to doubles. Nothing else is converted: a number inside a string is no number.
     """
-    converted = F.try_variant_get(value, "$", data_type)
-    kind = F.schema_of_variant(value)
-    if data_type == "double":
-        return F.when(~kind.isin("STRING", "BOOLEAN"), finite_or_null(converted))
-    return F.when(kind == ("STRING" if data_type == "string" else "BIGINT"), converted)
+    if data_type == "string":
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    number = value.try_cast(data_type)
+    return finite_or_null(number) if data_type == "double" else number

@@ -104,12 +104,14 @@ def class_sizes(df: DataFrame, label: str) -> tuple[int, int]:
     return tuple(df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
 
 
-def fit_logistic(df: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings) -> LinearModel:
-    """Fit on complete numeric rows. The intercept is not penalised.
+def fit_logistic(
+    df: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings, sizes: tuple[int, int] | None = None
+) -> LinearModel:
+    """Fit on complete numeric rows. The intercept is not penalised. Known ``class_sizes`` save a scan.
 
     With one class only there is nothing to weigh, and the model gives that class's smoothed share.
     """
-    n_negative, n_positive = class_sizes(df, label)
+    n_negative, n_positive = sizes or class_sizes(df, label)
     n_rows = n_negative + n_positive
     if n_negative and n_positive:
         vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.json_text import json_kind, object_fields, parse_strictly, to_record, typed_value
+from riskflow.functions.json_text import field_value, json_kind, object_fields, parse_strictly, to_record, typed_value
 from riskflow.functions.literals import position_in
 from riskflow.functions.numeric import sigmoid
 from riskflow.functions.times import seconds_between, utc_hour
@@ -60,16 +60,16 @@ def open_payloads(attempts: DataFrame) -> DataFrame:
     return with_column_once(attempts, "records", envelope[RECORDS_FIELD])
 
 
-def explode_records(opened: DataFrame) -> DataFrame:
-    """One row per element: ``record_no``, ``record_text``, and ``fields`` unless it is no object."""
+def explode_records(opened: DataFrame, parse_if: Column | bool = True) -> DataFrame:
+    """One row per element: ``record_no``, ``record_text``, and ``fields`` if it is parsed and is an object."""
     kept = [name for name in opened.columns if name not in ("payload", "records")]
     elements = opened.select(*kept, F.posexplode("records").alias("record_no", "record_text"))
-    return with_column_once(elements, "fields", object_fields(F.col("record_text")))
+    return with_column_once(elements, "fields", F.when(F.lit(parse_if), object_fields(F.col("record_text"))))
 
 
 def type_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add ``record`` with the fields that ``types`` names, and ``misfits``, the names of those unfit."""
-    values = (typed_value(F.col("fields")[name], kind).alias(name) for name, kind in types.items())
+    values = (typed_value(field_value(F.col("fields"), name), kind).alias(name) for name, kind in types.items())
     misfits = F.array_compact(F.array(*(F.when(F.isnull(f"record.{name}"), name) for name in types)))
     return with_column_once(records, "record", F.struct(*values)).withColumn("misfits", misfits).drop("fields")
 
@@ -86,8 +86,8 @@ def find_violations(attempts: DataFrame, models: DataFrame) -> DataFrame:
         return F.struct(F.lit(feature).cast("string").alias("feature"), F.lit(violation).alias("violation"))
 
     def check(expected: Column) -> Column:
-        value, wanted = F.col("fields")[expected["feature"]], expected["data_type"]
-        kind, text = json_kind(value), F.try_variant_get(value, "$", "string")
+        value, wanted = field_value(F.col("fields"), expected["feature"]), expected["data_type"]
+        kind, text = json_kind(value), typed_value(value, "string")
         unseen = (wanted == "string") & ~F.array_contains(expected["categories"], text)
         violation = (
             F.when(kind == wanted, F.when(unseen, "unseen_category"))
@@ -112,12 +112,13 @@ def score_records(opened: DataFrame, models: DataFrame) -> DataFrame:
     """
 
     def add_term(total: Column, term: Column) -> Column:
-        field = F.col("fields")[term["feature"]]
+        field = field_value(F.col("fields"), term["feature"])
         code = position_in(term["categories"], typed_value(field, "string"))
         value = F.when(term["data_type"] == "string", code).otherwise(typed_value(field, "double"))
         return total + term["weight"] * value
 
-    records = explode_records(lookup_join(opened.drop("payload"), models, ["model_uri"]))
+    addressed = lookup_join(opened.drop("payload"), models, ["model_uri"])
+    records = explode_records(addressed, parse_if=F.isnotnull("inputs"))
     log_odds = F.col("log_odds")
     outcome = F.when(F.isnull("inputs"), "no_model").when(log_odds.isNull(), "skipped").otherwise("scored")
     return with_column_once(records, "log_odds", F.aggregate("inputs", F.col("intercept"), add_term)).select(

@@ -54,6 +54,7 @@ def test_only_standard_json_with_the_right_types_fits_a_signature(spark):
     records = {
         '{"count": 1, "rate": 2, "extra": []}': [],
         '"{\\"rate\\": 1e2, \\"count\\": -1}"': [],
+        '{"count": 1, "rate": 2, "extra": {"twice": 1, "twice": "\\""}}': [],
         '{"count": 1.0, "rate": "2"}': ["count", "rate"],
         '{"count": 2147483648, "rate": 1e999}': ["count", "rate"],
         '{"Count": 1, "rate": 0.5}': ["count"],
