@@ -62,6 +62,11 @@ class ModelRegistry:
             return found
         raise RegistryError(f"{name} has no version for {selector!r}")
 
+    def source_of(self, name: str, selector: str = LATEST) -> str | None:
+        """Where the model of the version that ``get_version`` picks is saved."""
+        found = self._require(name, selector) if selector.isdigit() else self.get_version(name, selector)
+        return found.source_uri
+
     def register(self, name: str, source_uri: str) -> str:
         """Create the model's next version and return its number, which no event has used before.
 
@@ -71,7 +76,7 @@ class ModelRegistry:
         order = F.when(feed.is_event(feed.CREATED), F.struct(*feed.OLDEST_FIRST))
         newest_creation = F.max_by(F.struct("source_uri", "model_version"), order)
         highest, newest = self.events(name).agg(F.max(version_number(F.col("model_version"))), newest_creation).first()
-        if newest and newest.source_uri == source_uri and self._exists(name, newest.model_version):
+        if newest and newest.source_uri == source_uri and self._live_creation(name, newest.model_version):
             return newest.model_version
         version = str((highest or 0) + 1)
         self._record(feed.CREATED, name, model_version=version, source_uri=source_uri)
@@ -143,11 +148,12 @@ class ModelRegistry:
     def _read(self, table: VersionedTable, schema_name: str) -> DataFrame:
         return table.read() if table.exists() else small_table(self.spark, [], TABLE_SCHEMAS[schema_name])
 
-    def _require(self, name: str, version: str | None = None) -> None:
-        if not self._exists(name, version):
-            raise RegistryError(f"{name} has no version {version}" if version else f"{name} is not registered")
+    def _require(self, name: str, version: str | None = None) -> Row:
+        if creation := self._live_creation(name, version):
+            return creation
+        raise RegistryError(f"{name} has no version {version}" if version else f"{name} is not registered")
 
-    def _exists(self, name: str, version: str | None) -> bool:
+    def _live_creation(self, name: str, version: str | None) -> Row | None:
         """Something exists if the last event that creates or removes it is a creation; no replay is needed."""
         if version is None:
             own = feed.is_event(feed.CREATED)
@@ -155,7 +161,7 @@ class ModelRegistry:
             own = feed.is_event(feed.CREATED, feed.VERSION_DELETED) & (F.col("model_version") == str(version))
         deciding = self.events(name).where(own | feed.is_event(feed.MODEL_DELETED))
         last = deciding.orderBy(*feed.OLDEST_FIRST, ascending=False).first()
-        return last is not None and last.event_type == feed.CREATED
+        return last if last and last.event_type == feed.CREATED else None
 
     def _record(self, event_type: str, name: str, **details: str | bool) -> None:
         event = {"sequence": 1, "event_type": event_type, "model_name": name, **details}

@@ -46,7 +46,7 @@ class Workspace:
         """Load ``runs:/RUN_ID/PATH``, or ``models:/NAME/`` followed by a number, a stage or ``latest``."""
         if uri.startswith(MODELS_SCHEME):
             name, _, selector = uri.removeprefix(MODELS_SCHEME).rpartition("/")
-            uri = self.registry.get_version(name, selector).source_uri
+            uri = self.registry.source_of(name, selector)
         if not uri or not uri.startswith(RUNS_SCHEME):
             raise ValueError(f"{uri!r} is not the address of a logged model")
         run_id, _, path = uri.removeprefix(RUNS_SCHEME).partition("/")

@@ -14,11 +14,19 @@ from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Collected timestamps come back in the local zone of the Python process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session(
+        "local[*]",
+        {
+            "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

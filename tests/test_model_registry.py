@@ -53,6 +53,9 @@ def test_only_archived_versions_are_deleted_and_their_numbers_are_not_reused(reg
     registry.delete_version("risk", "2")
     with pytest.raises(RegistryError, match="archive version 1"):
         registry.delete_model("risk")
+    with pytest.raises(RegistryError, match="no version 2"):
+        registry.source_of("risk", "2")
+    assert registry.source_of("risk", "1") == registry.source_of("risk") == "runs:/first/model"
     assert registry.register("risk", "runs:/second/model") == "3"
 
 
