@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant_array
-from riskflow.operators.skew import hot_groups, shuffle_partitions
+from riskflow.operators.skew import hot_groups, is_small, shuffle_partitions
 from riskflow.session import materialize
 
 Order = Sequence[Column | str]
@@ -111,9 +111,13 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     Ties are broken by the partition a row came from, so a flood of equal rows is cut up too. Slice
     borders come from a sample, so the result is stored: every reader must see the same ones.
     """
+    # A fixed number of slices: coalesced by their bytes, they would leave cores idle in later training.
+    n_slices = shuffle_partitions(df.sparkSession)
+    if is_small(df):
+        n_slices = min(n_slices, df.sparkSession.sparkContext.defaultParallelism)
     return materialize(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(n_slices, *order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})

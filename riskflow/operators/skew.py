@@ -12,7 +12,7 @@ from riskflow.functions.hashing import row_hash
 from riskflow.limits import HOT_GROUP_ROWS
 from riskflow.sources.tables import small_table
 
-_SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
+_SMALL_BYTES_PER_CORE = 32 << 20
 _BUCKETS_PER_TASK = 16
 
 
@@ -27,10 +27,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether one task per core is plenty for ``df``."""
+    return estimated_bytes(df) < df.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work. Large inputs stay put."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) < cores * _SPREAD_BELOW_BYTES_PER_CORE else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -51,6 +51,10 @@ def test_no_rows_are_paired_or_gathered_in_one_task(spark, small_dir, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(JOBS[name](spark, small_dir)))
 
 
+def test_even_few_training_rows_keep_every_core_busy(spark, trainer):
+    assert trainer.rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
