@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, LongType, NumericType, StringType, StructType, TimestampType
 
 from riskflow.functions.hashing import row_hash
 from riskflow.limits import HOT_GROUP_ROWS
+from riskflow.schemas import quoted
 from riskflow.sources.tables import small_table
 
 _SMALL_BYTES_PER_CORE = 32 << 20
@@ -77,11 +79,27 @@ def lookup_join(
         bucketed = df.withColumns(compared).withColumn("_bucket", _bucket(spark, list(compared)))
         return bucketed.join(lanes, "_bucket", "left").drop("_bucket", *compared)
 
-    # A row's partition, unlike a random number, is the same when a lost task runs again.
-    dealt = with_lanes(rows).withColumn("_lane", F.pmod(F.spark_partition_id(), n_lanes))
+    # A row's content and partition, unlike a random number, are the same when a lost task runs again.
+    draw = F.xxhash64(F.spark_partition_id(), *_telling_values(rows, on))
+    dealt = with_lanes(rows).withColumn("_lane", F.pmod(draw, n_lanes).cast("int"))
     copied = with_lanes(table).withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return dealt.drop("_n_lanes").join(copied.drop("_n_lanes"), [*on, "_lane"], how).drop("_lane")
 
 
+def _telling_values(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Values that tell the rows of one key apart: numbers, and costlier texts only where no id is at hand."""
+
+    def leaves(value: Column, data_type: DataType) -> list[tuple[Column, DataType]]:
+        if isinstance(data_type, StructType):
+            return [leaf for field in data_type for leaf in leaves(value[field.name], field.dataType)]
+        return [(value, data_type)]
+
+    others = [field for field in rows.schema if field.name not in keys]
+    values = [leaf for field in others for leaf in leaves(F.col(quoted(field.name)), field.dataType)]
+    identified = any(isinstance(data_type, LongType) for _, data_type in values)
+    wanted = (NumericType, TimestampType) if identified else (NumericType, TimestampType, StringType, BinaryType)
+    return [value for value, data_type in values if isinstance(data_type, wanted)]
+
+
 def _bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
     return F.pmod(row_hash(keys), _BUCKETS_PER_TASK * shuffle_partitions(spark))
