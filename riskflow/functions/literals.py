@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,3 +18,11 @@ def constant_array(values: Sequence[Any], element_type: str) -> Column:
 def position_in(values: Column, value: Column) -> Column:
     """The position of ``value`` in the array ``values``, from 0; null if it is null or not listed."""
     return (F.nullif(F.array_position(values, value), F.lit(0)) - 1).cast("int")
+
+
+def is_among(number: Column, chosen: Collection[int]) -> Column:
+    """Whether a small, non-negative ``number`` is one of the ``chosen``, from one array of flags."""
+    flags = [False] * (max(chosen, default=0) + 1)
+    for position in chosen:
+        flags[position] = True
+    return F.coalesce(F.get(constant_array(flags, "boolean"), number.cast("int")), F.lit(False))

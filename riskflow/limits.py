@@ -1,4 +1,4 @@
-"""The sizes at which an operator changes strategy. They are session settings and drop no data."""
+"""The sizes at which an operator changes strategy. They are session settings and never change a result."""
 
 from __future__ import annotations
 
@@ -26,3 +26,6 @@ BRANCH_ROWS = Limit("spark.riskflow.maxBranchRows", 250_000)
 
 # At most this many tree nodes (26 bytes each) are broadcast at a time.
 BROADCAST_NODES = Limit("spark.riskflow.maxBroadcastNodes", 2_000_000)
+
+# At most this many keys or codes are broadcast at a time.
+BROADCAST_KEYS = Limit("spark.riskflow.maxBroadcastKeys", 1_000_000)

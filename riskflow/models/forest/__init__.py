@@ -1,12 +1,13 @@
 """Random forests that stay a Spark table, so that a deep forest may outgrow any one machine.
 
 MLlib keeps every node of a forest in one JVM and runs a cluster-wide pass for nodes of two rows as
-for nodes of a billion. Here, as in PLANET (Panda et al., 2009), the cluster splits only the large
-nodes; each smaller one is shuffled to a task that finishes its branch and writes it as a row.
+for nodes of a billion. Here, as in PLANET (Panda et al., 2009), Spark aggregations split the top of
+every tree and all large nodes; the rows of each small node below are shuffled to a task that finishes
+its branch. Where a node is computed never changes what it becomes.
 """
 
 from riskflow.models.forest.growth import ForestGrower
-from riskflow.models.forest.model import Forest, feature_importances, saved_forest
+from riskflow.models.forest.model import Forest, feature_importances, saved_forest, score_saved_forests
 from riskflow.models.forest.splitting import ForestSettings
 
-__all__ = ["Forest", "ForestGrower", "ForestSettings", "feature_importances", "saved_forest"]
+__all__ = ["Forest", "ForestGrower", "ForestSettings", "feature_importances", "saved_forest", "score_saved_forests"]

@@ -1,254 +1,209 @@
-"""Growing a forest with Spark: histogram aggregation for large nodes, a shuffle for the rest."""
+"""Growing a forest with Spark: aggregated histograms for the trunks, a shuffle for the small branches below."""
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import Any
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.limits import BRANCH_ROWS
+from riskflow.models.forest.binning import find_cuts, to_bins
 from riskflow.models.forest.model import Forest
 from riskflow.models.forest.splitting import (
-    LABEL_BIT,
-    MAX_WEIGHT,
     ForestSettings,
+    Nodes,
+    Sample,
+    bootstrap_weights,
     draw_candidates,
     gini_gain,
-    grow_branch,
+    grow_branches,
     histogram,
-    to_nodes,
+    poisson_table,
+    scramble,
 )
-from riskflow.models.forest.trees import (
-    N_BINS,
-    NODE_TYPE,
-    PARCELS_SCHEMA,
-    PIECES_SCHEMA,
-    TRUNK,
-    Tree,
-    bin_limits,
-    feature_columns,
-    in_blocks,
-    parcels,
-    to_bins,
-    unpack,
-)
-from riskflow.operators.profiling import estimate_quantiles
-from riskflow.session import materialize
-from riskflow.sources.tables import small_table
+from riskflow.models.forest.trees import LEAF, PIECES_SCHEMA, TRUNK, by_stem
+from riskflow.operators.blocks import BLOCK_ROWS, in_blocks
+from riskflow.session import write_through
+
+MAX_BINS = 64
 
-# Trees are grown in batches whose trunks together have at most this many open nodes on a level, which
-# bounds what is collected and broadcast. Where even one trunk would have more, its branches get larger.
-OPEN_NODES_PER_BATCH = 100_000
+# At every size the cluster splits this many levels, so a forest no deeper than that shuffles no rows.
+TRUNK_LEVELS = 5
 
-_BRANCHES_PER_TASK = 16
-_CUT_ACCURACY = 1_000
-_FOR_BOOTSTRAP, _FOR_TRUNK, _FOR_BRANCH = range(3)
-_CELLS_SCHEMA = "tree_id bigint, node bigint, feature bigint, bin bigint, n0 bigint, n1 bigint"
+# Trees are grown in batches whose trunks have about this many leaves together, which bounds what is
+# collected and broadcast.
+_TRUNK_LEAVES_PER_BATCH = 100_000
 
 
-@dataclass
-class _Trunk:
-    """The top of one tree while it grows. ``stems`` gives the depth of each leaf that a task will finish."""
+class _Trunks(NamedTuple):
+    """The tops of a batch of trees, with what a task needs to bring its rows down to their leaves."""
 
-    nodes: list[dict[str, Any]] = field(default_factory=lambda: [{}])
-    crowded: list[int] = field(default_factory=list)
-    stems: dict[int, int] = field(default_factory=dict)
+    tree_ids: np.ndarray
+    nodes: Nodes
+    n_bins: int
+    rate: float
 
-    def pieces(self, tree_id: int) -> Iterator[tuple[int, int, list[dict[str, Any]]]]:
-        """The trunk, and a one-leaf branch for each of its leaves that is already final."""
-        if len(self.nodes) > 1:
-            yield tree_id, TRUNK, self.nodes
-        for position, node in enumerate(self.nodes):
-            if node and "feature" not in node and position not in self.stems:
-                yield tree_id, position, [node]
+    def route(self, batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[tuple]:
+        """Per block of rows and tree with a ``wanted`` node: its sample, the drawn rows, and the leaf of each."""
+        table = poisson_table(self.rate)
+        for block in in_blocks(batches):
+            hashes, labels, *bins = (column.to_numpy() for column in block.columns)
+            matrix = np.column_stack(bins)
+            for root in np.unique(self.nodes.piece[wanted]):
+                weights = bootstrap_weights(hashes.view(np.uint64), self.nodes.path[root], table)
+                sample, rows = Sample(matrix, labels, weights, self.n_bins), np.flatnonzero(weights)
+                at = np.full(len(rows), root)
+                for _ in range(self.nodes.depth.max()):
+                    at = self.nodes.descend(at, sample, rows)
+                yield sample, rows, at
 
 
 class ForestGrower:
     """Grows any number of forests on the same complete, numeric rows with a 0/1 label.
 
-    Every row counts for every tree, with a Poisson bootstrap weight that follows from ``row_id``, the
-    tree and the seed. So a task that is run again after a failure gives the same result.
+    The rows are binned once, into at most ``max_bins`` bins per feature, and stored. A row's bootstrap weights
+    follow from its ``row_id``. So the same rows and seed give the same forest in any order and partitioning,
+    under any session settings, and when a lost task runs again.
     """
 
-    def __init__(self, df: DataFrame, features: Sequence[str], label: str, row_id: str) -> None:
-        self.spark = df.sparkSession
-        self.features = list(features)
-        sketches = {row.feature: row for row in estimate_quantiles(df, features, N_BINS, _CUT_ACCURACY).collect()}
-        self.cuts = [sorted(set(sketches[name].cut_values or [])) for name in features]
-        self.n_rows = sketches[self.features[0]].n_values
-        self.branch_rows = max(BRANCH_ROWS.of(self.spark), math.ceil(self.n_rows / OPEN_NODES_PER_BATCH))
-        self.rows = df.select(F.xxhash64(row_id).alias("row_hash"), label, *features)
+    def __init__(
+        self, df: DataFrame, features: Sequence[str], label: str, row_id: str, max_bins: int = MAX_BINS
+    ) -> None:
+        if not 2 <= max_bins <= 1 << 15:
+            raise ValueError("max_bins must lie between 2 and 32,768")
+        self.spark, self.features, self.max_bins = df.sparkSession, list(features), max_bins
+        self.cuts = find_cuts(df, features, max_bins)
+        narrow = df.select(F.xxhash64(row_id).alias("_hash"), F.col(label).cast("tinyint"), *features)
+        self.rows = write_through(to_bins(narrow, features, self.cuts))
+        self.n_rows = self.rows.count()
 
     def grow(self, settings: ForestSettings) -> Forest:
         """Grow one forest. The result is stored in the shared folder."""
-        open_nodes_per_tree = math.ceil(max(self.n_rows, 1) / self.branch_rows)
+        n_drawn = min(self.n_rows, settings.max_samples or self.n_rows)
+        n_leaves = min((1 << TRUNK_LEVELS) + 2 * n_drawn // BRANCH_ROWS.of(self.spark), 1 << min(settings.max_depth, 62))
         pieces = []
-        for trees in itertools.batched(range(settings.n_estimators), OPEN_NODES_PER_BATCH // open_nodes_per_tree):
-            trunks = self._grow_trunks(trees, settings)
-            grown = self._grow_branches(trunks, settings)
-            if tops := [piece for tree, trunk in trunks.items() for piece in trunk.pieces(tree)]:
-                grown = grown.union(small_table(self.spark, tops, PIECES_SCHEMA))
-            pieces.append(materialize(grown))
-        return Forest(reduce(DataFrame.union, pieces), self.features, self.cuts)
-
-    def _grow_trunks(self, trees: Iterable[int], settings: ForestSettings) -> dict[int, _Trunk]:
-        """Split all nodes that are too large for one task, with one scan per level for all trees."""
-        if self.n_rows <= self.branch_rows:
-            return {tree: _Trunk(stems={0: 0}) for tree in trees}
-        trunks, depth = {tree: _Trunk(crowded=[0]) for tree in trees}, 0
-        while any(trunk.crowded for trunk in trunks.values()):
-            splits = self._split_crowded_nodes(trunks, depth, settings)
-            depth += 1
-            for trunk in trunks.values():
-                trunk.crowded = []
-            for (tree, position), split in sorted(splits.items()):
-                self._apply_split(trunks[tree], position, split, depth, settings)
-        return trunks
-
-    def _split_crowded_nodes(
-        self, trunks: dict[int, _Trunk], depth: int, settings: ForestSettings
-    ) -> dict[tuple[int, int], Row]:
-        draws = {
-            tree: draw_candidates(_rng(settings, tree, _FOR_TRUNK, depth), len(trunk.crowded), len(self.features))
-            for tree, trunk in trunks.items()
-        }
-        splits: dict[tuple[int, int], Row] = {}
-        for attempt in zip(*draws.values()):
-            asked = {}
-            for (tree, trunk), candidates in zip(trunks.items(), attempt):
-                unsolved = [(tree, n) not in splits or splits[tree, n].gain < 0 for n in trunk.crowded]
-                if any(unsolved):
-                    asked[tree] = (self._walkable(trunk), np.compress(unsolved, trunk.crowded), candidates[unsolved])
-            if asked:
-                best = _best_cuts(self._count_cells(asked, settings), settings.min_samples_leaf)
-                splits |= {(row.tree_id, row.node): row for row in best.collect()}
-        return splits
-
-    def _apply_split(self, trunk: _Trunk, position: int, split: Row, depth: int, settings: ForestSettings) -> None:
-        node = trunk.nodes[position]
-        node.update(n0=split.left_n0 + split.right_n0, n1=split.left_n1 + split.right_n1)
-        if split.gain < 0:
-            return
-        node.update(feature=self.features[split.feature], threshold=self.cuts[split.feature][split.bin])
-        for side in ("left", "right"):
-            n0, n1 = split[f"{side}_n0"], split[f"{side}_n1"]
-            child = node[f"{side}_node"] = len(trunk.nodes)
-            trunk.nodes.append({"n0": n0, "n1": n1})
-            if not settings.may_split(np.array([n0, n1]), depth):
-                continue
-            if n0 + n1 > self.branch_rows:
-                trunk.crowded.append(child)
-            else:
-                trunk.stems[child] = depth
-
-    def _count_cells(self, asked: dict[int, tuple], settings: ForestSettings) -> DataFrame:
-        """Each task's label counts per tree, asked node, candidate feature and bin."""
-        shared, cuts = self.spark.sparkContext.broadcast(asked), self.cuts
+        for batch in itertools.batched(range(settings.n_estimators), math.ceil(_TRUNK_LEAVES_PER_BATCH / n_leaves)):
+            tree_ids, roots = np.array(batch), np.arange(len(batch))
+            paths = scramble(np.array([settings.seed]), tree_ids)
+            nodes = Nodes.leaves(roots, paths, np.zeros_like(roots), np.zeros((len(roots), 2), np.int64))
+            trunks = _Trunks(tree_ids, nodes, self.max_bins, n_drawn / max(self.n_rows, 1))
+            stems = self._grow_trunks(trunks, settings)
+            tops = self._trunk_pieces(trunks, stems)
+            pieces.append(write_through(tops.union(self._branches(trunks, stems, settings)) if len(stems) else tops))
+        return Forest(reduce(DataFrame.union, pieces), self.features)
+
+    def _grow_trunks(self, trunks: _Trunks, settings: ForestSettings) -> np.ndarray:
+        """Split a level of all trees per scan, and return the leaves from which tasks will go on.
+
+        A node that its first features cannot split asks about the others in the next scan.
+        """
+        nodes, n_features = trunks.nodes, len(self.features)
+        fresh, stuck, stems = np.arange(len(trunks.tree_ids)), np.empty(0, np.intp), []
+        while len(fresh) or len(stuck):
+            attempts = enumerate((fresh, stuck)[:n_features])
+            asked = [(group, draw_candidates(nodes.path[group], n_features)[attempt]) for attempt, group in attempts]
+            best = _best_cuts(self._count_cells(trunks, asked), settings.min_samples_leaf).toArrow().sort_by("node")
+            node, allowed, n0, n1, *split = (column.to_numpy() for column in best.columns)
+            nodes.counts[node] = np.column_stack([n0, n1])
+            children = nodes.split(node[allowed], np.column_stack(split)[allowed], settings)
+
+            is_small = nodes.counts[children].sum(axis=1) <= BRANCH_ROWS.of(self.spark)
+            is_stem = is_small & (nodes.depth[children] >= TRUNK_LEVELS)
+            fresh, stuck = children[~is_stem], np.intersect1d(node[~allowed], fresh)
+            stems.append(children[is_stem])
+        return np.concatenate(stems)
+
+    def _count_cells(self, trunks: _Trunks, asked: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """Each block's label counts per asked node, candidate feature and bin."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (_Block(batch, cuts) for batch in in_blocks(batches)):
-                for tree, (arrays, nodes, candidates) in shared.value.items():
-                    rows, slots = block.sample(settings, tree, Tree(*arrays), nodes)
-                    if rows.size:
-                        cells = histogram(block.records, rows, slots, candidates)
-                        yield pa.record_batch(
-                            {
-                                "tree_id": np.full(cells.bin.size, tree),
-                                "node": nodes[cells.candidate // candidates.shape[1]],
-                                "feature": candidates.take(cells.candidate),
-                                "bin": cells.bin,
-                                "n0": np.diff(cells.running_n0, prepend=0),
-                                "n1": np.diff(cells.running_n1, prepend=0),
-                            }
-                        )
-
-        return self.rows.mapInArrow(count, _CELLS_SCHEMA)
-
-    def _grow_branches(self, trunks: dict[int, _Trunk], settings: ForestSettings) -> DataFrame:
-        """Shuffle each open trunk leaf's rows to one group and grow its branch there."""
-        shared = self.spark.sparkContext.broadcast(
-            {tree: (self._walkable(trunk), trunk.stems) for tree, trunk in trunks.items() if trunk.stems}
-        )
-        cuts, limits, features = self.cuts, bin_limits(self.cuts), pa.array(self.features)
+            questions = [(group, candidates, trunks.nodes.slots_of(group)) for group, candidates in asked if len(group)]
+            for sample, rows, at in trunks.route(batches, np.concatenate([group for group, _ in asked])):
+                for group, candidates, slots in questions:
+                    if len(hits := np.flatnonzero(slots[at] >= 0)):
+                        cells = histogram(sample, rows[hits], slots[at[hits]], candidates)
+                        slot, place = np.divmod(cells.candidate, candidates.shape[1])
+                        counts = (np.diff(running, prepend=0) for running in (cells.running_n0, cells.running_n1))
+                        columns = (group[slot], place, candidates[slot, place], cells.bin, *counts)
+                        yield pa.record_batch([column.astype(np.int32) for column in columns], names)
+
+        names = ["node", "place", "feature", "bin", "n0", "n1"]
+        return self.rows.mapInArrow(lambda rows: in_blocks(count(rows)), ", ".join(f"{name} int" for name in names))
+
+    def _trunk_pieces(self, trunks: _Trunks, stems: np.ndarray) -> DataFrame:
+        """Each finished tree as one piece; any other as its trunk and a branch for each leaf that is already final."""
+        nodes, tree_ids = trunks.nodes, trunks.tree_ids
+        tops, positions = nodes.as_pieces(pa.array(self.features), self._bin_limits())
+        unfinished = np.isin(np.arange(len(tree_ids)), nodes.piece[stems])
+        whole = pa.table({"tree_id": tree_ids, "stem": np.where(unfinished, TRUNK, 0).astype(np.int32), "nodes": tops})
+
+        final = np.setdiff1d(np.flatnonzero((nodes.feature == LEAF) & unfinished[nodes.piece]), stems)
+        leaves = tops.values.take(tops.offsets.to_numpy()[nodes.piece[final]] + positions[final])
+        twigs = pa.ListArray.from_arrays(np.arange(len(final) + 1, dtype=np.int32), leaves)
+        ends = pa.table({"tree_id": tree_ids[nodes.piece[final]], "stem": positions[final], "nodes": twigs})
+        drew_rows = nodes.counts[: len(tree_ids)].any(axis=1)
+        return self.spark.createDataFrame(pa.concat_tables([whole.filter(drew_rows), ends]), PIECES_SCHEMA).coalesce(1)
+
+    def _branches(self, trunks: _Trunks, stems: np.ndarray, settings: ForestSettings) -> DataFrame:
+        """Group the drawn rows by the stem that they reach, and grow the branches of many groups at a time."""
+        nodes, features, limits = trunks.nodes, pa.array(self.features), self._bin_limits()
+        positions = nodes.as_pieces(features, limits)[1]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (_Block(batch, cuts) for batch in in_blocks(batches)):
-                for tree, (arrays, depths) in shared.value.items():
-                    stems = np.array(list(depths))
-                    rows, slots = block.sample(settings, tree, Tree(*arrays), stems)
-                    if rows.size:
-                        yield parcels(tree, stems[slots], block.records.take(rows, axis=0))
-
-        def finish(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-            _, tree, stem = (part.as_py() for part in key)
-            records, (_, depths) = unpack(received, np.dtype((np.uint8, len(features) + 1))), shared.value[tree]
-            branch = grow_branch(records, depths[stem], settings, _rng(settings, tree, _FOR_BRANCH, stem))
-            nodes = to_nodes(branch, features, limits)
-            piece = received.select(["tree_id", "stem"]).slice(0, 1)
-            return piece.append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
-
-        # Branches are dealt out evenly to full waves of tasks. Judged by their bytes alone, the compact
-        # parcels would be coalesced into too few.
-        wave = self.spark.sparkContext.defaultParallelism
-        n_waves = math.ceil(self.n_rows * len(trunks) / (_BRANCHES_PER_TASK * self.branch_rows * wave))
-        return (
-            self.rows.mapInArrow(send, PARCELS_SCHEMA)
-            .withColumn("task", (F.col("stem") * len(trunks) + F.col("tree_id")).cast("int"))
-            .repartitionById(wave * max(n_waves, 1), "task")
-            .groupBy("task", "tree_id", "stem")
-            .applyInArrow(finish, PIECES_SCHEMA)
-        )
-
-    def _walkable(self, trunk: _Trunk) -> tuple[np.ndarray, ...]:
-        return tuple(Tree.from_nodes(pa.array(trunk.nodes, NODE_TYPE), self.features))
-
-
-class _Block:
-    """A bounded run of a task's training rows, binned once and then sampled for one tree after another."""
-
-    def __init__(self, batch: pa.RecordBatch, cuts: Sequence[Sequence[float]]) -> None:
-        self.hashes = batch.column(0).to_numpy().view(np.uint64)
-        self.label_bits = batch.column(1).to_numpy().astype(np.uint8) << LABEL_BIT
-        self.columns = feature_columns(batch.columns[2:])
-        self.records = np.column_stack([to_bins(self.columns, cuts), self.label_bits])
-        poisson = np.cumsum([math.exp(-1) / math.factorial(weight) for weight in range(MAX_WEIGHT)])
-        self.weight_of_draw = np.searchsorted(poisson * (1 << 16), np.arange(1 << 16)).astype(np.uint8)
-
-    def sample(
-        self, settings: ForestSettings, tree: int, trunk: Tree, nodes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Tag the records with this tree's weights. Returns the drawn rows that reach ``nodes``, and which."""
-        multiplier = _rng(settings, tree, _FOR_BOOTSTRAP).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-        weights = self.weight_of_draw[(self.hashes * multiplier >> 48).view(np.int64)]
-        self.records[:, -1] = self.label_bits | weights
-        slot_of = np.full(len(trunk.feature), -1)
-        slot_of[nodes] = np.arange(len(nodes))
-        slots = slot_of[trunk.leaves(self.columns)]
-        rows = np.flatnonzero((weights > 0) & (slots >= 0))
-        return rows, slots[rows]
-
-
-def _rng(settings: ForestSettings, tree: int, purpose: int, number: int = 0) -> np.random.Generator:
-    return np.random.default_rng([settings.seed, tree, purpose, number])
+            is_stem = nodes.slots_of(stems) >= 0
+            for sample, rows, at in trunks.route(batches, stems):
+                rows, at = rows[is_stem[at]], at[is_stem[at]]
+                yield by_stem(at, rows, bins=sample.bins, labels=sample.labels, weights=sample.weights)
+
+        def grow(groups: pa.RecordBatch) -> pa.RecordBatch:
+            stem, roots = groups["stem"].to_numpy(), np.arange(len(groups))
+            bins, labels, weights = (column.flatten().to_numpy() for column in groups.columns[1:])
+            branches = Nodes.leaves(roots, nodes.path[stem], nodes.depth[stem], nodes.counts[stem])
+            sample = Sample(bins.reshape(len(labels), -1), labels, weights, trunks.n_bins)
+            grow_branches(branches, sample, roots.repeat(groups["labels"].value_lengths()), settings)
+            columns = [trunks.tree_ids[nodes.piece[stem]], positions[stem], branches.as_pieces(features, limits)[0]]
+            return pa.record_batch(columns, ["tree_id", "stem", "nodes"])
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = np.cumsum(batch["labels"].value_lengths()) // BLOCK_ROWS
+                _, starts, sizes = np.unique(blocks, return_index=True, return_counts=True)
+                yield from (grow(batch.slice(start, size)) for start, size in zip(starts, sizes))
+
+        lists = {"bins": self.rows.dtypes[-1][1], "labels": "tinyint", "weights": "tinyint"}
+        sent = self.rows.mapInArrow(send, ", ".join(["stem int", *(f"{n} array<{kind}>" for n, kind in lists.items())]))
+        gathered = sent.repartition("stem").groupBy("stem").agg(F.collect_list(F.struct(*lists)).alias("parts"))
+        groups = gathered.select("stem", *(F.flatten(f"parts.{name}").alias(name) for name in lists))
+        return groups.mapInArrow(finish, PIECES_SCHEMA)
+
+    def _bin_limits(self) -> np.ndarray:
+        """For each feature and bin the greatest value in it."""
+        return np.array([[*points, *[np.inf] * (self.max_bins - len(points))] for points in self.cuts])
 
 
 def _best_cuts(cells: DataFrame, min_leaf: int) -> DataFrame:
-    """Each node's best cut from all tasks' cells; ``gain`` is -1 where no cut is allowed."""
-    bins = cells.groupBy("tree_id", "node", "feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    upward = Window.partitionBy("tree_id", "node", "feature").orderBy("bin")
-    whole = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sides = {f"left_{n}": F.sum(n).over(upward) for n in ("n0", "n1")} | {
-        f"right_{n}": F.sum(n).over(whole) - F.sum(n).over(upward) for n in ("n0", "n1")
-    }
-    allowed = F.expr("least(left_n0 + left_n1, right_n0 + right_n1)") >= min_leaf
-    gain = F.when(allowed, gini_gain(*(F.col(name).cast("double") for name in sides))).otherwise(-1.0)
-    best = F.max(F.struct(gain.alias("gain"), "feature", "bin", *sides)).alias("best")
-    return bins.withColumns(sides).groupBy("tree_id", "node").agg(best).select("tree_id", "node", "best.*")
+    """Sum all blocks' cells and choose each node's cut, by the rules that ``splitting`` states."""
+    bins = cells.groupBy("node", "place", "feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    upward = Window.partitionBy("node", "place").orderBy("bin")
+    so_far, whole = (upward.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    sides = bins.select(
+        "node",
+        "place",
+        "feature",
+        "bin",
+        F.shiftright(F.col("bin") + F.lead("bin", default=0).over(upward) - 1, 1).alias("last_bin"),
+        *(F.sum(name).over(so_far).alias(f"left_{name}") for name in ("n0", "n1")),
+        *(F.sum(name).over(whole).alias(name) for name in ("n0", "n1")),
+    )
+    allowed = F.expr("least(left_n0 + left_n1, n0 + n1 - left_n0 - left_n1)") >= min_leaf
+    counts = (F.expr(count).cast("double") for count in ("left_n0", "left_n1", "n0 - left_n0", "n1 - left_n1"))
+    merit = F.struct(F.when(allowed, gini_gain(*counts)), -F.col("place"), -F.col("bin"))
+    cut = F.struct(allowed, "n0", "n1", "feature", "last_bin", "left_n0", "left_n1")
+    return sides.groupBy("node").agg(F.max_by(cut, merit).alias("cut")).select("node", "cut.*")

@@ -2,108 +2,79 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 import operator
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from riskflow.functions.hashing import fingerprint
 from riskflow.functions.literals import constant_array
 from riskflow.functions.numeric import is_finite
 from riskflow.limits import BRANCH_ROWS, BROADCAST_NODES
 from riskflow.models.forest.splitting import gini_gain
-from riskflow.models.forest.trees import (
-    NODE_BYTES,
-    PARCELS_SCHEMA,
-    TRUNK,
-    Tree,
-    bin_limits,
-    feature_columns,
-    in_blocks,
-    parcels,
-    to_bins,
-    unpack,
-)
+from riskflow.models.forest.trees import NODE_BYTES, TRUNK, Tree, by_stem, feature_columns
+from riskflow.operators.blocks import BroadcastParts, in_blocks
 from riskflow.operators.columns import is_complete
 from riskflow.operators.skew import lookup_join
-from riskflow.session import materialize
+from riskflow.session import write_through
 
 # Votes are summed as whole multiples of this, so that their order cannot change a probability.
 _VOTE_UNIT = 2.0**-42
 _BRANCH_KEY = ["tree_id", "stem"]
-# A pass rewrites whole rows, which costs about as much as shuffling their bins to this many trees.
-_MIN_TREES_PER_PASS = 4
 
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """A table of tree pieces over ``features``. ``cuts``, if known, are all thresholds it can use."""
+    """A table of tree pieces over ``features``."""
 
     pieces: DataFrame
     features: list[str]
-    cuts: list[list[float]] | None = None
 
     @cached_property
     def outline(self) -> list[Row]:
-        """One row per tree: its numbers of nodes and of trunk nodes, and the text that its splits name."""
+        """One row per tree, in order: its numbers of nodes and of trunk nodes, and the text that its splits name."""
         n_nodes = F.size("nodes.categories")
         words = F.array_distinct(F.flatten(F.array_compact(F.array_distinct("nodes.categories"))))
-        return (
-            self.pieces.groupBy("tree_id")
-            .agg(
-                F.sum(n_nodes).alias("n_nodes"),
-                F.sum(F.when(F.col("stem") == TRUNK, n_nodes).otherwise(0)).alias("n_trunk_nodes"),
-                F.flatten(F.collect_set(words)).alias("words"),
-            )
-            .collect()
+        trees = self.pieces.groupBy("tree_id").agg(
+            F.sum(n_nodes).alias("n_nodes"),
+            F.sum(F.when(F.col("stem") == TRUNK, n_nodes).otherwise(0)).alias("n_trunk_nodes"),
+            F.flatten(F.collect_set(words)).alias("words"),
         )
+        return sorted(trees.collect())
 
     @cached_property
     def words(self) -> list[str]:
         """All the text that any split names."""
         return sorted({word for tree in self.outline for word in tree.words if word is not None})
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the forest is small enough for every task to hold it."""
-        return sum(tree.n_nodes for tree in self.outline) <= self._nodes_per_broadcast()
-
     @cached_property
-    def shared_trees(self) -> Broadcast:
-        """The whole trees, broadcast once as plain arrays."""
-        if not self.fits_broadcast:
-            raise ValueError(f"the forest has more nodes than {BROADCAST_NODES.setting} allows")
-        return self._share(self.pieces)
+    def shared_trees(self) -> BroadcastParts:
+        """The forest in bounded parts, each a list of tree ids with plain arrays. A large tree spans several."""
+        return self._share(self.pieces, self._parts("n_nodes"))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the trees' mean share of class 1, and ``prediction``.
 
-        Both are null for a row with a null, NaN or infinite feature.
+        Both are null for a row with a null, NaN or infinite feature. The trees go to the rows, unless a
+        single one outgrows a broadcast; then the rows' features go to the trees.
         """
         complete = is_complete(df, self.features)
-        if self.fits_broadcast:
-            voted = df.withColumn("_votes", self._votes_of(self.shared_trees, self.features))
-        elif self._trees_per_broadcast("n_nodes") >= _MIN_TREES_PER_PASS:
-            voted = self._vote_in_passes(df)
+        if all(tree.n_nodes <= self._nodes_per_broadcast for tree in self.outline):
+            voted = df.withColumn("_votes", self._votes_of(self.features)[0])
         else:
             voted = self._vote_by_shuffle(df, complete)
-        return (
-            voted.withColumn("probability", F.when(complete, self._probability(F.col("_votes"))))
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-            .drop("_votes")
-        )
+        return _with_verdict(voted, complete, F.lit(len(self.outline)))
 
     def predict(self, values: Mapping[str, Column]) -> Column:
-        """The class for numeric feature ``values``, from a vectorised UDF. The forest must fit a broadcast."""
+        """The class for numeric feature ``values``, from a vectorised UDF, for a forest of any size."""
         named = [values[name].alias(name) for name in self.features]
-        probability = self._probability(self._votes_of(self.shared_trees, named))
+        probability = F.try_divide(self._votes_of(named)[0] * _VOTE_UNIT, F.lit(len(self.outline)))
         return F.when(reduce(operator.and_, map(is_finite, named)), probability > 0.5).cast("int")
 
     def importances(self) -> DataFrame:
@@ -111,113 +82,116 @@ class Forest:
         pieces = self.pieces.withColumn("model_uri", F.lit(""))
         return feature_importances(pieces, self.features).drop("model_uri")
 
-    def _probability(self, votes: Column) -> Column:
-        return F.try_divide(votes * _VOTE_UNIT, F.lit(len(self.outline)))
-
-    def _fetch(self, pieces: DataFrame) -> dict[int, dict[int, Tree]]:
-        table, words = pieces.select(*_BRANCH_KEY, "nodes").toArrow(), self.words
-        trees: dict[int, dict[int, Tree]] = defaultdict(dict)
-        for tree_id, stem, nodes in zip(*table.columns):
-            trees[tree_id.as_py()][stem.as_py()] = Tree.from_nodes(nodes.values, self.features, words)
-        return trees
-
-    def _share(self, pieces: DataFrame) -> Broadcast:
-        fetched = (tree for _, tree in sorted(self._fetch(pieces).items()))
-        trees = [tree.pop(TRUNK).grafted(tree) if TRUNK in tree else tree[0] for tree in fetched]
-        return pieces.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
-
-    def _votes_of(self, shared: Broadcast, values: Sequence[Column | str]) -> Column:
-        """Bring trees to the rows: no shuffle, and only the features cross over to Python."""
-        words = self.words
-
-        @F.arrow_udf("bigint")
-        def votes(row: pa.Array) -> pa.Array:
-            columns = feature_columns(row.flatten(), words)
-            start = np.zeros(len(row), dtype=np.int64)
-            return pa.array(sum((_votes(Tree(*arrays), columns) for arrays in shared.value), start))
+    @cached_property
+    def _nodes_per_broadcast(self) -> int:
+        """Each word adds a byte to every node, so fewer nodes fit where the splits name text."""
+        return max(1, BROADCAST_NODES.of(self.pieces.sparkSession) * NODE_BYTES // (NODE_BYTES + len(self.words)))
+
+    def _parts(self, size: str) -> Iterator[Column]:
+        """Filters that cut the pieces into broadcasts, going by this column of the outline."""
+        runs: list[list[Row]] = []
+        n_held = math.inf
+        for tree in self.outline:
+            if (n_held := n_held + tree[size]) > self._nodes_per_broadcast:
+                runs.append([])
+                n_held = tree[size]
+            runs[-1].append(tree)
+        for first, *others in runs:
+            in_run = F.col("tree_id").between(first.tree_id, (others or [first])[-1].tree_id)
+            n_branch_nodes = first[size] - first.n_trunk_nodes if first.n_trunk_nodes else 0
+            n_parts = max(1, math.ceil(n_branch_nodes / self._nodes_per_broadcast))
+            for part in range(n_parts):
+                yield in_run & ((F.col("stem") == TRUNK) | (F.pmod(F.hash("stem"), n_parts) == part))
+
+    def _share(self, pieces: DataFrame, parts: Iterator[Column]) -> BroadcastParts:
+        def fetch(part: Column) -> list[tuple[int, tuple]]:
+            table = pieces.where(part).select(*_BRANCH_KEY, "nodes").toArrow()
+            table = table.sort_by([(key, "ascending") for key in _BRANCH_KEY])
+            stems, nodes = table["stem"].to_numpy(), table["nodes"].combine_chunks()
+            return [
+                (tree_id, tuple(Tree.from_pieces(stems[at : at + n], nodes[at : at + n], self.features, self.words)))
+                for tree_id, at, n in zip(*np.unique(table["tree_id"], return_index=True, return_counts=True))
+            ]
+
+        return BroadcastParts(pieces.sparkSession, map(fetch, parts))
+
+    def _votes_of(self, values: Sequence[Column | str], ballots: Mapping[int, int] | None = None) -> Column:
+        """The trees' votes, summed per position that ``ballots`` gives their ids (all at 0 by default).
+
+        Nothing is shuffled, and only the features cross over to Python.
+        """
+        shared, words, ballots = self.shared_trees, self.words, ballots or {}
+        n_ballots = max(ballots.values(), default=0) + 1
+
+        @F.arrow_udf("array<bigint>")
+        def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in in_blocks(batches):
+                columns, totals = feature_columns(rows.flatten(), words), np.zeros((n_ballots, len(rows)), np.int64)
+                for part in shared:
+                    for tree_id, arrays in part:
+                        totals[ballots.get(tree_id, 0)] += _votes(Tree(*arrays), columns)
+                yield pa.ListArray.from_arrays(np.arange(0, totals.size + 1, n_ballots, np.int32), totals.T.ravel())
 
         return votes(F.struct(*values))
 
-    def _vote_in_passes(self, df: DataFrame) -> DataFrame:
-        """Bring one batch of trees to the rows at a time. The running totals are stored in between."""
-        voted = df.withColumn("_votes", F.lit(0))
-        for tree_ids in self._tree_batches("n_nodes"):
-            shared = self._share(self._pieces_of(tree_ids))
-            voted = materialize(voted.withColumn("_votes", F.col("_votes") + self._votes_of(shared, self.features)))
-            shared.unpersist()
-        return voted
-
     def _vote_by_shuffle(self, df: DataFrame, complete: Column) -> DataFrame:
-        """Bring the rows to the forest: the trunks send each row to one branch per tree."""
-        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-        voters = rows.where(complete).select("_row", *self.features)
-        batches = (self._send(voters, tree_ids) for tree_ids in self._tree_batches("n_trunk_nodes"))
-        sent = materialize(reduce(DataFrame.union, batches))
+        """The trunks send each distinct set of features to one branch per tree; the sums are joined back once."""
+        content = fingerprint(self.features)
+        distinct = df.where(complete).select(*self.features).distinct()
+        voters = write_through(distinct.select(F.monotonically_increasing_id().alias("_voter"), "*"))
+        sent = write_through(self._send(voters))
 
         # A branch that attracts many rows is copied, and its parcels are dealt over the copies.
-        n_lanes = F.ceil(F.sum("n_rows") / BRANCH_ROWS.of(df.sparkSession)).alias("n_lanes")
-        lanes = materialize(sent.groupBy(*_BRANCH_KEY).agg(n_lanes))
-        dealt = lookup_join(sent, lanes, _BRANCH_KEY).withColumn("lane", F.pmod(F.xxhash64("records"), "n_lanes"))
+        n_lanes = F.ceil(F.sum(F.size("voters")) / BRANCH_ROWS.of(df.sparkSession)).alias("n_lanes")
+        lanes = write_through(sent.groupBy(*_BRANCH_KEY).agg(n_lanes))
+        dealt = lookup_join(sent, lanes, _BRANCH_KEY).withColumn("lane", F.pmod(F.xxhash64("voters"), "n_lanes"))
         copies = self.pieces.join(lanes, _BRANCH_KEY).withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
-
-        features, words, record_type = self.features, self.words, self._record_type()
-        limits = None if self.cuts is None else bin_limits(self.cuts)
+        features, words = self.features, self.words
 
         def vote(received: pa.Table, branch: pa.Table) -> pa.Table:
-            records = unpack(received, record_type)
-            columns = np.ascontiguousarray(records["values"].T)
-            if limits is not None:
-                columns = np.take_along_axis(limits, columns, axis=1)
+            ids, values = (received[name].combine_chunks().flatten().to_numpy() for name in ("voters", "values"))
+            columns = np.ascontiguousarray(values.reshape(len(ids), len(features)).T)
             tree = Tree.from_nodes(branch["nodes"][0].values, features, words)
-            return pa.table({"_row": records["row"].copy(), "_votes": _votes(tree, columns)})
+            return pa.table({"_voter": ids, "_votes": _votes(tree, columns)})
 
-        groups = dealt.groupBy(*_BRANCH_KEY, "lane").cogroup(copies.groupBy(*_BRANCH_KEY, "lane"))
-        votes = groups.applyInArrow(vote, "_row bigint, _votes bigint")
-        return rows.join(votes.groupBy("_row").agg(F.sum("_votes").alias("_votes")), "_row", "left").drop("_row")
+        parcels, branches = (side.drop("n_lanes").groupBy(*_BRANCH_KEY, "lane") for side in (dealt, copies))
+        votes = parcels.cogroup(branches).applyInArrow(vote, "_voter bigint, _votes bigint").groupBy("_voter")
+        totals = voters.withColumns(content).join(votes.agg(F.sum("_votes").alias("_votes")), "_voter")
+        return lookup_join(df.withColumns(content), totals.select(*content, "_votes"), list(content)).drop(*content)
 
-    def _nodes_per_broadcast(self) -> int:
-        """Each word adds a byte to every node, so fewer nodes fit where the splits name text."""
-        return BROADCAST_NODES.of(self.pieces.sparkSession) * NODE_BYTES // (NODE_BYTES + len(self.words))
-
-    def _trees_per_broadcast(self, size: str) -> int:
-        largest = max(tree[size] for tree in self.outline)
-        return self._nodes_per_broadcast() // largest if largest else len(self.outline)
+    def _send(self, voters: DataFrame) -> DataFrame:
+        trunks = self._share(self.pieces.where(F.col("stem") == TRUNK), self._parts("n_trunk_nodes"))
+        trunkless, words = [tree.tree_id for tree in self.outline if not tree.n_trunk_nodes], self.words
 
-    def _tree_batches(self, size: str) -> Iterator[Sequence[int]]:
-        """The tree ids in batches that can be broadcast together, going by this column of the outline."""
-        return itertools.batched(sorted(tree.tree_id for tree in self.outline), self._trees_per_broadcast(size) or 1)
-
-    def _pieces_of(self, tree_ids: Sequence[int]) -> DataFrame:
-        return self.pieces.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
-
-    def _send(self, voters: DataFrame, tree_ids: Sequence[int]) -> DataFrame:
-        trunks = self._fetch(self._pieces_of(tree_ids).where(F.col("stem") == TRUNK))
-        shared = voters.sparkSession.sparkContext.broadcast({tree: tuple(trunks[tree][TRUNK]) for tree in trunks})
-        cuts, words, record_type = self.cuts, self.words, self._record_type()
+        def stems_reached(columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            yield from ((tree_id, Tree(*arrays).leaves(columns)) for part in trunks for tree_id, arrays in part)
+            yield from ((tree_id, np.zeros(columns.shape[1], np.intp)) for tree_id in trunkless)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batches):
                 columns = feature_columns(block.columns[1:], words)
-                records = np.empty(len(block), dtype=record_type)
-                records["row"] = block.column(0)
-                records["values"] = columns.T if cuts is None else to_bins(columns, cuts)
-                for tree in tree_ids:
-                    trunk = shared.value.get(tree)
-                    stems = Tree(*trunk).leaves(columns) if trunk else np.zeros(len(block), dtype=np.intp)
-                    yield parcels(tree, stems, records)
-
-        return voters.mapInArrow(send, PARCELS_SCHEMA)
+                for tree_id, stems in stems_reached(columns):
+                    parcels = by_stem(stems, np.arange(len(block)), voters=block[0].to_numpy(), values=columns.T)
+                    yield parcels.append_column("tree_id", np.full(len(parcels), tree_id))
 
-    def _record_type(self) -> np.dtype:
-        """Where the cut points are known, a value travels as its one-byte bin."""
-        value_type = np.float64 if self.cuts is None else np.uint8
-        return np.dtype([("row", np.int64), ("values", value_type, (len(self.features),))])
+        return voters.mapInArrow(send, "stem int, voters array<bigint>, values array<double>, tree_id bigint")
 
 
 def saved_forest(trees: DataFrame, uri: str, features: Sequence[str]) -> Forest:
     """The forest with this address in a table of whole saved trees; it has no trees if there is none."""
-    pieces = trees.where(F.col("model_uri") == uri).select("tree_id", F.lit(0).alias("stem"), "nodes")
-    return Forest(pieces, list(features))
+    return _as_forest(trees.where(F.col("model_uri") == uri), features)
+
+
+def score_saved_forests(df: DataFrame, trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``Forest.score`` for every ``model_uri`` in a table of whole saved trees, from one scan of ``df``."""
+    forests = trees.groupBy("model_uri").agg(F.collect_list("tree_id")).collect()
+    ballots = {tree_id: position for position, (_, tree_ids) in enumerate(forests) for tree_id in tree_ids}
+    names = constant_array([uri for uri, _ in forests], "string")
+    sizes = constant_array([len(tree_ids) for _, tree_ids in forests], "int")
+    votes = F.slice(_as_forest(trees, features)._votes_of(features, ballots), 1, len(forests))
+    voted = df.withColumn("_complete", is_complete(df, features)).select("*", F.posexplode(votes).alias("_at", "_votes"))
+    scored = _with_verdict(voted, F.col("_complete"), sizes[F.col("_at")])
+    return scored.withColumn("model_uri", names[F.col("_at")]).drop("_complete", "_at")
 
 
 def feature_importances(pieces: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -242,5 +216,15 @@ def feature_importances(pieces: DataFrame, features: Sequence[str]) -> DataFrame
     )
 
 
+def _as_forest(trees: DataFrame, features: Sequence[str]) -> Forest:
+    return Forest(trees.select("tree_id", F.lit(0).alias("stem"), "nodes"), list(features))
+
+
+def _with_verdict(voted: DataFrame, complete: Column, n_trees: Column) -> DataFrame:
+    probability = F.when(complete, F.try_divide(F.col("_votes") * _VOTE_UNIT, n_trees))
+    scored = voted.withColumn("probability", probability).drop("_votes")
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
 def _votes(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return np.rint(tree.share_of_ones[tree.leaves(columns)] / _VOTE_UNIT).astype(np.int64)

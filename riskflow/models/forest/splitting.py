@@ -1,42 +1,59 @@
-"""Choosing Gini splits on binned rows inside one task."""
+"""The rules by which a node is split, and their form for rows that one task holds.
+
+A node's ``path`` is a hash of the seed, the tree and the turns that lead to it. It fixes the order in which
+the node tries the features. The split with the highest Gini gain wins; of equals, the feature tried first
+and then the lowest bin. The cut goes to the middle of any empty bins between the two sides.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from riskflow.models.forest.trees import LEAF, N_BINS, NODE_TYPE
+from riskflow.models.forest.trees import LEAF, NODE_TYPE
 
-# A row's label and bootstrap weight share one "tag" byte: the weight in the low three bits.
-MAX_WEIGHT = 7
-LABEL_BIT = 3
-_TAG_BITS = 4
+# Sixteen random bits choose a Poisson weight, so weights rarer than one in 2^16 (those above 8) do not occur.
+_DRAW_BITS = 16
+_WEIGHT_BITS = 4
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest grows. The two minimum sizes count a row as often as the bootstrap drew it."""
+    """How a forest grows. The two minimum sizes count a row as often as the bootstrap drew it.
+
+    Each tree draws as many rows as there are, or about ``max_samples`` if that is given and fewer. A tree
+    without a depth limit grows with its sample, so this is what bounds the forest on a very large table.
+    """
 
     n_estimators: int = 100
     max_depth: int = 30
     min_samples_leaf: int = 1
     min_samples_split: int = 2
     seed: int = 42
+    max_samples: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.n_estimators, self.max_depth, self.min_samples_leaf, self.min_samples_split) < 1:
+        sizes = (self.n_estimators, self.max_depth, self.min_samples_leaf, self.min_samples_split, self.max_samples)
+        if any(size is not None and size < 1 for size in sizes):
             raise ValueError(f"every forest setting must be at least 1: {self}")
 
-    def may_split(self, counts: np.ndarray, depth: int) -> np.ndarray:
-        """Which of the nodes with these ``(n0, n1)`` are mixed, large enough and not too deep."""
-        smallest = max(self.min_samples_split, 2 * self.min_samples_leaf)
-        n0, n1 = counts[..., 0], counts[..., 1]
-        return (n0 > 0) & (n1 > 0) & (n0 + n1 >= smallest) & (depth < self.max_depth)
+
+class Sample(NamedTuple):
+    """Training rows: a line of ``bins`` (each below ``n_bins``), a label and a bootstrap weight for each."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    n_bins: int
+
+    def bin_of(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Each row's bin of its own feature."""
+        return self.bins.take(rows * self.bins.shape[1] + features)
 
 
 class Histogram(NamedTuple):
@@ -48,6 +65,92 @@ class Histogram(NamedTuple):
     running_n1: np.ndarray
 
 
+@dataclass
+class Nodes:
+    """The nodes of several growing pieces, roots first. A right child follows the ``left``; a leaf is its own."""
+
+    piece: np.ndarray
+    path: np.ndarray
+    depth: np.ndarray
+    counts: np.ndarray
+    feature: np.ndarray
+    last_bin: np.ndarray
+    left: np.ndarray
+
+    @classmethod
+    def leaves(cls, piece: np.ndarray, path: np.ndarray, depth: np.ndarray, counts: np.ndarray, first: int = 0) -> Nodes:
+        """Nodes that are not split yet, numbered from ``first``."""
+        size = len(piece)
+        return cls(piece, path, depth, counts, np.full(size, LEAF), np.full(size, 1 << 16), first + np.arange(size))
+
+    def split(self, parents: np.ndarray, splits: np.ndarray, settings: ForestSettings) -> np.ndarray:
+        """Apply lines of ``feature, last left bin, left n0, left n1``; return the children that may split again."""
+        first = len(self.piece)
+        self.feature[parents], self.last_bin[parents] = splits[:, 0], splits[:, 1]
+        self.left[parents] = first + 2 * np.arange(len(parents))
+        counts = np.hstack([splits[:, 2:], self.counts[parents] - splits[:, 2:]]).reshape(-1, 2)
+        paths, depths = scramble(self.path[parents, None], np.arange(2)).ravel(), self.depth[parents].repeat(2) + 1
+        children = Nodes.leaves(self.piece[parents].repeat(2), paths, depths, counts, first)
+        for field in fields(self):
+            setattr(self, field.name, np.concatenate([getattr(self, field.name), getattr(children, field.name)]))
+
+        n0, n1 = counts.T
+        large = n0 + n1 >= max(settings.min_samples_split, 2 * settings.min_samples_leaf)
+        return first + np.flatnonzero((n0 > 0) & (n1 > 0) & large & (depths < settings.max_depth))
+
+    def descend(self, at: np.ndarray, sample: Sample, rows: np.ndarray) -> np.ndarray:
+        """Where ``rows`` are one step below the nodes that they are ``at``."""
+        return self.left[at] + (sample.bin_of(rows, self.feature[at]) > self.last_bin[at])
+
+    def slots_of(self, chosen: np.ndarray) -> np.ndarray:
+        """For every node its position among the ``chosen``, or -1."""
+        slots = np.full(len(self.piece), -1)
+        slots[chosen] = np.arange(len(chosen))
+        return slots
+
+    def as_pieces(self, features: pa.Array, limits: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+        """A ``nodes`` value for each piece, with real thresholds for bins, and every node's position in its piece."""
+        order, offsets = np.argsort(self.piece, kind="stable"), np.append(0, np.bincount(self.piece).cumsum())
+        positions = np.empty(len(order), np.int32)
+        positions[order] = np.arange(len(order)) - offsets[self.piece[order]]
+        feature, left = self.feature[order], positions[self.left[order]]
+        is_leaf = feature == LEAF
+        columns = [
+            features.take(pa.array(feature, mask=is_leaf)),
+            pa.array(limits[feature, np.where(is_leaf, 0, self.last_bin[order])], mask=is_leaf),
+            pa.nulls(len(order), NODE_TYPE["categories"].type),
+            *(pa.array(left + side, mask=is_leaf) for side in (0, 1)),
+            *(self.counts[order, label] for label in (0, 1)),
+        ]
+        nodes = pa.StructArray.from_arrays(columns, fields=list(NODE_TYPE))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), nodes), positions
+
+
+def scramble(key: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The ``number``-th output of the SplitMix64 generator (Steele et al., 2014) that starts from ``key``."""
+    mixed = key.astype(np.uint64) + (number + 1).astype(np.uint64) * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31
+
+
+def poisson_table(rate: float) -> np.ndarray:
+    """A bootstrap weight for each of the equally likely draws."""
+    shares = np.cumsum([math.exp(-rate) * rate**weight / math.factorial(weight) for weight in range(1 << _WEIGHT_BITS)])
+    return np.searchsorted(shares, (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS)).astype(np.int8)
+
+
+def bootstrap_weights(row_hashes: np.ndarray, root_path: np.uint64, table: np.ndarray) -> np.ndarray:
+    """How often the tree with this root draws each row."""
+    return table[(row_hashes * (root_path | 1) >> 64 - _DRAW_BITS).view(np.int64)]
+
+
+def draw_candidates(paths: np.ndarray, n_features: int) -> list[np.ndarray]:
+    """Per node, a square root's worth of random features, and the others in case those cannot split it."""
+    shuffled = scramble(paths[:, None], 2 + np.arange(n_features)).argsort(axis=1)
+    return [part for part in np.hsplit(shuffled, [math.isqrt(n_features)]) if part.shape[1]]
+
+
 def gini_gain[T: (np.ndarray, Column)](left_n0: T, left_n1: T, right_n0: T, right_n1: T) -> T:
     """The fall in ``2 * n0 * n1 / (n0 + n1)`` from a node to its children, exactly 0 for a useless split."""
     n_left, n_right = left_n0 + left_n1, right_n0 + right_n1
@@ -55,110 +158,46 @@ def gini_gain[T: (np.ndarray, Column)](left_n0: T, left_n1: T, right_n0: T, righ
     return 2 * contrast * contrast / (n_left * n_right * (n_left + n_right))
 
 
-def draw_candidates(rng: np.random.Generator, n_nodes: int, n_features: int) -> list[np.ndarray]:
-    """Per node, a square root's worth of random features, and the others in case those cannot split it."""
-    shuffled = rng.random((n_nodes, n_features), dtype=np.float32).argsort(axis=1)
-    return [part for part in np.hsplit(shuffled, [math.isqrt(n_features)]) if part.shape[1]]
-
-
-def histogram(records: np.ndarray, rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray) -> Histogram:
-    """Count ``rows`` of ``records`` (bins, then tag) per bin of each candidate feature of their node.
+def histogram(sample: Sample, rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray) -> Histogram:
+    """Count ``rows`` per bin of each candidate feature of their node, whose line in ``candidates`` is their slot."""
+    width, bin_bits = candidates.shape[1], (sample.n_bins - 1).bit_length()
+    # Label and weight ride in the low bits of a cell's number, so that one plain sort groups them.
+    low_bits = _WEIGHT_BITS + 1
+    key_type = np.promote_types(np.min_scalar_type(candidates.size << bin_bits + low_bits), np.uint32)
+    tags = (sample.labels[rows] << _WEIGHT_BITS | sample.weights[rows]).astype(key_type)
+    cells = np.array([sample.bin_of(rows, chosen[slots]) for chosen in candidates.T], key_type)
+    cells |= slots.astype(key_type) * width + np.arange(width, dtype=key_type)[:, None] << bin_bits
+    keys = np.sort(cells << low_bits | tags, axis=None)
+
+    cells, weights = keys >> low_bits, keys & (1 << _WEIGHT_BITS) - 1
+    ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
+    running, running_n1 = (w.cumsum(dtype=key_type)[ends] for w in (weights, weights * (keys >> _WEIGHT_BITS & 1)))
+    cells = cells[ends].astype(np.intp)
+    return Histogram(cells >> bin_bits, cells & (1 << bin_bits) - 1, running - running_n1, running_n1)
+
+
+def grow_branches(nodes: Nodes, sample: Sample, at: np.ndarray, settings: ForestSettings) -> None:
+    """Grow all roots of ``nodes`` to their end, a level at a time, from the rows that are ``at`` them."""
+    frontier, rows, slots = np.arange(len(nodes.piece)), np.arange(len(at)), at
+    while len(frontier):
+        splits, stuck, stuck_rows = np.full((len(frontier), 4), LEAF), np.arange(len(frontier)), rows
+        for candidates in draw_candidates(nodes.path[frontier], sample.bins.shape[1]):
+            cells = histogram(sample, stuck_rows, slots, candidates[stuck])
+            splits[stuck] = _best_splits(cells, candidates[stuck], nodes.counts[frontier[stuck]], settings)
+            if not (is_stuck := splits[stuck, 0] == LEAF).any():
+                break
+            remaining = np.flatnonzero(is_stuck[slots])
+            stuck, stuck_rows, slots = stuck[is_stuck], stuck_rows[remaining], (is_stuck.cumsum() - 1)[slots[remaining]]
 
-    ``slots`` gives each row's line in ``candidates``. A few nodes are counted into a full table of
-    cells. With many nodes most cells would stay empty, so the rows are sorted by cell instead.
-    """
-    width, flat, starts = candidates.shape[1], records.ravel(), rows * records.shape[1]
-    tags, first_cell = flat[starts + (records.shape[1] - 1)], slots * (width * N_BINS)
-    cells = [first_cell + place * N_BINS + flat[starts + chosen[slots]] for place, chosen in enumerate(candidates.T)]
-    count = _count_in_table if len(candidates) * N_BINS <= len(rows) else _count_by_sorting
-    occupied, running_n0, running_n1 = count(cells, tags, candidates.size * N_BINS)
-    return Histogram(occupied // N_BINS, occupied & (N_BINS - 1), running_n0, running_n1)
-
-
-def grow_branch(
-    records: np.ndarray, depth: int, settings: ForestSettings, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Grow a branch from a node at ``depth``, a level at a time: each node's feature, bin, left child, counts."""
-    n_features, tags = records.shape[1] - 1, records[:, -1]
-    capacity = min(2 * len(records), 2 << min(settings.max_depth - depth, 30))
-    feature, last_bin, left = np.full((3, capacity), LEAF)
-    counts = np.zeros((capacity, 2), dtype=np.int64)
-    counts[0] = np.bincount(tags >> LABEL_BIT, tags & MAX_WEIGHT, minlength=2)
-
-    n_nodes, frontier = 1, np.flatnonzero(settings.may_split(counts[:1], depth))
-    rows, slots = np.arange(len(records)), np.zeros(len(records), dtype=np.intp)
-    while frontier.size:
-        splits = _split_level(records, rows, slots, counts[frontier], settings, rng)
         is_split = splits[:, 0] != LEAF
-        parents, found = frontier[is_split], splits[is_split]
-        children = np.arange(n_nodes, n_nodes + 2 * parents.size)
-        feature[parents], last_bin[parents], left[parents] = found[:, 0], found[:, 1], children[::2]
-        counts[children[::2]], counts[children[1::2]] = found[:, 2:], counts[parents] - found[:, 2:]
-        n_nodes, depth = n_nodes + children.size, depth + 1
-
-        stays_open = settings.may_split(counts[children], depth)
-        next_slot = np.full(2 * frontier.size, -1)
-        next_slot[is_split.repeat(2)] = np.where(stays_open, stays_open.cumsum() - 1, -1)
-        bins = records.ravel()[rows * (n_features + 1) + splits[:, 0][slots]]
-        slots = next_slot[2 * slots + (bins > splits[:, 1][slots])]
+        frontier = nodes.split(frontier[is_split], splits[is_split], settings)
+        at = nodes.descend(at, sample, rows)
+        slots = nodes.slots_of(frontier)[at]
         moving = np.flatnonzero(slots >= 0)
-        rows, slots, frontier = rows[moving], slots[moving], children[stays_open]
-    return feature[:n_nodes], last_bin[:n_nodes], left[:n_nodes], counts[:n_nodes]
-
-
-def to_nodes(branch: tuple[np.ndarray, ...], features: pa.Array, limits: np.ndarray) -> pa.StructArray:
-    """A grown branch as a ``nodes`` value, with real thresholds in place of bins."""
-    feature, last_bin, left, counts = branch
-    is_leaf = feature == LEAF
-    fields = [
-        features.take(pa.array(feature, mask=is_leaf)),
-        pa.array(limits[feature, last_bin], mask=is_leaf),
-        pa.nulls(len(feature), NODE_TYPE["categories"].type),
-        *(pa.array((left + side).astype(np.int32), mask=is_leaf) for side in (0, 1)),
-        *(pa.array(counts[:, label]) for label in (0, 1)),
-    ]
-    return pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE))
-
-
-def _count_in_table(cells: list[np.ndarray], tags: np.ndarray, n_cells: int) -> tuple[np.ndarray, ...]:
-    label_start, weights = (tags >> LABEL_BIT).astype(np.intp) * n_cells, (tags & MAX_WEIGHT).astype(np.float64)
-    n0, n1 = sum(np.bincount(line + label_start, weights, 2 * n_cells) for line in cells).reshape(2, n_cells)
-    occupied = np.flatnonzero(n0 + n1 > 0)
-    return occupied, n0[occupied].astype(np.int64).cumsum(), n1[occupied].astype(np.int64).cumsum()
-
-
-def _count_by_sorting(cells: list[np.ndarray], tags: np.ndarray, n_cells: int) -> tuple[np.ndarray, ...]:
-    key_type = np.promote_types(np.min_scalar_type(n_cells << _TAG_BITS), np.uint32)
-    keys = np.sort(np.array(cells, dtype=key_type) << _TAG_BITS | tags, axis=None)
-    in_order, weights = keys >> _TAG_BITS, keys & MAX_WEIGHT
-    ends = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True))
-    running = weights.cumsum(dtype=key_type)[ends].astype(np.int64)
-    running_n1 = (weights * (keys >> LABEL_BIT & 1)).cumsum(dtype=key_type)[ends].astype(np.int64)
-    return in_order[ends].astype(np.intp), running - running_n1, running_n1
-
-
-def _split_level(
-    records: np.ndarray,
-    rows: np.ndarray,
-    slots: np.ndarray,
-    counts: np.ndarray,
-    settings: ForestSettings,
-    rng: np.random.Generator,
-) -> np.ndarray:
-    """A line ``feature, last left bin, left n0, left n1`` per open node; ``LEAF`` where nothing splits it."""
-    splits, pending = np.full((len(counts), 4), LEAF), np.arange(len(counts))
-    for candidates in draw_candidates(rng, len(counts), records.shape[1] - 1):
-        cells = histogram(records, rows, slots, candidates[pending])
-        splits[pending] = _best_splits(cells, candidates[pending], counts[pending], settings.min_samples_leaf)
-        is_stuck = splits[pending, 0] == LEAF
-        if not is_stuck.any():
-            break
-        stuck_rows = np.flatnonzero(is_stuck[slots])
-        rows, slots, pending = rows[stuck_rows], (is_stuck.cumsum() - 1)[slots[stuck_rows]], pending[is_stuck]
-    return splits
-
-
-def _best_splits(cells: Histogram, candidates: np.ndarray, counts: np.ndarray, min_leaf: int) -> np.ndarray:
+        rows, at, slots = rows[moving], at[moving], slots[moving]
+
+
+def _best_splits(cells: Histogram, candidates: np.ndarray, counts: np.ndarray, settings: ForestSettings) -> np.ndarray:
     n_nodes, width = candidates.shape
     totals = counts.T.repeat(width, axis=1).astype(np.float64)
     through = totals.cumsum(axis=1)
@@ -167,13 +206,12 @@ def _best_splits(cells: Histogram, candidates: np.ndarray, counts: np.ndarray, m
     left_n0, left_n1 = totals[0][cells.candidate] - right_n0, totals[1][cells.candidate] - right_n1
     with np.errstate(invalid="ignore"):
         gain = gini_gain(left_n0, left_n1, right_n0, right_n1)
-    gain[np.minimum(left_n0 + left_n1, right_n0 + right_n1) < min_leaf] = -1
+    gain[np.minimum(left_n0 + left_n1, right_n0 + right_n1) < settings.min_samples_leaf] = -1
 
     starts = np.searchsorted(cells.candidate, np.arange(n_nodes) * width)
     highest = np.maximum.reduceat(gain, starts)
     winners = np.flatnonzero(gain == highest.repeat(width)[cells.candidate])
     best = winners[np.searchsorted(winners, starts)]
-    # The cut goes to the middle of any empty bins between the two sides.
     last_bin = (cells.bin[best] + cells.bin.take(best + 1, mode="clip") - 1) // 2
     feature = np.where(highest < 0, LEAF, candidates.take(cells.candidate[best]))
     return np.stack([feature, last_bin, left_n0[best], left_n1[best]], axis=1)

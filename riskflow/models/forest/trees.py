@@ -1,13 +1,13 @@
 """The table format of a forest, and what a task needs to walk rows through one of its trees.
 
-A row of the table is a piece of a tree: ``tree_id, stem, nodes``. A tree grown from many rows has a
+A row of the table is a piece of a tree: ``tree_id, stem, nodes``. A deep tree has a
 trunk (``stem`` is ``TRUNK``) and one branch per trunk leaf (``stem`` is that leaf's position). A tree
 without a trunk is a single branch with ``stem`` 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +18,11 @@ from riskflow.schemas import TREE_NODES_TYPE
 
 TRUNK = -1
 LEAF = -1
-N_BINS = 256
 NODE_BYTES = 26
-BLOCK_ROWS = 100_000
-_SCRATCH_BYTES = 30 << 20
 # Near the root, testing every node on all rows is cheaper than looking up each row's own node.
 _TOP_LEVELS = 5
 
 PIECES_SCHEMA = f"tree_id bigint, stem int, nodes {TREE_NODES_TYPE}"
-PARCELS_SCHEMA = "tree_id bigint, stem int, n_rows bigint, records binary"
 NODE_TYPE = pa.struct(
     {
         "feature": pa.string(),
@@ -71,15 +67,20 @@ class Tree(NamedTuple):
             left_words,
         )
 
-    def grafted(self, branches: Mapping[int, Tree]) -> Tree:
-        """This trunk with each of its leaves replaced by the branch that grew from it."""
-        pieces = [self, *branches.values()]
-        starts = np.cumsum([0] + [len(piece.feature) for piece in pieces[:-1]], dtype=np.int32)
-        shifted = [piece._replace(children=piece.children + start) for piece, start in zip(pieces, starts)]
-        whole = Tree(*map(np.concatenate, zip(*shifted)))
-        for array in whole:
-            array[list(branches)] = array[starts[1:]]
-        return whole
+    @classmethod
+    def from_pieces(cls, stems: np.ndarray, pieces: pa.ListArray, features: Sequence[str], words: Sequence[str]) -> Tree:
+        """Graft branches onto the trunk that precedes them. A trunk leaf without its branch is worth 0.
+
+        Trees made of disjoint sets of branches therefore add up to the whole tree.
+        """
+        tree, sizes = cls.from_nodes(pieces.flatten(), features, words), pieces.value_lengths().to_numpy()
+        if stems[0] == TRUNK:
+            starts = sizes.cumsum() - sizes
+            tree.children[:] += (starts.repeat(sizes) * (tree.feature != LEAF))[:, None]
+            tree.share_of_ones[: sizes[0]] = 0
+            for array in tree:
+                array[stems[1:]] = array[starts[1:]]
+        return tree
 
     def goes_right(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Whether each value is above its node's threshold or, for text, not among its categories."""
@@ -122,28 +123,6 @@ class Tree(NamedTuple):
         return left + self.would_go_right(node, columns) * (right - left)
 
 
-def keep_scratch_memory() -> None:
-    """Allocate and free one large block, which makes the C allocator keep memory of up to that size.
-
-    Otherwise it hands every numpy temporary back to the system, and paging them in again takes half
-    of a task's time.
-    """
-    np.empty(_SCRATCH_BYTES, dtype=np.uint8)
-
-
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Arrow's small batches into bounded blocks, so that more is summed or packed before a shuffle."""
-    keep_scratch_memory()
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= BLOCK_ROWS:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 def feature_columns(arrays: Sequence[pa.Array], words: Sequence[str] = ()) -> np.ndarray:
     """Arrow columns as one matrix with a line per feature; text becomes its number in ``words``."""
     lines = [
@@ -153,38 +132,16 @@ def feature_columns(arrays: Sequence[pa.Array], words: Sequence[str] = ()) -> np
     return np.array(lines, dtype=np.float64)
 
 
-def to_bins(columns: np.ndarray, cuts: Sequence[Sequence[float]]) -> np.ndarray:
-    """One byte per row and feature: the number of the first cut point that the value does not exceed."""
-    return np.stack([np.searchsorted(c, line).astype(np.uint8) for c, line in zip(cuts, columns)], axis=1)
-
-
-def bin_limits(cuts: Sequence[Sequence[float]]) -> np.ndarray:
-    """For each feature and bin the greatest value in it."""
-    return np.array([[*points, *[np.inf] * (N_BINS - len(points))] for points in cuts])
-
-
-def parcels(tree_id: int, stems: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Pack the records that go to each branch of a tree into one row, which keeps the shuffle small."""
-    if stems.min() != stems.max():
-        order = np.argsort(stems.astype(np.min_scalar_type(stems.max())), kind="stable")
-        stems, records = stems[order], records.take(order, axis=0)
-    borders = np.concatenate([[0], np.flatnonzero(np.diff(stems)) + 1, [len(stems)]])
-    offsets = (borders * records.strides[0]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return pa.record_batch(
-        {
-            "tree_id": np.full(len(borders) - 1, tree_id),
-            "stem": stems[borders[:-1]].astype(np.int32),
-            "n_rows": np.diff(borders),
-            "records": pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers),
-        }
-    )
-
-
-def unpack(received: pa.Table, record_type: np.dtype) -> np.ndarray:
-    """The records of all parcels that arrived for one branch."""
-    keep_scratch_memory()
-    return np.frombuffer(b"".join(received["records"].to_pylist()), dtype=record_type)
+def by_stem(stems: np.ndarray, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``stem``, which lists each column's values for the ``rows`` that reach it, row after row."""
+    rows = rows[np.argsort(stems.astype(np.min_scalar_type(stems.max(initial=0))), kind="stable")]
+    distinct, sizes = np.unique(stems, return_counts=True)
+    offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+    lists = {
+        name: pa.ListArray.from_arrays(offsets * values[0].size, values.take(rows, axis=0).ravel())
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"stem": distinct.astype(np.int32), **lists})
 
 
 def _word_numbers(text: pa.Array, words: Sequence[str]) -> np.ndarray:

@@ -50,7 +50,8 @@ class PackagedModel:
     def predict(self, *columns: Column | str) -> Column:
         """The model as a column function of its inputs, in the order of its signature.
 
-        This needs a model that every task can hold. ``score`` takes one of any size.
+        It takes a model of any size, whose trees and codes pass through each task a part at a time. For one
+        that is as large as the data, ``score`` is cheaper: it can join instead.
         """
         given = (F.col(column) if isinstance(column, str) else column for column in columns)
         values = dict(zip(self.signature.inputs, given, strict=True))
@@ -68,7 +69,7 @@ class PackagedModel:
         if isinstance(self.predictor, Forest):
             self.predictor.pieces.write.parquet(f"{path}/trees")
             folders = ["codebook", "trees"]
-            predictor = {"forest": {"features": self.predictor.features, "cuts": self.predictor.cuts}}
+            predictor = {"forest": {"features": self.predictor.features}}
         else:
             folders, predictor = ["codebook"], {"linear": asdict(self.predictor)}
         documents = {
@@ -95,7 +96,8 @@ class PackagedModel:
         """Read what ``save`` wrote."""
         manifest = read_document(spark, f"{path}/manifest.json")
         if "forest" in manifest:
-            predictor = Forest(spark.read.schema(PIECES_SCHEMA).parquet(f"{path}/trees"), **manifest["forest"])
+            pieces = spark.read.schema(PIECES_SCHEMA).parquet(f"{path}/trees")
+            predictor = Forest(pieces, manifest["forest"]["features"])
         else:
             predictor = LinearModel.from_dict(manifest["linear"])
         return cls(

@@ -31,18 +31,23 @@ _MAX_TABULATED_PATH = 7
 
 
 def explain_any_model(
-    df: DataFrame, background: DataFrame, score: Callable[[DataFrame], DataFrame], output: str
+    df: DataFrame,
+    background: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    output: str,
+    max_background_rows: int = MAX_BACKGROUND_ROWS,
 ) -> DataFrame:
     """Explain the column ``output`` that ``score`` adds, by scoring every blend of row and background.
 
     The features are the columns of ``background``. Returns the other columns of ``df`` with ``feature``,
-    ``attribution``, ``output`` and ``base_value``. The work doubles with each feature.
+    ``attribution``, ``output`` and ``base_value``. The work doubles with each feature. The background
+    goes to every task, so one of more than ``max_background_rows`` is refused.
     """
     features, others = background.columns, [name for name in df.columns if name not in background.columns]
     n_features = len(features)
     if n_features > MAX_ENUMERATED_FEATURES:
         raise ValueError(f"cannot enumerate the subsets of more than {MAX_ENUMERATED_FEATURES} features")
-    examples = _fetch_background(background)
+    examples = _fetch_background(background, max_background_rows)
     full_set = (1 << n_features) - 1
 
     def holds(position: int) -> Column:
@@ -73,30 +78,31 @@ def explain_any_model(
     return rows.join(summary, "_explained").select(*others, _by_feature(features), output, "base_value")
 
 
-def explain_forest(df: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
+def explain_forest(
+    df: DataFrame, background: DataFrame, forest: Forest, max_background_rows: int = MAX_BACKGROUND_ROWS
+) -> DataFrame:
     """Like ``explain_any_model`` for a forest's ``probability`` on complete rows, at far less cost.
 
     The probability is a sum over leaves, and each leaf's Shapley values have a closed form (Lundberg
-    et al., 2020). That needs the whole forest in each task; a larger one is explained by blends.
+    et al., 2020). They add up, so a forest of any size is explained one broadcast part at a time.
     """
-    background = background.select(*forest.features)
-    if not forest.fits_broadcast:
-        return explain_any_model(df, background, forest.score, "probability")
-
-    shared, words = forest.shared_trees, forest.words
-    examples = _fetch_background(background)
+    examples = _fetch_background(background.select(*forest.features), max_background_rows)
+    shared, words, n_trees = forest.shared_trees, forest.words, len(forest.outline)
     others = feature_columns([column.combine_chunks() for column in examples.columns], words)
-    trees = [Tree(*arrays) for arrays in shared.value] if len(examples) else []
-    leaf_values = [tree.share_of_ones[tree.leaves(others)] for tree in trees]
-    base_value = F.lit(float(np.mean(leaf_values)) if trees else None).cast("double")
+
+    def trees() -> Iterator[Tree]:
+        return (Tree(*arrays) for part in shared for _, arrays in part)
+
+    leaf_values = (tree.share_of_ones[tree.leaves(others)].mean() for tree in trees())
+    base_value = F.lit(math.fsum(leaf_values) / n_trees if n_trees and len(examples) else None).cast("double")
 
     @F.arrow_udf("array<double>")
     def attribute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        explainer = _LeafExplainer([Tree(*arrays) for arrays in shared.value], others)
+        explainer = _LeafExplainer(others)
         for rows in batches:
-            totals = explainer.attribute(feature_columns(rows.flatten(), words))
-            offsets = np.arange(0, totals.size + 1, len(totals), dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, totals.T.ravel())
+            means = explainer.attribute(trees(), feature_columns(rows.flatten(), words)) / n_trees
+            offsets = np.arange(0, means.size + 1, len(means), dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, means.T.ravel())
 
     kept = [name for name in df.columns if name not in forest.features]
     return (
@@ -106,10 +112,10 @@ def explain_forest(df: DataFrame, background: DataFrame, forest: Forest) -> Data
     )
 
 
-def _fetch_background(background: DataFrame) -> pa.Table:
-    examples = background.limit(MAX_BACKGROUND_ROWS + 1).toArrow()
-    if len(examples) > MAX_BACKGROUND_ROWS:
-        raise ValueError(f"a background may have at most {MAX_BACKGROUND_ROWS} rows")
+def _fetch_background(background: DataFrame, max_rows: int) -> pa.Table:
+    examples = background.limit(max_rows + 1).toArrow()
+    if len(examples) > max_rows:
+        raise ValueError(f"the background has more than max_background_rows ({max_rows}) rows")
     return examples
 
 
@@ -130,16 +136,16 @@ class _LeafExplainer:
     if the row would have turned elsewhere on that feature.
     """
 
-    def __init__(self, trees: Sequence[Tree], background: np.ndarray) -> None:
-        self.trees, self.background = trees, background
+    def __init__(self, background: np.ndarray) -> None:
+        self.background = background
         sizes = range(len(background) + 1)
         self.shares = np.array([[_order_share(before, after) for after in sizes] for before in sizes])
         self.tabulated = lru_cache(_REMEMBERED_TABLES)(self._tabulate)
 
-    def attribute(self, columns: np.ndarray) -> np.ndarray:
-        """The attributions, like ``columns`` with one line per feature."""
+    def attribute(self, trees: Iterator[Tree], columns: np.ndarray) -> np.ndarray:
+        """The attributions summed over ``trees``, like ``columns`` with one line per feature."""
         totals, with_background = np.zeros(columns.shape), np.hstack([columns, self.background])
-        for tree in self.trees:
+        for tree in trees:
             pending = [(0, [], np.zeros(with_background.shape[1], dtype=np.min_scalar_type(1 << len(columns))))]
             while pending:
                 node, path, strays = pending.pop()
@@ -151,7 +157,7 @@ class _LeafExplainer:
                     pending += [(left_child, path, strays | right), (right_child, path, strays | right ^ bit)]
                 elif path and tree.share_of_ones[node]:
                     self._credit_leaf(totals, tree.share_of_ones[node], path, strays)
-        return totals / len(self.trees)
+        return totals
 
     def _credit_leaf(self, totals: np.ndarray, value: float, path: list[int], strays: np.ndarray) -> None:
         own, background = strays[: totals.shape[1]], tuple(sorted(strays[totals.shape[1] :].tolist()))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskflow.models.forest import ForestGrower, ForestSettings
+from riskflow.models.forest.growth import MAX_BINS
 from riskflow.models.linear import LogisticSettings, fit_logistic
 from riskflow.models.packaged import PackagedModel
 from riskflow.models.signature import Signature
@@ -28,6 +29,7 @@ class Trainer:
 
     Models learn from the complete rows of the ``train`` split and come back ready for raw rows. If
     the features came through ``lookups``, the models remember these and can score bare keys.
+    Forests choose their thresholds among the borders of ``max_bins`` bins per feature.
     """
 
     rows: DataFrame
@@ -35,6 +37,7 @@ class Trainer:
     label: str
     codebook: Codebook
     lookups: Sequence[FeatureLookup] = ()
+    max_bins: int = MAX_BINS
 
     @cached_property
     def train(self) -> DataFrame:
@@ -43,8 +46,8 @@ class Trainer:
 
     @cached_property
     def grower(self) -> ForestGrower:
-        """The coded training rows with their cut points, which all forests share."""
-        return ForestGrower(self.codebook.encode(self.train), self.features, self.label, ROW_ID)
+        """The coded and binned training rows, which all forests share."""
+        return ForestGrower(self.codebook.encode(self.train), self.features, self.label, ROW_ID, self.max_bins)
 
     def fit(self, settings: LogisticSettings | ForestSettings) -> PackagedModel:
         """Fit a logistic regression or a random forest, as the type of ``settings`` says."""

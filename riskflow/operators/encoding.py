@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant_array, position_in
+from riskflow.limits import BROADCAST_KEYS
+from riskflow.operators.blocks import BroadcastParts, in_blocks
 from riskflow.operators.ordered import rank_in_group
-from riskflow.operators.skew import hot_groups, lookup_join
+from riskflow.operators.skew import hot_rows, lookup_join
 from riskflow.session import materialize
 from riskflow.sources.documents import read_document, write_document
 
@@ -33,7 +37,7 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rank_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``category_counts`` with each category's ``sorted_code`` and ``frequency_code``, both from 0."""
     counts = materialize(category_counts(df, columns))
-    sliced = bool(hot_groups(counts, ["column_name"]))
+    sliced = hot_rows(counts, ["column_name"])
     for order in ("sorted", "frequency"):
         counts = rank_in_group(counts, ["column_name"], _ordering(order), f"{order}_code", sliced=sliced)
     return counts
@@ -74,10 +78,26 @@ class Codebook:
         return cls(list(columns), listed, materialize(table))
 
     def code(self, name: str, text: Column) -> Column:
-        """The code that ``text`` has in the listed column ``name``; null if it is unseen."""
-        if name not in self.listed:
-            raise ValueError(f"{name} has too many categories to be coded by an expression")
-        return position_in(constant_array(self.listed[name], "string"), text)
+        """The code that ``text`` has in the column ``name``; null if it is unseen.
+
+        An expression cannot join, so codes that are not listed pass through each task a part at a time.
+        """
+        if name in self.listed:
+            return position_in(constant_array(self.listed[name], "string"), text)
+        spark, codes = self.table.sparkSession, self.table.where(F.col("column_name") == name).drop("column_name")
+        size = BROADCAST_KEYS.of(spark)
+        parts = (codes.where(F.col("code").between(low, low + size - 1)) for low in range(0, codes.count(), size))
+        shared = BroadcastParts(spark, (part.toArrow() for part in parts))
+
+        @F.arrow_udf("int")
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in in_blocks(batches):
+                found = pa.nulls(len(texts), pa.int32())
+                for part in shared:
+                    found = pc.coalesce(found, part["code"].take(pc.index_in(texts, part["category"])).combine_chunks())
+                yield found
+
+        return look_up(text)
 
     def encode(self, df: DataFrame, suffix: str = "") -> DataFrame:
         """Replace each column by its code, or add the code under a ``suffix``. Unseen text gives null."""

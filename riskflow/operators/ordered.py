@@ -8,12 +8,13 @@ per slice carries the state over to the next.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant_array
-from riskflow.operators.skew import hot_groups, is_small, shuffle_partitions
+from riskflow.operators.skew import hot_rows, is_small, shuffle_partitions
 from riskflow.session import materialize
 
 Order = Sequence[Column | str]
@@ -39,7 +40,7 @@ def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def rank_in_group(
-    df: DataFrame, keys: Sequence[str], order: Order, name: str, *, sliced: bool | None = None
+    df: DataFrame, keys: Sequence[str], order: Order, name: str, *, sliced: Column | bool | None = None
 ) -> DataFrame:
     """Add the column ``name``: each row's position in ``order`` within its group, from 0."""
     return look_back(df, keys, order, total={name: F.lit(1)}, sliced=sliced)
@@ -52,17 +53,20 @@ def look_back(
     *,
     last: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
-    sliced: bool | None = None,
+    sliced: Column | bool | None = None,
 ) -> DataFrame:
     """Tell each row what came strictly before it in its group. A falling ``order`` looks ahead.
 
     Each entry of ``last`` adds a column with the nearest earlier non-null value of an expression;
-    each entry of ``total`` adds the sum of its earlier values, 0 if there are none. ``sliced`` says
-    whether some group is too large for one task; by default the groups are counted to find out.
+    each entry of ``total`` adds the sum of its earlier values, 0 if there are none. ``sliced`` marks
+    the groups that are too large for one task: all, none, or by a test. By default they are counted.
     """
     last, total = last or {}, total or {}
     if sliced is None:
-        sliced = bool(hot_groups(df, keys))
+        sliced = hot_rows(df, keys)
+    if isinstance(sliced, Column):
+        scan = partial(look_back, keys=keys, order=order, last=last, total=total)
+        return scan(df.where(~sliced), sliced=False).unionByName(scan(df.where(sliced), sliced=True))
     if not sliced:
         return df.withColumns(_scan(_earlier_rows(keys, order), last, total))
 

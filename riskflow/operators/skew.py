@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, LongType, NumericType, StringType, StructType, TimestampType
 
 from riskflow.functions.hashing import row_hash
+from riskflow.functions.literals import is_among
 from riskflow.limits import HOT_GROUP_ROWS
 from riskflow.schemas import quoted
 from riskflow.sources.tables import small_table
@@ -34,6 +35,11 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) < df.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
 
 
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would broadcast ``df`` in a join of its own accord."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work. Large inputs stay put."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
@@ -50,6 +56,12 @@ def hot_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > limit}
 
 
+def hot_rows(df: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """A test for the rows in the ``hot_groups`` of ``df``, or False if it has none."""
+    hot = hot_groups(df, keys)
+    return is_among(_bucket(df.sparkSession, keys), hot) if hot else False
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, keys: DataFrame | None = None
 ) -> DataFrame:
@@ -61,8 +73,7 @@ def lookup_join(
     the same keys as ``rows`` that is cheaper to count.
     """
     spark = rows.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold:
+    if is_broadcast(table):
         return rows.join(table, list(on), how)
 
     # Equal keys hash alike only in the same type, such as the one in which they are compared.

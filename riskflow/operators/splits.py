@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.hashing import uniform_draw
+from riskflow.functions.hashing import row_hash, uniform_draw
+from riskflow.functions.literals import is_among
 from riskflow.operators.keys import with_surrogate_key
 
 SPLIT = "split_name"
@@ -18,6 +20,8 @@ TRAIN_ONLY = {"train": 1}
 TRAIN_TEST = {"test": 1, "train": 4}
 TRAIN_VALIDATION_TEST = {"test": 1, "validation": 1, "train": 3}
 
+_FLOOD_BUCKETS = 1 << 16
+
 
 def split_by_key(df: DataFrame, keys: Sequence[str], shares: Mapping[str, float], seed: int) -> DataFrame:
     """Add ``split_name`` from a hash of ``keys``, without a shuffle.
@@ -28,6 +32,23 @@ def split_by_key(df: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
     return df.withColumn(SPLIT, _split_at(uniform_draw(*keys, seed=seed) * sum(shares.values()), shares))
 
 
+def split_at_random(df: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
+    """Add ``row_id`` and ``split_name`` from a hash of each row's content, without moving a row.
+
+    A few copies of a row stay together. A flood of them would tip the shares, so a count per hash bucket
+    looks for floods first, and only their rows are numbered to tell them apart.
+    """
+    content = row_hash(df.columns, seed)
+    bucket = F.pmod(content, _FLOOD_BUCKETS)
+    buckets, sizes = (column.to_numpy() for column in df.groupBy(bucket).count().toArrow().columns)
+    usual = sizes.sum() / _FLOOD_BUCKETS
+    rows = df.select(content.alias(ROW_ID), "*")
+    if flooded := buckets[sizes > usual + 6 * math.sqrt(usual) + 3].tolist():
+        in_flood = is_among(bucket, flooded)
+        rows = rows.where(~in_flood).union(with_surrogate_key(df.where(in_flood), ROW_ID, seed))
+    return split_by_key(rows, [ROW_ID], shares, seed)
+
+
 def split_exactly(df: DataFrame, shares: Mapping[str, int], seed: int) -> DataFrame:
     """Shuffle the rows and deal them out like cards, adding ``row_id`` and ``split_name``.
 

@@ -12,7 +12,7 @@ from riskflow.models.training import Trainer
 from riskflow.operators.encoding import Codebook
 from riskflow.operators.lookups import FeatureLookup
 from riskflow.operators.registry import PRODUCTION
-from riskflow.operators.splits import SPLIT, TRAIN_TEST, split_exactly
+from riskflow.operators.splits import SPLIT, TRAIN_TEST, split_at_random
 from riskflow.plans.deployment import log_logistic_model
 from riskflow.plans.ingestion import unpack_csv_feed
 from riskflow.plans.loans import usable
@@ -67,7 +67,7 @@ def _publish(workspace: Workspace) -> None:
 
 def _split(workspace: Workspace) -> None:
     if not (table := workspace.table(SPLIT_TABLE)).exists():
-        table.create(split_exactly(usable(workspace.features.read_table(FEATURE_TABLE)), TRAIN_TEST, SEED))
+        table.create(split_at_random(usable(workspace.features.read_table(FEATURE_TABLE)), TRAIN_TEST, SEED))
 
 
 def _train(workspace: Workspace) -> str:

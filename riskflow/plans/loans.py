@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.models.training import Trainer
-from riskflow.operators.columns import is_complete
+from riskflow.operators.columns import is_complete, split_by_type
 from riskflow.operators.encoding import Codebook
 from riskflow.operators.metrics import is_binary
-from riskflow.operators.splits import TRAIN_TEST, part, split_exactly
-from riskflow.schemas import DROPPED_COLUMNS, FEATURES, LABEL, SEED, TEXT_FEATURES
+from riskflow.operators.skew import spread
+from riskflow.operators.splits import TRAIN_TEST, part, split_at_random
+from riskflow.schemas import DROPPED_COLUMNS, FEATURES, LABEL, SEED
 from riskflow.sources.tables import read_table
 
 RISK_MODEL = "default-risk-lr"
@@ -28,7 +29,8 @@ def usable(loans: DataFrame) -> DataFrame:
 
 
 def loan_trainer(loans: DataFrame, shares: Mapping[str, int] = TRAIN_TEST, codes_from_train: bool = False) -> Trainer:
-    """Split the usable loans and code their text by sorted value, over all of them or the training rows."""
-    rows = split_exactly(usable(loans), shares, SEED)
-    codebook = Codebook.fit(part(rows, "train") if codes_from_train else rows, TEXT_FEATURES)
+    """Split the usable loans and code any text by sorted value, over all of them or the training rows."""
+    rows = spread(split_at_random(usable(loans), shares, SEED))
+    _, text = split_by_type(rows.select(*FEATURES))
+    codebook = Codebook.fit(part(rows, "train") if codes_from_train else rows, text)
     return Trainer(rows, FEATURES, LABEL, codebook)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.models.forest import feature_importances, saved_forest
+from riskflow.models.forest import feature_importances, saved_forest, score_saved_forests
 from riskflow.models.linear import LinearModel, saved_linear_model, saved_linear_models, score_if_present
 from riskflow.models.linear_reports import compare_models, explain_rows, rank_features
 from riskflow.models.shapley import explain_forest
@@ -35,14 +33,9 @@ def score_linear_batch(spark: SparkSession, data_dir: str, model_uri: str = LINE
 
 
 def score_forest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every loan with each saved forest."""
+    """Score every loan with each saved forest, in one scan."""
     trees, loans = read_table(spark, data_dir, "forest_trees"), spread(cleaned_loans(spark, data_dir))
-    scores = (
-        saved_forest(trees, uri, FEATURES).score(loans).select(F.lit(uri), KEY, "probability", "prediction")
-        for (uri,) in trees.select("model_uri").distinct().toLocalIterator()
-    )
-    schema = f"model_uri string, {KEY} bigint, probability double, prediction int"
-    return reduce(DataFrame.union, scores, small_table(spark, [], schema))
+    return score_saved_forests(loans, trees, FEATURES).select("model_uri", KEY, "probability", "prediction")
 
 
 def score_by_key(

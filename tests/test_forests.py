@@ -8,14 +8,17 @@ from statistics import fmean
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from riskflow.limits import BRANCH_ROWS, BROADCAST_NODES
-from riskflow.models.forest import Forest, ForestGrower, ForestSettings
+from riskflow.models.forest import Forest, ForestGrower, ForestSettings, growth
+from riskflow.models.forest.binning import find_cuts
 from riskflow.models.forest.trees import TRUNK
 from riskflow.models.shapley import explain_any_model, explain_forest
+from riskflow.plans.loans import cleaned_loans, loan_trainer
 from riskflow.sources.tables import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 FEATURES = ["rate", "debt", "noise", "constant"]
 SCHEMA = "id bigint, rate double, debt double, noise double, constant double, label int"
@@ -69,10 +72,9 @@ def held_out(spark):
 
 
 @pytest.fixture(scope="module")
-def jointed(spark, train):
+def jointed(train):
     """A forest whose trees have a trunk and branches."""
-    with settings(spark, {BRANCH_ROWS.setting: 300}):
-        return grow(train, n_estimators=12, max_depth=5)
+    return grow(train, n_estimators=12, max_depth=7)
 
 
 def test_trees_respect_their_settings_and_lose_no_rows(train, any_size):
@@ -94,8 +96,48 @@ def test_held_out_accuracy_matches_mllib(train, held_out, any_size):
     assert own > max(0.9, mllib - 0.02)
 
 
-def test_the_same_rows_give_the_same_forest_in_any_partitioning(train):
-    assert pieces_of(grow(train.coalesce(1), n_estimators=3)) == pieces_of(grow(train.repartition(5), n_estimators=3))
+def test_where_a_node_is_split_never_changes_the_tree(spark, train, monkeypatch):
+    def shapes(df):
+        trees = pieces_of(grow(df, n_estimators=5, max_depth=9))
+        keys = ("feature", "threshold", "n0", "n1")
+        return {n: [(depth, *map(node.get, keys)) for node, depth, _ in walk(tree)] for n, tree in trees.items()}
+
+    expected = shapes(train.coalesce(1))
+    for branch_rows in (200, 1):
+        with settings(spark, {BRANCH_ROWS.setting: branch_rows}):
+            assert shapes(train.repartition(5)) == expected
+    monkeypatch.setattr(growth, "TRUNK_LEVELS", 1)
+    assert shapes(train) == expected
+
+
+def test_a_seeded_fit_on_many_loans_repeats_in_any_partitioning(spark, data_root):
+    def checksum(loans):
+        trainer = loan_trainer(loans)
+        scored = trainer.fit(ForestSettings(n_estimators=4, max_depth=12)).score(trainer.rows)
+        return scored.agg(F.count_distinct("probability"), F.sum(F.hash(*scored.columns))).first()
+
+    loans = cleaned_loans(spark, str(data_root / "sf0.1"))
+    first = checksum(loans)
+    assert first == checksum(loans.repartition(7, "dti")) and first[0] > 1_000
+
+
+def test_no_task_gets_a_whole_sample_and_a_shallow_forest_shuffles_no_rows(train, jointed, monkeypatch):
+    for tree in pieces_of(jointed).values():
+        sizes = {stem: nodes[0]["n0"] + nodes[0]["n1"] for stem, nodes in tree.items()}
+        assert sizes.pop(TRUNK) == sum(sizes.values()) > max(sizes.values())
+    monkeypatch.delattr(ForestGrower, "_branches")
+    assert len(pieces_of(grow(train, n_estimators=3, max_depth=5))) == 3
+
+
+def test_max_samples_bounds_what_each_tree_draws(train):
+    trees = pieces_of(grow(train, n_estimators=4, max_depth=1, max_samples=100))
+    assert all(60 < tree[0][0]["n0"] + tree[0][0]["n1"] < 140 for tree in trees.values())
+
+
+def test_few_values_each_get_a_bin_and_many_get_bins_of_like_size(spark):
+    rows = [(float(n < 2) - float(n == 2), float(n - 200)) for n in range(400)]
+    cuts = find_cuts(small_table(spark, rows, "rare double, even double"), ["rare", "even"], 4)
+    assert cuts == [[-1.0, 0.0, 1.0], [-101.0, -1.0, 99.0, 199.0]]
 
 
 def test_importances_go_to_the_features_that_decide_the_label(jointed):
@@ -104,17 +146,19 @@ def test_importances_go_to_the_features_that_decide_the_label(jointed):
     assert min(importances["rate"], importances["debt"]) > importances["noise"] > importances["constant"] == 0
 
 
-@pytest.mark.parametrize("trees_per_broadcast", [12, 4, 0], ids=["at_once", "in_passes", "by_shuffle"])
+@pytest.mark.parametrize("trees_per_broadcast", [12, 4, 0], ids=["at_once", "in_parts", "by_shuffle"])
 def test_every_way_of_scoring_equals_walking_the_trees(spark, jointed, held_out, trees_per_broadcast):
     unusable = [(-1, None, 1.0, 1.0, 1.0, 0), (-2, math.nan, 1.0, 1.0, 1.0, 0), (None, 1.0, math.inf, 1.0, 1.0, 0)]
     rows = held_out.union(held_out.limit(3)).union(small_table(spark, unusable, SCHEMA))
     trees = pieces_of(jointed)
     largest = max(sum(map(len, tree.values())) for tree in trees.values())
     with settings(spark, {BROADCAST_NODES.setting: trees_per_broadcast * largest + 20, BRANCH_ROWS.setting: 50}):
-        scored = Forest(jointed.pieces, jointed.features, jointed.cuts).score(rows).collect()
+        forest = Forest(jointed.pieces, jointed.features)
+        scored = forest.score(rows).withColumn("as_column", forest.predict({n: F.col(n) for n in FEATURES})).collect()
 
     assert len(scored) == 406
     for row in scored:
+        assert row.as_column == row.prediction
         if row.id is None or row.id < 0:
             assert (row.probability, row.prediction) == (None, None)
         else:
@@ -132,7 +176,7 @@ def test_settings_below_one_are_refused():
         ForestSettings(max_depth=0)
 
 
-def test_both_explanations_give_the_shapley_values(jointed, held_out):
+def test_all_explanations_give_the_shapley_values(spark, jointed, held_out):
     rows, background = held_out.where("id < 4").drop("label"), held_out.where("id BETWEEN 3 AND 5").select(FEATURES)
     trees, others = pieces_of(jointed), [row.asDict() for row in background.collect()]
     base_value = fmean(probability(trees, other) for other in others)
@@ -143,6 +187,10 @@ def test_both_explanations_give_the_shapley_values(jointed, held_out):
     ]
     assert_same_rows(explain_forest(rows, background, jointed).collect(), expected)
     assert_same_rows(explain_any_model(rows, background, jointed.score, "probability").collect(), expected)
+    with settings(spark, {BROADCAST_NODES.setting: 50}):
+        in_parts = explain_forest(rows, background, Forest(jointed.pieces, jointed.features))
+    assert_same_rows(in_parts.collect(), expected)
+    assert "_subset" not in plan_of(in_parts)
 
 
 def test_the_closed_form_holds_for_paths_with_many_features(trainer):

@@ -3,16 +3,19 @@
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskflow.operators import ordered
 from riskflow.operators.hierarchy import find_roots
 from riskflow.operators.intervals import as_of, greatest_over_time
 from riskflow.operators.ordered import look_back, number_rows
 from riskflow.operators.skew import hot_groups, lookup_join
+from riskflow.operators.splits import TRAIN_TEST, split_at_random
 from riskflow.sources.tables import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 N_ROWS = 1_200
 
@@ -58,6 +61,24 @@ def test_a_lookup_join_deals_a_hot_key_over_several_tasks(spark, skewed, as_if_h
     assert all(len({row.task for row in rows if row.key == key}) > 1 for key in ("hot", None))
 
 
+def test_a_hot_key_from_one_partition_reaches_several_tasks(spark, skewed, as_if_huge):
+    joined = lookup_join(skewed.coalesce(1), small_table(spark, [("hot", "x")], "key string, fact string"), ["key"])
+    assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.fact}) > 1
+
+
+def test_only_the_rows_of_hot_groups_are_sorted_into_slices(skewed, as_if_huge):
+    with mock.patch.object(ordered, "materialize", wraps=ordered.materialize) as store:
+        look_back(skewed, ["key"], ["position"], total={"sum": F.col("amount")})
+    assert 0.6 * N_ROWS < store.call_args.args[0].count() < 0.75 * N_ROWS
+
+
+def test_a_flood_of_equal_rows_does_not_tip_a_random_split(spark):
+    rows = small_table(spark, [(n if n % 3 else None,) for n in range(3_000)], "member_id bigint")
+    split = rows_of(split_at_random(rows, TRAIN_TEST, seed=42))
+    assert split == rows_of(split_at_random(rows.repartition(5), TRAIN_TEST, seed=42))
+    assert len(split) == 3_000 and abs(sum(name == "test" for *_, name in split) - 600) < 90
+
+
 def test_looking_back_equals_a_loop_over_each_group(skewed, rows, any_size):
     expected, last, total = [], {}, Counter()
     for key, position, amount in rows:

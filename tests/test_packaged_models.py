@@ -7,18 +7,22 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from riskflow.limits import BROADCAST_KEYS, BROADCAST_NODES
 from riskflow.models.forest import ForestSettings
 from riskflow.models.linear import LogisticSettings
 from riskflow.models.packaged import PackagedModel
 from riskflow.models.signature import Signature, SignatureError
+from riskflow.models.training import Trainer
 from riskflow.operators import encoding, metrics
 from riskflow.operators.columns import split_by_type
 from riskflow.operators.encoding import Codebook
 from riskflow.operators.scaling import Scaler
-from riskflow.operators.splits import part
+from riskflow.operators.splits import TRAIN_ONLY, part, split_at_random
 from riskflow.sources.tables import read_table, small_table
+from tests import support
 from tests.support import assert_same_rows, rows_of
 
+TOWNS_SCHEMA = "id bigint, town string, label int"
 GRADES = ["b", "b", "b", "B", "a", "a", "", None, "é"]
 
 
@@ -81,6 +85,15 @@ def test_a_model_as_a_column_function_predicts_what_it_scores(spark, small_dir,
     assert rows_of(pairs.distinct()) == [(0, 0), (1, 1), (None, None)]
 
 
+def test_the_column_function_refuses_no_model_for_its_size_or_categories(spark):
+    towns = small_table(spark, [(n, f"town {n % 300:03}", int(n % 300 >= 150)) for n in range(900)], TOWNS_SCHEMA)
+    trainer = Trainer(split_at_random(towns, TRAIN_ONLY, 1), ["town"], "label", Codebook.fit(towns, ["town"]), (), 300)
+    model = trainer.fit(ForestSettings(n_estimators=9))
+    rows = towns.union(small_table(spark, [(0, "unseen", None), (0, None, None)], TOWNS_SCHEMA))
+    with support.settings(spark, {BROADCAST_NODES.setting: 5, BROADCAST_KEYS.setting: 128}):
+        assert rows_of(rows.select("label", model.predict("town")).distinct()) == [(0, 0), (1, 1), (None, None)]
+
+
 def test_metrics_agree_with_the_evaluators_of_mllib(spark, small_dir):
     rows = read_table(spark, small_dir, "holdout_predictions").where(metrics.is_binary("loan_status")).dropna()
     doubles = rows.select(F.col("loan_status").alias("label"), F.col("prediction").cast("double"), "score")
