@@ -32,7 +32,8 @@ def is_well_quoted(line: Column, n_fields: int | None = None) -> Column:
 
 def split_fields(line: Column, names: Sequence[str]) -> Column:
     """The fields of a well-quoted line as a struct of untrimmed text; empty fields are null."""
-    return F.from_csv(line, ddl(dict.fromkeys(names, "string")), {"escape": '"'})
+    # The parser misreads a quoted NUL at the very end of its input, so a surplus field follows the line.
+    return F.from_csv(F.concat(line, F.lit(",end")), ddl(dict.fromkeys(names, "string")), {"escape": '"'})
 
 
 def typed_field(name: str, data_type: str) -> Column:

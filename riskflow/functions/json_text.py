@@ -1,6 +1,6 @@
 """Strict JSON parsing, and the JSON type of a parsed value.
 
-Read as text, the number ``36`` and the string ``"36"`` come out the same. So every string of a record
+Read as text, the number ``36`` and the string ``"36"`` come out the same. So every string of a payload
 gets a leading mark before it is parsed. A ``variant`` would forget how a very large number was written.
 """
 
@@ -17,6 +17,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _MARK = "'"
 # Everything up to the next opening quote, then the rest of that string.
 _NEXT_STRING = r'\G([^"]*+")((?:[^"\\]++|\\.)*+")'
+_NEXT_MARKED_STRING = _NEXT_STRING.replace(")(", f"){_MARK}(")
 
 
 def to_record(columns: Sequence[str]) -> Column:
@@ -24,21 +25,19 @@ def to_record(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``; null unless all of it is one standard JSON value.
+def array_elements(text: Column, name: str) -> Column:
+    """The marked elements of the array ``name`` in the JSON object ``text``; null if there is no such array."""
+    return _parse_strictly(_marked(text), f"struct<`{_MARK}{name}`: array<string>, end: string>")[_MARK + name]
 
-    ``from_json`` stops after the first value and ignores the rest. Parsing the text as the only
-    element of an array, with a mark behind it, shows whether it was read to the end.
-    """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"read_to_the_end":true}'))
-    parsed = F.from_json(wrapped, f"values array<{data_type}>, read_to_the_end boolean", _STANDARD_JSON)
-    sound = F.filter(F.array(parsed), lambda whole: whole["read_to_the_end"] & (F.size(whole["values"]) == 1))
-    return F.get(F.get(sound, 0)["values"], 0)
+
+def element_text(element: Column) -> Column:
+    """An element as plain text, in which an object and a string that holds that object are the same."""
+    return F.coalesce(typed_value(element, "string"), F.regexp_replace(element, _NEXT_MARKED_STRING, "$1$2"))
 
 
-def object_fields(text: Column) -> Column:
-    """The fields of the JSON object in ``text``, for ``field_value``; null if it holds no object."""
-    return parse_strictly(F.regexp_replace(text, _NEXT_STRING, f"$1{_MARK}$2"), "map<string, string>")
+def object_fields(element: Column) -> Column:
+    """For ``field_value``, the fields of an element that is an object or a string holding one; else null."""
+    return _parse_strictly(F.coalesce(_marked(typed_value(element, "string")), element), "map<string, string>")
 
 
 def field_value(fields: Column, name: Column | str) -> Column:
@@ -66,3 +65,23 @@ def typed_value(value: Column, data_type: str) -> Column:
         return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
     number = value.try_cast(data_type)
     return finite_or_null(number) if data_type == "double" else number
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_STRING, f"$1{_MARK}$2")
+
+
+def _parse_strictly(marked: Column, object_type: str) -> Column:
+    """The ``marked`` text as ``object_type``; null unless all of it is one standard JSON object.
+
+    ``from_json`` stops after the first value and ignores the rest. So the text is parsed as the first of two
+    array elements. The second holds a digest of the text, which the text itself cannot forge.
+    """
+
+    def parse(text: Column, digest: Column) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), digest, F.lit('"}]'))
+        parsed = F.array(F.from_json(wrapped, f"array<{object_type}>", _STANDARD_JSON))
+        sound = F.filter(parsed, lambda both: (F.size(both) == 2) & (F.get(both, 1)["end"] == digest))
+        return F.get(F.get(sound, 0), 0)
+
+    return F.transform(F.array(marked), lambda text: parse(text, F.md5(text)))[0]

@@ -25,6 +25,7 @@ from riskflow.functions.model_uris import (
     highest_version,
     model_name_of,
     model_uri,
+    possible_run_ids,
     run_id_of,
     selector_of,
     version_number,
@@ -34,7 +35,7 @@ from riskflow.functions.numeric import finite_or_null
 from riskflow.operators.intervals import as_of, greatest_over_time
 from riskflow.operators.ordered import look_back, rank_in_group
 from riskflow.operators.runs import FINISHED, metric
-from riskflow.operators.skew import hot_groups, lookup_join
+from riskflow.operators.skew import hot_groups, hot_rows, lookup_join
 
 CREATED = "MODEL_VERSION_CREATED"
 TRANSITIONED = "MODEL_VERSION_TRANSITIONED_STAGE"
@@ -55,15 +56,15 @@ OLDEST_FIRST = ("event_ts", "event_id")
 
 
 class _Skew(NamedTuple):
-    """Whether the events of some model, or even of one of its versions, are too many for one task."""
+    """Which models have too many events for one task, if any, and whether even one of their versions has."""
 
-    by_model: bool
+    by_model: Column | bool
     by_version: bool
 
     @classmethod
     def of(cls, events: DataFrame) -> _Skew:
-        by_model = bool(hot_groups(events, ["model_name"]))
-        return cls(by_model, by_model and bool(hot_groups(events, VERSION_KEY)))
+        by_model = hot_rows(events, ["model_name"])
+        return cls(by_model, by_model is not False and bool(hot_groups(events, VERSION_KEY)))
 
 
 def is_event(*event_types: str) -> Column:
@@ -130,7 +131,8 @@ def stage_stays(events: DataFrame) -> DataFrame:
         F.when(ends_stay, ended_by),
     )
     points = _stage_settings(events, skew).select(*VERSION_KEY, F.inline(changes)).dropna(subset="event_id")
-    stays = look_back(points, VERSION_KEY, _newest_first(), last={"next": _mark()}, sliced=skew.by_version)
+    sliced = skew.by_model if skew.by_version else False
+    stays = look_back(points, VERSION_KEY, _newest_first(), last={"next": _mark()}, sliced=sliced)
     return stays.dropna(subset="stage").select(
         *VERSION_KEY,
         F.col("event_id").alias("from_event_id"),
@@ -237,7 +239,8 @@ def versions_in_stage_at(calls: DataFrame, events: DataFrame, instant: str, *sta
 def number_pending_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The finished runs that wait to be registered, each with the next free version of its model."""
     creations = events.where(is_event(CREATED))
-    registered = creations.select("model_name", run_id_of(F.col("source_uri")).alias("run_id")).distinct()
+    sources = F.explode(possible_run_ids(F.col("source_uri"))).alias("run_id")
+    registered = creations.select("model_name", sources).distinct()
     highest = creations.groupBy("model_name").agg(F.max(version_number(F.col("model_version"))).alias("base"))
     asking = (
         runs.where(F.col("status") == FINISHED)
@@ -250,7 +253,7 @@ def number_pending_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
         ["model_name"],
         [F.asc_nulls_last("end_time"), F.asc("run_id")],
         "n_ahead",
-        sliced=bool(hot_groups(asking, ["model_name"])),
+        sliced=hot_rows(asking, ["model_name"]),
     )
     version = (F.zeroifnull("base") + F.col("n_ahead") + 1).cast("string")
     return queued.select("run_id", "model_name", version.alias("model_version"))
@@ -280,6 +283,10 @@ def _replay(events: DataFrame, skew: _Skew) -> DataFrame:
     creation, transition or removal; ``archived_by`` is another version's transition that archived
     it before then; ``closing_stage`` is the stage that it therefore had last.
     """
+    if isinstance(hot := skew.by_model, Column):
+        others = _replay(events.where(~hot), _Skew(by_model=False, by_version=False))
+        return others.unionByName(_replay(events.where(hot), skew._replace(by_model=True)))
+
     stage = F.when(is_event(CREATED), NO_STAGE).when(is_event(TRANSITIONED), F.col("to_stage"))
     acts_on_version = F.col("model_version").isNotNull() & (
         stage.isNotNull() | is_event(VERSION_DELETED, VERSION_DESCRIBED)

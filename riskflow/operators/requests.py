@@ -7,7 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.json_text import field_value, json_kind, object_fields, parse_strictly, to_record, typed_value
+from riskflow.functions.json_text import (
+    array_elements,
+    element_text,
+    field_value,
+    json_kind,
+    object_fields,
+    to_record,
+    typed_value,
+)
 from riskflow.functions.literals import position_in
 from riskflow.functions.numeric import sigmoid
 from riskflow.functions.times import seconds_between, utc_hour
@@ -52,19 +60,16 @@ def pack_payloads(df: DataFrame, key: str, columns: Sequence[str], records_per_r
 
 
 def open_payloads(attempts: DataFrame) -> DataFrame:
-    """Add ``records``, the text of each element of the payload's array; null if it cannot be read.
-
-    Read as text, an object and a string that holds an object come out the same.
-    """
-    envelope = parse_strictly(F.col("payload"), f"struct<{RECORDS_FIELD}: array<string>>")
-    return with_column_once(attempts, "records", envelope[RECORDS_FIELD])
+    """Add ``records``, the elements of the payload's array for ``explode_records``; null if it cannot be read."""
+    return with_column_once(attempts, "records", array_elements(F.col("payload"), RECORDS_FIELD))
 
 
 def explode_records(opened: DataFrame, parse_if: Column | bool = True) -> DataFrame:
     """One row per element: ``record_no``, ``record_text``, and ``fields`` if it is parsed and is an object."""
     kept = [name for name in opened.columns if name not in ("payload", "records")]
     elements = opened.select(*kept, F.posexplode("records").alias("record_no", "record_text"))
-    return with_column_once(elements, "fields", F.when(F.lit(parse_if), object_fields(F.col("record_text"))))
+    parsed = with_column_once(elements, "fields", F.when(F.lit(parse_if), object_fields(F.col("record_text"))))
+    return parsed.withColumn("record_text", element_text(F.col("record_text")))
 
 
 def type_records(records: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.json_text import to_record
 from riskflow.operators.csv_lines import rejected_lines, screen_lines
 from riskflow.operators.profiling import describe_columns
 from riskflow.operators.skew import spread
@@ -82,10 +81,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def rows_to_json_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write every cleaned loan as the JSON record that a scoring client sends, and read it back."""
-    loans = cleaned_loans(spark, data_dir)
-    fields, path = loans.drop(KEY).columns, Workspace(spark, work_dir).new_export("loan_records")
-    write_records(spread(loans), path)
-    n_fields = sum(F.isnotnull(name).cast("int") for name in fields).alias("n_fields")
-    written = read_records(spark, path, loans.schema)
-    return written.select(KEY, to_record(fields).alias("json_record"), n_fields, *fields)
+    """Write every cleaned loan as the JSON record that a scoring client sends, and read it back.
+
+    Each line holds the ``record`` as it is sent and, outside it, the member that it belongs to.
+    """
+    loans, path = cleaned_loans(spark, data_dir), Workspace(spark, work_dir).new_export("loan_records")
+    fields = loans.drop(KEY).schema
+    write_records(spread(loans).select(KEY, F.struct(*fields.names).alias("record")), path)
+    written = read_records(spark, path, f"{KEY} bigint, record string").withColumnRenamed("record", "json_record")
+    n_fields = F.size(F.json_object_keys("json_record")).alias("n_fields")
+    return written.select("*", n_fields, F.inline(F.array(F.from_json("json_record", fields, {"mode": "FAILFAST"}))))

@@ -21,6 +21,10 @@ _EXACT_TEXT = {
 }
 
 
+class CsvHeaderError(ValueError):
+    """A file does not begin with the expected column names in their order."""
+
+
 def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write a feed of ``file_name, line_no, line_text`` as CSV files, one subfolder per file name.
 
@@ -57,7 +61,7 @@ def read_header(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
-    """``file_name, line_text`` for every line of the files in ``folder`` but each file's header.
+    """``file_name, line_text`` for every line of the files in ``folder``, and its ``origin`` for ``drop_headers``.
 
     Unlike Spark's CSV reader this keeps empty lines, and lines that merely repeat the header.
     """
@@ -66,12 +70,26 @@ def read_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataF
         file_name = F.url_decode(F.substr(_SOURCE, F.lit(len(_SOURCE_PREFIX) + 1)))
     else:
         file_name = F.col("_metadata.file_name")
-    lines = text.select(file_name.alias("file_name"), F.col("value").alias("line_text"), "_metadata.file_path")
+    origin = F.struct(
+        "_metadata.file_path",
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+        F.col("value").rlike(r"\A" + ",".join(f'"?{re.escape(n)}"?' for n in header) + r"\z").alias("like_header"),
+    )
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"), origin.alias("origin"))
 
-    like_header = F.col("line_text").rlike(r"\A" + ",".join(f'"?{re.escape(n)}"?' for n in header) + r"\z")
-    occurrence = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text"))
-    repeated = lines.where(like_header).withColumn("occurrence", occurrence).where(F.col("occurrence") > 1)
-    return lines.where(~like_header).unionByName(repeated.drop("occurrence")).drop("file_path")
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """The cached rows made of ``read_lines`` without each file's first, which must be its header.
+
+    Columns are told apart by position, so a file with any other first line is refused before a row is loaded.
+    """
+    like_header, place = F.col("origin.like_header"), F.col("origin.place")
+    files = lines.groupBy("origin.file_path").agg(F.min_by(like_header, place).alias("is_sound"))
+    if unsound := files.where("NOT is_sound").first():
+        raise CsvHeaderError(f"{unsound.file_path} does not begin with the expected header")
+    is_first = F.row_number().over(Window.partitionBy("origin.file_path").orderBy(place.asc_nulls_last())) == 1
+    repeated = lines.where(like_header).withColumn("origin", is_first).where("NOT origin")
+    return lines.where(~like_header).drop("origin").unionByName(repeated.drop("origin"))
 
 
 def write_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:

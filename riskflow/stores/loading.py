@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from riskflow.operators.csv_lines import good_rows, rejected_lines, screen_lines
 from riskflow.operators.keys import screen_by_key
 from riskflow.operators.skew import spread
 from riskflow.session import cached
+from riskflow.sources.csv_files import drop_headers
 from riskflow.sources.versioned import Step, VersionedTable
 from riskflow.stores.workspace import Workspace
 
@@ -24,7 +26,7 @@ def load_lines(
 ) -> None:
     """Parse CSV lines once; store the good ones, with their ``file_name``, and quarantine the rest."""
     write = VersionedTable.overwrite if replace else VersionedTable.append
-    with cached(screen_lines(spread(lines), types)) as screened:
+    with _screened(lines, types) as screened:
         write(quarantine, rejected_lines(screened), step=step)
         write(table, good_rows(screened, "file_name"), step=step)
 
@@ -33,7 +35,7 @@ def create_with_inferred_types(
     lines: DataFrame, header: Sequence[str], table: VersionedTable, quarantine: VersionedTable
 ) -> None:
     """Create ``table`` from the well-formed CSV lines, typed by all their values, and quarantine the rest."""
-    with cached(screen_lines(spread(lines), dict.fromkeys(header, "string"))) as screened:
+    with _screened(lines, dict.fromkeys(header, "string")) as screened:
         table.create(with_inferred_types(good_rows(screened)))
         quarantine.overwrite(rejected_lines(screened))
 
@@ -56,3 +58,10 @@ def publish_features(
     workspace.quarantine(name).overwrite(rejected, step=step)
     features = accepted.select(*keys, *columns)
     workspace.features.publish(name, keys, features, description=description, data_sources=data_sources)
+
+
+@contextmanager
+def _screened(lines: DataFrame, types: Mapping[str, str]) -> Iterator[DataFrame]:
+    """One cached pass reads and parses the lines. Those that come from files lose their headers after it."""
+    with cached(screen_lines(spread(lines), types)) as screened:
+        yield drop_headers(screened) if "origin" in lines.columns else screened

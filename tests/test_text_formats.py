@@ -1,16 +1,20 @@
 """Strict reading of CSV lines and JSON payloads. All the broken text here is made up for the tests."""
 
 import json
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskflow.operators import requests
 from riskflow.operators.csv_lines import infer_types, screen_lines
+from riskflow.plans.ingestion import rows_to_json_records
 from riskflow.plans.loans_sql import FEATURE_LIST
 from riskflow.plans.serving import loan_request_payloads
-from riskflow.schemas import FEATURE_TYPES
-from riskflow.sources.csv_files import lay_out_files, read_header, read_lines
+from riskflow.schemas import FEATURE_TYPES, TABLE_SCHEMAS
+from riskflow.sources.csv_files import CsvHeaderError, drop_headers, lay_out_files, read_header, read_lines
 from riskflow.sources.tables import small_table
+from riskflow.stores.loading import load_lines
 from tests.support import assert_same_rows, sql_rows
 
 LONG_TEXT = 'a ""long"", line ' * 20_000
@@ -21,6 +25,7 @@ def test_each_line_is_typed_or_rejected_for_its_first_fault(spark):
         '1,2.5," a ""b"", \\n"': (1, 2.5, ' a "b", \\n'),
         '"-7","",': (-7, None, None),
         f'0,3,"{LONG_TEXT}"': (0, 3.0, LONG_TEXT.replace('""', '"')),
+        '1,2,"\0"': (1, 2.0, "\0"),
         "": ("blank", None),
         '1,2,a"b': ("bad_quoting", None),
         '1,2,"open': ("bad_quoting", None),
@@ -46,10 +51,38 @@ def test_files_cut_into_pieces_give_back_every_line_but_the_header(spark, tmp_pa
     feed = [(name, number, text) for name in names for number, text in enumerate(texts)] + [("007", 0, "id,note")]
     folder = str(tmp_path / "files")
     lay_out_files(small_table(spark, feed, "file_name string, line_no int, line_text string"), folder, 2)
-    lines = read_lines(spark, folder, read_header(spark, folder))
+    lines = drop_headers(read_lines(spark, folder, read_header(spark, folder)))
     assert_same_rows(lines.collect(), [(name, text) for name, number, text in feed if number])
 
 
+def test_a_file_with_swapped_columns_is_refused_before_anything_is_loaded(spark, workspace, tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "sound.csv").write_text("dti,int_rate\n1.5,12.0\n")
+    (folder / "swapped.csv").write_text("int_rate,dti\n12.0,1.5\ndti,int_rate\n")
+    types, table = {"dti": "double", "int_rate": "double"}, workspace.table("rates")
+    with pytest.raises(CsvHeaderError, match="swapped.csv"):
+        load_lines(read_lines(spark, str(folder), list(types)), types, table, workspace.quarantine("rates"))
+    assert not table.exists()
+
+
+def test_an_overflowing_number_is_a_number_in_an_object_and_in_a_string(spark):
+    record = '{"dti": 1e999, "term": 1e999}'
+    payload = f'{{"dataframe_records": [{record}, {json.dumps(record)}]}}'
+    attempts = small_table(spark, [(1, "m", payload)], "attempt_id bigint, model_uri string, payload string")
+    inputs = [{"feature": "dti", "data_type": "double"}, {"feature": "term", "data_type": "string", "categories": []}]
+    models = small_table(spark, [("m", 0.0, inputs)], TABLE_SCHEMAS["linear_models"])
+    expected = [(1, record_no, "term", "wrong_type") for record_no in (0, 1)]
+    assert_same_rows(requests.find_violations(attempts, models).collect(), expected)
+
+
+def test_the_exported_files_hold_the_very_records_that_are_returned(spark, odd_dir, workspace):
+    rows = rows_to_json_records(spark, odd_dir, workspace.root).collect()
+    lines = [line for path in Path(workspace.root).rglob("part-*.json") for line in path.read_bytes().splitlines()]
+    written = [line.decode().partition('"record":')[2].removesuffix("}") for line in lines]
+    assert sorted(written) == sorted(row.json_record for row in rows)
+    assert not any("member_id" in record for record in written)
+
+
 def test_only_standard_json_with_the_right_types_fits_a_signature(spark):
     records = {
         '{"count": 1, "rate": 2, "extra": []}': [],
@@ -63,6 +96,7 @@ def test_only_standard_json_with_the_right_types_fits_a_signature(spark):
     }
     sound = f'{{"dataframe_records": [{", ".join(records)}]}}'
     broken = [sound[:-1], f"{sound} {{}}", f"{sound},null]", sound.replace('"', "'"), "{}", None]
+    broken += [f'{sound}],"x":[1', f'{sound},{{"end":"forged"}}]', f"[{sound}]", '{"dataframe_records": "[]"}', ""]
     opened = requests.open_payloads(small_table(spark, [(text,) for text in (sound, *broken)], "payload string"))
     assert opened.where(F.isnull("records")).count() == len(broken)
     typed = requests.type_records(requests.explode_records(opened), {"count": "int", "rate": "double"})
