@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.hashing import fingerprint
 from riskflow.operators.ordered import number_rows
-from riskflow.operators.skew import lookup_join
+from riskflow.operators.skew import is_broadcast, lookup_join
 from riskflow.schemas import quoted
 from riskflow.session import write_through
 
@@ -61,10 +61,14 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def screen_by_key(df: DataFrame, keys: Sequence[str]) -> ScreenedRows:
     """Accept copies of a row once; reject rows with a ``null_key``, and all that are in ``conflict`` over one.
 
-    The key columns alone show which keys repeat. Only the rows of those keys are compared with each other.
+    The key columns alone show which keys repeat. Only the rows of those keys are compared with each other,
+    and whole rows are shuffled once at most.
     """
     sizes = df.where(~lacks_key(keys)).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    marked = lookup_join(df, write_through(sizes.where(F.col("_n_rows") > 1)), keys)
+    repeating = write_through(sizes.where(F.col("_n_rows") > 1))
+    marked = lookup_join(df, repeating, keys)
+    if not is_broadcast(repeating):
+        marked = write_through(marked)
     is_single = F.isnull("_n_rows") & ~lacks_key(keys)
     suspects = write_through(marked.where(~is_single).select(*df.columns))
 

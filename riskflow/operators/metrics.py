@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.operators.ordered import look_back
-from riskflow.operators.skew import hot_groups, lookup_join
+from riskflow.operators.skew import hot_rows, lookup_join
 from riskflow.session import materialize
 
 # The smallest probability that the log loss takes the logarithm of.
@@ -119,7 +119,7 @@ def exact_roc_area(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
     No pairs are formed: each distinct score's positives are weighed by the negatives below it.
     """
     levels = _score_levels(df, label, by, F.col("score"))
-    sliced = not by or bool(hot_groups(df, by))
+    sliced = not by or hot_rows(df, by)
     return _area_under_levels(levels, by, sliced).drop("max_error")
 
 
@@ -197,7 +197,7 @@ def _score_levels(df: DataFrame, label: str, by: Sequence[str], level: Column) -
     )
 
 
-def _area_under_levels(levels: DataFrame, by: Sequence[str], sliced: bool) -> DataFrame:
+def _area_under_levels(levels: DataFrame, by: Sequence[str], sliced: Column | bool) -> DataFrame:
     ranked = look_back(levels, by, ["level"], total={"negatives_below": F.col("negatives")}, sliced=sliced)
     positives = F.col("positives").cast("double")
     half_of_ties = positives * F.col("negatives") / 2

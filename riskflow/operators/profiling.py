@@ -17,9 +17,11 @@ from riskflow.schemas import quoted
 
 # 2^14 registers give a relative standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
+# The tasks' sketches are merged in this many groups before one task merges the groups.
+_SKETCH_MERGERS = 1_024
 # The quantile sketch is off by at most one part in this many, measured in ranks.
 QUANTILE_ACCURACY = 5_000
-# One task merges all tasks' sketches, so beyond this many a task reads several parts of the input.
+# SQL cannot merge these in two levels, so beyond this many a task reads several parts of the input.
 _MAX_PARTIAL_SKETCHES = 4_096
 
 
@@ -50,13 +52,19 @@ def assign_roles(df: DataFrame, named_roles: Mapping[str, str]) -> dict[str, str
 def estimate_cardinality(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of the distinct ones."""
 
-    def counts(name: str) -> dict[str, Column]:
+    def sketch(name: str) -> Column:
         # The sketch takes no doubles and skips empty text; a hash gives it one type for all columns.
-        hashed = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_LOG_REGISTERS}))")
-        return {"n_values": F.count(name), "approx_distinct": estimate}
+        hashed = F.expr(f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))")
+        registers = F.hll_sketch_agg(hashed, _HLL_LOG_REGISTERS)
+        return F.struct(F.count(hashed).alias("n"), registers.alias("hll")).alias(name)
+
+    def counts(name: str) -> dict[str, Column]:
+        part = F.col(quoted(name))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(part["hll"]))
+        return {"n_values": F.zeroifnull(F.sum(part["n"])), "approx_distinct": estimate}
 
-    return per_column(df.coalesce(_MAX_PARTIAL_SKETCHES), df.columns, counts)
+    merged = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(*map(sketch, df.columns))
+    return per_column(merged, df.columns, counts)
 
 
 def estimate_quantiles(

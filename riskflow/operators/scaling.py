@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskflow.functions.numeric import finite_or_null
@@ -34,7 +34,11 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Learn from ``df`` in one scan."""
-        moments = column_moments(df, columns).collect()
+        return cls.from_moments(column_moments(df, columns).collect())
+
+    @classmethod
+    def from_moments(cls, moments: Sequence[Row]) -> Scaler:
+        """Take the figures from rows of ``column_moments``."""
         return cls(
             {row.column_name: row.mean_value for row in moments},
             {row.column_name: row.scale_value for row in moments},

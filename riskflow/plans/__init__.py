@@ -13,6 +13,7 @@ from riskflow.plans import (
     feature_tables,
     ingestion,
     preparation,
+    promotion,
     registry,
     scoring,
     serving,
@@ -58,13 +59,17 @@ _IN_WORKFLOW_ORDER = (
     experiments.nested_forest_runs,
     experiments.autologged_forest_run,
     experiments.forest_hyper_search,
+    experiments.tune_refit_register,
     experiments.tuned_forest_explanation,
     experiments.packaged_forest_model,
     experiments.forest_fit_importances,
     deployment.train_and_register,
     deployment.registry_lifecycle,
     deployment.stage_change_retraining,
+    promotion.hook_create_and_fire,
+    promotion.evaluate_and_promote,
     deployment.final_forest_batch_score,
+    deployment.model_column_rescore,
     deployment.feature_store_batch_score,
     deployment.realtime_model_deploy,
     end_to_end.csv_to_scores_end_to_end,
@@ -118,6 +123,7 @@ _IN_WORKFLOW_ORDER = (
     serving.resolve_model_references,
     serving.request_served_versions,
     serving.request_retry_outcomes,
+    serving.request_feature_drift,
     serving.stream_request_volume,
 )
 

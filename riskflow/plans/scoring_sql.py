@@ -9,7 +9,7 @@ _NUMBER = f"CASE feature {' '.join(f"WHEN '{name}' THEN {name}::DOUBLE" for name
 _TEXT = f"CASE feature {' '.join(f"WHEN '{name}' THEN {name}" for name in TEXT_FEATURES)} END"
 
 
-def _scored(rows: str) -> str:
+def with_linear_scores(rows: str) -> str:
     """``terms`` has a row per row, linear model and input; ``scores`` one per row and model."""
     return f"""
     WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ({rows})),
@@ -32,14 +32,14 @@ def _scored(rows: str) -> str:
     """
 
 
-_SCORED_LOANS = _scored("SELECT * FROM loans")
+_SCORED_LOANS = with_linear_scores("SELECT * FROM loans")
 
 SCORE_LINEAR_BATCH = f"""{_SCORED_LOANS}
 SELECT member_id, loan_status, probability, prediction
 FROM numbered LEFT JOIN (SELECT * FROM scores WHERE model_uri = {_FIRST}) USING (row_no)
 """
 
-SCORE_BY_KEY = f"""{_scored(KEYED_LOANS)}
+SCORE_BY_KEY = f"""{with_linear_scores(KEYED_LOANS)}
 SELECT member_id, row_no IS NOT NULL AS found, {FEATURE_LIST}, probability, prediction
 FROM bureau_features LEFT JOIN numbered USING (member_id)
 LEFT JOIN (SELECT * FROM scores WHERE model_uri = {_FIRST}) USING (row_no)

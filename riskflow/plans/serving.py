@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.model_uris import model_name_of, selector_of
+from riskflow.functions.times import utc_month
 from riskflow.models.signature import Signature
 from riskflow.operators import requests
+from riskflow.operators.drift import measure_drift
 from riskflow.operators.registry import PRODUCTION, STAGING, resolve_uris, versions_in_stage_at
 from riskflow.operators.skew import spread
 from riskflow.plans.loans import cleaned_loans
-from riskflow.schemas import FEATURES, KEY, LABEL
+from riskflow.schemas import FEATURES, KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from riskflow.session import materialize
 from riskflow.sources.documents import write_document
-from riskflow.sources.tables import read_table, stream_table
+from riskflow.sources.tables import read_table, stream_table, table_path
 from riskflow.stores.workspace import Workspace
 from riskflow.streaming.monitoring import summed_volume, track_volume
 from riskflow.streaming.scoring import answer_requests
@@ -36,7 +38,7 @@ def loan_request_payloads(
 def signature_align(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn request records into typed rows in signature order, and quarantine those that do not fit."""
     workspace = Workspace(spark, work_dir)
-    signature = Signature.infer(cleaned_loans(spark, data_dir), FEATURES, [LABEL])
+    signature = Signature.infer(spark.read.parquet(table_path(data_dir, "loans")), FEATURES, [LABEL])
     write_document(spark, f"{workspace.new_export('signature')}/signature.json", asdict(signature))
 
     opened = requests.open_payloads(_accepted_attempts(spark, data_dir).select("attempt_id", "payload"))
@@ -86,6 +88,16 @@ def request_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.retry_outcomes(_calls(spark, data_dir))
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, month by month, how far each feature of the records sent for scoring has moved from the loans."""
+    month = F.substring(utc_month(F.col("sent_at")).cast("string"), 1, 7).alias("request_month")
+    opened = requests.open_payloads(_accepted_attempts(spark, data_dir).select(month, "payload"))
+    types = dict.fromkeys(NUMERIC_FEATURES, "double") | dict.fromkeys(TEXT_FEATURES, "string")
+    records = requests.type_records(requests.explode_records(opened).where(F.isnotnull("fields")), types)
+    observed = records.select("request_month", "record.*")
+    return measure_drift(observed, cleaned_loans(spark, data_dir), "request_month", NUMERIC_FEATURES, TEXT_FEATURES)
+
+
 def stream_request_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count arriving calls per model address and hour, by answer, each attempt once."""
     workspace = Workspace(spark, work_dir)

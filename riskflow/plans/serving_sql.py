@@ -1,13 +1,13 @@
 """What the gateway jobs return, stated in SQL (DuckDB dialect)."""
 
 from riskflow.plans.registry_sql import REPLAY, STAGE_INTERVALS
-from riskflow.schemas import FEATURE_TYPES, FEATURES
+from riskflow.schemas import FEATURE_TYPES, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 
 _INTEGER_TYPES = "('BIGINT', 'UBIGINT')"
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 _JSON_TYPES = {"int": _INTEGER_TYPES, "double": _NUMBER_TYPES, "string": "('VARCHAR')"}
 
-_RECORDS = """
+REQUEST_RECORDS = """
 WITH attempts AS MATERIALIZED (
     SELECT * EXCLUDE (payload), if(json_valid(payload), payload, NULL) -> 'dataframe_records' AS elements
     FROM (SELECT DISTINCT * FROM score_requests WHERE http_status = 200)
@@ -34,12 +34,12 @@ _TYPED = ", ".join(
     for name, kind in FEATURE_TYPES.items()
 )
 
-SIGNATURE_ALIGN = f"""{_RECORDS}
+SIGNATURE_ALIGN = f"""{REQUEST_RECORDS}
 SELECT * FROM (SELECT attempt_id, record_no, {_TYPED} FROM records)
 WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FEATURES)}
 """
 
-SIGNATURE_VIOLATIONS = f"""{_RECORDS}
+SIGNATURE_VIOLATIONS = f"""{REQUEST_RECORDS}
 SELECT attempt_id, NULL::INT AS record_no, NULL::VARCHAR AS feature, 'bad_payload' AS violation
 FROM attempts SEMI JOIN linear_models USING (model_uri) WHERE json_type(elements) IS DISTINCT FROM 'ARRAY'
 UNION ALL
@@ -54,7 +54,7 @@ SELECT attempt_id, record_no, feature,
 FROM terms JOIN records USING (attempt_id, record_no) WHERE record IS NOT NULL AND violation IS NOT NULL
 """
 
-STREAM_SCORE_REQUESTS = f"""{_RECORDS},
+STREAM_SCORE_REQUESTS = f"""{REQUEST_RECORDS},
 weighed AS (
     SELECT *, weight * CASE WHEN data_type = 'string' AND kind = 'VARCHAR' THEN list_position(categories, given) - 1
                             WHEN data_type <> 'string' AND kind IN {_NUMBER_TYPES} THEN given::DOUBLE END AS part
@@ -117,3 +117,41 @@ SELECT model_uri, sent_at - to_microseconds(epoch_us(sent_at) % 3600000000) AS h
        count(*) FILTER (http_status = 503) AS n_unavailable, n_attempts - n_accepted - n_unavailable AS n_failed
 FROM (SELECT DISTINCT * FROM score_requests) GROUP BY model_uri, hour_start
 """
+
+_BASELINE_VALUES = " UNION ALL ".join(
+    [f"SELECT '{n}' AS feature, {n}::DOUBLE AS number, NULL::VARCHAR AS word FROM loans" for n in NUMERIC_FEATURES]
+    + [f"SELECT '{n}', NULL, {n} FROM loans" for n in TEXT_FEATURES]
+)
+
+REQUEST_FEATURE_DRIFT = f"""{REQUEST_RECORDS},
+sent AS MATERIALIZED (
+    SELECT strftime(timezone('UTC', sent_at), '%Y-%m') AS request_month, feature,
+           if(feature IN {NUMERIC_FEATURES} AND json_type(record -> feature) IN {_NUMBER_TYPES},
+              try_cast(record ->> feature AS DOUBLE), NULL) AS number,
+           if(feature IN {TEXT_FEATURES} AND json_type(record -> feature) = 'VARCHAR', record ->> feature, NULL) AS word
+    FROM (SELECT sent_at, record, unnest({list(FEATURES)}) AS feature
+          FROM records JOIN attempts USING (attempt_id) WHERE record IS NOT NULL)
+),
+known AS MATERIALIZED (SELECT * FROM ({_BASELINE_VALUES}) WHERE isfinite(number) OR word IS NOT NULL),
+sizes AS (
+    SELECT request_month, feature, count(*) AS n_records,
+           count(*) FILTER (isfinite(number) OR word IS NOT NULL) AS n_values,
+           (SELECT count(*) FROM known WHERE known.feature = sent.feature) AS n_baseline
+    FROM sent GROUP BY request_month, feature
+),
+steps AS (
+    SELECT request_month, feature, number, word, sum(share) AS step FROM (
+        SELECT request_month, feature, number, word, 1 / n_values AS share
+        FROM sent JOIN sizes USING (request_month, feature) WHERE isfinite(number) OR word IS NOT NULL
+        UNION ALL
+        SELECT request_month, feature, number, word, -1 / n_baseline FROM known JOIN sizes USING (feature)
+    ) GROUP BY ALL
+),
+distances AS (
+    SELECT request_month, feature, if(feature IN {TEXT_FEATURES}, sum(abs(step)) / 2, max(abs(gap))) AS distance
+    FROM (SELECT *, sum(step) OVER (PARTITION BY request_month, feature ORDER BY number) AS gap FROM steps)
+    GROUP BY request_month, feature
+)
+SELECT sizes.*, if(n_values > 0 AND n_baseline > 0, distance, NULL) AS distance
+FROM sizes LEFT JOIN distances USING (request_month, feature)
+"""

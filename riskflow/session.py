@@ -54,10 +54,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_through(df: DataFrame) -> DataFrame:
+def write_through(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, as Parquet. Spark then knows the true size and can pick a join without shuffling first."""
     path = fresh_folder(df.sparkSession, "rows")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from riskflow.sources.documents import exists, read_document, write_document
 from riskflow.sources.tables import small_table
 
-MAX_PARTS = 32
-
 _HISTORY_SCHEMA = (
     "version int, mode string, committed_micros bigint, row_count bigint, schema string,"
     " tags map<string, string>"
@@ -142,7 +140,7 @@ class VersionedTable:
         part = self._write_part(self._fold(rows))
         if audit:
             audit(self._read_parts(list(part), schema))
-        return self._publish("overwrite", schema, lambda _: part, step, tags)
+        return self._publish("overwrite", schema, part, step, tags)
 
     def append(
         self,
@@ -156,32 +154,20 @@ class VersionedTable:
         if self.has_applied(step):
             return self.commit()
         schema = rows.schema.toNullable().toDDL()
-        if latest := self.latest():
-            if latest.schema != schema:
-                raise ValueError(f"cannot append ({schema}) to {self.path} ({latest.schema})")
-            if len(latest.parts) >= MAX_PARTS:
-                self._compact(latest)
+        if (latest := self.latest()) and latest.schema != schema:
+            raise ValueError(f"cannot append ({schema}) to {self.path} ({latest.schema})")
         part = self._write_part(self._fold(rows))
         if audit:
             audit(self._read_parts(list(part), schema))
-        return self._publish("append", schema, lambda parts: parts | part, step, tags)
+        return self._publish("append", schema, part, step, tags)
 
     def written_by(self, commit: Commit) -> DataFrame:
         """Only the rows that ``commit`` itself wrote."""
         return self._read_parts(list(commit.parts)[-1:], commit.schema)
 
-    def _compact(self, commit: Commit) -> None:
-        """Rewrite the newest folders as one. An old folder that outweighs all newer ones stays."""
-        names, sizes = list(commit.parts), list(commit.parts.values())
-        start = next((i for i in range(len(sizes) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        merged = self._write_part(self._read_parts(names[start:], commit.schema))
-
-        def replaced(parts: dict[str, int]) -> dict[str, int]:
-            if not parts.keys() >= set(names[start:]):
-                return parts
-            return {name: size for name, size in parts.items() if name not in names[start:]} | merged
-
-        self._publish("compact", commit.schema, replaced, None, commit.tags)
+    def compact(self) -> Commit:
+        """Rewrite the folders of many appends as one, in a new version. Call it while nothing else writes."""
+        return self.overwrite(self.read(), tags=self.commit().tags)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
@@ -199,13 +185,13 @@ class VersionedTable:
         self,
         mode: str,
         schema: str,
-        change_parts: Callable[[dict[str, int]], dict[str, int]],
+        part: dict[str, int],
         step: Step | None,
         tags: Mapping[str, str] | None,
     ) -> Commit:
         with _COMMIT_LOCK:
             previous = self.latest() or Commit(-1, "", 0, 0, schema, {}, {}, {})
-            parts = change_parts(previous.parts)
+            parts = previous.parts | part if mode == "append" else part
             commit = Commit(
                 version=previous.version + 1,
                 mode=mode if previous.version >= 0 else "create",

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.limits import BROADCAST_KEYS
 from riskflow.sources.versioned import VersionedTable
 
 
@@ -18,10 +19,13 @@ def not_yet_in(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> D
     """The ``rows`` whose non-null keys the table does not hold.
 
     Only the key columns are read, and only within the range that the first key has in ``rows``. Ids
-    that rise with arrival therefore let Parquet statistics skip almost all of the table.
+    that rise with arrival therefore let Parquet statistics skip almost all of the table. Unless the
+    rows are very many, their keys then filter it in the scan, so that history is not shuffled.
     """
     if not table.exists():
         return rows
-    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    low, high, n_rows = rows.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
     seen = table.read().where(F.col(keys[0]).between(low, high)).select(*keys)
+    if n_rows <= BROADCAST_KEYS.of(rows.sparkSession):
+        seen = seen.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
     return rows.join(seen, list(keys), "left_anti").select(*rows.columns)

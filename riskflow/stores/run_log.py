@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -42,6 +42,8 @@ class Run:
     metrics: dict[str, float | None] = field(default_factory=dict)
     artifacts: list[str] = field(default_factory=list)
     registered_model_name: str | None = None
+    registered_source: str | None = None
+    registered_version: str | None = None
 
     def log_params(self, **params: Any) -> None:
         """Record settings, as text."""
@@ -52,13 +54,24 @@ class Run:
         self.metrics |= {name: None if value is None else float(value) for name, value in metrics.items()}
 
     def log_model(
-        self, model: PackagedModel, input_example: Sequence[dict[str, Any]] = (), path: str = "model"
+        self,
+        model: PackagedModel,
+        input_example: Sequence[dict[str, Any]] = (),
+        path: str = "model",
+        registered_model_name: str | None = None,
     ) -> str:
-        """Save a model, record its settings as parameters, and return the address that loads it."""
+        """Save a model, record its settings as parameters, and return the address that loads it.
+
+        With a ``registered_model_name`` it becomes that model's next version once the run has finished, and
+        ``registered_version`` then tells which. A run that fails registers nothing.
+        """
         parts = model.save(self.spark, f"{self.artifact_uri}/{path}", input_example)
         self.artifacts += [f"{path}/{name}" for name in parts]
         self.log_params(**model.config)
-        return f"{RUNS_SCHEME}{self.run_id}/{path}"
+        uri = f"{RUNS_SCHEME}{self.run_id}/{path}"
+        if registered_model_name:
+            self.registered_model_name, self.registered_source = registered_model_name, uri
+        return uri
 
     def log_table(self, rows: DataFrame, path: str, order: Sequence[str]) -> str:
         """Save rows as sorted CSV and return where they lie."""
@@ -86,12 +99,16 @@ class Run:
 
 
 class RunLog:
-    """The runs under ``root``. Several threads may log at once."""
+    """The runs under ``root``. Several threads may log at once.
+
+    ``register`` turns a model's name and address into a version. Without it, runs wait in the log to be registered.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, register: Callable[[str, str], str] | None = None) -> None:
         self.spark = spark
         self.root = root
         self.table = VersionedTable(spark, f"{root}/log")
+        self._register = register
 
     @staticmethod
     def new_experiment_id(name: str) -> str:
@@ -110,6 +127,8 @@ class RunLog:
             self.table.append(run.closed(KILLED if isinstance(error, KeyboardInterrupt) else FAILED))
             raise
         self.table.append(run.closed(FINISHED))
+        if run.registered_source and self._register:
+            run.registered_version = self._register(run.registered_model_name, run.registered_source)
 
     def append(self, runs: DataFrame, step: Step | None = None) -> None:
         """Add runs in bulk; one whose ``run_id`` is already logged adds nothing."""

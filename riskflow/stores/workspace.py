@@ -23,8 +23,8 @@ class Workspace:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "workspace")
         self.features = FeatureStore(spark, f"{self.root}/features")
-        self.runs = RunLog(spark, f"{self.root}/runs")
         self.registry = ModelRegistry(spark, f"{self.root}/registry")
+        self.runs = RunLog(spark, f"{self.root}/runs", self.registry.register)
 
     def table(self, name: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> VersionedTable:
         """The versioned table of this name, which need not exist yet."""

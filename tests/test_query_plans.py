@@ -2,11 +2,18 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
+from riskflow.operators.splits import TRAIN_TEST, split_at_random
 from riskflow.plans import JOBS
+from riskflow.plans.loans import cleaned_loans
 from riskflow.session import SHARED_FOLDER_SETTING, shared_folder
+from riskflow.sources.csv_files import read_lines
+from riskflow.sources.tables import read_table
+from riskflow.sources.versioned import VersionedTable
+from riskflow.stores.ledger import not_yet_in
 from tests.support import plan_of
 
 
@@ -51,6 +58,34 @@ def test_no_rows_are_paired_or_gathered_in_one_task(spark, small_dir, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(JOBS[name](spark, small_dir)))
 
 
+def test_a_random_split_is_a_projection_of_the_scan(spark, small_dir):
+    split = split_at_random(cleaned_loans(spark, small_dir), TRAIN_TEST, seed=42)
+    assert set(operators_in(plan_of(split))) == {"Scan", "ColumnarToRow", "Project"}
+    assert "loans.parquet" in plan_of(split)
+
+
+def test_all_saved_forests_share_one_scan_of_the_loans(spark, small_dir):
+    assert operators_in(plan_of(JOBS["score_forest_batch"](spark, small_dir))).count("Scan") == 1
+
+
+def test_csv_files_are_scanned_once(spark, tmp_path):
+    (tmp_path / "rates.csv").write_text("rate\n1\n")
+    assert operators_in(plan_of(read_lines(spark, str(tmp_path), ["rate"]))).count("Scan") == 1
+
+
+def test_no_monthly_version_scans_the_feed_again(spark, small_dir):
+    with mock.patch.object(VersionedTable, "overwrite", autospec=True, side_effect=VersionedTable.overwrite) as write:
+        JOBS["versioned_history"](spark, small_dir)
+    plans = [plan_of(call.args[1]) for call in write.call_args_list]
+    assert len(plans) > 1 and all("PartitionFilters" in plan and "loan_updates" not in plan for plan in plans)
+
+
+def test_history_is_filtered_by_a_batchs_keys_before_it_is_shuffled(spark, small_dir, workspace, as_if_huge):
+    runs, log = read_table(spark, small_dir, "experiment_runs"), workspace.table("log")
+    log.create(runs)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(not_yet_in(log, runs.where("status = 'FAILED'"), ["run_id"]))
+
+
 def test_even_few_training_rows_keep_every_core_busy(spark, trainer):
     assert trainer.rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 

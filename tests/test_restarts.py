@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskflow.plans import JOBS, deployment, end_to_end, versioning
+from riskflow.plans import JOBS, deployment, end_to_end, promotion, versioning
 from riskflow.plans.evaluation_sql import STREAM_RUNNING_METRICS
 from riskflow.plans.feature_tables_sql import STREAM_FEATURE_UPSERT
 from riskflow.plans.ingestion_sql import STREAM_CSV_INGEST
+from riskflow.plans.promotion_sql import EVALUATE_AND_PROMOTE
 from riskflow.plans.registry_sql import STREAM_STAGE_TRIGGERS, STREAM_VERSION_STAGE
 from riskflow.plans.serving_sql import STREAM_REQUEST_VOLUME, STREAM_SCORE_REQUESTS
 from riskflow.plans.tracking_sql import RUN_LOG_APPEND
@@ -100,3 +101,34 @@ def test_a_resumed_deployment_keeps_its_model_and_scores_each_record_once(spark,
     model = workspace.load_model(f"models:/{deployment.REALTIME_MODEL}/latest")
     assert_same_rows(streamed.collect(), model.score(streamed.drop("probability", "prediction")).collect())
     assert workspace.registry.last_event_id() == 1
+
+
+def test_a_created_hook_retrains_once_however_often_the_job_is_stopped(spark, small_dir, workspace):
+    rows, n_starts = None, 0
+    while rows is None and n_starts < 12:
+        n_starts += 1
+        with stopping_at_commit(3, committed=True), suppress(Stopped, StreamingQueryException):
+            rows = sorted(promotion.hook_create_and_fire(spark, small_dir, workspace.root).collect())
+
+    assert n_starts > 4
+    assert [row[:4] for row in rows] == [
+        (1, "1", "None", 0),
+        (2, "1", "Staging", 0),
+        (3, "1", "Staging", 0),
+        (4, "1", "Production", 1),
+        (4, "2", "None", 1),
+        (5, "1", "Production", 1),
+        (5, "2", "None", 1),
+    ]
+    assert {(row.run_id,) for row in rows} == set(rows_of(workspace.runs.read().select("run_id")))
+    assert all(row.acc_score == row.n_correct / row.n_test for row in rows)
+    assert rows_of(workspace.registry.hooks().select("status", "job_spec.token")) == [("Active", None)]
+
+
+def test_a_resumed_contest_promotes_once(spark, medium_dir, workspace):
+    with stopping_at_commit(2, committed=True), pytest.raises(Stopped):
+        promotion.evaluate_and_promote(spark, medium_dir, workspace.root)
+    promoted = workspace.registry.last_event_id()
+    result = promotion.evaluate_and_promote(spark, medium_dir, workspace.root)
+    assert_matches_sql(result, medium_dir, EVALUATE_AND_PROMOTE)
+    assert workspace.registry.last_event_id() == promoted

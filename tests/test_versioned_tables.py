@@ -5,7 +5,6 @@ from functools import partial
 import pytest
 
 from riskflow.operators.ordered import newest_per_key
-from riskflow.sources import versioned
 from riskflow.sources.tables import small_table
 from riskflow.sources.versioned import Step, VersionNotFoundError
 from tests.support import Stopped, rows_of, stopping_at_commit
@@ -72,12 +71,16 @@ def test_an_append_needs_the_schema_of_the_table(table, grades):
         table.append(grades((2, "B")).drop("grade"))
 
 
-def test_compaction_changes_neither_the_rows_nor_earlier_versions(workspace, grades, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
+def test_every_append_is_exactly_one_version(workspace, grades):
+    table = workspace.table("grades")
+    assert [table.append(grades((number, "A"))).version for number in range(35)] == list(range(35))
+
+
+def test_compaction_changes_neither_the_rows_nor_earlier_versions(workspace, grades):
     table = workspace.table("best_grades", partial(newest_per_key, keys=["member_id"], recency=["grade"]))
     for number, grade in enumerate("CAFBEDA"):
         table.append(grades((number % 2, grade)), step=Step("feed", number))
-    assert len(table.commit().parts) <= 3
+    assert len(table.compact().parts) == 1
     assert rows_of(table.read()) == [(0, "F"), (1, "D")]
     assert rows_of(table.read(version=1)) == [(0, "C"), (1, "A")]
     assert table.has_applied(Step("feed", 6))
