@@ -8,7 +8,7 @@ one entry from each table, and the entries say what it is made of.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,9 +17,8 @@ from riskflow.llm.examples import sigmoid
 
 Term = tuple[int, ...]
 
-_TREE_DEPTH = 2
 _LEAF_RIDGE = 1.0
-_PAIR_COARSENESS = 4
+_PAIR_COARSENESS = 2
 
 
 @dataclass(frozen=True)
@@ -103,19 +102,29 @@ def _gain(slopes: np.ndarray, curvatures: np.ndarray) -> float:
     return float((_tree(slopes, curvatures) * slopes).sum())
 
 
-def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int = _TREE_DEPTH) -> np.ndarray:
-    """A greedy regression tree over a grid of bins, as the Newton step of each cell's leaf."""
-    slope, curvature = slopes.sum(), curvatures.sum()
-    best_gain, best_split = slope**2 / (curvature + _LEAF_RIDGE), None
-    for axis in range(slopes.ndim if depth else 0):
-        across = tuple(other for other in range(slopes.ndim) if other != axis)
-        left, left_curvature = (np.cumsum(values.sum(axis=across))[:-1] for values in (slopes, curvatures))
-        right, right_curvature = slope - left, curvature - left_curvature
-        gains = left**2 / (left_curvature + _LEAF_RIDGE) + right**2 / (right_curvature + _LEAF_RIDGE)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_split = gains.max(), (axis, gains.argmax() + 1)
-    if best_split is None:
-        return np.full(slopes.shape, slope / (curvature + _LEAF_RIDGE))
-    axis, cut = best_split
-    sides = zip(np.split(slopes, [cut], axis), np.split(curvatures, [cut], axis))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
+def _tree(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """A regression tree of at most four leaves over a grid of bins, as the Newton step of each cell's leaf.
+
+    A single feature is halved twice. A pair is cut along both features at once, since an interaction may not
+    show in either cut alone.
+    """
+    steps = np.empty(slopes.shape)
+    for part in _best_parts(slopes, curvatures):
+        for leaf in _best_parts(slopes[part], curvatures[part]) if slopes.ndim == 1 else [()]:
+            steps[part][leaf] = slopes[part][leaf].sum() / (curvatures[part][leaf].sum() + _LEAF_RIDGE)
+    return steps
+
+
+def _best_parts(slopes: np.ndarray, curvatures: np.ndarray) -> Iterator[tuple[slice, ...]]:
+    """The parts into which the most useful choice of one cut along each axis divides the grid."""
+
+    def part_sums(values: np.ndarray) -> list[np.ndarray]:
+        sums = [values]
+        for axis in range(values.ndim):
+            running = [part.cumsum(axis) for part in sums]
+            sums = running + [part.take([-1], axis) - part for part in running]
+        return sums
+
+    gains = sum(s**2 / (c + _LEAF_RIDGE) for s, c in zip(part_sums(slopes), part_sums(curvatures)))
+    last_cells = np.unravel_index(gains.argmax(), slopes.shape)
+    return itertools.product(*((slice(last + 1), slice(last + 1, None)) for last in last_cells))
