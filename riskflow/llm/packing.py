@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences without cutting any that fit.
 
 Pieces are dealt into partitions of bounded size, each packed by best-fit decreasing. Dual-feasible functions
-give a lower bound on a partition's sequences; a partition that meets it is certified optimal. Partitions with
-a gap exchange the pieces of their unfilled sequences and pack them again. Only lengths are shuffled for this.
+give a lower bound on a partition's sequences; a partition that meets it is certified optimal. While the bounds
+show a gap, partitions exchange pieces and pack them again. Only lengths are shuffled for this.
 """
 
 from __future__ import annotations
@@ -78,11 +78,10 @@ def pack_pieces(
         placed, settled = store(_repack(alone, F.col("number") % n_partitions, capacity)), []
         for exchange in range(max_exchanges):
             offered = placed.where("offered")
-            n_offered, n_offering = offered.agg(F.count("*"), F.count_distinct("partition")).first()
-            if n_offering < 2:
+            if not _may_shrink(offered, capacity):
                 break
             settled.append(placed.where("NOT offered"))
-            partition = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), math.ceil(n_offered / partition_size))
+            partition = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), math.ceil(offered.count() / partition_size))
             placed = store(_repack(offered, partition, capacity))
         return keep(unboxed(reduce(DataFrame.union, settled, placed), "sequence_id", "offset", "gap"))
 
@@ -116,14 +115,13 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(bins, np.int64)
 
 
-def fewest_bins_bound(sizes: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing of ``sizes`` can beat.
+def fewest_bins_bound(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing of ``counts`` pieces of each of the ``sizes`` can beat.
 
     A dual-feasible function f keeps every bin feasible, so the sum of f(size) / f(capacity) is a bound. These are
     the families of Martello and Toth, of Fekete and Schepers, and of Carlier, Clautiaux and Moukrim.
     """
-    distinct, counts = np.unique(sizes, return_counts=True)
-    x = np.append(distinct, capacity)
+    x = np.append(sizes, capacity)
     thresholds = np.unique(np.minimum(x, capacity - x + 1).clip(1, max(capacity // 2, 1)))
     t = thresholds[:: math.ceil(len(thresholds) / _THRESHOLDS_TRIED), None]
     k = np.arange(1, 21)[:, None]
@@ -139,11 +137,19 @@ def fewest_bins_bound(sizes: np.ndarray, capacity: int) -> int:
     return max(min(len(sizes), 1), *(int((-(-(f[:, :-1] @ counts) // f[:, -1])).max()) for f in families))
 
 
+def _may_shrink(offered: DataFrame, capacity: int) -> bool:
+    """Whether the offered sequences come from several partitions and, taken together, exceed their bound."""
+    leads = F.count_if(F.col("number") == F.col("sequence_id"))
+    by_size = offered.groupBy("size").agg(F.count("*"), leads, F.min("partition"), F.max("partition")).toArrow()
+    sizes, counts, n_led, lowest, highest = (column.to_numpy() for column in by_size.columns)
+    return len(sizes) > 0 and lowest.min() < highest.max() and n_led.sum() > fewest_bins_bound(sizes, counts, capacity)
+
+
 def _repack(rows: DataFrame, partition: Column, capacity: int) -> DataFrame:
     """Pack each partition anew, unless the whole sequences that it received are fewer.
 
-    A sequence takes the number of its longest piece. A partition with a gap offers all its unfilled sequences
-    for exchange; a certified one offers only its emptiest, which the remainders of others may yet fill.
+    A sequence takes the number of its longest piece. Unfilled sequences are offered for exchange, since pieces
+    from elsewhere may fill them. A partition with a gap also gives up the full ones that used up small pieces.
     """
 
     def pack(table: pa.Table) -> pa.Table:
@@ -159,12 +165,12 @@ def _repack(rows: DataFrame, partition: Column, capacity: int) -> DataFrame:
         by_bin = np.argsort(bins, kind="stable")
         offsets = np.empty_like(sizes)
         offsets[by_bin] = np.cumsum(sizes[by_bin]) - sizes[by_bin] - (np.cumsum(fill) - fill)[bins[by_bin]]
-        gap = len(fill) - fewest_bins_bound(sizes, capacity)
+        gap = len(fill) - fewest_bins_bound(*np.unique(sizes, return_counts=True), capacity)
         placement = {
             "sequence_id": table["number"].to_numpy()[longest][bins],
             "offset": offsets,
             "gap": np.full(len(sizes), gap),
-            "offered": (fill[bins] < capacity) & ((gap > 0) | (bins == fill.argmin())),
+            "offered": ((fill < capacity) | (np.bincount(bins) > 2) & (gap > 0))[bins],
         }
         return pa.table(dict(zip(table.column_names, table.columns)) | placement)
 
