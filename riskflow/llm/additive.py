@@ -127,4 +127,5 @@ def _best_parts(slopes: np.ndarray, curvatures: np.ndarray) -> Iterator[tuple[sl
 
     gains = sum(s**2 / (c + _LEAF_RIDGE) for s, c in zip(part_sums(slopes), part_sums(curvatures)))
     last_cells = np.unravel_index(gains.argmax(), slopes.shape)
-    return itertools.product(*((slice(last + 1), slice(last + 1, None)) for last in last_cells))
+    parts = itertools.product(*((slice(last + 1), slice(last + 1, None)) for last in last_cells))
+    return (part for part in parts if slopes[part].size)
