@@ -22,7 +22,8 @@ def colliding_bands(items: DataFrame, id_column: str, store: Store) -> DataFrame
     """The stored ``items`` that share one of their distinct ``bands`` with another, each with just those bands."""
     filed = items.select(id_column, F.explode("bands").alias("band"))
     shared = store(filed.groupBy("band").count().where("count > 1").select("band"))
-    return filed.join(shared, "band", "left_semi").groupBy(id_column).agg(F.collect_list("band").alias("bands"))
+    colliding = lookup_join(filed, shared, ["band"], "left_semi")
+    return colliding.groupBy(id_column).agg(F.collect_list("band").alias("bands"))
 
 
 def similar_components(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
@@ -31,25 +32,28 @@ def similar_components(sets: DataFrame, threshold: float, store: Store) -> DataF
     Sets that share a band and reach ``threshold`` end up in one component, and every link used reaches it. Two
     empty sets count as equal.
     """
-    n_bands, n_shingles = (total or 0 for total in sets.agg(F.sum(F.size("bands")), F.sum(F.size("shingles"))).first())
-    with scratch_tables(sets.sparkSession) as hold:
+    n_shingles = sets.agg(F.zeroifnull(F.sum(F.size("shingles")))).first()[0]
+    with scratch_tables(sets.sparkSession) as scratch:
+
+        def hold(df: DataFrame) -> DataFrame:
+            return scratch(sized_for(df, n_shingles))
+
         # The set that shares most bands is the likeliest original, and of those the smallest adds least of its own.
         standing = F.struct(F.size("bands").alias("shared"), (-F.size("shingles")).alias("brevity"), "node")
         members = hold(sets.select("node", standing.alias("standing"), F.explode("bands").alias("band")))
         hubs = members.groupBy("band").agg(F.max("standing")["node"].alias("other"))
-        spokes = members.select("node", "band").join(hubs, "band").where("node <> other")
-        links = hold(sized_for(_verified(spokes, sets, threshold), n_shingles))
+        spokes = lookup_join(members.select("node", "band"), hubs, ["band"], "inner").where("node <> other")
+        links = _verified(spokes, sets, threshold, hold)
         components = connected_components(links, store)
 
-        labelled = hold(sized_for(_labelled(members.select("node", "band"), components), n_bands))
+        labelled = hold(_labelled(members.select("node", "band"), components))
         buckets = labelled.groupBy("band").agg(F.expr("count(*) > 2 AND min(component) <> max(component) AS split"))
-        unsettled = labelled.join(buckets.where("split"), "band", "left_semi").select("node", "component").distinct()
-        unsettled = hold(sized_for(sets.select("node", "shingles").join(unsettled, "node"), n_shingles))
+        unsettled = lookup_join(labelled, buckets.where("split"), ["band"], "left_semi").drop("band").distinct()
+        unsettled = hold(sets.select("node", "shingles").join(unsettled, "node"))
         if unsettled.isEmpty():
             return components
-        prefixes = hold(sized_for(_prefixes(unsettled, threshold), n_shingles))
-        candidates = _pairs_across_components(prefixes, threshold, lambda df: hold(sized_for(df, n_shingles)))
-        bridges = hold(sized_for(_verified(candidates, unsettled, threshold), n_shingles))
+        candidates = _pairs_across_components(hold(_prefixes(unsettled, threshold)), threshold, hold)
+        bridges = _verified(candidates, unsettled, threshold, hold)
         return components if bridges.isEmpty() else connected_components(links.union(bridges), store)
 
 
@@ -57,15 +61,15 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     """The distinct ``pairs`` whose sets reach ``threshold``."""
-    own = sets.select("node", "shingles")
-    both = pairs.select("node", "other").distinct().join(own, "node").join(own.toDF("other", "others"), "other")
+    pairs, own = store(pairs.select("node", "other").distinct()), sets.select("node", "shingles")
+    both = lookup_join(pairs.join(own, "node"), own.toDF("other", "others"), ["other"], "inner", keys=pairs)
     sized = both.selectExpr(
         "node", "other", "size(array_intersect(shingles, others)) AS common", "size(shingles) + size(others) AS total"
     )
     jaccard = F.coalesce(F.try_divide("common", F.col("total") - F.col("common")), F.lit(1.0))
-    return sized.where(jaccard >= threshold).select("node", "other")
+    return store(sized.where(jaccard >= threshold).select("node", "other"))
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
@@ -77,7 +81,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = held.join(shared, "shingle").withColumn("reach", F.row_number().over(commonest_first))
+    ranked = lookup_join(held, shared, ["shingle"], "inner").withColumn("reach", F.row_number().over(commonest_first))
     return ranked.where(F.col("reach") >= threshold * F.col("size") - _SLACK).drop("count")
 
 

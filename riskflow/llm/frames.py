@@ -68,10 +68,11 @@ def unboxed(df: DataFrame, *results: str) -> DataFrame:
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     # Nothing reads the shuffles behind a stored table again, so they need not wait for garbage collection.
     settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
+    was_off = settings.get(_FREE_SHUFFLE_FILES) == "false"
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
         df.write.parquet(path)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        if was_off:
+            settings.set(_FREE_SHUFFLE_FILES, "false")
     return df.sparkSession.read.schema(df.schema).parquet(path)
