@@ -5,26 +5,26 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from riskflow.plans import JOBS
 from riskflow.plans.end_to_end import score_csv_files
 from riskflow.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """List the jobs, or run one and store or preview its result."""
-    parser = _parser()
+    parser = _parser(jobs)
     asked = parser.parse_args(arguments)
     if asked.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
 
     if asked.command == "score-csv":
         job, options = score_csv_files, {"input_dir": asked.input_dir, "output_dir": asked.work_dir}
     else:
-        job, options = JOBS[asked.job], {"data_dir": asked.data_dir, **dict(asked.option)}
+        job, options = jobs[asked.job], {"data_dir": asked.data_dir, **dict(asked.option)}
         if asked.work_dir:
             options["work_dir"] = asked.work_dir
     parameters = inspect.signature(job).parameters
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     repeatable = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs and what they do")
 
     run = commands.add_parser("run", parents=[common], help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("--work-dir", help="where the job keeps its tables, runs and models; reuse it to resume")
     run.add_argument("--option", help="an argument of the job, such as model_uri", **repeatable)

@@ -31,7 +31,7 @@ def possible_run_ids(uri: Column) -> Column:
     """Every id that a ``runs:/RUN_ID/PATH`` address can stand for, since an id may hold slashes itself."""
     rest = F.when(uri.startswith(RUNS_SCHEME), F.substr(uri, F.lit(len(RUNS_SCHEME) + 1)))
     once_per_slash = F.array_repeat(rest, F.regexp_count(rest, F.lit("/")))
-    return F.transform(once_per_slash, lambda text, index: F.call_function("substring_index", text, F.lit("/"), index + 1))
+    return F.transform(once_per_slash, lambda text, n: F.call_function("substring_index", text, F.lit("/"), n + 1))
 
 
 def model_name_of(uri: Column) -> Column:

@@ -87,7 +87,8 @@ class ForestGrower:
     def grow(self, settings: ForestSettings) -> Forest:
         """Grow one forest. The result is stored in the shared folder."""
         n_drawn = min(self.n_rows, settings.max_samples or self.n_rows)
-        n_leaves = min((1 << TRUNK_LEVELS) + 2 * n_drawn // BRANCH_ROWS.of(self.spark), 1 << min(settings.max_depth, 62))
+        n_leaves = (1 << TRUNK_LEVELS) + 2 * n_drawn // BRANCH_ROWS.of(self.spark)
+        n_leaves = min(n_leaves, 1 << min(settings.max_depth, n_leaves.bit_length()))
         pieces = []
         for batch in itertools.batched(range(settings.n_estimators), math.ceil(_TRUNK_LEAVES_PER_BATCH / n_leaves)):
             tree_ids, roots = np.array(batch), np.arange(len(batch))

@@ -189,7 +189,8 @@ def score_saved_forests(df: DataFrame, trees: DataFrame, features: Sequence[str]
     names = constant_array([uri for uri, _ in forests], "string")
     sizes = constant_array([len(tree_ids) for _, tree_ids in forests], "int")
     votes = F.slice(_as_forest(trees, features)._votes_of(features, ballots), 1, len(forests))
-    voted = df.withColumn("_complete", is_complete(df, features)).select("*", F.posexplode(votes).alias("_at", "_votes"))
+    checked = df.withColumn("_complete", is_complete(df, features))
+    voted = checked.select("*", F.posexplode(votes).alias("_at", "_votes"))
     scored = _with_verdict(voted, F.col("_complete"), sizes[F.col("_at")])
     return scored.withColumn("model_uri", names[F.col("_at")]).drop("_complete", "_at")
 

@@ -78,7 +78,9 @@ class Nodes:
     left: np.ndarray
 
     @classmethod
-    def leaves(cls, piece: np.ndarray, path: np.ndarray, depth: np.ndarray, counts: np.ndarray, first: int = 0) -> Nodes:
+    def leaves(
+        cls, piece: np.ndarray, path: np.ndarray, depth: np.ndarray, counts: np.ndarray, first: int = 0
+    ) -> Nodes:
         """Nodes that are not split yet, numbered from ``first``."""
         size = len(piece)
         return cls(piece, path, depth, counts, np.full(size, LEAF), np.full(size, 1 << 16), first + np.arange(size))

@@ -68,7 +68,9 @@ class Tree(NamedTuple):
         )
 
     @classmethod
-    def from_pieces(cls, stems: np.ndarray, pieces: pa.ListArray, features: Sequence[str], words: Sequence[str]) -> Tree:
+    def from_pieces(
+        cls, stems: np.ndarray, pieces: pa.ListArray, features: Sequence[str], words: Sequence[str]
+    ) -> Tree:
         """Graft branches onto the trunk that precedes them. A trunk leaf without its branch is worth 0.
 
         Trees made of disjoint sets of branches therefore add up to the whole tree.

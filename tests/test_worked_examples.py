@@ -75,7 +75,7 @@ def test_a_tied_contest_goes_to_the_higher_version_on_the_rows_that_all_can_scor
 
 
 def test_a_late_update_belongs_to_the_month_in_which_it_was_made(run):
-    changes = [(1, 7, day(20), 1.0), (2, 7, day(3, month=3), 2.0), (3, 7, day(25), 3.0), (4, None, day(1, month=2), 4.0)]
+    changes = [(1, 7, day(20), 1.0), (2, 7, day(3, 3), 2.0), (3, 7, day(25), 3.0), (4, None, day(1, 2), 4.0)]
     updates = [dict(zip(("update_id", "member_id", "updated_at", "dti"), change)) for change in changes]
     assert run("versioned_time_travel", "table_version", "dti", loan_updates=updates) == [(0, 3.0), (1, 2.0)]
 
