@@ -129,7 +129,7 @@ class BytePairCodec:
         return F.arrow_udf(encode, "array<int>")(utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that each array of ids stands for. Nulls stand for none; an id beyond the vocabulary is an error."""
+        """The bytes that each array of ids stands for. Nulls stand for none; an unknown id is an error."""
 
         def decode(lists: pa.Array) -> pa.Array:
             return self.decode_batch(lists)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskflow.llm.bpe import BytePairCodec
 from riskflow.llm.embeddings import embedding_classes
 from riskflow.llm.frames import read_corpus_table
+from riskflow.llm.minhash import MinHasher, minhash_classes
 from riskflow.llm.packing import cut_into_pieces, pack_pieces
 from riskflow.llm.quality import QualityModel
 from riskflow.llm.sharding import assign_shards
@@ -102,6 +103,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return TOXICITY.scores(spark, data_dir)
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id that it reaches through texts with a Jaccard similarity of 0.8 or more."""
+    return minhash_classes(read_corpus_table(spark, data_dir, "documents"), MinHasher()).drop("digest")
+
+
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings at a cosine of 0.9 or more, and keep the one with the smallest id in each component."""
     return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
@@ -110,7 +116,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the paragraphs and passages of 50 words or more that an earlier one holds."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.selectExpr("*", "aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS removed_chars")
+    return cleaned.withColumn("removed_chars", F.expr("aggregate(removed, 0L, (n, cut) -> n + cut.end - cut.start)"))
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +143,20 @@ def feistel_shards(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     )
 
 
+_IN_WORKFLOW_ORDER = (
+    url_verdicts,
+    toxicity_scores,
+    quality_scores,
+    minhash_near_dedup,
+    simhash_near_dedup,
+    embedding_near_dedup,
+    substring_dedup,
+    bpe_round_trip,
+    best_fit_packing,
+    feistel_shards,
+)
+JOBS = {job.__name__: job for job in _IN_WORKFLOW_ORDER}
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

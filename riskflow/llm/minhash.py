@@ -107,11 +107,10 @@ def minhash_classes(docs: DataFrame, hasher: MinHasher) -> DataFrame:
         # Only texts that collide are shingled again, and of equal texts only the first.
         identity = F.struct("node", "doc_id").alias("identity")
         colliding = store(colliding_bands(distinct.select(identity, "bands"), "identity", store))
-        fetched = texts.select(identity, "text").join(
-            broadcast_if_few(colliding.select("identity")), "identity", "left_semi"
-        )
-        sets = fetched.dropDuplicates(["identity"]).join(colliding, "identity")
-        sets = store(sets.select("identity.node", "bands", for_each_text(shingles, "text", "array<long>").alias("shingles")))
+        wanted = broadcast_if_few(colliding.select("identity"))
+        fetched = texts.select(identity, "text").join(wanted, "identity", "left_semi").dropDuplicates(["identity"])
+        shingled = for_each_text(shingles, "text", "array<long>").alias("shingles")
+        sets = store(fetched.join(colliding, "identity").select("identity.node", "bands", shingled))
         components = similar_components(sets, hasher.threshold, store)
         classes = with_component_ids(rows.select("doc_id", "node"), components, "doc_id", store)
         return keep(classes.selectExpr("doc_id", "node AS digest", "component_id"))

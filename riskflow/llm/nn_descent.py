@@ -79,8 +79,10 @@ class NeighbourGraph:
             offered = offered.union(self.edges.select("node", "other", "cosine", F.lit(False)))
         pairs = offered.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
         own = Window.partitionBy("node")
-        ranked = pairs.withColumn("linked", F.col("cosine") >= settings.threshold).withColumns(
-            {"rank": F.row_number().over(own.orderBy(F.desc("cosine"), "other")), "links": F.count_if("linked").over(own)}
+        ranked = (
+            pairs.withColumn("linked", F.col("cosine") >= settings.threshold)
+            .withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "other")))
+            .withColumn("links", F.count_if("linked").over(own))
         )
         size = constant_array(settings.list_sizes().tolist(), "int")[F.least("links", F.lit(settings.max_k))]
         kept = ranked.withColumn("size", size).where("linked OR rank <= size")
@@ -107,7 +109,7 @@ class NeighbourGraph:
             for batch in batches:
                 for tree, keys in enumerate(sort_keys(batch)):
                     slices = np.searchsorted(borders[tree], keys) * n_trees + tree
-                    yield pa.record_batch({"node": batch["node"], "vector": batch["vector"], "key": keys, "slice": slices})
+                    yield batch.drop_columns("draw").append_column("key", keys).append_column("slice", slices)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for leaf in _leaves(batches, settings.leaf_size):

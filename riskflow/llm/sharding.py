@@ -44,11 +44,12 @@ def permute(number: Column, count: int, seed: int, *, inverse: bool = False) ->
     def encipher(value: Column) -> Column:
         return F.aggregate(F.reverse(steps), value, backward) if inverse else F.aggregate(steps, value, forward)
 
+    lost = F.raise_error("the walk did not return; try another seed")
     return F.aggregate(
         F.array_repeat(F.lit(0), min(side * side - count, _LONGEST_WALK)),
         encipher(number.cast("long")),
         lambda value, _: F.when(value >= count, encipher(value)).otherwise(value),
-        lambda value: F.when(value >= count, F.raise_error("the walk did not return; try another seed")).otherwise(value),
+        lambda value: F.when(value >= count, lost).otherwise(value),
     )
 
 

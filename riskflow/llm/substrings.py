@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, hasher: MinHasher |
     with scratch_tables(docs.sparkSession) as store:
         copies, suspects = _screen(rows, reader, store)
         paragraphs = store(_repeated_paragraphs(suspects, reader.hasher.threshold, store))
-        cuts = keep(_by_document(copies.union(paragraphs).union(_repeated_windows(suspects, paragraphs, min_words, store))))
+        windows = _repeated_windows(suspects, paragraphs, min_words, store)
+        cuts = keep(_by_document(copies.union(paragraphs).union(windows)))
 
     untouched = F.col("cuts").isNull()
     edit = for_each_text(_cut, F.when(~untouched, F.col("text")), f"text binary, removed {_SPANS}", "cuts")

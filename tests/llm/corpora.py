@@ -38,7 +38,8 @@ def odd_docs():
     """Null, empty, blank, tiny, exotic and very long texts; a repeated row, a repeated id and null ids."""
     prose = Prose(7)
     repeated = prose.text(60)
-    texts = [None, "", " \n\t ", "one", "Two WORDS", "two words", "É\u00a0é \U0001f600\0 \x1c x\x0by", prose.text(30_000)]
+    texts = [None, "", " \n\t ", "one", "Two WORDS", "two words", "É\u00a0é \U0001f600\0 \x1c x\x0by"]
+    texts.append(prose.text(30_000))
     others = [(908, repeated), (908, repeated), (909, prose.text(70)), (909, prose.text(70))]
     return [*enumerate(texts, start=900), *others, (None, repeated), (None, prose.text(55)), (-(2**63), "lowest id")]
 

@@ -82,7 +82,8 @@ def test_the_job_digests_the_ids_and_bytes_of_every_document(spark, medium_dir,
 
     def expected(text):
         ids = encode(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     found = jobs.bpe_round_trip(spark, corpus(documents=docs)).collect()
     assert_same_rows(found, [(doc_id, *expected(text or "")) for doc_id, text in docs])

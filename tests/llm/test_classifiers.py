@@ -70,8 +70,10 @@ def test_held_out_documents_are_scored_accurately_and_with_calibration(spark, da
 def test_held_out_labels_change_no_score_and_odd_rows_get_one(spark, small_dir, corpus, label):
     job, n_folds, fold, _ = JOBS[label]
     docs = stored_rows(small_dir, "documents", "doc_id", "text") + odd_docs()
-    labels = stored_rows(small_dir, "labels", "doc_id", "quality", "toxic") + [(None, 1, 1), (900, 0, 0), (908, None, 1)]
-    flipped = [(n, 1 - q, 1 - t) if n in range(200) and zlib.crc32(b"%d" % n) % n_folds == fold else (n, q, t) for n, q, t in labels]
+    labels = stored_rows(small_dir, "labels", "doc_id", "quality", "toxic")
+    held_out = {doc_id for doc_id, *_ in labels if zlib.crc32(b"%d" % doc_id) % n_folds == fold}
+    labels += [(None, 1, 1), (900, 0, 0), (908, None, 1)]
+    flipped = [(n, 1 - good, 1 - toxic) if n in held_out else (n, good, toxic) for n, good, toxic in labels]
     first, second = (
         rows_of(job(spark, corpus(documents=rows, labels=known)).select("doc_id", "held_out", "score"))
         for rows, known in ((docs, labels), (docs[::-1], flipped))

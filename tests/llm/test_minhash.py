@@ -48,7 +48,8 @@ def test_no_link_is_lost_in_a_crowded_bucket_whose_hub_is_unlike_most_members(sp
     draw = random.Random(3)
     sets = [set(range(8)) | set(draw.sample(range(8, 30), draw.randrange(6))) for _ in range(120)]
     sets += [set(range(100, 110)), set(range(100, 108))]
-    table = small_table(spark, [(n, [1], list(s)) for n, s in enumerate(sets)], "node long, bands array<long>, shingles array<long>")
+    rows = [(node, [1], list(shingles)) for node, shingles in enumerate(sets)]
+    table = small_table(spark, rows, "node long, bands array<long>, shingles array<long>")
     found = dict(similar_components(table, 0.8, keep).collect())
     expected = classes_of(sets, lambda a, b: jaccard(a, b) >= 0.8)
     assert smallest_ids(range(len(sets)), [found.get(n, n) for n in range(len(sets))]) == expected

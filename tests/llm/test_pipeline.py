@@ -9,18 +9,7 @@ from riskflow.llm.frames import keep
 from tests.llm.corpora import docs_table, odd_docs, stored_rows, write_corpus
 from tests.support import run_side_by_side
 
-ALL_JOBS = [
-    corpus_pipeline.run,
-    jobs.url_verdicts,
-    jobs.bpe_round_trip,
-    jobs.best_fit_packing,
-    jobs.toxicity_scores,
-    jobs.embedding_near_dedup,
-    jobs.substring_dedup,
-    jobs.simhash_near_dedup,
-    jobs.quality_scores,
-    jobs.feistel_shards,
-]
+ALL_JOBS = [corpus_pipeline.run, *jobs.JOBS.values()]
 
 
 def test_each_stage_removes_its_own_planted_documents(spark, medium_dir, tokenizer):
@@ -53,7 +42,8 @@ def test_each_stage_removes_its_own_planted_documents(spark, medium_dir, tokeniz
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, small_dir, tmp_path_factory):
-    folder = write_corpus(tmp_path_factory.mktemp("no_corpus"), small_dir, documents=[], labels=[], pages=[], embeddings=[])
+    tables = dict.fromkeys(("documents", "labels", "pages", "embeddings"), [])
+    folder = write_corpus(tmp_path_factory.mktemp("no_corpus"), small_dir, **tables)
     return run_side_by_side(spark, ALL_JOBS, folder)
 
 

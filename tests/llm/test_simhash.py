@@ -35,7 +35,8 @@ def test_the_job_equals_comparing_all_fingerprints(spark, small_dir, corpus, any
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "n_segments", "max_bucket"), [(0, 2, 999), (1, 2, 999), (2, 2, 999), (2, 2, 6), (3, 2, 999), (5, 3, 999)]
+    ("max_distance", "n_segments", "max_bucket"),
+    [(0, 2, 999), (1, 2, 999), (2, 2, 999), (2, 2, 6), (3, 2, 999), (5, 3, 999)],
 )
 def test_the_index_finds_every_pair_within_the_distance_and_no_other(spark, max_distance, n_segments, max_bucket):
     draw = random.Random(max_distance)
@@ -43,7 +44,7 @@ def test_the_index_finds_every_pair_within_the_distance_and_no_other(spark, max_
     values = {0x5A5A_1234_FFFF_0001 ^ flip for flip in flips}
     signed = small_table(spark, [(value - (value >> 63 << 64),) for value in values], "fingerprint long")
     links = hamming_links(signed, max_distance, keep, n_segments=n_segments, max_bucket=max_bucket).collect()
-    expected = {frozenset(pair) for pair in itertools.combinations(values, 2) if int.bit_count(pair[0] ^ pair[1]) <= max_distance}
+    expected = {frozenset((a, b)) for a, b in itertools.combinations(values, 2) if (a ^ b).bit_count() <= max_distance}
     assert {frozenset(value % (1 << 64) for value in link) for link in links} == expected
 
 

@@ -45,7 +45,8 @@ def test_the_job_applies_the_longest_rule_without_python(spark, medium_dir, corp
 
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = """<A HREF=//B.test><a href='http://c.test?x'><a href="/local"><a href="https://a.test/self">
-              <a data-href="http://no.test/"><link href="http://no.test/"><a href="mailto:x@no.test"><a href=//b.test>"""
+              <a data-href="http://no.test/"><link href="http://no.test/">
+              <a href="mailto:x@no.test"><a href=//b.test>"""
     pages = small_table(spark, [("http://a.test/", html), (None, html), ("http://d.test/", None)], PAGES_SCHEMA)
     assert rows_of(host_links(pages)) == [("a.test", "b.test"), ("a.test", "c.test")]
 
