@@ -16,6 +16,8 @@ from riskflow.llm.text import expand_ranges, offsets_of
 
 # A bound and the product that it bounds are summed in different orders.
 _SUM_ERROR = 1e-12
+# Blocks are read a few at first and then in growing strides, since every reading has a fixed cost.
+_FIRST_STRIDE, _STRIDE_GROWTH = 2, 8
 
 
 class SparseVector(NamedTuple):
@@ -37,26 +39,33 @@ class BlockMaxIndex:
 
         cells = terms * self._block_max.shape[1] + rows // block_size
         by_cell = np.argsort(cells, kind="stable")
-        self._rows, self._weights = rows[by_cell], weights[by_cell]
+        self._block_size, self._places, self._weights = block_size, rows[by_cell] % block_size, weights[by_cell]
         self._starts = offsets_of(np.bincount(cells, minlength=self._block_max.size))
 
     def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions and products of the ``k`` vectors with the greatest positive product; ties by position."""
         bounds = query.weights @ self._block_max[query.terms]
         unread = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        rows, products, stride = np.empty(0, np.int32), np.empty(0), 1
+        rows, products, floor, stride = np.empty(0, np.intp), np.empty(0), np.finfo(float).tiny, _FIRST_STRIDE
         while len(unread):
-            new_rows, new_products = self._read(query, unread[:stride])
-            rows, products = np.concatenate([rows, new_rows]), np.concatenate([products, new_products])
+            found = self._read(query, unread[:stride])
+            block, place = np.nonzero(found >= floor)
+            rows = np.concatenate([rows, unread[block] * self._block_size + place])
+            products = np.concatenate([products, found[block, place]])
             best = np.lexsort((rows, -products))[:k]
-            rows, products, unread, stride = rows[best], products[best], unread[stride:], 4 * stride
+            rows, products, unread, stride = rows[best], products[best], unread[stride:], stride * _STRIDE_GROWTH
             if len(rows) == k:
-                unread = unread[bounds[unread] >= products[-1] - _SUM_ERROR]
+                floor = products[-1]
+                unread = unread[bounds[unread] >= floor - _SUM_ERROR]
         return rows, products
 
-    def _read(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = query.terms[:, None] * self._block_max.shape[1] + blocks
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = expand_ranges(self._starts[cells].ravel(), lengths.ravel())
-        rows, slots = np.unique(self._rows[postings], return_inverse=True)
-        return rows, np.bincount(slots, self._weights[postings] * np.repeat(query.weights, lengths.sum(axis=1)))
+    def _read(self, query: SparseVector, blocks: np.ndarray) -> np.ndarray:
+        """The query's products with the vectors of ``blocks``, one line per block."""
+        cells = (query.terms[:, None] * self._block_max.shape[1] + blocks).ravel()
+        starts = self._starts[cells]
+        lengths = self._starts[cells + 1] - starts
+        postings = expand_ranges(starts, lengths)
+        term, block = np.divmod(np.arange(len(cells)), len(blocks))
+        slots = (block * self._block_size).repeat(lengths) + self._places[postings]
+        summands = self._weights[postings] * query.weights[term].repeat(lengths)
+        return np.bincount(slots, summands, len(blocks) * self._block_size).reshape(len(blocks), -1)
