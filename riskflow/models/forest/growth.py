@@ -41,6 +41,10 @@ TRUNK_LEVELS = 5
 # collected and broadcast.
 _TRUNK_LEAVES_PER_BATCH = 100_000
 
+# Every task sends a histogram for each node, so one with fewer rows would send more than it read.
+_MIN_ROWS_PER_TASK = 15_000
+_MIN_TASKS = 2
+
 
 class _Trunks(NamedTuple):
     """The tops of a batch of trees, with what a task needs to bring its rows down to their leaves."""
@@ -81,8 +85,9 @@ class ForestGrower:
         self.spark, self.features, self.max_bins = df.sparkSession, list(features), max_bins
         self.cuts = find_cuts(df, features, max_bins)
         narrow = df.select(F.xxhash64(row_id).alias("_hash"), F.col(label).cast("tinyint"), *features)
-        self.rows = write_through(to_bins(narrow, features, self.cuts))
-        self.n_rows = self.rows.count()
+        binned = write_through(to_bins(narrow, features, self.cuts))
+        self.n_rows = binned.count()
+        self.rows = binned.coalesce(max(_MIN_TASKS, self.n_rows // _MIN_ROWS_PER_TASK))
 
     def grow(self, settings: ForestSettings) -> Forest:
         """Grow one forest. The result is stored in the shared folder."""
@@ -163,32 +168,36 @@ class ForestGrower:
                 rows, at = rows[is_stem[at]], at[is_stem[at]]
                 yield by_stem(at, rows, bins=sample.bins, labels=sample.labels, weights=sample.weights)
 
-        def grow(groups: pa.RecordBatch) -> pa.RecordBatch:
-            stem, roots = groups["stem"].to_numpy(), np.arange(len(groups))
-            bins, labels, weights = (column.flatten().to_numpy() for column in groups.columns[1:])
-            branches = Nodes.leaves(roots, nodes.path[stem], nodes.depth[stem], nodes.counts[stem])
+        def grow(parcels: pa.RecordBatch) -> pa.RecordBatch:
+            stem, root_of_parcel = np.unique(parcels["stem"], return_inverse=True)
+            bins, labels, weights = (column.flatten().to_numpy() for column in parcels.columns[1:])
+            branches = Nodes.leaves(np.arange(len(stem)), nodes.path[stem], nodes.depth[stem], nodes.counts[stem])
             sample = Sample(bins.reshape(len(labels), -1), labels, weights, trunks.n_bins)
-            grow_branches(branches, sample, roots.repeat(groups["labels"].value_lengths()), settings)
+            grow_branches(branches, sample, root_of_parcel.repeat(parcels["labels"].value_lengths()), settings)
             columns = [trunks.tree_ids[nodes.piece[stem]], positions[stem], branches.as_pieces(features, limits)[0]]
             return pa.record_batch(columns, ["tree_id", "stem", "nodes"])
 
-        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                blocks = np.cumsum(batch["labels"].value_lengths()) // BLOCK_ROWS
-                _, starts, sizes = np.unique(blocks, return_index=True, return_counts=True)
-                yield from (grow(batch.slice(start, size)) for start, size in zip(starts, sizes))
-
-        lists = {"bins": self.rows.dtypes[-1][1], "labels": "tinyint", "weights": "tinyint"}
-        sent = self.rows.mapInArrow(send, ", ".join(["stem int", *(f"{n} array<{kind}>" for n, kind in lists.items())]))
-        gathered = sent.repartition("stem").groupBy("stem").agg(F.collect_list(F.struct(*lists)).alias("parts"))
-        groups = gathered.select("stem", *(F.flatten(f"parts.{name}").alias(name) for name in lists))
-        return groups.mapInArrow(finish, PIECES_SCHEMA)
+        schema = f"stem int, bins array<{self.rows.dtypes[-1][1]}>, labels array<tinyint>, weights array<tinyint>"
+        sent = self.rows.mapInArrow(send, schema).repartition("stem").sortWithinPartitions("stem")
+        return sent.mapInArrow(lambda batches: map(grow, _whole_stems(batches)), PIECES_SCHEMA)
 
     def _bin_limits(self) -> np.ndarray:
         """For each feature and bin the greatest value in it."""
         return np.array([[*points, *[np.inf] * (self.max_bins - len(points))] for points in self.cuts])
 
 
+def _whole_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup parcels that are sorted by stem into blocks of about ``BLOCK_ROWS`` rows that split no stem."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        parcels = pa.concat_batches([*waiting, batch])
+        _, stem_starts = np.unique(parcels["stem"], return_index=True)
+        _, leading = np.unique(parcels["labels"].offsets.to_numpy()[stem_starts] // BLOCK_ROWS, return_index=True)
+        yield from (parcels[start:end] for start, end in itertools.pairwise(stem_starts[leading]))
+        waiting = [parcels[stem_starts[leading[-1]] :]]
+    yield from waiting
+
+
 def _best_cuts(cells: DataFrame, min_leaf: int) -> DataFrame:
     """Sum all blocks' cells and choose each node's cut, by the rules that ``splitting`` states."""
     bins = cells.groupBy("node", "place", "feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
