@@ -34,8 +34,12 @@ from riskflow.session import write_through
 
 MAX_BINS = 64
 
-# At every size the cluster splits this many levels, so a forest no deeper than that shuffles no rows.
-TRUNK_LEVELS = 5
+# A forest no deeper than this is grown from histograms alone and shuffles no rows.
+SHALLOW_DEPTH = 5
+
+# Of a deeper one, the cluster splits this many levels, for as long as a node's rows outweigh its histograms.
+TRUNK_LEVELS = 3
+_ROWS_PER_BIN = 4
 
 # Trees are grown in batches whose trunks have about this many leaves together, which bounds what is
 # collected and broadcast.
@@ -92,7 +96,7 @@ class ForestGrower:
     def grow(self, settings: ForestSettings) -> Forest:
         """Grow one forest. The result is stored in the shared folder."""
         n_drawn = min(self.n_rows, settings.max_samples or self.n_rows)
-        n_leaves = (1 << TRUNK_LEVELS) + 2 * n_drawn // BRANCH_ROWS.of(self.spark)
+        n_leaves = (1 << SHALLOW_DEPTH) + 2 * n_drawn // BRANCH_ROWS.of(self.spark)
         n_leaves = min(n_leaves, 1 << min(settings.max_depth, n_leaves.bit_length()))
         pieces = []
         for batch in itertools.batched(range(settings.n_estimators), math.ceil(_TRUNK_LEAVES_PER_BATCH / n_leaves)):
@@ -120,8 +124,9 @@ class ForestGrower:
             nodes.counts[node] = np.column_stack([n0, n1])
             children = nodes.split(node[allowed], np.column_stack(split)[allowed], settings)
 
-            is_small = nodes.counts[children].sum(axis=1) <= BRANCH_ROWS.of(self.spark)
-            is_stem = is_small & (nodes.depth[children] >= TRUNK_LEVELS)
+            sizes = nodes.counts[children].sum(axis=1)
+            is_low = (nodes.depth[children] >= TRUNK_LEVELS) | (sizes <= _ROWS_PER_BIN * self.max_bins)
+            is_stem = is_low & (sizes <= BRANCH_ROWS.of(self.spark)) & (settings.max_depth > SHALLOW_DEPTH)
             fresh, stuck = children[~is_stem], np.intersect1d(node[~allowed], fresh)
             stems.append(children[is_stem])
         return np.concatenate(stems)
