@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -19,6 +20,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from riskflow.llm.text import expand_ranges, offsets_of, utf8, values_of
 
@@ -29,6 +32,7 @@ _BUCKET_WIDTHS = (4, 8, 12, 16, 32, 64, 256)
 _PIECES_AT_A_TIME = 500_000
 _PADDING = _NO_RANK = np.iinfo(np.int32).max
 _FREE_SLOT = -1
+_ASCII = bytes(range(128))
 
 
 class PairRanks:
@@ -150,13 +154,13 @@ class BytePairCodec:
 
     def encode_batch(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of binary ``texts`` inside a task, for a few megabytes of consecutive texts at a time."""
-        split = regex.compile(self._pattern).findall
+        pattern = regex.compile(self._pattern)
         pieces, ends = [], [0]
         for text in values_of(texts):
             if len(pieces) >= _PIECES_AT_A_TIME:
                 yield self._encode_texts(pieces, ends)
                 pieces, ends = [], [0]
-            pieces += split(text.decode(errors="replace"), concurrent=False)
+            pieces += split_text(text, pattern)
             ends.append(len(pieces))
         yield self._encode_texts(pieces, ends)
 
@@ -233,6 +237,19 @@ class BytePairCodec:
         return [token for token in ids if token is not None]
 
 
+def split_text(text: bytes, pattern: regex.Pattern) -> list[str]:
+    """The pieces of a text, as the tokenizer libraries cut them.
+
+    Pattern engines disagree on whether the newest Unicode characters are letters. A text with a character that
+    Python does not know yet is therefore cut by the tokenizers library's own, slower engine.
+    """
+    decoded, beyond_ascii = text.decode(errors="replace"), text.translate(None, _ASCII).decode(errors="replace")
+    if "Cn" in map(unicodedata.category, set(beyond_ascii)):
+        matches = Split(Regex(pattern.pattern), "removed", invert=True)
+        return [piece for piece, _ in matches.pre_tokenize_str(decoded)]
+    return pattern.findall(decoded, concurrent=False)
+
+
 def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``ids`` between ``offsets`` as binary values of little-endian unsigned 32-bit integers."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32) * 4), pa.py_buffer(ids.astype("<u4"))]

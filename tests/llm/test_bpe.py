@@ -22,6 +22,9 @@ AWKWARD_TEXTS = [
     "a" * 20_001 + " " * 700 + "".join(Prose(1).choices("etaoinshr", k=3_000)),
     "日本語のテキスト ١٢٣ \u2003\u0085\x1f x\u0301",
 ]
+# Letters and digits that Unicode 16 and 17 added, and a code point that stays unassigned.
+RECENT_CHARACTERS = "\u1c89\U00010d40\u088f\U00011de0\U000323b0\uffff"
+RECENT_TEXTS = [f"a{new}'s 1{new}'t {new}  {new}\n\n end" for new in RECENT_CHARACTERS]
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,10 @@ def test_ties_long_pieces_and_white_space_merge_as_in_the_libraries(rivals, monk
     assert_same_ids(rivals, ["", *AWKWARD_TEXTS, ""])
 
 
+def test_the_newest_unicode_letters_split_as_in_the_libraries(rivals):
+    assert_same_ids(rivals, RECENT_TEXTS)
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(strategies.lists(strategies.text() | strategies.text("ab 's\n1é", max_size=300), max_size=5))
 def test_any_text_gets_the_ids_of_the_libraries(rivals, texts):
@@ -77,7 +84,7 @@ def test_a_tokenizer_of_another_kind_is_refused(tokenizer_dir):
 
 
 def test_the_job_digests_the_ids_and_bytes_of_every_document(spark, medium_dir, corpus, tokenizer_dir):
-    docs = stored_rows(medium_dir, "documents", "doc_id", "text") + odd_docs()
+    docs = stored_rows(medium_dir, "documents", "doc_id", "text") + odd_docs() + list(enumerate(RECENT_TEXTS))
     encode = tiktoken_encoder(tokenizer_dir / "byte_bpe_50k.tiktoken")
 
     def expected(text):
