@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant_array
@@ -19,10 +19,10 @@ from riskflow.schemas import quoted
 _HLL_LOG_REGISTERS = 14
 # The tasks' sketches are merged in this many groups before one task merges the groups.
 _SKETCH_MERGERS = 1_024
-# The quantile sketch is off by at most one part in this many, measured in ranks.
+# Each of the two levels of a quantile estimate is off by about one part in this many, measured in ranks.
 QUANTILE_ACCURACY = 5_000
-# SQL cannot merge these in two levels, so beyond this many a task reads several parts of the input.
-_MAX_PARTIAL_SKETCHES = 4_096
+# The groups of the first level. With the accuracy, this bounds the values per column that reach the second.
+_QUANTILE_MERGERS = 256
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -70,17 +70,35 @@ def estimate_cardinality(df: DataFrame) -> DataFrame:
 def estimate_quantiles(
     df: DataFrame, columns: Sequence[str], n_parts: int, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
-    """``feature, n_values, cut_values``: the values that cut each column into ``n_parts`` equal parts.
+    """``feature, part, n_values, cut_value``: where each but the last of a column's ``n_parts`` equal parts ends.
 
-    Only finite values count. ``cut_values`` is null for a column without any.
+    Only finite values count, and a column without any has no rows. The tasks' sketches are merged in groups. Each
+    group passes on ``accuracy`` evenly ranked values, weighted by its size, and the cuts are read off their sum.
     """
-    levels = constant_array([step / n_parts for step in range(1, n_parts)], "double")
-
-    def cuts(name: str) -> dict[str, Column]:
-        return {"n_values": F.count(name), "cut_values": F.percentile_approx(name, levels, accuracy)}
-
-    finite = df.select(*(finite_or_null(F.col(name)).alias(name) for name in columns))
-    return per_column(finite.coalesce(_MAX_PARTIAL_SKETCHES), columns, cuts, "feature")
+    levels = constant_array([step / accuracy for step in range(1, accuracy + 1)], "double")
+
+    def summary(name: str) -> Column:
+        values = finite_or_null(F.col(quoted(name)))
+        points = F.percentile_approx(values, levels, accuracy)
+        return F.struct(F.lit(name).alias("feature"), F.count(values).alias("weight"), points.alias("points"))
+
+    merger = F.spark_partition_id() % _QUANTILE_MERGERS
+    feature = Window.partitionBy("feature")
+    return (
+        df.groupBy(merger)
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .withColumn("cut_value", F.explode("points"))
+        .groupBy("feature", "cut_value")
+        .agg(F.sum(F.col("weight").cast("decimal(20)")).alias("weight"))
+        .withColumn("reached", F.sum("weight").over(feature.orderBy("cut_value")))
+        .withColumn("total", F.sum("weight").over(feature))
+        .withColumn("first_part", F.expr(f"(reached - weight) * {n_parts} DIV total + 1"))
+        .withColumn("last_part", F.expr(f"least(reached * {n_parts} DIV total, {n_parts - 1})"))
+        .where("first_part <= last_part")
+        .withColumn("part", F.explode(F.sequence("first_part", "last_part")))
+        .selectExpr("feature", "int(part) AS part", f"total DIV {accuracy} AS n_values", "cut_value")
+    )
 
 
 def count_invalid_values(df: DataFrame, features: Sequence[str], codebook: Codebook) -> DataFrame:
