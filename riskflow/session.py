@@ -59,10 +59,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_through(df: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, as Parquet. Spark then knows the true size and can pick a join without shuffling first."""
-    path = fresh_folder(df.sparkSession, "rows")
+    """Like ``materialize``, as Parquet. Spark then knows the true size and can pick a join without shuffling first.
+
+    The rows get a new folder of their own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "rows")
     df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    written.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(written)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
