@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskflow.limits import BROADCAST_KEYS
 from riskflow.operators.skew import spread
-from riskflow.session import fresh_folder
+from riskflow.session import fresh_folder, write_through
 from riskflow.sources.tables import table_path
 
 Store = Callable[[DataFrame], DataFrame]
@@ -40,8 +40,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    return _write_and_read(df, fresh_folder(df.sparkSession, "corpus"))
+    """Compute ``df`` once into the shared folder, where it outlives any executor until the application ends."""
+    with _freeing_shuffles(df.sparkSession):
+        return write_through(df)
 
 
 @contextmanager
@@ -49,8 +50,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``keep`` whose tables lie in a new folder, which is removed when the block ends."""
     use_small_batches(spark)
     folder, numbers = fresh_folder(spark, "scratch"), itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        table = f"{folder}/{next(numbers)}"
+        with _freeing_shuffles(spark):
+            df.write.parquet(table)
+        return spark.read.schema(df.schema).parquet(table)
+
     try:
-        yield lambda df: _write_and_read(df, f"{folder}/{next(numbers)}")
+        yield store
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
@@ -78,14 +86,13 @@ def unboxed(df: DataFrame, *results: str) -> DataFrame:
     return df.select(*(columns | {name.lower(): F.col(name) for name in results}).values())
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    # Nothing reads the shuffles behind a stored table again, so they need not wait for garbage collection.
-    settings = df.sparkSession.conf
-    was_off = settings.get(_FREE_SHUFFLE_FILES) == "false"
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so they need not wait for garbage collection."""
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         if was_off:
-            settings.set(_FREE_SHUFFLE_FILES, "false")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
