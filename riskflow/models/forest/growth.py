@@ -208,7 +208,8 @@ def _best_cuts(cells: DataFrame, min_leaf: int) -> DataFrame:
     bins = cells.groupBy("node", "place", "feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
     upward = Window.partitionBy("node", "place").orderBy("bin")
     so_far, whole = (upward.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-    sides = bins.select(
+    # One partitioning serves both the running sums and the choice among them.
+    sides = bins.repartition("node").select(
         "node",
         "place",
         "feature",
