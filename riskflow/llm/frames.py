@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.limits import BROADCAST_KEYS
-from riskflow.operators.skew import spread
+from riskflow.operators.skew import lookup_join, spread
 from riskflow.session import fresh_folder, write_through
 from riskflow.sources.tables import table_path
 
@@ -64,9 +64,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width rows for broadcast if its row count allows; otherwise the join shuffles."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS.of(keys.sparkSession) else keys
+def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match one of the stored, fixed-width ``keys``.
+
+    The keys are broadcast if their count allows. Otherwise the rows are shuffled, those of a hot key to several tasks.
+    """
+    if keys.count() <= BROADCAST_KEYS.of(keys.sparkSession):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lookup_join(rows, keys, keys.columns, "left_semi")
 
 
 def sized_for(df: DataFrame, n_rows: int) -> DataFrame:

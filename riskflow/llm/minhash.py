@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.banding import colliding_bands, similar_components
 from riskflow.llm.components import with_component_ids
-from riskflow.llm.frames import broadcast_if_few, keep, scratch_tables
+from riskflow.llm.frames import keep, rows_among, scratch_tables
 from riskflow.llm.text import WindowHash, for_each_text, odd_constants, text_digest, utf8, values_of, word_hashes
 
 _SHINGLES_AT_A_TIME = 512
@@ -107,8 +107,7 @@ def minhash_classes(docs: DataFrame, hasher: MinHasher) -> DataFrame:
         # Only texts that collide are shingled again, and of equal texts only the first.
         identity = F.struct("node", "doc_id").alias("identity")
         colliding = store(colliding_bands(distinct.select(identity, "bands"), "identity", store))
-        wanted = broadcast_if_few(colliding.select("identity"))
-        fetched = texts.select(identity, "text").join(wanted, "identity", "left_semi").dropDuplicates(["identity"])
+        fetched = rows_among(texts.select(identity, "text"), colliding.select("identity")).dropDuplicates(["identity"])
         shingled = for_each_text(shingles, "text", "array<long>").alias("shingles")
         sets = store(fetched.join(colliding, "identity").select("identity.node", "bands", shingled))
         components = similar_components(sets, hasher.threshold, store)

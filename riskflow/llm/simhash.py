@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.literals import constant_array
 from riskflow.llm.components import connected_components, with_component_ids
-from riskflow.llm.frames import Store, boxed, broadcast_if_few, keep, scratch_tables, unboxed
+from riskflow.llm.frames import Store, boxed, keep, rows_among, scratch_tables, unboxed
 from riskflow.llm.text import for_each_text, words_of
 from riskflow.operators.skew import lookup_join
 
@@ -77,7 +77,7 @@ def drop_near_duplicates(
     firsts = keep(firsts.select(F.struct("doc_id", "text_hash").alias("identity"), "count"))
 
     rows = boxed(docs, identity=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    kept = rows.join(broadcast_if_few(firsts), "identity", "left_semi")
+    kept = rows_among(rows, firsts.select("identity"))
     return unboxed(kept if firsts.where("count > 1").isEmpty() else kept.dropDuplicates(["identity"]))
 
 

@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, hasher: MinHasher |
 
     untouched = F.col("cuts").isNull()
     edit = for_each_text(_cut, F.when(~untouched, F.col("text")), f"text binary, removed {_SPANS}", "cuts")
-    edited = rows.join(cuts, ["place", "doc"], "left").withColumn("edit", edit)
+    edited = lookup_join(rows, cuts, ["place", "doc"]).withColumn("edit", edit)
     text = F.when(untouched, F.col("text")).otherwise(F.col("edit.text").cast("string"))
     return unboxed(edited.select("row", text.alias("text"), "edit.removed"), "text", "removed")
 
@@ -108,14 +108,16 @@ def _screen(rows: DataFrame, reader: _Reader, store: Store) -> tuple[DataFrame,
     with scratch_tables(rows.sparkSession) as hold:
         keys = for_each_text(reader.keys, "text", "n_words int, bands array<long>")
         keyed = rows.select("place", "doc", text_digest("text").alias("digest"), keys.alias("keys"))
-        keyed = hold(keyed.select("place", "doc", "digest", "keys.*")).where(F.col("n_words") >= reader.min_words)
+        keyed = hold(keyed.select("place", "doc", "digest", "keys.*"))
+        long_enough = keyed.where(F.col("n_words") >= reader.min_words)
         firsts = hold(
-            keyed.groupBy("digest").agg(F.min_by("doc", "place").alias("doc"), F.first("bands").alias("bands"))
+            long_enough.groupBy("digest").agg(F.min_by("doc", "place").alias("doc"), F.first("bands").alias("bands"))
         )
-        copies = keyed.join(firsts.select("doc"), "doc", "left_anti")
-        copies = copies.selectExpr("place", "doc", "0 AS start", "n_words AS end").distinct()
+        wholes = long_enough.selectExpr("place", "doc", "0 AS start", "n_words AS end").distinct()
+        copies = wholes.join(firsts.select("doc"), "doc", "left_anti").select(*wholes.columns)
 
-        collided = rows.select("place", "doc", "text").join(hold(colliding_bands(firsts, "doc", hold)), "doc")
+        colliding = hold(colliding_bands(firsts, "doc", hold))
+        collided = lookup_join(rows.select("place", "doc", "text"), colliding, ["doc"], "inner", keys=keyed)
         parts = for_each_text(reader.suspects, "text", _SUSPECTS, "bands")
         suspects = collided.withColumn("parts", parts).select("place", "doc", "parts.*")
         return store(copies), store(suspects)
@@ -133,7 +135,7 @@ def _repeated_paragraphs(suspects: DataFrame, threshold: float, store: Store) ->
 def _repeated_windows(suspects: DataFrame, gone: DataFrame, size: int, store: Store) -> DataFrame:
     """Windows after the first that stays whole; one that overlaps a ``gone`` paragraph cannot stand for the rest."""
     windows = suspects.select("place", "doc", "windows", "window_starts")
-    windows = windows.join(store(_by_document(gone.distinct())), ["place", "doc"], "left")
+    windows = lookup_join(windows, store(_by_document(gone.distinct())), ["place", "doc"])
     windows = windows.select("place", "doc", "cuts", F.inline(F.arrays_zip("windows", "window_starts")))
     windows = windows.toDF("place", "doc", "cuts", "window", "start").withColumn("end", F.col("start") + size)
     whole = windows.where("cuts IS NULL OR NOT exists(cuts, cut -> cut.start < end AND start < cut.end)")
