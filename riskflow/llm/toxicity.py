@@ -1,14 +1,17 @@
 """Toxicity scores from the nearest labelled examples, which are returned as evidence.
 
 Over all words, a document's neighbours would share its topic rather than its tone. So the vocabulary holds the
-words that a likelihood-ratio test ties to the toxic label, and one background term that counts every word; the
-cosine then also sees how dense the telling words are. Neighbours vote with weights that fall with their distance,
-and a logistic curve fitted to leave-one-out votes (Platt, 1999) turns the toxic share into a probability.
+words and word stems that a likelihood-ratio test ties to the toxic label, and one background term that counts every
+word; the cosine then also sees how dense the telling words are. A stem pools the evidence of forms that are each too
+rare to pass the test. Neighbours vote with weights that fall with their distance, and a logistic curve fitted to
+leave-one-out votes (Platt, 1999) turns the toxic share into a probability.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+import operator
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -19,40 +22,65 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.literals import constant_array
 from riskflow.llm.block_max import BlockMaxIndex, SparseVector
 from riskflow.llm.examples import MAX_EXAMPLES, labelled_examples, sigmoid
-from riskflow.llm.frames import scratch_tables
+from riskflow.llm.frames import Store, scratch_tables
 from riskflow.llm.text import WindowHash, for_each_text, word_hashes
 
 _VERDICT = "score double, terms array<string>, evidence array<struct<example_id: long, cosine: double, toxic: double>>"
 _WORD = re.compile(r"\w+")
+_STEM_LENGTHS, _STEM_MARK = (4, 5, 6), "*"
+_SHORTEST_STEM = operator.itemgetter(slice(min(_STEM_LENGTHS)))
+# Stems multiply the terms that are tested, so their likelihood ratio has to be higher by that factor.
+_STEM_HANDICAP = math.log(1 + len(_STEM_LENGTHS))
+_SELECTION_PASSES = 2
 _BACKGROUND_WEIGHT = 0.4
 # The cosine distance at which a neighbour's vote counts half.
 _HALF_VOTE_DISTANCE = 0.05
 
 
+class TermFinder:
+    """Counts each word under whichever of its stems, or itself, comes first among ``terms``."""
+
+    def __init__(self, terms: Sequence[str]) -> None:
+        self._numbers = {term: number for number, term in enumerate(terms)}
+        self._beginnings = frozenset(map(_SHORTEST_STEM, terms))
+
+    def __call__(self, words: list[str]) -> Counter[int]:
+        """How often each term occurs, by its position. Words without a term are left out."""
+        hopeful = itertools.compress(words, map(self._beginnings.__contains__, map(_SHORTEST_STEM, words)))
+        counts = Counter()
+        for word, count in Counter(hopeful).items():
+            if known := self._numbers.keys() & _with_stems([word]):
+                counts[min(map(self._numbers.get, known))] += count
+        return counts
+
+
 class Vocabulary:
     """Turns a text into a TF-IDF vector of unit length: the root of each term's count times the term's weight."""
 
-    def __init__(self, words: Sequence[str], idf: Sequence[float]) -> None:
-        self.words = list(words)
-        self._numbers = {word: number for number, word in enumerate(words)}
+    def __init__(self, terms: Sequence[str], idf: Sequence[float]) -> None:
+        self.terms = list(terms)
+        self._find = TermFinder(terms)
         self._weights = np.append(idf, _BACKGROUND_WEIGHT)
 
     @classmethod
-    def weighted_by(cls, docs: DataFrame, words: Sequence[str]) -> Vocabulary:
-        """``words`` with their smoothed inverse frequency in all of ``docs``."""
-        wanted = frozenset(words)
-        present = for_each_text(lambda text: list(wanted.intersection(_words(text))), "text", "array<string>")
-        counts = Counter(dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect()))
+    def weighted_by(cls, docs: DataFrame, terms: Sequence[str]) -> Vocabulary:
+        """``terms``, the most telling first, with their smoothed inverse frequency in all of ``docs``.
+
+        A term is left out if each of its words there counts under a more telling one.
+        """
+        find = TermFinder(terms)
+        present = for_each_text(lambda text: list(find(_words(text))), "text", "array<int>")
+        counts = sorted(docs.select(F.explode(present).alias("term")).groupBy("term").count().collect())
         n_docs = docs.count()
-        return cls(words, [1 + math.log((1 + n_docs) / (1 + counts[word])) for word in words])
+        return cls([terms[term] for term, _ in counts], [1 + math.log((1 + n_docs) / (1 + n)) for _, n in counts])
 
     def vector(self, text: bytes) -> SparseVector:
         """Its last term is the background, which a text without words has too."""
         words = _words(text)
-        counts = Counter(self._numbers[word] for word in filter(self._numbers.__contains__, words))
-        terms, frequencies = np.array([*sorted(counts.items()), (len(self.words), max(len(words), 1))]).T
+        terms, frequencies = np.array([*sorted(self._find(words).items()), (len(self.terms), max(len(words), 1))]).T
         weights = np.sqrt(frequencies) * self._weights[terms]
         return SparseVector(terms, weights / math.hypot(*weights))
 
@@ -93,16 +121,25 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, *, k: int = 9, max_examples: int = MAX_EXAMPLES, max_terms: int = 2000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        *,
+        k: int = 9,
+        max_examples: int = MAX_EXAMPLES,
+        max_terms: int = 2000,
+        min_lift: float = 20,
     ) -> ToxicityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
         ``max_examples`` and ``max_terms`` bound the index; ``labelled_examples`` says which labels count. Document
         frequencies cover all of ``docs``. Near copies count as one example, or their words would seem telling.
+        With many examples even a slight lean is significant, so a term must also be ``min_lift`` times as common
+        in toxic examples as in clean ones.
         """
         with scratch_tables(docs.sparkSession) as store:
             examples = store(_one_per_family(labelled_examples(docs, labels, max_examples)))
-            vocabulary = Vocabulary.weighted_by(docs, _telling_words(examples, max_terms))
+            vocabulary = Vocabulary.weighted_by(docs, _telling_terms(examples, max_terms, min_lift, store))
             vector = for_each_text(vocabulary.vector, "text", "terms array<long>, weights array<double>")
             entries = (
                 examples.select("doc_id", "label", vector.alias("vector"))
@@ -114,20 +151,21 @@ class ToxicityModel:
                 .toArrow()
             )
         vectors = [SparseVector(*(cell.values.to_numpy() for cell in row)) for row in zip(*entries.columns[:2])]
-        index = BlockMaxIndex(vectors, len(vocabulary.words) + 1)
+        index = BlockMaxIndex(vectors, len(vocabulary.terms) + 1)
         jury = Jury(index, *(column.to_numpy() for column in entries.columns[2:]), k)
         return cls(vocabulary, jury, *_calibrate(jury, vectors))
 
     def judge(self, text: Column | str) -> Column:
         """A struct of each whole text's ``score``, its telling ``terms``, and its neighbours as ``evidence``.
 
-        The result depends on the text alone; equally near entries are taken in the order of their vectors. A null
-        or empty text is judged like any without a telling word. Without toxic examples every score is 0.
+        Stems end in ``*``. The result depends on the text alone; equally near entries are taken in the order of
+        their vectors. A null or empty text is judged like any without a telling word. Without toxic examples every
+        score is 0.
         """
 
         def judge(vector: SparseVector) -> dict[str, Any]:
             share, evidence = self.jury.vote(vector)
-            terms = [self.vocabulary.words[term] for term in vector.terms[:-1]]
+            terms = [self.vocabulary.terms[term] for term in vector.terms[:-1]]
             return {"score": sigmoid(self.slope * share + self.intercept), "terms": terms, "evidence": evidence}
 
         unremarkable = judge(self.vocabulary.vector(b""))
@@ -143,6 +181,11 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
+def _with_stems(words: list[str]) -> set[str]:
+    distinct = set(words)
+    return distinct.union(word[:size] + _STEM_MARK for word in distinct for size in _STEM_LENGTHS if size <= len(word))
+
+
 def _one_per_family(examples: DataFrame) -> DataFrame:
     """One example for each label and least shingle hash, which near copies mostly share."""
     shingles_of = WindowHash(5)
@@ -154,21 +197,40 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return families.agg(F.min(F.struct("text", "doc_id")).alias("first")).select("first.*", "label")
 
 
-def _telling_words(examples: DataFrame, max_terms: int) -> list[str]:
-    """Words so much commoner in toxic examples that the likelihood ratio exceeds the number of examples."""
-    n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float, store: Store) -> list[str]:
+    """The terms that mark toxic examples, the most telling first.
+
+    A rare kind of abuse drowns among the common ones, so the toxic examples that hold none of the terms found are
+    tested once more by themselves.
+    """
+
+    def holders(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias(name))
+
+    terms = for_each_text(lambda text: list(_with_stems(_words(text))), "text", "array<string>").alias("terms")
+    clean, toxic = (examples.where(F.col("label") == label).select(terms) for label in (0, 1))
+    n_clean, in_clean, unexplained, found = clean.count(), store(holders(clean, "clean")), store(toxic), []
+    for _ in range(_SELECTION_PASSES):
+        counts = holders(unexplained, "toxic").where("toxic > 1").join(in_clean, "term", "left").fillna(0)
+        telling = _significant(counts, unexplained.count(), n_clean, min_lift).limit(max_terms - len(found))
+        found += [row.term for row in telling.collect()]
+        unexplained = unexplained.where(~F.arrays_overlap("terms", constant_array(found, "string")))
+    return found
+
+
+def _significant(counts: DataFrame, n_toxic: int, n_clean: int, min_lift: float) -> DataFrame:
+    """The terms whose likelihood ratio exceeds the number of examples, by falling ratio and then length."""
 
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0) for part in (toxic, total - toxic))
+    def log_likelihood(toxic: Column, clean: Column) -> Column:
+        return sum(F.when(part > 0, part * F.log(part / (toxic + clean))).otherwise(0) for part in (toxic, clean))
 
-    words = for_each_text(lambda text: list(set(_words(text))), "text", "array<string>")
-    counts = examples.select("label", F.explode(words).alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-    toxic, total = F.col("toxic"), F.col("total")
-    apart = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n - total)
-    gain = apart - log_likelihood(F.lit(n_toxic), F.lit(max(n, 1)))
-    telling = counts.where((toxic * n > total * n_toxic) & (gain > math.log(max(n, 1))))
-    return [row.word for row in telling.orderBy(gain.desc(), "word").limit(max_terms).collect()]
+    toxic, clean = F.col("toxic"), F.col("clean")
+    apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
+    handicap = F.when(F.col("term").endswith(_STEM_MARK), _STEM_HANDICAP).otherwise(0)
+    gain = apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)) - handicap
+    commoner = toxic * n_clean > min_lift * clean * n_toxic
+    telling = counts.where(commoner & (gain > math.log(max(n_toxic + n_clean, 1))))
+    return telling.orderBy(gain.desc(), -F.length("term"), "term")
 
 
 def _calibrate(jury: Jury, vectors: Sequence[SparseVector]) -> tuple[float, float]:

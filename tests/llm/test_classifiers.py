@@ -89,7 +89,7 @@ def test_evidence_lists_the_nearest_examples_by_tf_idf_cosine(spark):
     labels = small_table(spark, [(n, int(n % 3 == 0)) for n in range(90)], LABELS_SCHEMA)
     docs = docs_table(spark, enumerate(texts))
     model = ToxicityModel.fit(docs, labels, k=4)
-    assert sorted(model.vocabulary.words) == insults
+    assert sorted(model.vocabulary.terms) == insults
 
     idf = [1 + math.log(121 / (1 + sum(word in text for text in texts))) for word in insults]
     vectors = np.sqrt([[*(Counter(text.split())[word] for word in insults), len(text.split())] for text in texts])
@@ -102,6 +102,29 @@ def test_evidence_lists_the_nearest_examples_by_tf_idf_cosine(spark):
         assert (score > 0.5) == bool(terms) == (doc_id % 3 == 0)
 
 
+def test_a_stem_catches_forms_that_no_example_holds_and_a_slight_lean_tells_nothing(spark):
+    # Each toxic document has its own form of a made-up insult. "the" is in all of them and in 60% of the others.
+    prose, toxic = Prose(4), range(0, 360, 3)
+    texts = [prose.words(40) + [f"grobb{n:x}"] * (n in toxic) + ["the"] * (n in toxic or n % 5 < 3) for n in range(360)]
+    labels = small_table(spark, [(n, int(n in toxic)) for n in range(300)], LABELS_SCHEMA)
+    docs = docs_table(spark, enumerate(map(" ".join, texts)))
+    model = ToxicityModel.fit(docs, labels)
+    assert model.vocabulary.terms == ["grobb*"]
+    assert rows_of(docs.where(model.judge("text")["score"] >= 0.5).select("doc_id")) == [(n,) for n in toxic]
+
+
+def test_a_rare_kind_of_abuse_is_found_beside_a_common_one(spark):
+    # Made-up insults: one marks 60 documents, and the other only 3, too few to stand out among all toxic ones.
+    prose, insults = Prose(5), ["snark"] * 60 + ["wumpus"] * 3 + [""] * 137
+    unlabelled = ["wumpus"] * 3 + [""] * 197
+    docs = docs_table(spark, [(n, f"{prose.text(20)} {insult}") for n, insult in enumerate(insults + unlabelled)])
+    labels = small_table(spark, [(n, int(bool(insult))) for n, insult in enumerate(insults)], LABELS_SCHEMA)
+    model = ToxicityModel.fit(docs, labels)
+    assert model.vocabulary.terms[:2] == ["snark", "wumpus"]
+    flagged = docs.where("doc_id >= 200").where(model.judge("text")["score"] >= 0.5)
+    assert rows_of(flagged.select("doc_id")) == [(200,), (201,), (202,)]
+
+
 @pytest.mark.parametrize(("model", "clean_label"), [(ToxicityModel, 0), (QualityModel, 1)])
 @pytest.mark.parametrize("n_labels", [0, 20])
 def test_without_a_bad_example_every_document_passes(spark, model, clean_label, n_labels):
