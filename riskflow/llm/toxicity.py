@@ -207,7 +207,9 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float, store:
     def holders(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias(name))
 
-    terms = for_each_text(lambda text: list(_with_stems(_words(text))), "text", "array<string>").alias("terms")
+    # One string per text, since a whole batch of terms as Python objects would swell the worker.
+    joined = for_each_text(lambda text: " ".join(_with_stems(_words(text))), "text", "string")
+    terms = F.array_remove(F.split(joined, " "), "").alias("terms")
     clean, toxic = (examples.where(F.col("label") == label).select(terms) for label in (0, 1))
     n_clean, in_clean, unexplained, found = clean.count(), store(holders(clean, "clean")), store(toxic), []
     for _ in range(_SELECTION_PASSES):
