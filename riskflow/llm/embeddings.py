@@ -14,7 +14,7 @@ from riskflow.functions.hashing import fingerprint
 from riskflow.llm.components import connected_components, with_component_ids
 from riskflow.llm.frames import Store, keep, scratch_tables
 from riskflow.llm.nn_descent import DescentSettings, NeighbourGraph
-from riskflow.llm.vectors import UnitVectors, count_links_within, is_usable
+from riskflow.llm.vectors import UnitVectors, count_links_across, count_links_within, is_usable
 from riskflow.operators.skew import lookup_join
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def embedding_classes(embeddings: DataFrame, settings: DescentSettings = Descent
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), ``kept`` (its own id is that one)
     and ``audited_recall``: the mean share of true links found for a sample, by brute force. No link is below the
-    threshold, and the links among vectors with more of them than a list holds are counted exactly.
+    threshold, and all links of a vector whose list has filled up with them are found exactly.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing; nor do vectors
     of different dimensions. Equal vectors, repeated rows too, link with each other and are searched for once. A
@@ -68,19 +68,25 @@ def _audited_search(nodes: DataFrame, settings: DescentSettings, store: Store) -
 
 
 def _resolve(nodes: DataFrame, edges: DataFrame, threshold: float, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The components of the graph's links, and for each linked node the weight of its ``partners``."""
+    """The components of all links, and for each linked node the weight of its ``partners``.
+
+    Dense nodes have stopped looking, so their links are counted anew, and those may join the graph's components.
+    """
     links = edges.where("linked").select("node", "other")
     components = connected_components(links, store)
-    states = nodes.select("node", "vector", "weight").join(edges.where("rank = 1").select("node", "dense"), "node")
-    states = store(states.join(components, "node"))
+    nodes = nodes.select("node", "vector", "weight")
+    dense = store(nodes.join(edges.where("rank = 1 AND dense"), "node", "left_semi").join(components, "node"))
 
     both_ways = links.union(links.select("other", "node")).distinct()
-    listed = lookup_join(both_ways, states.selectExpr("node AS other", "weight", "dense AS other_dense"), ["other"])
-    listed = listed.groupBy("node", "other_dense").agg(F.sum("weight").alias("weight"))
-    weights = listed.join(states.select("node", "dense"), "node").where("NOT (dense AND other_dense)")
-    weights = weights.select("node", "weight")
-    if not (dense := states.where("dense")).isEmpty():
-        weights = weights.union(count_links_within(dense, threshold, store))
+    sparse = nodes.join(dense, "node", "left_anti").selectExpr("node AS other", "weight")
+    listed = lookup_join(both_ways, sparse, ["other"], "inner").groupBy("node").agg(F.sum("weight").alias("weight"))
+    weights = listed.join(dense, "node", "left_anti")
+    if not dense.isEmpty():
+        across = store(count_links_across(dense, nodes, threshold, store))
+        weights = weights.union(count_links_within(dense, threshold, store)).union(across.select("node", "weight"))
+        bridges = across.select("node", "component").subtract(components)
+        if not bridges.isEmpty():
+            components = connected_components(components.union(bridges), store)
     return components, store(weights.groupBy("node").agg(F.sum("weight").alias("partners")))
 
 

@@ -16,6 +16,8 @@ from riskflow.operators.skew import lookup_join
 
 _TILE_SIDE = 1024
 _SAFETY_MARGIN = 1e-9
+# The arc cosine magnifies rounding errors near 1, so angles need a wider margin than cosines.
+_ANGLE_MARGIN = 1e-6
 
 
 class UnitVectors(NamedTuple):
@@ -76,27 +78,95 @@ def count_links_within(nodes: DataFrame, threshold: float, store: Store, tile_si
         return pa.table({"node": names, "weight": found}).filter(found > 0)
 
     kept = ["component", "node", "vector", "weight", "core"]
-    asking = members.where("NOT core").selectExpr(
+    tiles = _tiled(members.where("NOT core"), members.where("n_rows > 0"), kept).groupBy("component", "row", "column")
+    return certain.union(tiles.applyInArrow(compare, "node long, weight long"))
+
+
+def count_links_across(
+    crowds: DataFrame, nodes: DataFrame, threshold: float, store: Store, tile_side: int = _TILE_SIDE
+) -> DataFrame:
+    """Rows of ``node`` and ``weight`` that count, at both ends, every link between a crowd and a node outside it.
+
+    The stored ``crowds`` are some of the ``nodes``, grouped by ``component``; each row names the crowd's. A crowd is
+    compared, in tiles of bounded size, with its visitors: the nodes within its radius plus the threshold angle of
+    its centre. By the triangle inequality no other node can link with it. No pair is emitted.
+    """
+    visitors = store(_visitors(crowds, nodes, store(_reaches(crowds, threshold)), tile_side))
+    n_tiles = F.ceil(F.count("*") / tile_side)
+    sizes = visitors.groupBy("component").agg(n_tiles.alias("n_rows"))
+    sizes = store(sizes.join(crowds.groupBy("component").agg(n_tiles.alias("n_columns")), "component"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        vectors, weights, asks = UnitVectors.of(tile["vector"]), tile["weight"].to_numpy(), tile["asks"].to_numpy()
+        linked = vectors.part(asks).cosines(vectors.part(~asks)) >= threshold
+        found = np.zeros_like(weights)
+        found[asks], found[~asks] = linked @ weights[~asks], weights[asks] @ linked
+        return pa.table({"node": tile["node"], "weight": found, "component": tile["component"]}).filter(found > 0)
+
+    sides = (lookup_join(side, sizes, ["component"], "inner") for side in (visitors, crowds))
+    tiles = _tiled(*sides, ["component", "node", "vector", "weight"]).groupBy("component", "row", "column")
+    return tiles.applyInArrow(compare, "node long, weight long, component long")
+
+
+def _reaches(crowds: DataFrame, threshold: float) -> DataFrame:
+    """Each component's centre as a ``vector``, and the ``least`` cosine with it that a member's partner can have."""
+    cosine = F.try_divide(_dot("unit", "centre"), F.sqrt(_dot("centre", "centre")))
+    extents = _with_centre(crowds).groupBy("component")
+    extents = extents.agg(F.first("centre").alias("centre"), F.min(cosine).alias("cosine"))
+    # Members that cancel out have no centre. Their radius is then a half turn, for which any direction serves.
+    radius = F.acos(F.least(F.greatest("cosine", F.lit(-1.0)), F.lit(1.0)))
+    vector = F.when(F.isnotnull("cosine"), F.col("centre")).otherwise(F.array_repeat(F.lit(1.0), F.size("centre")))
+    least = F.cos(F.least(radius + math.acos(threshold) + _ANGLE_MARGIN, F.pi())) - _SAFETY_MARGIN
+    return extents.select("component", vector.alias("vector"), least.alias("least"))
+
+
+def _visitors(crowds: DataFrame, nodes: DataFrame, reaches: DataFrame, tile_side: int) -> DataFrame:
+    """The ``nodes`` within reach of each ``component``. Of two crowds, only the lower visits the higher."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        vectors = UnitVectors.of(tile["vector"])
+        names, homes, least, asks = (tile[name].to_numpy() for name in ("node", "home", "least", "asks"))
+        near = vectors.part(asks).cosines(vectors.part(~asks)) >= least[~asks]
+        visitor, host = np.nonzero(near & (homes[asks, None] < homes[~asks]))
+        return pa.table({"node": names[asks][visitor], "component": homes[~asks][host]})
+
+    housed = nodes.select("node", "vector").join(crowds.select("node", "component"), "node", "left")
+    asking = housed.withColumns({"home": F.coalesce("component", F.lit(-(2**63))), "least": F.lit(1.0)})
+    asked = reaches.withColumns({"node": F.col("component"), "home": F.col("component")})
+    sizes = {"n_rows": nodes.count(), "n_columns": reaches.count()}
+    sizes = {name: F.lit(max(1, math.ceil(count / tile_side))) for name, count in sizes.items()}
+    tiles = _tiled(asking.withColumns(sizes), asked.withColumns(sizes), ["node", "vector", "home", "least"])
+    visits = tiles.groupBy("row", "column").applyInArrow(compare, "node long, component long")
+    return visits.join(nodes.select("node", "vector", "weight"), "node")
+
+
+def _tiled(asking: DataFrame, asked: DataFrame, kept: list[str]) -> DataFrame:
+    """Both sides dealt over ``n_rows`` by ``n_columns`` tiles, so that any two meet in one ``row`` and ``column``."""
+    asking = asking.selectExpr(
         *kept, "true AS asks", "pmod(xxhash64(node), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
     )
-    asked = members.where("n_rows > 0").selectExpr(
+    asked = asked.selectExpr(
         *kept, "false AS asks", "explode(sequence(0, n_rows - 1)) AS row", "pmod(xxhash64(node), n_columns) AS column"
     )
-    tiles = asking.union(asked).groupBy("component", "row", "column")
-    return certain.union(tiles.applyInArrow(compare, "node long, weight long"))
+    return asking.union(asked)
 
 
 def _with_core(nodes: DataFrame, threshold: float) -> DataFrame:
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _SAFETY_MARGIN
+    core = _dot("unit", "centre") > half_angle_cosine * F.sqrt(_dot("centre", "centre"))
+    return _with_centre(nodes).select(*nodes.columns, core.alias("core"))
+
+
+def _with_centre(nodes: DataFrame) -> DataFrame:
     def scale(vectors: pa.Array) -> pa.Array:
         rows, dimensions = UnitVectors.of(vectors)
         return pa.ListArray.from_arrays(offsets_of(dimensions), rows[np.arange(rows.shape[1]) < dimensions[:, None]])
 
-    def dot(first: str, second: str) -> Column:
-        return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-
     units = nodes.withColumn("unit", F.arrow_udf(scale, "array<double>")("vector"))
     sums = units.select("component", F.posexplode("unit")).groupBy("component", "pos").agg(F.sum("col").alias("sum"))
     centres = sums.groupBy("component").agg(F.array_sort(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _SAFETY_MARGIN
-    core = dot("unit", "centre") > half_angle_cosine * F.sqrt(dot("centre", "centre"))
-    return lookup_join(units, centres, ["component"], keys=nodes).select(*nodes.columns, core.alias("core"))
+    return lookup_join(units, centres, ["component"], keys=nodes)
+
+
+def _dot(first: str, second: str) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

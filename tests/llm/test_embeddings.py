@@ -11,7 +11,7 @@ from riskflow.llm.components import lowest_connected
 from riskflow.llm.embeddings import embedding_classes
 from riskflow.llm.frames import keep
 from riskflow.llm.nn_descent import DescentSettings
-from riskflow.llm.vectors import count_links_within
+from riskflow.llm.vectors import count_links_across, count_links_within
 from riskflow.sources.tables import small_table
 from tests.support import assert_same_rows
 
@@ -70,6 +70,30 @@ def test_a_single_bridge_joins_two_crowds_whose_lists_are_full(spark):
     assert [row[1:3] for row in rows] == [(49 + (n in (49, 50)), 0) for n in range(100)]
 
 
+@pytest.mark.parametrize("sizes", [(400, 400), (600, 5)])
+def test_tight_groups_near_each_other_get_all_their_links(spark, sizes):
+    centres = np.pad([[1, 0], [0.92, math.sqrt(1 - 0.92**2)]], ((0, 0), (0, 30)))
+    vectors = np.repeat(centres, sizes, axis=0) + 1e-6 * np.random.default_rng(4).normal(size=(sum(sizes), 32))
+    rows = embedding_classes(small_table(spark, enumerate(vectors.tolist()), SCHEMA)).collect()
+    assert {(row.n_links, row.component_id) for row in rows} == {(len(vectors) - 1, 0)}
+    assert len(rows) == len(vectors) and sum(row.kept for row in rows) == 1
+
+
+def test_links_that_leave_a_crowd_are_counted_exactly_in_tiles(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.vstack([rng.normal(size=(120, 3)), [[0, 0, 1], [0, 0, -1]]])
+    # Four crowds around two axes, one whose members cancel out, and the rest in none.
+    along = np.hstack([vectors[:, :2], -vectors[:, :2]]) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    homes = np.append(np.where(along.max(axis=1) > 0.75, along.argmax(axis=1), -1)[:-2], [4, 4])
+    weights = rng.integers(1, 4, len(vectors))
+    rows = zip(range(len(vectors)), vectors.tolist(), weights.tolist(), homes.tolist())
+    table = small_table(spark, rows, "node long, vector array<double>, weight long, component long")
+    counts = count_links_across(table.where("component >= 0"), table.drop("component"), 0.9, keep, tile_side=4)
+    found = dict(counts.groupBy("node").sum("weight").collect())
+    expected = (plain_links(vectors) & (homes[:, None] != homes)) @ weights
+    assert [found.get(node, 0) for node in range(len(vectors))] == expected.tolist()
+
+
 def test_odd_vectors_get_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (None, [3e-300, 4e-300]), (22, [3.0, 4.0, 0.0])]
