@@ -27,7 +27,7 @@ class MinHasher:
     def __init__(
         self, shingle_words: int = 5, threshold: float = 0.8, n_permutations: int = 128, recall: float = 0.999
     ) -> None:
-        self.threshold, self.n_permutations = threshold, n_permutations
+        self.shingle_words, self.threshold, self.n_permutations = shingle_words, threshold, n_permutations
         self.n_bands, self.band_rows = tune_bands(threshold, n_permutations, recall)
         self.shingles_of = WindowHash(shingle_words)
         self._factors = odd_constants("minhash factor", n_permutations)[:, None]

@@ -4,29 +4,39 @@ Paragraphs are banded by MinHash, joined where bands collide, verified by exact
 into components; each component stays only in its first document. A passage copied into the middle of another
 paragraph makes no two paragraphs similar, so winnowed anchors (Schleimer et al., 2003) ride along in the same
 join and lead to those too. Only what collides is ever shingled or compared.
+
+Paragraphs of every length take part, and the least length of a cut applies to runs of neighbouring ones. One edit
+can make a short paragraph dissimilar and break such a run, so the runs around a repeated short paragraph are also
+compared as wholes with the text around its first occurrence.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.llm.banding import colliding_bands, similar_components
 from riskflow.llm.frames import Store, boxed, keep, scratch_tables, unboxed
 from riskflow.llm.minhash import MinHasher
-from riskflow.llm.text import WindowHash, for_each_text, text_digest, word_hashes
+from riskflow.llm.text import WindowHash, for_each_text, text_digest, values_of, word_hashes
 from riskflow.operators.skew import lookup_join
 
 _SPANS = "array<struct<start: int, end: int>>"
 _SUSPECTS = """
-    paragraphs array<struct<start: int, end: int, node: binary, bands: array<long>, shingles: array<long>>>,
+    paragraphs array<struct<
+        start: int, end: int, node: binary, bands: array<long>, shingles: array<long>,
+        context: struct<text: binary, n_before: int>
+    >>,
     windows array<long>, window_starts array<int>
 """
 _LAST_PLACE = np.iinfo(np.int64).max
@@ -35,9 +45,11 @@ _LAST_PLACE = np.iinfo(np.int64).max
 def remove_repeats(docs: DataFrame, *, min_words: int = 50, hasher: MinHasher | None = None) -> DataFrame:
     """Cut from each ``text`` what a document with a smaller ``doc_id`` holds, and list the cuts in ``removed``.
 
-    A paragraph (a line) of at least ``min_words`` words goes if a chain of similar paragraphs leads to an earlier
-    document. So does any run of that many words which an earlier document keeps verbatim, apart from white space
-    and the case of A to Z. ``removed`` holds the ``start`` and ``end`` of each cut in code points of the old text.
+    A paragraph (a line) is repeated if a chain of similar paragraphs leads to an earlier document. A run of one or
+    more neighbouring paragraphs with at least ``min_words`` words goes if all of them are repeated, or if it lies
+    around a repeated short one and is similar as a whole to a run around that one's first occurrence. So does any
+    run of that many words which an earlier document keeps verbatim, apart from white space and the case of A to Z.
+    ``removed`` holds the ``start`` and ``end`` of each cut in code points of the old text.
 
     Every row is returned, with an empty text if nothing is left. Shorter repeats, repeats within one document,
     and null or empty texts stay as they are. Rows with the same id count as one document and null ids as the
@@ -48,7 +60,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, hasher: MinHasher |
     rows = boxed(docs, text=F.col("text"), **identity)
     with scratch_tables(docs.sparkSession) as store:
         copies, suspects = _screen(rows, reader, store)
-        paragraphs = store(_repeated_paragraphs(suspects, reader.hasher.threshold, store))
+        paragraphs = store(_repeated_paragraphs(suspects, reader, store))
         windows = _repeated_windows(suspects, paragraphs, min_words, store)
         cuts = keep(_by_document(copies.union(paragraphs).union(windows)))
 
@@ -81,28 +93,81 @@ class _Reader:
     def suspects(self, text: bytes, collided: pa.Array) -> dict[str, Any]:
         words, paragraphs, anchors = self._outline(text)
         shared, found = set(collided.to_numpy().tolist()), []
+        lines = [line for line in text.splitlines() if line.strip()]
+        ends, reach = [end for _, end, _ in paragraphs], 2 * self.min_words
         for start, end, all_bands in paragraphs:
             if bands := sorted(shared.intersection(all_bands.tolist())):
                 shingles = np.unique(self.hasher.shingles_of(words[start:end])).view(np.int64)
-                found.append((start, end, xxhash.xxh3_128_digest(shingles), bands, shingles))
+                context = None
+                if self.hasher.shingle_words <= end - start < self.min_words:
+                    first, last = bisect_right(ends, start - reach), bisect_right(ends, end + reach - 1)
+                    context = (b"\n".join(lines[first : last + 1]), start - paragraphs[first][0])
+                found.append((start, end, xxhash.xxh3_128_digest(shingles), bands, shingles, context))
         starts = np.flatnonzero(np.isin(anchors, collided)).astype(np.int32)
         return {"paragraphs": found, "windows": self._windows_of(words)[starts].view(np.int64), "window_starts": starts}
 
+    def similar_run(self, context: dict[str, Any], original: dict[str, Any]) -> tuple[int, int] | None:
+        """The words, counted from a paragraph's start, of the long runs around it that ``original`` has much alike.
+
+        A run begins and ends with paragraphs that share a shingle with the original, so that new ones beside it stay.
+        """
+        size, at = self.hasher.shingle_words, context["n_before"]
+        (own, borders), (other, other_borders) = (
+            (self.hasher.shingles_of(word_hashes(side["text"])).tolist(), _borders(side["text"]))
+            for side in (context, original)
+        )
+        twins, starts, ends = _twins(own, other, original["n_before"] - at, size), [], []
+        for start, end in itertools.pairwise(borders):
+            if found := [twin for twin in twins[start:end] if twin is not None]:
+                if start <= at:
+                    starts.append((start, other_borders[bisect_right(other_borders, found[0]) - 1]))
+                if end > at:
+                    ends.append((end, other_borders[bisect_right(other_borders, found[-1])]))
+
+        low = high = at
+        for (start, other_start), (end, other_end) in itertools.product(starts, reversed(ends)):
+            if end - start >= self.min_words and other_end - other_start >= size and (start < low or end > high):
+                ours, theirs = set(own[start : end - size + 1]), set(other[other_start : other_end - size + 1])
+                if len(ours & theirs) / len(ours | theirs) >= self.hasher.threshold:
+                    low, high = min(low, start), max(high, end)
+        return (low - at, high - at) if low < high else None
+
+    def _bands(self, words: np.ndarray) -> np.ndarray:
+        """A set so small that only an equal one is similar to it needs a single key."""
+        shingles = self.hasher.shingles_of(words)
+        distinct = set(shingles.tolist())
+        if len(distinct) / (len(distinct) + 1) < self.hasher.threshold:
+            return np.array([sum(distinct) % 2**63])
+        return self.hasher.bands(shingles)
+
     def _outline(self, text: bytes) -> _Outline:
-        """Long paragraphs with their bands, and for each window the least hash of the half-length runs within it."""
+        """All paragraphs with their bands, and for each window the least hash of the half-length runs within it."""
         words = word_hashes(text)
+        paragraphs = [(start, end, self._bands(words[start:end])) for start, end in itertools.pairwise(_borders(text))]
         if len(words) < self.min_words:
-            return _Outline(words, [], np.empty(0, np.int64))
-        ends = np.cumsum([len(line.split()) for line in text.splitlines()]).tolist()
-        paragraphs = [
-            (start, end, self.hasher.bands(self.hasher.shingles_of(words[start:end])))
-            for start, end in zip([0, *ends], ends)
-            if end - start >= self.min_words
-        ]
+            return _Outline(words, paragraphs, np.empty(0, np.int64))
         grams = sliding_window_view(self._grams_of(words), len(words) - self.min_words + 1)
         return _Outline(words, paragraphs, grams.min(axis=0).view(np.int64))
 
 
+def _borders(text: bytes) -> list[int]:
+    """The positions, in words, at which the paragraphs that hold any begin, and where the last one ends."""
+    return [0, *itertools.accumulate(filter(None, (len(line.split()) for line in text.splitlines())))]
+
+
+def _twins(own: list[int], other: list[int], shift: int, size: int) -> list[int | None]:
+    """Where ``other`` has each word that lies in a shared shingle; of several places, the nearest to ``shift`` away."""
+    places, twins = defaultdict(list), [None] * (len(own) + size - 1)
+    for position, shingle in enumerate(other):
+        places[shingle].append(position)
+    for position, shingle in enumerate(own):
+        if found := places.get(shingle):
+            after = bisect_right(found, position + shift)
+            twin = min(found[max(after - 1, 0) : after + 1], key=lambda place: abs(place - position - shift))
+            twins[position : position + size] = range(twin, twin + size)
+    return twins
+
+
 def _screen(rows: DataFrame, reader: _Reader, store: Store) -> tuple[DataFrame, DataFrame]:
     """The cuts that empty later copies of whole texts, and the colliding parts of all first copies."""
     with scratch_tables(rows.sparkSession) as hold:
@@ -111,7 +176,7 @@ def _screen(rows: DataFrame, reader: _Reader, store: Store) -> tuple[DataFrame,
         keyed = hold(keyed.select("place", "doc", "digest", "keys.*"))
         long_enough = keyed.where(F.col("n_words") >= reader.min_words)
         firsts = hold(
-            long_enough.groupBy("digest").agg(F.min_by("doc", "place").alias("doc"), F.first("bands").alias("bands"))
+            keyed.groupBy("digest").agg(F.min_by("doc", "place").alias("doc"), F.first("bands").alias("bands"))
         )
         wholes = long_enough.selectExpr("place", "doc", "0 AS start", "n_words AS end").distinct()
         copies = wholes.join(firsts.select("doc"), "doc", "left_anti").select(*wholes.columns)
@@ -123,13 +188,37 @@ def _screen(rows: DataFrame, reader: _Reader, store: Store) -> tuple[DataFrame,
         return store(copies), store(suspects)
 
 
-def _repeated_paragraphs(suspects: DataFrame, threshold: float, store: Store) -> DataFrame:
+def _repeated_paragraphs(suspects: DataFrame, reader: _Reader, store: Store) -> DataFrame:
     paragraphs = suspects.select("place", "doc", F.inline("paragraphs"))
     sets = store(paragraphs.select("node", "bands", "shingles").dropDuplicates(["node"]))
-    components = similar_components(sets, threshold, store)
+    components = similar_components(sets, reader.hasher.threshold, store)
     labelled = lookup_join(paragraphs.drop("bands", "shingles"), components, ["node"])
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-    return _after_first(labelled, labelled.groupBy("component").agg(F.min("place").alias("first")), "component")
+    repeated = _after_first(labelled, labelled.groupBy("component").agg(F.min("place").alias("first")), "component")
+    return _long_runs(repeated, reader.min_words).union(_edited_runs(labelled, reader, store))
+
+
+def _long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The runs of neighbouring ``paragraphs`` with enough words. Neighbours have as many other words before them."""
+    so_far = Window.partitionBy("place", "doc").orderBy("start")
+    placed = paragraphs.distinct().withColumn("run", F.col("end") - F.sum(F.col("end") - F.col("start")).over(so_far))
+    runs = placed.groupBy("place", "doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.where(F.col("end") - F.col("start") >= min_words).drop("run")
+
+
+def _edited_runs(paragraphs: DataFrame, reader: _Reader, store: Store) -> DataFrame:
+    """The runs around short ``paragraphs`` that are similar to one around the first of the same component."""
+
+    def compare(*contexts: pa.Array) -> pa.Array:
+        return pa.array(list(map(reader.similar_run, *map(values_of, contexts))), pa.list_(pa.int32()))
+
+    short = paragraphs.where("context IS NOT NULL")
+    earliest = F.min_by("context", F.struct("place", "start", "doc")).alias("original")
+    firsts = short.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"), earliest)
+    later = lookup_join(short, store(firsts.where("last > first")), ["component"], "inner").where("place > first")
+    run = F.arrow_udf(compare, "array<int>")("context", "original").alias("run")
+    found = store(later.select("place", "doc", "start", run)).where("run IS NOT NULL")
+    return found.selectExpr("place", "doc", "start + run[0]", "start + run[1]").toDF("place", "doc", "start", "end")
 
 
 def _repeated_windows(suspects: DataFrame, gone: DataFrame, size: int, store: Store) -> DataFrame:

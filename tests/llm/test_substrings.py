@@ -1,5 +1,7 @@
 """Repeated paragraphs and passages stay in their first document only, and nothing else is touched."""
 
+from itertools import groupby, product
+
 import pytest
 
 from riskflow.llm import jobs
@@ -8,18 +10,46 @@ from tests.llm.corpora import Prose, classes_of, docs_table, jaccard, odd_docs,
 from tests.support import assert_same_rows
 
 
+def plain_runs_around(span, spans, words, reach):
+    """Every run of the paragraphs within reach of ``span`` that holds it: its first and last one, and its shingles."""
+    near = [other for other in spans if other.stop > span.start - reach and other.start < span.stop + reach]
+    edges = product(near[: near.index(span) + 1], near[near.index(span) :])
+    return [(first, last, shingles_of(" ".join(words[first.start : last.stop]))) for first, last in edges]
+
+
+def plain_edited_words(runs, originals, min_words):
+    """The words of the long runs that are similar to an original and have shared text at both ends."""
+    known = {shingle for _, _, shingles in originals for shingle in shingles}
+    starts = {at for first, _, shingles in runs for at, shingle in enumerate(shingles, first.start) if shingle in known}
+    shared = {at + step for at in starts for step in range(5)}
+    for first, last, shingles in runs:
+        if last.stop - first.start >= min_words and shared & set(first) and shared & set(last):
+            if any(jaccard(set(shingles), set(others)) >= 0.8 for _, _, others in originals):
+                yield from range(first.start, last.stop)
+
+
 def plain_remaining_words(docs, min_words=50):
     """The words left of each document, from all pairs of paragraphs and a dictionary of all windows."""
-    paragraphs, cut = [], {doc_id: set() for doc_id, _ in docs}
+    paragraphs, layouts, cut = [], {}, {doc_id: set() for doc_id, _ in docs}
     for doc_id, text in sorted(docs):
-        start = 0
+        start, spans = 0, []
         for line in text.split("\n"):
-            span = range(start, start := start + len(words_of(line)))
-            if len(span) >= min_words:
+            if span := range(start, start := start + len(words_of(line))):
+                spans.append(span)
                 paragraphs.append((doc_id, span, set(shingles_of(line))))
+        layouts[doc_id] = spans, words_of(text)
+
+    marked, originals = [], {}
     for (doc_id, span, _), first in zip(paragraphs, classes_of(paragraphs, lambda a, b: jaccard(a[2], b[2]) >= 0.8)):
-        if paragraphs[first][0] < doc_id:
-            cut[doc_id].update(span)
+        marked.append((doc_id, paragraphs[first][0] < doc_id, span))
+        if 5 <= len(span) < min_words:
+            runs = plain_runs_around(span, *layouts[doc_id], 2 * min_words)
+            holder, original = originals.setdefault(first, (doc_id, runs))
+            if holder < doc_id:
+                cut[doc_id].update(plain_edited_words(runs, original, min_words))
+    for (doc_id, repeated), run in groupby(marked, key=lambda paragraph: paragraph[:2]):
+        if repeated and len(positions := [position for *_, span in run for position in span]) >= min_words:
+            cut[doc_id].update(positions)
 
     holders, remaining = {}, {}
     for doc_id, text in sorted(docs):
@@ -71,3 +101,25 @@ def test_planted_repeats_go_and_odd_rows_get_their_stated_results(spark):
     cleaned = remove_repeats(table)
     assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
     assert cleaned.dtypes[:-1] == table.dtypes
+
+
+@pytest.mark.usefixtures("any_size")
+def test_edited_passages_of_short_paragraphs_go_and_lone_short_ones_stay(spark):
+    # Made-up passages, with words replaced so that no 50 in a row are left.
+    def changed(line, *positions):
+        return " ".join("changed" if at in positions else word for at, word in enumerate(line.split()))
+
+    prose = Prose(2)
+    even, uneven, verses = ([prose.text(n) for n in sizes] for sizes in ([26] * 3, [25, 48, 2, 21], [18] * 5))
+    cases = [
+        *((lines, None) for lines in ([even[1]], even, uneven, verses)),
+        (["first title", *(changed(line, 25) for line in even), "first end"], "first title\nfirst end"),
+        ([uneven[0], changed(uneven[1], 10, 30), *uneven[2:]], ""),
+        (["new title", *verses[:2], "", changed(verses[2], 9), *verses[3:], "new end"], "new title\nnew end"),
+        ([verses[0], f"{verses[1]} {changed(verses[2], 8)}", " ".join(verses[3:])], ""),
+        ([prose.text(30), uneven[1], prose.text(3), even[0], prose.text(30)], None),
+        ([prose.text(20), *verses[:2], prose.text(20)], None),
+    ]
+    docs = [(doc_id, "\n".join(lines)) for doc_id, (lines, _) in enumerate(cases)]
+    expected = {doc_id: text if left is None else left for (doc_id, text), (_, left) in zip(docs, cases)}
+    assert dict(remove_repeats(docs_table(spark, docs)).select("doc_id", "text").collect()) == expected
