@@ -46,7 +46,8 @@ def judge_urls(
     The longest fitting rule decides; of two as long, the one that blocks. Any other page is blocked if its host's
     distrust reaches ``min_distrust`` and exceeds its trust. A host is a blocked seed if its name holds one of the
     ``spam_words`` or rules block most of its pages, and otherwise a trusted seed if they allow most. ``seeds``
-    (``host``, ``verdict``) adds lists of any size.
+    (``host``, ``verdict``) adds lists of any size. Scores are right to within ``tolerance``, and to within a tenth
+    of ``min_distrust``.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has no links. Every
     row gets a verdict, repeated ones too, and columns with the names of the results are replaced.
@@ -56,6 +57,8 @@ def judge_urls(
     all_seeds = _seeds_of(ruled, spam_words)
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(_lower("host"), "verdict"))
+    if min_distrust > 0:
+        tolerance = min(tolerance, min_distrust / 10)
     scores = host_scores(host_links(pages), all_seeds, damping=damping, tolerance=tolerance)
 
     scored = lookup_join(ruled, scores, ["host"]).fillna(0.0, ["trust", "distrust"])
@@ -85,8 +88,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, to
     """Personalised PageRank: ``trust`` from allowed ``seeds`` along ``links``, ``distrust`` from blocked ones against.
 
     Each seed starts with 1, so a score means the same in a graph of any size. A host passes ``damping`` of what
-    it receives on to its neighbours in equal parts, until less than ``tolerance`` of each score is still moving.
-    Hosts that nothing reaches are left out.
+    it receives on to its neighbours in equal parts, until all that is still moving could not add more than
+    ``tolerance`` to a score, even if it met in one host. Hosts that nothing reaches are left out.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance above 0")
@@ -97,12 +100,10 @@ def host_scores(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, to
         arcs = store(links.select(F.inline(F.array(along, against))))
         degrees = store(arcs.groupBy(*key).count())
         waves = [store(seeds.where("host <> ''").select(*key).distinct().withColumn("mass", F.lit(1.0)))]
-        seeded = moving = _masses(waves[0])
-        while any(mass > tolerance * seeded[verdict] for verdict, mass in moving.items()):
+        while any(mass * damping / (1 - damping) > tolerance for mass in _masses(waves[-1]).values()):
             shares = waves[-1].join(degrees, key).select(*key, (damping * F.col("mass") / F.col("count")).alias("mass"))
             received = lookup_join(arcs, shares, key, "inner").groupBy("verdict", F.col("next").alias("host"))
             waves.append(store(received.agg(F.sum("mass").alias("mass"))))
-            moving = _masses(waves[-1])
         totals = reduce(DataFrame.union, waves).groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("mass")
         return keep(totals.toDF("host", "trust", "distrust").fillna(0.0))
 

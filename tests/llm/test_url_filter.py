@@ -90,3 +90,19 @@ def test_linking_to_spam_blocks_a_host_unless_it_is_trusted_more(spark, any_size
     blocked = {row.host for row in judged if row.verdict == BLOCK}
     assert blocked == {"spam.test", "farm.test", "feeder.test", "promoter.test", "best-poker.test"}
     assert [(row.row, row.ruling) for row in judged] == [("row", "ruling")] * len(pages)
+
+
+@pytest.mark.parametrize("n_unrelated", [0, 1_000])
+def test_unrelated_seeds_change_no_score_or_verdict(spark, n_unrelated):
+    pages = small_table(spark, [page("b.test", "a.test"), page("a.test", "spam0.test")], PAGES_SCHEMA)
+    listed = [(f"spam{n}.test", BLOCK) for n in range(n_unrelated + 1)]
+    seeds = small_table(spark, listed, "host string, verdict string")
+    found = {row.host: (row.verdict, row.distrust) for row in judge_urls(pages, [], seeds=seeds).collect()}
+    assert found == {"a.test": (BLOCK, pytest.approx(0.85)), "b.test": (BLOCK, pytest.approx(0.85**2))}
+
+
+def test_distrust_travels_as_far_as_a_low_threshold_needs(spark):
+    hosts = ["poker.test", *(f"h{n}.test" for n in range(1, 7))]
+    pages = small_table(spark, list(map(page, hosts[1:], hosts)) + [page(hosts[0])], PAGES_SCHEMA)
+    judged = judge_urls(pages, [], spam_words=["poker"], damping=0.1, min_distrust=5e-6).collect()
+    assert {row.host for row in judged if row.verdict == ALLOW} == {"h6.test"}
