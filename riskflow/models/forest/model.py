@@ -61,18 +61,22 @@ class Forest:
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the trees' mean share of class 1, and ``prediction``.
 
-        Both are null for a row with a null, NaN or infinite feature. The trees go to the rows, unless a
-        single one outgrows a broadcast; then the rows' features go to the trees.
+        Both are null for a row with a null, NaN or infinite feature. The trees go to the rows, unless together
+        they outgrow a broadcast; then only their trunks do, and the rows' features go to the branches.
         """
         complete = is_complete(df, self.features)
-        if all(tree.n_nodes <= self._nodes_per_broadcast for tree in self.outline):
+        if sum(tree.n_nodes for tree in self.outline) <= self._nodes_per_broadcast:
             voted = df.withColumn("_votes", self._votes_of(self.features)[0])
         else:
             voted = self._vote_by_shuffle(df, complete)
         return _with_verdict(voted, complete, F.lit(len(self.outline)))
 
     def predict(self, values: Mapping[str, Column]) -> Column:
-        """The class for numeric feature ``values``, from a vectorised UDF, for a forest of any size."""
+        """The class for numeric feature ``values``, from a vectorised UDF.
+
+        A column cannot shuffle, so the whole forest is broadcast part by part and every task reads all of it. Use
+        ``score`` for a forest that outgrows one broadcast.
+        """
         named = [values[name].alias(name) for name in self.features]
         probability = F.try_divide(self._votes_of(named)[0] * _VOTE_UNIT, F.lit(len(self.outline)))
         return F.when(reduce(operator.and_, map(is_finite, named)), probability > 0.5).cast("int")

@@ -166,6 +166,19 @@ def test_every_way_of_scoring_equals_walking_the_trees(spark, jointed, held_out,
             assert row.prediction == (row.probability > 0.5)
 
 
+def test_small_trees_that_together_outgrow_a_broadcast_share_only_their_trunks(spark, jointed, held_out, monkeypatch):
+    expected, share, stems = rows_of(jointed.score(held_out)), Forest._share, set()
+
+    def watched(forest, pieces, parts):
+        stems.update(row.stem for row in pieces.select("stem").collect())
+        return share(forest, pieces, parts)
+
+    monkeypatch.setattr(Forest, "_share", watched)
+    with settings(spark, {BROADCAST_NODES.setting: sum(tree.n_nodes for tree in jointed.outline) - 1}):
+        assert rows_of(Forest(jointed.pieces, jointed.features).score(held_out)) == expected
+    assert stems == {TRUNK}
+
+
 def test_one_class_gives_a_forest_that_always_predicts_it(train, held_out, any_size):
     scored = grow(train.where("label = 1"), n_estimators=2).score(held_out)
     assert rows_of(scored.select("probability", "prediction").distinct()) == [(1.0, 1)]
