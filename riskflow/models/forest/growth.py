@@ -6,28 +6,17 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.limits import BRANCH_ROWS
 from riskflow.models.forest.binning import find_cuts, to_bins
+from riskflow.models.forest.histograms import BLOCKS_HELD, Trunks, split_nodes
 from riskflow.models.forest.model import Forest
-from riskflow.models.forest.splitting import (
-    ForestSettings,
-    Nodes,
-    Sample,
-    bootstrap_weights,
-    draw_candidates,
-    gini_gain,
-    grow_branches,
-    histogram,
-    poisson_table,
-    scramble,
-)
+from riskflow.models.forest.splitting import ForestSettings, Nodes, Sample, draw_candidates, grow_branches, scramble
 from riskflow.models.forest.trees import LEAF, PIECES_FILE_OPTIONS, PIECES_SCHEMA, TRUNK, by_stem
 from riskflow.operators.blocks import BLOCK_ROWS, in_blocks
 from riskflow.session import write_through
@@ -37,7 +26,10 @@ MAX_BINS = 64
 # A forest no deeper than this is grown from histograms alone and shuffles no rows.
 SHALLOW_DEPTH = 5
 
-# Of a deeper one, the cluster splits this many levels, for as long as a node's rows outweigh its histograms.
+# So is one up to this depth, once a task has more rows than a tree's histograms have bins.
+_MAX_HISTOGRAM_DEPTH = 12
+
+# Of any other, the cluster splits this many levels, for as long as a node's rows outweigh its histograms.
 TRUNK_LEVELS = 3
 _ROWS_PER_BIN = 4
 
@@ -50,29 +42,6 @@ _MIN_ROWS_PER_TASK = 15_000
 _MIN_TASKS = 2
 
 
-class _Trunks(NamedTuple):
-    """The tops of a batch of trees, with what a task needs to bring its rows down to their leaves."""
-
-    tree_ids: np.ndarray
-    nodes: Nodes
-    n_bins: int
-    rate: float
-
-    def route(self, batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[tuple]:
-        """Per block of rows and tree with a ``wanted`` node: its sample, the drawn rows, and the leaf of each."""
-        table = poisson_table(self.rate)
-        for block in in_blocks(batches):
-            hashes, labels, *bins = (column.to_numpy() for column in block.columns)
-            matrix = np.column_stack(bins)
-            for root in np.unique(self.nodes.piece[wanted]):
-                weights = bootstrap_weights(hashes.view(np.uint64), self.nodes.path[root], table)
-                sample, rows = Sample(matrix, labels, weights, self.n_bins), np.flatnonzero(weights)
-                at = np.full(len(rows), root)
-                for _ in range(self.nodes.depth.max()):
-                    at = self.nodes.descend(at, sample, rows)
-                yield sample, rows, at
-
-
 class ForestGrower:
     """Grows any number of forests on the same complete, numeric rows with a 0/1 label.
 
@@ -98,20 +67,29 @@ class ForestGrower:
         n_drawn = min(self.n_rows, settings.max_samples or self.n_rows)
         n_leaves = (1 << SHALLOW_DEPTH) + 2 * n_drawn // BRANCH_ROWS.of(self.spark)
         n_leaves = min(n_leaves, 1 << min(settings.max_depth, n_leaves.bit_length()))
+        if whole := self._histograms_suffice(n_drawn, settings.max_depth):
+            n_leaves = 1 << settings.max_depth
         pieces = []
         for batch in itertools.batched(range(settings.n_estimators), math.ceil(_TRUNK_LEAVES_PER_BATCH / n_leaves)):
             tree_ids, roots = np.array(batch), np.arange(len(batch))
             paths = scramble(np.array([settings.seed]), tree_ids)
             nodes = Nodes.leaves(roots, paths, np.zeros_like(roots), np.zeros((len(roots), 2), np.int64))
-            trunks = _Trunks(tree_ids, nodes, self.max_bins, n_drawn / max(self.n_rows, 1))
-            stems = self._grow_trunks(trunks, settings)
+            trunks = Trunks(tree_ids, nodes, max(1, *map(len, self.cuts)), n_drawn / max(self.n_rows, 1))
+            stems = self._grow_trunks(trunks, settings, whole)
             tops = self._trunk_pieces(trunks, stems)
             grown = tops.union(self._branches(trunks, stems, settings)) if len(stems) else tops
             pieces.append(write_through(grown, options=PIECES_FILE_OPTIONS))
         return Forest(reduce(DataFrame.union, pieces), self.features)
 
-    def _grow_trunks(self, trunks: _Trunks, settings: ForestSettings) -> np.ndarray:
-        """Split a level of all trees per scan, and return the leaves from which tasks will go on.
+    def _histograms_suffice(self, n_drawn: int, max_depth: int) -> bool:
+        """Whether counting down to the last level moves less than sending the drawn rows once per tree."""
+        n_senders = max(self.spark.sparkContext.defaultParallelism, self.n_rows / (BLOCKS_HELD * BLOCK_ROWS))
+        return max_depth <= SHALLOW_DEPTH or (
+            max_depth <= _MAX_HISTOGRAM_DEPTH and n_drawn / n_senders >= self.max_bins << max_depth
+        )
+
+    def _grow_trunks(self, trunks: Trunks, settings: ForestSettings, whole: bool) -> np.ndarray:
+        """Split a level of all trees per scan, and return the leaves from which tasks will go on: none if ``whole``.
 
         A node that its first features cannot split asks about the others in the next scan.
         """
@@ -120,36 +98,20 @@ class ForestGrower:
         while len(fresh) or len(stuck):
             attempts = enumerate((fresh, stuck)[:n_features])
             asked = [(group, draw_candidates(nodes.path[group], n_features)[attempt]) for attempt, group in attempts]
-            best = _best_cuts(self._count_cells(trunks, asked), settings.min_samples_leaf).toArrow().sort_by("node")
-            node, allowed, n0, n1, *split = (column.to_numpy() for column in best.columns)
+            best = split_nodes(self.rows, trunks, asked, settings).toArrow().sort_by("node")
+            node, n0, n1, *split = (column.to_numpy() for column in best.columns)
+            allowed = split[0] != LEAF
             nodes.counts[node] = np.column_stack([n0, n1])
             children = nodes.split(node[allowed], np.column_stack(split)[allowed], settings)
 
             sizes = nodes.counts[children].sum(axis=1)
             is_low = (nodes.depth[children] >= TRUNK_LEVELS) | (sizes <= _ROWS_PER_BIN * self.max_bins)
-            is_stem = is_low & (sizes <= BRANCH_ROWS.of(self.spark)) & (settings.max_depth > SHALLOW_DEPTH)
+            is_stem = is_low & (sizes <= BRANCH_ROWS.of(self.spark)) & (not whole)
             fresh, stuck = children[~is_stem], np.intersect1d(node[~allowed], fresh)
             stems.append(children[is_stem])
         return np.concatenate(stems)
 
-    def _count_cells(self, trunks: _Trunks, asked: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Each block's label counts per asked node, candidate feature and bin."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            questions = [(group, candidates, trunks.nodes.slots_of(group)) for group, candidates in asked if len(group)]
-            for sample, rows, at in trunks.route(batches, np.concatenate([group for group, _ in asked])):
-                for group, candidates, slots in questions:
-                    if len(hits := np.flatnonzero(slots[at] >= 0)):
-                        cells = histogram(sample, rows[hits], slots[at[hits]], candidates)
-                        slot, place = np.divmod(cells.candidate, candidates.shape[1])
-                        counts = (np.diff(running, prepend=0) for running in (cells.running_n0, cells.running_n1))
-                        columns = (group[slot], place, candidates[slot, place], cells.bin, *counts)
-                        yield pa.record_batch([column.astype(np.int32) for column in columns], names)
-
-        names = ["node", "place", "feature", "bin", "n0", "n1"]
-        return self.rows.mapInArrow(lambda rows: in_blocks(count(rows)), ", ".join(f"{name} int" for name in names))
-
-    def _trunk_pieces(self, trunks: _Trunks, stems: np.ndarray) -> DataFrame:
+    def _trunk_pieces(self, trunks: Trunks, stems: np.ndarray) -> DataFrame:
         """Each finished tree as one piece; any other as its trunk and a branch for each leaf that is already final."""
         nodes, tree_ids = trunks.nodes, trunks.tree_ids
         tops, positions = nodes.as_pieces(pa.array(self.features), self._bin_limits())
@@ -163,14 +125,14 @@ class ForestGrower:
         drew_rows = nodes.counts[: len(tree_ids)].any(axis=1)
         return self.spark.createDataFrame(pa.concat_tables([whole.filter(drew_rows), ends]), PIECES_SCHEMA).coalesce(1)
 
-    def _branches(self, trunks: _Trunks, stems: np.ndarray, settings: ForestSettings) -> DataFrame:
+    def _branches(self, trunks: Trunks, stems: np.ndarray, settings: ForestSettings) -> DataFrame:
         """Group the drawn rows by the stem that they reach, and grow the branches of many groups at a time."""
         nodes, features, limits = trunks.nodes, pa.array(self.features), self._bin_limits()
         positions = nodes.as_pieces(features, limits)[1]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_stem = nodes.slots_of(stems) >= 0
-            for sample, rows, at in trunks.route(batches, stems):
+            for sample, rows, at in (block for _, blocks in trunks.route(batches, stems) for block in blocks):
                 rows, at = rows[is_stem[at]], at[is_stem[at]]
                 yield by_stem(at, rows, bins=sample.bins, labels=sample.labels, weights=sample.weights)
 
@@ -202,25 +164,3 @@ def _whole_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (parcels[start:end] for start, end in itertools.pairwise(stem_starts[leading]))
         waiting = [parcels[stem_starts[leading[-1]] :]]
     yield from waiting
-
-
-def _best_cuts(cells: DataFrame, min_leaf: int) -> DataFrame:
-    """Sum all blocks' cells and choose each node's cut, by the rules that ``splitting`` states."""
-    bins = cells.groupBy("node", "place", "feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    upward = Window.partitionBy("node", "place").orderBy("bin")
-    so_far, whole = (upward.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-    # One partitioning serves both the running sums and the choice among them.
-    sides = bins.repartition("node").select(
-        "node",
-        "place",
-        "feature",
-        "bin",
-        F.shiftright(F.col("bin") + F.lead("bin", default=0).over(upward) - 1, 1).alias("last_bin"),
-        *(F.sum(name).over(so_far).alias(f"left_{name}") for name in ("n0", "n1")),
-        *(F.sum(name).over(whole).alias(name) for name in ("n0", "n1")),
-    )
-    allowed = F.expr("least(left_n0 + left_n1, n0 + n1 - left_n0 - left_n1)") >= min_leaf
-    counts = (F.expr(count).cast("double") for count in ("left_n0", "left_n1", "n0 - left_n0", "n1 - left_n1"))
-    merit = F.struct(F.when(allowed, gini_gain(*counts)), -F.col("place"), -F.col("bin"))
-    cut = F.struct(allowed, "n0", "n1", "feature", "last_bin", "left_n0", "left_n1")
-    return sides.groupBy("node").agg(F.max_by(cut, merit).alias("cut")).select("node", "cut.*")

@@ -211,3 +211,17 @@ def test_the_closed_form_holds_for_paths_with_many_features(trainer):
     rows = trainer.codebook.encode(trainer.first_rows(3)).select("row_id", *trainer.features)
     by_blends = explain_any_model(rows, rows.drop("row_id"), forest.score, "probability")
     assert_same_rows(explain_forest(rows, rows, forest).collect(), by_blends.collect())
+
+
+def test_a_forest_of_modest_depth_on_many_rows_shuffles_none_and_grows_the_same_trees(spark, monkeypatch):
+    def shapes():
+        trees = pieces_of(grower.grow(ForestSettings(n_estimators=3, max_depth=7, min_samples_leaf=2)))
+        keys = ("feature", "threshold", "n0", "n1")
+        return {n: [(depth, *map(node.get, keys)) for node, depth, _ in walk(tree)] for n, tree in trees.items()}
+
+    grower = ForestGrower(small_table(spark, made_up_rows(20_000, seed=4), SCHEMA), FEATURES, "label", "id", 16)
+    with monkeypatch.context() as patched:
+        patched.delattr(ForestGrower, "_branches")
+        counted = shapes()
+    monkeypatch.setattr(growth, "_MAX_HISTOGRAM_DEPTH", 0)
+    assert counted == shapes()
