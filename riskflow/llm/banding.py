@@ -7,22 +7,45 @@ filter (Xiao et al., 2008) names every pair that could join two of them. No conn
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.llm.components import connected_components
 from riskflow.llm.frames import Store, scratch_tables, sized_for
-from riskflow.operators.skew import lookup_join
+from riskflow.operators.skew import lookup_join, shuffle_partitions
 
 # Keeps the filters on the safe side of floating-point error; the verification itself is exact.
 _SLACK = 1e-6
 
+# A task looks for equal bands among about this many at a time.
+_BANDS_PER_SHELF = 500_000
+_FILED = np.dtype([("band", np.int64), ("item", np.int64), ("repeated", bool)])
+
+
+def colliding_bands(items: DataFrame, id_column: str) -> DataFrame:
+    """The stored ``items`` that share one of their distinct ``bands`` with another, each with just those bands.
+
+    Their ids are longs and never null. Most bands meet nobody, so they are shuffled once, packed by the shelf on
+    which equal ones meet.
+    """
+    n_bands = items.agg(F.zeroifnull(F.sum(F.size("bands")))).first()[0]
+    n_shelves = max(shuffle_partitions(items.sparkSession), n_bands // _BANDS_PER_SHELF)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_shelved(*batch.columns, n_shelves) for batch in batches)
 
-def colliding_bands(items: DataFrame, id_column: str, store: Store) -> DataFrame:
-    """The stored ``items`` that share one of their distinct ``bands`` with another, each with just those bands."""
-    filed = items.select(id_column, F.explode("bands").alias("band"))
-    shared = store(filed.groupBy("band").count().where("count > 1").select("band"))
-    colliding = lookup_join(filed, shared, ["band"], "left_semi")
+    def collide(shelf: pa.Table) -> pa.Table:
+        filed = np.frombuffer(b"".join(parcel.as_buffer() for parcel in shelf["filed"]), _FILED)
+        order, repeated, _ = _repeats(filed["band"])
+        found = filed.take(order[repeated | filed["repeated"][order]])
+        return pa.table({id_column: found["item"].copy(), "band": found["band"].copy()})
+
+    shelves = items.select(id_column, "bands").mapInArrow(file, "shelf long, filed binary").groupBy("shelf")
+    colliding = shelves.applyInArrow(collide, f"{id_column} long, band long")
     return colliding.groupBy(id_column).agg(F.collect_list("band").alias("bands"))
 
 
@@ -57,6 +80,30 @@ def similar_components(sets: DataFrame, threshold: float, store: Store) -> DataF
         return components if bridges.isEmpty() else connected_components(links.union(bridges), store)
 
 
+def _shelved(ids: pa.Array, bands: pa.ListArray, n_shelves: int) -> pa.RecordBatch:
+    """One parcel per shelf. A band that repeats in the batch is marked, and goes to its own shelf only once.
+
+    Its other holders are dealt by their ids, so that a very common band crowds no shelf.
+    """
+    keys = bands.flatten().to_numpy()
+    order, repeated, later = _repeats(keys)
+    filed = np.empty(len(keys), _FILED)
+    filed["band"], filed["repeated"] = keys[order], repeated
+    filed["item"] = ids.to_numpy().repeat(bands.value_lengths().fill_null(0))[order]
+    shelves = (np.where(later, filed["item"], filed["band"]) % n_shelves).astype(np.min_scalar_type(n_shelves))
+    sizes = np.bincount(shelves)
+    parcels = np.split(filed.take(shelves.argsort(kind="stable")), sizes[sizes > 0].cumsum())[:-1]
+    packed = pa.array([parcel.tobytes() for parcel in parcels], pa.binary())
+    return pa.record_batch({"shelf": np.flatnonzero(sizes), "filed": packed})
+
+
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``keys`` and, along it, whether each equals another and whether it equals the one before."""
+    order, later = keys.argsort(), np.zeros(len(keys), bool)
+    later[1:] = np.diff(keys[order]) == 0
+    return order, later | np.roll(later, -1), later
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

@@ -103,10 +103,11 @@ def minhash_classes(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     texts = docs.select("doc_id", "text", text_digest("text").alias("node"))
     with scratch_tables(docs.sparkSession) as store:
         rows = store(texts.select("doc_id", "node", for_each_text(bands, "text", "array<long>").alias("bands")))
-        distinct = store(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
+        firsts = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        distinct = store(firsts.withColumn("number", F.monotonically_increasing_id()))
         # Only texts that collide are shingled again, and of equal texts only the first.
         identity = F.struct("node", "doc_id").alias("identity")
-        colliding = store(colliding_bands(distinct.select(identity, "bands"), "identity", store))
+        colliding = store(colliding_bands(distinct, "number").join(distinct.select("number", identity), "number"))
         fetched = rows_among(texts.select(identity, "text"), colliding.select("identity")).dropDuplicates(["identity"])
         shingled = for_each_text(shingles, "text", "array<long>").alias("shingles")
         sets = store(fetched.join(colliding, "identity").select("identity.node", "bands", shingled))

@@ -181,7 +181,7 @@ def _screen(rows: DataFrame, reader: _Reader, store: Store) -> tuple[DataFrame,
         wholes = long_enough.selectExpr("place", "doc", "0 AS start", "n_words AS end").distinct()
         copies = wholes.join(firsts.select("doc"), "doc", "left_anti").select(*wholes.columns)
 
-        colliding = hold(colliding_bands(firsts, "doc", hold))
+        colliding = hold(colliding_bands(firsts, "doc"))
         collided = lookup_join(rows.select("place", "doc", "text"), colliding, ["doc"], "inner", keys=keyed)
         parts = for_each_text(reader.suspects, "text", _SUSPECTS, "bands")
         suspects = collided.withColumn("parts", parts).select("place", "doc", "parts.*")

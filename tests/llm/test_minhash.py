@@ -4,12 +4,12 @@ import random
 
 import pytest
 
-from riskflow.llm.banding import similar_components
+from riskflow.llm.banding import colliding_bands, similar_components
 from riskflow.llm.frames import keep
 from riskflow.llm.minhash import MinHasher, minhash_classes, tune_bands
 from riskflow.sources.tables import small_table
 from tests.llm.corpora import Prose, classes_of, docs_table, jaccard, odd_docs, shingles_of, smallest_ids
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def test_bands_are_as_selective_as_the_recall_allows():
@@ -54,3 +54,12 @@ def test_no_link_is_lost_in_a_crowded_bucket_whose_hub_is_unlike_most_members(sp
     expected = classes_of(sets, lambda a, b: jaccard(a, b) >= 0.8)
     assert smallest_ids(range(len(sets)), [found.get(n, n) for n in range(len(sets))]) == expected
     assert 10 < len(set(expected)) < 100
+
+
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_bands_collide_within_and_across_batches_without_a_row_for_each(spark, n_partitions):
+    rows = [(n, [-(2**63), 1_000 + n, n // 2]) for n in range(-20, 21)] + [(50, []), (51, [2**63 - 1])]
+    colliding = colliding_bands(small_table(spark, rows, "id long, bands array<long>").repartition(n_partitions), "id")
+    expected = {n: [-(2**63), n // 2] for n in range(-20, 20)} | {20: [-(2**63)]}
+    assert {row.id: sorted(row.bands) for row in colliding.collect()} == expected
+    assert "Generate" not in plan_of(colliding)
