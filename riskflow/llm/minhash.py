@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,20 @@ class MinHasher:
         weighted = self.signature(shingles)[: len(self._band_weights)] * self._band_weights
         return weighted.reshape(self.n_bands, -1).sum(axis=1).view(np.int64)
 
+    def bands_of_each(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """A line of ``bands`` for each of one or more non-empty ``sets``, at far less cost if they are small."""
+        n_used, shingles = len(self._band_weights), np.concatenate(sets)
+        starts = list(itertools.accumulate(map(len, sets[:-1]), initial=0))
+        least = np.full((len(sets), n_used), ~np.uint64(0))
+        for start in range(0, len(shingles), _SHINGLES_AT_A_TIME):
+            first, last = bisect_right(starts, start) - 1, bisect_left(starts, start + _SHINGLES_AT_A_TIME)
+            permuted = self._factors[:n_used] * shingles[start : start + _SHINGLES_AT_A_TIME]
+            permuted += self._addends[:n_used]
+            found = np.minimum.reduceat(permuted, [max(at - start, 0) for at in starts[first:last]], axis=1)
+            np.minimum(least[first:last], found.T, out=least[first:last])
+        weighted = (least >> np.uint64(32)) * self._band_weights
+        return weighted.reshape(len(sets), self.n_bands, -1).sum(axis=2).view(np.int64)
+
     def fingerprint(self, text: Column | str) -> Column:
         """A whole text's signature as bytes, four for each permutation.
 

@@ -13,7 +13,6 @@ compared as wholes with the text around its first occurrence.
 from __future__ import annotations
 
 import itertools
-import re
 from bisect import bisect_right
 from collections import defaultdict
 from typing import Any, NamedTuple
@@ -21,7 +20,6 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +38,9 @@ _SUSPECTS = """
     windows array<long>, window_starts array<int>
 """
 _LAST_PLACE = np.iinfo(np.int64).max
+_SPACE_FLAGS = bytes(bytes([byte]).isspace() for byte in range(256))
+# This many of its shingles usually show that a paragraph is not tiny.
+_GLANCE = 8
 
 
 def remove_repeats(docs: DataFrame, *, min_words: int = 50, hasher: MinHasher | None = None) -> DataFrame:
@@ -73,7 +74,9 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, hasher: MinHasher |
 
 class _Outline(NamedTuple):
     words: np.ndarray
-    paragraphs: list[tuple[int, int, np.ndarray]]
+    borders: list[int]
+    shingles: list[np.ndarray]
+    bands: list[np.ndarray]
     anchors: np.ndarray
 
 
@@ -86,25 +89,24 @@ class _Reader:
         self._grams_of, self._windows_of = WindowHash(self._anchor_words), WindowHash(min_words)
 
     def keys(self, text: bytes) -> dict[str, Any]:
-        words, paragraphs, anchors = self._outline(text)
-        keys = np.concatenate([anchors, *(bands for _, _, bands in paragraphs)])
-        return {"n_words": len(words), "bands": np.unique(keys)}
+        outline = self._outline(text)
+        return {"n_words": len(outline.words), "bands": _distinct(np.concatenate([outline.anchors, *outline.bands]))}
 
     def suspects(self, text: bytes, collided: pa.Array) -> dict[str, Any]:
-        words, paragraphs, anchors = self._outline(text)
-        shared, found = set(collided.to_numpy().tolist()), []
+        words, borders, sets, keys, anchors = self._outline(text)
+        collided, found = np.sort(collided.to_numpy()), []
         lines = [line for line in text.splitlines() if line.strip()]
-        ends, reach = [end for _, end, _ in paragraphs], 2 * self.min_words
-        for start, end, all_bands in paragraphs:
+        shared, ends, reach = set(collided.tolist()), borders[1:], 2 * self.min_words
+        for start, end, all_shingles, all_bands in zip(borders, ends, sets, keys):
             if bands := sorted(shared.intersection(all_bands.tolist())):
-                shingles = np.unique(self.hasher.shingles_of(words[start:end])).view(np.int64)
-                context = None
+                shingles, context = _distinct(all_shingles).view(np.int64), None
                 if self.hasher.shingle_words <= end - start < self.min_words:
                     first, last = bisect_right(ends, start - reach), bisect_right(ends, end + reach - 1)
-                    context = (b"\n".join(lines[first : last + 1]), start - paragraphs[first][0])
+                    context = (b"\n".join(lines[first : last + 1]), start - borders[first])
                 found.append((start, end, xxhash.xxh3_128_digest(shingles), bands, shingles, context))
-        starts = np.flatnonzero(np.isin(anchors, collided)).astype(np.int32)
-        return {"paragraphs": found, "windows": self._windows_of(words)[starts].view(np.int64), "window_starts": starts}
+        starts = np.flatnonzero(collided.take(collided.searchsorted(anchors), mode="clip") == anchors).astype(np.int32)
+        windows = self._windows_of(words)[starts] if len(starts) else words[:0]
+        return {"paragraphs": found, "windows": windows.view(np.int64), "window_starts": starts}
 
     def similar_run(self, context: dict[str, Any], original: dict[str, Any]) -> tuple[int, int] | None:
         """The words, counted from a paragraph's start, of the long runs around it that ``original`` has much alike.
@@ -112,10 +114,14 @@ class _Reader:
         A run begins and ends with paragraphs that share a shingle with the original, so that new ones beside it stay.
         """
         size, at = self.hasher.shingle_words, context["n_before"]
-        (own, borders), (other, other_borders) = (
-            (self.hasher.shingles_of(word_hashes(side["text"])).tolist(), _borders(side["text"]))
-            for side in (context, original)
-        )
+        own, other = (self.hasher.shingles_of(word_hashes(side["text"])).tolist() for side in (context, original))
+        # Most contexts share too little for even the shortest run, however many of its shingles repeat.
+        distinct = set(own)
+        fewest = self.min_words - size + 1 - (len(own) - len(distinct))
+        if fewest > 0 and len(distinct.intersection(other)) / fewest < self.hasher.threshold:
+            return None
+
+        borders, other_borders = _borders(context["text"]), _borders(original["text"])
         twins, starts, ends = _twins(own, other, original["n_before"] - at, size), [], []
         for start, end in itertools.pairwise(borders):
             if found := [twin for twin in twins[start:end] if twin is not None]:
@@ -128,26 +134,49 @@ class _Reader:
         for (start, other_start), (end, other_end) in itertools.product(starts, reversed(ends)):
             if end - start >= self.min_words and other_end - other_start >= size and (start < low or end > high):
                 ours, theirs = set(own[start : end - size + 1]), set(other[other_start : other_end - size + 1])
-                if len(ours & theirs) / len(ours | theirs) >= self.hasher.threshold:
+                n_common = len(ours & theirs)
+                if n_common / (len(ours) + len(theirs) - n_common) >= self.hasher.threshold:
                     low, high = min(low, start), max(high, end)
         return (low - at, high - at) if low < high else None
 
-    def _bands(self, words: np.ndarray) -> np.ndarray:
-        """A set so small that only an equal one is similar to it needs a single key."""
-        shingles = self.hasher.shingles_of(words)
-        distinct = set(shingles.tolist())
-        if len(distinct) / (len(distinct) + 1) < self.hasher.threshold:
-            return np.array([sum(distinct) % 2**63])
-        return self.hasher.bands(shingles)
+    def _bands(self, sets: list[np.ndarray]) -> list[np.ndarray]:
+        """The keys of each set. One so small that only an equal set is similar to it needs a single key."""
+
+        def is_tiny(shingles: np.ndarray) -> bool:
+            n_distinct = len(set(shingles.tolist()))
+            return n_distinct / (n_distinct + 1) < self.hasher.threshold
+
+        return [
+            np.array([sum(set(own.tolist())) % 2**63]) if is_tiny(own[:_GLANCE]) and is_tiny(own) else bands
+            for own, bands in zip(sets, self.hasher.bands_of_each(sets) if sets else ())
+        ]
 
     def _outline(self, text: bytes) -> _Outline:
         """All paragraphs with their bands, and for each window the least hash of the half-length runs within it."""
-        words = word_hashes(text)
-        paragraphs = [(start, end, self._bands(words[start:end])) for start, end in itertools.pairwise(_borders(text))]
-        if len(words) < self.min_words:
-            return _Outline(words, paragraphs, np.empty(0, np.int64))
-        grams = sliding_window_view(self._grams_of(words), len(words) - self.min_words + 1)
-        return _Outline(words, paragraphs, grams.min(axis=0).view(np.int64))
+        words, borders, size = word_hashes(text), _borders(text), self.hasher.shingle_words
+        shingles = self.hasher.shingles_of(words)
+        sets = [
+            shingles[start : end - size + 1] if end - start >= size else self.hasher.shingles_of(words[start:end])
+            for start, end in itertools.pairwise(borders)
+        ]
+        anchors = words[:0]
+        if len(words) >= self.min_words:
+            anchors = _sliding_minimum(self._grams_of(words), self.min_words - self._anchor_words + 1)
+        return _Outline(words, borders, sets, self._bands(sets), anchors.view(np.int64))
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values, found by doubling the width."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, whose hash table costs several times as much for short arrays."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
 def _borders(text: bytes) -> list[int]:
@@ -190,8 +219,12 @@ def _screen(rows: DataFrame, reader: _Reader, store: Store) -> tuple[DataFrame,
 
 def _repeated_paragraphs(suspects: DataFrame, reader: _Reader, store: Store) -> DataFrame:
     paragraphs = suspects.select("place", "doc", F.inline("paragraphs"))
-    sets = store(paragraphs.select("node", "bands", "shingles").dropDuplicates(["node"]))
-    components = similar_components(sets, reader.hasher.threshold, store)
+    with scratch_tables(suspects.sparkSession) as hold:
+        sets = paragraphs.select("node", "bands", "shingles").dropDuplicates(["node"])
+        sets = hold(sets.withColumn("key", F.xxhash64("node")))
+        # Most paragraphs collided only with their exact copies, and need no search for similar ones.
+        linkable = hold(sets.join(colliding_bands(sets, "key"), "key", "left_semi").drop("key"))
+        components = similar_components(linkable, reader.hasher.threshold, store)
     labelled = lookup_join(paragraphs.drop("bands", "shingles"), components, ["node"])
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
     repeated = _after_first(labelled, labelled.groupBy("component").agg(F.min("place").alias("first")), "component")
@@ -243,21 +276,27 @@ def _cut(text: bytes, cuts: pa.Array | None) -> dict[str, Any]:
     """Remove spans of words. Of the white space on both sides of a cut, the one with more line breaks stays."""
     if cuts is None:
         return {"text": None, "removed": []}
-    # White space and words alternate, and white space (perhaps none) comes first and last.
-    parts = re.split(rb"(\S+)", text)
-    starts, ends = (np.bincount(side, minlength=len(parts) // 2 + 1) for side in cuts.flatten())
+    is_space = np.frombuffer(b"\1" + text.translate(_SPACE_FLAGS) + b"\1", bool)
+    # White space and words alternate between these edges, and white space (perhaps none) comes first and last.
+    edges = np.concatenate([[0], np.flatnonzero(is_space[1:] != is_space[:-1]), [len(text)]])
+    starts, ends = (np.bincount(side, minlength=len(edges) // 2) for side in cuts.flatten())
     covered = np.cumsum(starts - ends) > 0
+
+    def parts(first: int, last: int) -> bytes:
+        return text[edges[first] : edges[last]]
+
     kept, removed, done, position = [], [], 0, 0
     for before, after in (2 * np.flatnonzero(np.diff(covered, prepend=False))).reshape(-1, 2).tolist():
-        start = position + _n_chars(parts[done : before + 1])
-        end = start + _n_chars(parts[before + 1 : after])
+        start = position + _n_chars(parts(done, before + 1))
+        end = start + _n_chars(parts(before + 1, after))
         removed.append((start, end))
-        kept += parts[done:before]
-        if before > 0 and after < len(parts) - 1:
-            kept.append(max(parts[before], parts[after], key=lambda space: space.count(b"\n")))
-        done, position = after + 1, end + len(parts[after])
-    return {"text": b"".join(kept + parts[done:]), "removed": removed}
+        kept.append(parts(done, before))
+        following = parts(after, after + 1)
+        if before > 0 and after < len(edges) - 2:
+            kept.append(max(parts(before, before + 1), following, key=lambda space: space.count(b"\n")))
+        done, position = after + 1, end + len(following)
+    return {"text": b"".join([*kept, parts(done, -1)]), "removed": removed}
 
 
-def _n_chars(parts: list[bytes]) -> int:
-    return len(b"".join(parts).decode(errors="replace"))
+def _n_chars(text: bytes) -> int:
+    return len(text.decode(errors="replace"))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from riskflow.llm.banding import colliding_bands, similar_components
@@ -63,3 +64,9 @@ def test_bands_collide_within_and_across_batches_without_a_row_for_each(spark, n
     expected = {n: [-(2**63), n // 2] for n in range(-20, 20)} | {20: [-(2**63)]}
     assert {row.id: sorted(row.bands) for row in colliding.collect()} == expected
     assert "Generate" not in plan_of(colliding)
+
+
+def test_many_sets_at_once_get_the_bands_that_each_gets_alone():
+    hasher, draw = MinHasher(), np.random.default_rng(4)
+    sets = [draw.integers(2**64, size=size, dtype=np.uint64) for size in (1, 511, 30, 1_500, 6, 2)]
+    assert hasher.bands_of_each(sets).tolist() == [hasher.bands(shingles).tolist() for shingles in sets]
