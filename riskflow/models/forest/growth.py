@@ -132,9 +132,12 @@ class ForestGrower:
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_stem = nodes.slots_of(stems) >= 0
-            for sample, rows, at in (block for _, blocks in trunks.route(batches, stems) for block in blocks):
-                rows, at = rows[is_stem[at]], at[is_stem[at]]
-                yield by_stem(at, rows, bins=sample.bins, labels=sample.labels, weights=sample.weights)
+            for block, rows, weights, places, ends in (r for _, blocks in trunks.route(batches, stems) for r in blocks):
+                if len(sent := np.flatnonzero(is_stem[ends].take(places))):
+                    cells = block.cells.take(rows[sent], axis=1).T
+                    bins, labels = (cells >> 1).astype(f"i{cells.itemsize}"), (cells[:, 0] & 1).astype(np.int8)
+                    at = ends[places[sent]]
+                    yield by_stem(at, np.arange(len(sent)), bins=bins, labels=labels, weights=weights[sent])
 
         def grow(parcels: pa.RecordBatch) -> pa.RecordBatch:
             stem, root_of_parcel = np.unique(parcels["stem"], return_inverse=True)

@@ -10,16 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskflow.models.forest.splitting import (
-    ForestSettings,
-    Histogram,
-    Nodes,
-    Sample,
-    best_splits,
-    bootstrap_weights,
-    poisson_table,
-)
-from riskflow.models.forest.trees import LEAF, TOP_LEVELS
+from riskflow.models.forest.splitting import ForestSettings, Histogram, Nodes, best_splits, bootstrap, poisson_table
+from riskflow.models.forest.tops import TOP_LEVELS, Outcomes, places_below
+from riskflow.models.forest.trees import LEAF
 from riskflow.operators.blocks import in_blocks
 
 # A task holds this many blocks of rows at a time, and sends one histogram per node for all of them.
@@ -28,29 +21,38 @@ BLOCKS_HELD = 10
 # The nodes of a tree are counted together as long as they have no more cells than this.
 _CELLS_PER_QUESTION = 1 << 18
 
-_SPLIT_COLUMNS = ["node", "n0", "n1", "feature", "last_bin", "left_n0", "left_n1"]
-
+# Each level has twice the places of the one above. Beyond this many, those of one node are merged.
+_MAX_PLACES = 1 << 11
 
-class Routed(NamedTuple):
-    """A block as one tree's ``sample``, the ``rows`` that the tree drew, and the leaf that each is ``at``."""
+# One row in this many is enough to tell whether most rows are at the nodes that are counted.
+_GLIMPSE_STRIDE = 64
 
-    sample: Sample
-    rows: np.ndarray
-    at: np.ndarray
+_SPLIT_COLUMNS = ["node", "n0", "n1", "feature", "last_bin", "left_n0", "left_n1"]
 
 
-class _Block(NamedTuple):
-    """Training rows, with their bins laid out both by feature and by row."""
+class Block(NamedTuple):
+    """Training rows. Their ``cells``, twice the bin plus the label, have a line per feature."""
 
     hashes: np.ndarray
-    labels: np.ndarray
-    columns: np.ndarray
-    lines: np.ndarray
+    cells: np.ndarray
+    outcomes: Outcomes
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> _Block:
-        hashes, labels, *bins = (column.to_numpy() for column in batch.columns)
-        return cls(hashes.view(np.uint64), labels, np.array(bins), np.column_stack(bins))
+    def of(cls, batch: pa.RecordBatch) -> Block:
+        """Convert rows of a hash, a label and bins."""
+        hashes, labels, *bins = (column.to_numpy().view(f"u{column.type.byte_width}") for column in batch.columns)
+        cells = 2 * np.array(bins) + labels
+        return cls(hashes, cells, Outcomes(cells))
+
+
+class Routed(NamedTuple):
+    """The ``rows`` of a block that a tree drew, their ``weights``, and their ``places`` among the leaves ``ends``."""
+
+    block: Block
+    rows: np.ndarray
+    weights: np.ndarray
+    places: np.ndarray
+    ends: np.ndarray
 
 
 class Trunks(NamedTuple):
@@ -61,63 +63,73 @@ class Trunks(NamedTuple):
     n_bins: int
     rate: float
 
-    def route(self, batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[tuple[int, list[Routed]]]:
+    def route(self, batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[tuple[int, Iterator[Routed]]]:
         """Per ``BLOCKS_HELD`` blocks of rows and tree with a ``wanted`` node: its root, and where the rows end up."""
         table, heights = poisson_table(self.rate), np.full(len(self.tree_ids), -1)
         np.maximum.at(heights, self.nodes.piece[wanted], self.nodes.depth[wanted])
-        for held in itertools.batched(map(_Block.of, in_blocks(batches)), BLOCKS_HELD):
+        for held in itertools.batched(map(Block.of, in_blocks(batches)), BLOCKS_HELD):
             for root in np.flatnonzero(heights >= 0):
-                yield root, [self._bring_down(block, root, heights[root], table) for block in held]
-
-    def _bring_down(self, block: _Block, root: int, n_levels: int, table: np.ndarray) -> Routed:
-        weights = bootstrap_weights(block.hashes, self.nodes.path[root], table)
-        sample, rows, ends = Sample(block.lines, block.labels, weights, self.n_bins), np.flatnonzero(weights > 0), []
-        reached = np.broadcast_to(self._top(root, block.columns, TOP_LEVELS, ends), len(weights))
-        at = np.take(ends, reached.take(rows))
-        for _ in range(n_levels - TOP_LEVELS):
-            at = self.nodes.descend(at, sample, rows)
-        return Routed(sample, rows, at)
-
-    def _top(self, node: int, columns: np.ndarray, n_levels: int, ends: list[int]) -> np.ndarray | np.uint8:
-        """Where each row is after ``n_levels`` steps from ``node``, as a position in ``ends``, which this extends."""
-        if not n_levels or self.nodes.feature[node] == LEAF:
-            ends.append(node)
-            return np.uint8(len(ends) - 1)
-        left, right = (self._top(self.nodes.left[node] + side, columns, n_levels - 1, ends) for side in (0, 1))
-        goes_right = columns[self.nodes.feature[node]] > int(self.nodes.last_bin[node])
-        return left + goes_right.view(np.uint8) * (right - left)
+                yield root, self._bring_down(held, root, heights[root], table)
+
+    def _bring_down(self, blocks: Iterable[Block], root: int, n_levels: int, table: np.ndarray) -> Iterator[Routed]:
+        top, tests = np.array([root]), []
+        for _ in range(min(n_levels, TOP_LEVELS)):
+            features, last_cells, children = self._splits_of(top)
+            tests.append((features.tolist(), last_cells.tolist()))
+            top = children.ravel()
+
+        for block in blocks:
+            rows, weights = bootstrap(block.hashes, self.nodes.path[root], table)
+            levels = [list(map(block.outcomes.above, *level)) for level in tests]
+            places, ends = places_below(levels, len(block.hashes)).take(rows).astype(np.intp), top
+            for _ in range(n_levels - TOP_LEVELS):
+                features, last_cells, children = self._splits_of(ends)
+                at = (features * len(block.hashes)).take(places)
+                at += rows
+                goes_right = block.cells.take(at) > last_cells.astype(block.cells.dtype).take(places)
+                places += places
+                places += goes_right
+                if len(ends := children.T.ravel()) > _MAX_PLACES:
+                    ends, merged = np.unique(ends, return_inverse=True)
+                    places = merged.take(places)
+            yield Routed(block, rows, weights, places, ends)
+
+    def _splits_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes' features, their last cells on the left, and a line each of left and right children."""
+        is_inner, left = self.nodes.feature[chosen] != LEAF, self.nodes.left[chosen]
+        last_cells = (2 * self.nodes.last_bin[chosen] + 1) * is_inner
+        return self.nodes.feature[chosen] * is_inner, last_cells, np.array([left, left + is_inner])
 
 
 class _Question(NamedTuple):
-    """Some ``nodes`` of one tree, each with a line of ``candidates``: the features that may split it."""
+    """Rising ``nodes`` of one tree, each with a line of ``candidates``: the features that may split it."""
 
     nodes: np.ndarray
     candidates: np.ndarray
 
-    def count(self, trunks: Trunks, blocks: Iterable[Routed]) -> np.ndarray:
-        """The weight of the rows per place among the candidates, node, label and bin."""
-        # Rows at other nodes go to a spare slot, unless they are so many that dropping them first is cheaper.
-        slots, per_node = trunks.nodes.slots_of(self.nodes) + 1, 2 * trunks.n_bins
-        features = np.pad(self.candidates.T, ((0, 0), (1, 0))).copy()
-        counts = np.zeros((len(features), (len(self.nodes) + 1) * per_node))
-        for sample, rows, at in blocks:
-            slot = slots.take(at)
-            if 2 * np.count_nonzero(slot) < len(slot):
-                hits = np.flatnonzero(slot > 0)
-                rows, slot = rows[hits], slot[hits]
-            starts, weights = rows * sample.bins.shape[1], sample.weights.take(rows).astype(np.float64)
-            first_cells = (2 * slot + sample.labels.take(rows)) * trunks.n_bins
-            for line, chosen in zip(counts, features):
-                line += np.bincount(first_cells + sample.bins.take(starts + chosen.take(slot)), weights, len(line))
-        return counts[:, per_node:]
+    def count(self, routed: Routed, counts: np.ndarray) -> None:
+        """Add the rows' weights to ``counts``, per place among the candidates, node or spare slot, and cell."""
+        block, rows, weights, places, ends = routed
+        # Rows at other nodes go to the spare slot, unless they are so many that dropping them first is cheaper.
+        slots = np.searchsorted(self.nodes, ends)
+        is_asked = self.nodes.take(slots, mode="clip") == ends
+        slots[~is_asked] = len(self.nodes)
+        if 2 * np.count_nonzero(glimpse := is_asked.take(places[::_GLIMPSE_STRIDE])) < len(glimpse):
+            hits = np.flatnonzero(is_asked.take(places))
+            rows, weights, places = rows.take(hits), weights.take(hits), places.take(hits)
+        first_cells, weights = (slots * counts.shape[2]).take(places), weights.astype(counts.dtype)
+        for line, features in zip(counts, self.candidates.T):
+            at = (features.take(slots, mode="clip") * len(block.hashes)).take(places)
+            at += rows
+            np.add.at(line.ravel(), np.add(first_cells, block.cells.take(at), out=at), weights)
 
     def answer(self, counts: np.ndarray, settings: ForestSettings) -> np.ndarray:
         """A line of ``_SPLIT_COLUMNS`` for each node, from the sum of all tasks' counts."""
-        counts = counts.reshape(*self.candidates.T.shape, 2, -1)
-        totals = counts[0].sum(axis=2)
-        n0, n1 = counts.transpose(2, 1, 0, 3).reshape(2, -1)
+        counts = counts.reshape(*self.candidates.T.shape, -1, 2)
+        totals = counts[0].sum(axis=1)
+        n0, n1 = counts.transpose(3, 1, 0, 2).reshape(2, -1)
         occupied = np.flatnonzero(n0 + n1)
-        cells = Histogram(*np.divmod(occupied, counts.shape[3]), n0[occupied].cumsum(), n1[occupied].cumsum())
+        cells = Histogram(*np.divmod(occupied, counts.shape[2]), n0[occupied].cumsum(), n1[occupied].cumsum())
         return np.column_stack([self.nodes, totals, best_splits(cells, self.candidates, totals, settings)])
 
 
@@ -134,8 +146,13 @@ def split_nodes(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for root, blocks in trunks.route(batches, wanted):
-            for number in np.flatnonzero(roots == root):
-                counts = questions[number].count(trunks, blocks)
+            own = {number: questions[number] for number in np.flatnonzero(roots == root)}
+            shapes = (question.candidates.shape for question in own.values())
+            tallies = [np.zeros((width, n_nodes + 1, 2 * trunks.n_bins), np.int32) for n_nodes, width in shapes]
+            for routed in blocks:
+                for question, tally in zip(own.values(), tallies):
+                    question.count(routed, tally)
+            for number, counts in zip(own, (tally[:, :-1] for tally in tallies)):
                 if most := int(counts.max()):
                     packed = counts.astype(np.min_scalar_type(most))
                     yield pa.record_batch({"number": [number], "type": [packed.dtype.str], "cells": [packed.tobytes()]})
@@ -157,4 +174,5 @@ def _questions(trunks: Trunks, group: np.ndarray, candidates: np.ndarray) -> Ite
     size, roots = max(1, _CELLS_PER_QUESTION // (2 * trunks.n_bins * candidates.shape[1])), trunks.nodes.piece[group]
     for root in np.unique(roots):
         own = np.flatnonzero(roots == root)
+        own = own[group[own].argsort()]
         yield from (_Question(group[some], candidates[some]) for some in np.split(own, range(size, len(own), size)))
