@@ -14,3 +14,12 @@ def test_large_nodes_get_the_same_histogram_without_sorting_their_rows(monkeypat
     expected = splitting._histogram_by_sorting(*asked)
     monkeypatch.delattr(splitting, "_histogram_by_sorting")
     assert [line.tolist() for line in splitting.histogram(*asked)] == [line.tolist() for line in expected]
+
+
+def test_more_draws_are_dealt_to_more_tasks_and_grow_the_same_trees(spark, monkeypatch):
+    rows = small_table(spark, made_up_rows(900, seed=1), SCHEMA)
+    expected = pieces_of(grow(rows, n_estimators=20, max_depth=7))
+    monkeypatch.setattr(growth, "_DRAWS_PER_TASK", 600, raising=False)
+    forest = grow(rows, n_estimators=20, max_depth=7)
+    assert len(forest.pieces.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert pieces_of(forest) == expected
