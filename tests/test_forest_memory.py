@@ -58,3 +58,15 @@ def test_a_saved_forest_is_cut_into_row_groups_of_few_nodes(spark, tmp_path):
     PackagedModel(Forest(pieces, FEATURES), signature, Codebook([], {})).save(spark, str(tmp_path / "model"))
     (written,) = map(pq.read_metadata, (tmp_path / "model" / "trees").glob("*.parquet"))
     assert max(written.row_group(group).num_rows for group in range(written.num_row_groups)) <= 8
+
+
+def test_rows_travel_once_per_full_broadcast_of_small_trees(spark, monkeypatch):
+    leaves = [(None, None, None, None, None, 4 - n, n) for n in (1, 4)]
+    stumps = [(n, "m", [("rate", float(n), None, 1, 2, 3, 5), *leaves]) for n in range(320)]
+    trees, add_up, bundled = small_table(spark, stumps, TABLE_SCHEMAS["forest_trees"]), model.sum_votes, []
+    monkeypatch.setattr(model, "sum_votes", lambda *given: bundled.extend(given[2]) or add_up(*given))
+    rows = small_table(spark, [(0.0,), (160.0,), (320.0,)], "rate double")
+    with settings(spark, {BROADCAST_NODES.setting: 60}):
+        scored = dict(saved_forest(trees, "m", ["rate"]).score(rows).select("rate", "probability").collect())
+    assert scored == {0.0: 0.25, 160.0: 0.625, 320.0: 1.0}
+    assert [len(run.tree_ids) for run in bundled] == [20] * 16
