@@ -70,3 +70,12 @@ def test_rows_travel_once_per_full_broadcast_of_small_trees(spark, monkeypatch):
         scored = dict(saved_forest(trees, "m", ["rate"]).score(rows).select("rate", "probability").collect())
     assert scored == {0.0: 0.25, 160.0: 0.625, 320.0: 1.0}
     assert [len(run.tree_ids) for run in bundled] == [20] * 16
+
+
+def test_a_large_forest_becomes_a_column_without_its_node_table_reaching_the_application(spark, forest, monkeypatch):
+    rows, values = small_table(spark, made_up_rows(300, seed=2), SCHEMA), {name: F.col(name) for name in FEATURES}
+    expected = rows_of(forest.score(rows).select("id", "prediction"))
+    with settings(spark, {BROADCAST_NODES.setting: 300}), monkeypatch.context() as patched:
+        patched.setattr(type(rows), "toArrow", lambda _: pytest.fail("a table of nodes was collected"))
+        prediction = Forest(forest.pieces, FEATURES).predict(values)
+    assert rows_of(rows.select("id", prediction)) == expected
