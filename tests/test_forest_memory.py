@@ -79,3 +79,11 @@ def test_a_large_forest_becomes_a_column_without_its_node_table_reaching_the_app
         patched.setattr(type(rows), "toArrow", lambda _: pytest.fail("a table of nodes was collected"))
         prediction = Forest(forest.pieces, FEATURES).predict(values)
     assert rows_of(rows.select("id", prediction)) == expected
+
+
+def test_the_trees_of_a_large_forest_are_packed_by_a_task_each(spark, forest, monkeypatch):
+    monkeypatch.setattr(model, "_MIN_NODES_PER_TASK", 1)
+    runs = [model.TreeRun([tree.tree_id for tree in forest.outline], 1)]
+    with settings(spark, {BROADCAST_NODES.setting: 100}):
+        packed = Forest(forest.pieces, FEATURES)._pack(forest.pieces, runs)
+    assert sorted(task for (task,) in packed.select(F.spark_partition_id()).collect()) == list(range(16))
