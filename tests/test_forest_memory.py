@@ -87,3 +87,11 @@ def test_the_trees_of_a_large_forest_are_packed_by_a_task_each(spark, forest, mo
     with settings(spark, {BROADCAST_NODES.setting: 100}):
         packed = Forest(forest.pieces, FEATURES)._pack(forest.pieces, runs)
     assert sorted(task for (task,) in packed.select(F.spark_partition_id()).collect()) == list(range(16))
+
+
+def test_a_packed_tree_is_small_and_comes_back_unchanged(spark):
+    pieces = grow(small_table(spark, made_up_rows(9_000, seed=6), SCHEMA), n_estimators=1, max_depth=15).pieces
+    ((_, tree),) = model.grafted_trees(pieces.toArrow(), FEATURES, [])
+    packed = tree.to_bytes()
+    assert len(packed) < 13 * len(tree.feature)
+    assert [array.tolist() for array in model.Tree.from_bytes(packed)] == [array.tolist() for array in tree]
