@@ -4,6 +4,7 @@ import numpy as np
 
 from riskflow.models.forest import growth, splitting
 from riskflow.sources.tables import small_table
+from tests.support import settings
 from tests.test_forests import SCHEMA, grow, made_up_rows, pieces_of
 
 
@@ -23,3 +24,19 @@ def test_more_draws_are_dealt_to_more_tasks_and_grow_the_same_trees(spark, monke
     forest = grow(rows, n_estimators=20, max_depth=7)
     assert len(forest.pieces.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert pieces_of(forest) == expected
+
+
+def test_the_draws_of_a_task_reach_its_worker_a_few_megabytes_at_a_time(spark, monkeypatch):
+    regroup = growth._whole_stems
+    n_bytes, n_oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def weighed(batch):
+        n_bytes.add(batch.nbytes)
+        n_oversized.add(batch.nbytes > 5 << 20)
+        return batch
+
+    monkeypatch.setattr(growth, "_whole_stems", lambda batches: regroup(map(weighed, batches)))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        grow(small_table(spark, made_up_rows(40_000, seed=3), SCHEMA), n_estimators=90, max_depth=7)
+    assert n_bytes.value > 10 << 20 and n_oversized.value == 0
